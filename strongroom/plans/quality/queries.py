@@ -39,9 +39,8 @@ def check_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_failing_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the values behind each failed test on sources and vault, to hand back to their owners."""
-    rules = (*declared.SOURCE_RULES, *declared.VAULT_RULES)
-    return failing_values(DerivedWarehouse(spark, source_dir), rules)
+    """List the values behind each failed test on the vault, to hand back to their owners."""
+    return failing_values(DerivedWarehouse(spark, source_dir), declared.VAULT_RULES)
 
 
 def data_test_run(

@@ -15,6 +15,7 @@ from strongroom.plans.vault.entities import Entity
 from strongroom.plans.vault.tables import VAULT_TABLES, satellite_versions
 from strongroom.sources.batch_tables import AppendTable
 from strongroom.sources.catalog import EXTRACTS
+from strongroom.sources.files import Folder
 from strongroom.sources.inputs import read_extract
 from strongroom.sources.scratch import scratch_folder
 
@@ -78,6 +79,14 @@ class StoredWarehouse(Warehouse):
         """The batches of a hub, link or satellite."""
         return AppendTable(self.spark, self.path(table), VAULT_TABLES[table].schema)
 
+    def tables(self) -> list[str]:
+        """The tables that have been stored so far, and the typed views on them."""
+        root = Folder(self.spark, self.root)
+        folders = [*root.glob("raw/*/*"), *root.glob("curated/*"), *root.glob("mart/*")]
+        found = {folder.rpartition("/")[2] for folder in folders}
+        stored = [table for tables in LAYERS.values() for table in tables if table in found]
+        return stored + [view for view, extract in RAW_VIEWS.items() if extract.name in found]
+
     def has_vault(self) -> bool:
         """Whether every hub, link and satellite has been loaded at least once."""
         return all(self.vault_table(table).batches() for table in VAULT_TABLES)
