@@ -10,31 +10,36 @@ from strongroom.functions.literals import sql_literal
 from strongroom.operators.combine import stack
 from strongroom.plans.base import Warehouse
 
-# By raw view: what each row adds to the running record of its customer.
+# By raw view: what a load adds to the running record of a customer.
 SIGNALS = {
-    "raw_customer": {"profiles": "1"},
+    "raw_customer": {"profiles": "count(*)"},
     "raw_deposit": {
-        "balances": "1",
-        "current_balances": "int(account_type = 'CURRENT')",
-        "overdrafts": "int(balance < 0)",
-        "positive_balances": "int(balance > 0)",
-        "log_balances": "CAST(ln(1 + greatest(balance, 0)) AS DECIMAL(8,6))",
+        "accounts": "count(DISTINCT upper(account_id))",
+        "balances": "count(*)",
+        "current_balances": "count_if(account_type = 'CURRENT')",
+        "overdrafts": "count_if(balance < 0)",
+        "positive_balances": "count_if(balance > 0)",
+        "log_balances": "sum(ln(1 + greatest(balance, 0)))",
     },
-    "raw_card": {"cards": "1", "blocks": "int(upper(status) = 'BLOCKED')"},
-    "raw_lending": {"open_loans": "int(payoff_date IS NULL)"},
-    "raw_transaction": {"transactions": "1"},
-    "raw_activity": {"events": "1"},
+    "raw_card": {
+        "cards": "count(DISTINCT upper(card_id))",
+        "blocks": "count_if(upper(status) = 'BLOCKED')",
+    },
+    "raw_lending": {"open_loans": "count(DISTINCT IF(payoff_date IS NULL, upper(loan_id), NULL))"},
+    "raw_transaction": {"transactions": "count(*)"},
+    "raw_activity": {"events": "count(*)"},
 }
 
-# Counts are taken per load, so that a feature means the same after two loads as after twenty.
+# Products are counted once per load and averaged over loads, so a feature keeps its meaning
+# however many loads there have been and however many months each of them covers.
 FEATURES = {
     "was_overdrawn": "sign(overdrafts)",
     "overdraft_share": "overdrafts / greatest(balances, 1)",
     "was_blocked": "sign(blocks)",
     "has_deposits": "sign(positive_balances)",
     "typical_balance": "log_balances / greatest(positive_balances, 1)",
-    "account_months": "ln(1 + balances / loads)",
-    "current_account_months": "ln(1 + current_balances / loads)",
+    "accounts_held": "ln(1 + accounts / loads)",
+    "current_account_share": "current_balances / greatest(balances, 1)",
     "cards_held": "ln(1 + cards / loads)",
     "loans_held": "ln(1 + open_loans / loads)",
     "transaction_rate": "ln(1 + transactions / loads)",
@@ -45,20 +50,14 @@ _SIGNAL_NAMES = [name for signals in SIGNALS.values() for name in signals]
 
 
 def customer_signals(warehouse: Warehouse) -> DataFrame:
-    """The signals of each customer and load: one pass over the raw views serves any cut-off."""
+    """A row per customer, load and raw view: one pass over the views serves any cut-off."""
 
     def signals(view: str) -> DataFrame:
-        return warehouse[view].selectExpr(
-            "upper(customer_number) AS customer_number",
-            "load_ts",
-            *(f"{value} AS {name}" for name, value in SIGNALS[view].items()),
-        )
+        customer = F.expr("upper(customer_number) AS customer_number")
+        figures = (F.expr(f"{figure} AS {name}") for name, figure in SIGNALS[view].items())
+        return warehouse[view].groupBy(customer, "load_ts").agg(*figures)
 
-    return (
-        stack(map_concurrently(warehouse.spark, signals, SIGNALS), fill=True)
-        .groupBy("customer_number", "load_ts")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SIGNAL_NAMES))
-    )
+    return stack(map_concurrently(warehouse.spark, signals, SIGNALS), fill=True).fillna(0)
 
 
 def examples(signals: DataFrame, cutoff: datetime, until: datetime = datetime.max) -> DataFrame:

@@ -49,14 +49,14 @@ class Segmentation:
 
     @classmethod
     def fit(cls, profile: DataFrame, segments: int = SEGMENTS) -> "Segmentation":
-        """Learn segments from rows of the customer risk profile."""
+        """Learn segments from the customer risk profile; if all are alike, there is just one."""
         logs = [_logarithm(measure) for measure in MEASURES]
         customers, means, scales = profile.select(
             F.expr("count(*)"),
             F.array(*(F.expr(f"coalesce(avg({log}), 0)") for log in logs)),
             F.array(*(F.expr(f"IF(min({log}) < max({log}), 1 / stddev_pop({log}), 0)") for log in logs)),
         ).first()
-        if customers == 0:
+        if not any(scales):
             return cls(means, scales, [[0.0] * len(MEASURES)])
 
         # The starting centres are sampled by position, so positions must follow from the data.

@@ -38,3 +38,8 @@ def standalone(statement: str) -> str:
 def sql_spec(name: str) -> str:
     """The statement of this name as one query over the input tables."""
     return standalone(_statements()[name])
+
+
+def spec_names() -> set[str]:
+    """The names of all statements."""
+    return set(_statements())

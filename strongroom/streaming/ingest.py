@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from strongroom.concurrency import map_concurrently
 from strongroom.operators.combine import unseen
 from strongroom.plans.base import AS_OF
+from strongroom.plans.raw.views import typed_view
 from strongroom.plans.vault.entities import Entity
 from strongroom.plans.vault.tables import Hub, Link, Satellite, VaultTable
 from strongroom.plans.warehouse import StoredWarehouse
 from strongroom.sources.catalog import Extract
+from strongroom.sources.inputs import literal_table
 from strongroom.streaming.jobs import BatchwiseJob, StreamJob
 
 
@@ -21,12 +23,13 @@ class RawIngest(StreamJob):
     def __init__(self, spark: SparkSession, root: str, extract: Extract):
         self.name = extract.view
         super().__init__(spark, root)
+        self.schema = typed_view(literal_table(spark, [], extract.schema), extract).schema
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.format("parquet").option("path", f"{self.folder}/rows")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/rows")
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows")
 
 
 class VaultIngest(BatchwiseJob):

@@ -1,7 +1,6 @@
 """App sessions per customer, which late events can extend or join."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strongroom.functions.literals import sql_list
 from strongroom.operators.timeline import merge_sessions

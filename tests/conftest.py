@@ -4,6 +4,8 @@ from functools import partial
 
 import pytest
 
+from strongroom.sources.batch_tables import BatchTable
+from tests.awkward import write_awkward_source
 from tests.support import local_session, write_inputs
 
 
@@ -12,6 +14,12 @@ def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("checkpoints"))
 
 
+@pytest.fixture(scope="session")
+def source(tmp_path_factory):
+    """A source folder of sample rows and awkward ones."""
+    return write_awkward_source(tmp_path_factory.mktemp("source"))
+
+
 @pytest.fixture
 def inputs(tmp_path):
     """Call it with rows by table name to get a source folder."""
@@ -21,3 +29,38 @@ def inputs(tmp_path):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def configure(spark):
+    """Call it with session settings that hold until the test ends."""
+    before = {}
+
+    def apply(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Call it with n: the n-th batch from then on is written, and the job stops before its commit."""
+
+    def arm(n):
+        commit, calls = BatchTable._commit, iter(range(1, 10_000))
+
+        def failing(table, batch):
+            if next(calls) == n:
+                raise InterruptedError("stopped by the test")
+            commit(table, batch)
+
+        monkeypatch.setattr(BatchTable, "_commit", failing)
+
+    return arm

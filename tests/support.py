@@ -145,6 +145,16 @@ def assert_matches_sql(frame: DataFrame, source_dir: str, statement: str) -> Non
     assert_rows(frame, expected.fetchall())
 
 
+def assert_about(count: float, expected: float) -> None:
+    """A count of random hits lies within four standard deviations of what was expected."""
+    assert abs(count - expected) <= 4 * math.sqrt(expected), f"{count} is far from {expected}"
+
+
+def stored_files(folder: str) -> dict[Path, int]:
+    """The Parquet files below a folder, with the time each was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution settled on."""
     frame.collect()
