@@ -26,12 +26,19 @@ WHITE_SPACE = "".join(
 def normalise(text: str, missing_words: Iterable[str] = MISSING_WORDS) -> Column:
     """Turn missing-value words into null, then strip white space from both ends.
 
-    The order matters: a padded ``NULL`` stays a word, and blanks alone give empty text.
+    The order matters: a padded ``NULL`` stays a word, and blanks alone give empty text. Stripping
+    is slow, so text that starts and ends in a visible ASCII character goes around it.
     """
-    stripped = f"btrim({text}, {sql_literal(WHITE_SPACE)})"
-    return F.expr(f"CASE WHEN {text} NOT IN {sql_list(missing_words)} THEN {stripped} END")
+    last_byte = f"substr(binary({text}), -1)"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} < X'7E'"
+    return F.expr(
+        f"CASE WHEN {text} IN {sql_list(missing_words)} THEN NULL WHEN {is_bare} THEN {text} "
+        f"ELSE btrim({text}, {sql_literal(WHITE_SPACE)}) END"
+    )
 
 
 def fit(text: str, width: int | None = None) -> Column:
     """Fit text into a warehouse column of ``width`` code points; no width means no limit."""
-    return F.expr(text if width is None else f"left({text}, {width})")
+    if width is None:
+        return F.expr(text)
+    return F.expr(f"IF(octet_length({text}) > {width}, left({text}, {width}), {text})")

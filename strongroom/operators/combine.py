@@ -1,4 +1,4 @@
-"""Joins and unions."""
+"""Unions, and the anti join that finds what a stored table lacks."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -15,18 +15,6 @@ def stack(tables: Iterable[DataFrame], fill: bool = False) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, fill), tables)
 
 
-def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An equi-join in which adaptive execution is free to split a hot key over many tasks.
-
-    Spark splits a skewed join only when both sides come straight from a shuffle. A side that was
-    just grouped by the join key keeps its partitions instead, and the hot key stays in one task.
-    Joining on a hash of the key as well changes no result and gives both sides a new shuffle.
-    """
-    echo = F.expr(f"hash({key})")
-    left, right = left.withColumn("_echo", echo), right.withColumn("_echo", echo)
-    return left.join(right, [key, "_echo"], how).drop("_echo")
-
-
 def unseen(
     rows: DataFrame, stored: DataFrame, hashes: Sequence[str], at_most: int | None = None
 ) -> DataFrame:

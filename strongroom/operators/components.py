@@ -7,7 +7,7 @@ never grows, and a chain of n nodes needs about log n passes rather than n.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.combine import skew_join
+from strongroom.operators.skew import skew_join
 from strongroom.sources.scratch import materialise
 
 

@@ -1,21 +1,25 @@
 """Turning counts into rows.
 
 A count is cut into chunks that are dealt out evenly before they are expanded. So only compact
-rows are shuffled, no array grows with a count, and a huge count is shared by all tasks.
+rows are shuffled, a huge count is shared by all tasks, and no array is longer than its root.
 """
 
 from pyspark.sql import DataFrame
 
-CHUNK_ROWS = 50_000
+from strongroom.operators.skew import shuffle_partitions
+
+MIN_CHUNK_ROWS = 1000
+
+_CHUNK_ROWS = f"greatest({MIN_CHUNK_ROWS}, ceil(sqrt(_count)))"
 
 
 def _chunks(rows: DataFrame, count: str) -> DataFrame:
     counted = rows.selectExpr("*", f"bigint({count}) AS _count").where("_count > 0")
-    return counted.selectExpr("*", f"explode(sequence(1L, _count, {CHUNK_ROWS})) AS _first")
+    return counted.selectExpr("*", f"explode(sequence(1L, _count, {_CHUNK_ROWS})) AS _first")
 
 
 def _numbered(chunks: DataFrame, number: str) -> DataFrame:
-    numbers = f"sequence(_first, least(_first + {CHUNK_ROWS - 1}, _count))"
+    numbers = f"sequence(_first, least(_first + {_CHUNK_ROWS} - 1, _count))"
     return chunks.selectExpr("* EXCEPT (_count, _first)", f"explode({numbers}) AS {number}")
 
 
@@ -30,5 +34,5 @@ def expand(rows: DataFrame, count: str, number: str) -> DataFrame:
 
 def expand_widely(rows: DataFrame, count: str, number: str) -> DataFrame:
     """Like ``expand``, for an output far larger than the input: all shuffle partitions are used."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _numbered(_chunks(rows, count).repartition(partitions), number)
+    chunks = _chunks(rows, count).repartition(shuffle_partitions(rows.sparkSession))
+    return _numbered(chunks, number)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.literals import sql_literal
@@ -15,21 +15,20 @@ END_OF_TIME = datetime(9999, 12, 31)
 MAX_LOADS = 100_000
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key.
 
     Spark plans this as a group limit before the shuffle too, so each map task sends one row per
     key however many it reads.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    numbered = rows.selectExpr("*", f"{position} AS _position")
+    return numbered.where("_position = 1").drop("_position")
 
 
 def latest_version(rows: DataFrame, keys: Sequence[str], *tie_breakers: str) -> DataFrame:
     """The row of each key that was loaded last; within a load the smallest ``hash_diff`` wins."""
-    return first_per_key(rows, keys, [F.desc("load_ts"), "hash_diff", *tie_breakers])
+    return first_per_key(rows, keys, ["load_ts DESC", "hash_diff", *tie_breakers])
 
 
 def with_validity(versions: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.operators.skew import skew_join
 from strongroom.plans.vault.entities import Entity
 
 # The default reporting date. No job reads the clock, so any run can be repeated later.
@@ -26,6 +27,10 @@ class Warehouse(ABC):
     def versions(self, entity: Entity) -> DataFrame:
         """The entity's satellite, where one row may stand for several equal ``copies``."""
 
+    def join_by_key(self, entity: Entity, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join rows from two of an entity's vault tables on its hash key."""
+        return skew_join(left, right, entity.hk)
+
     def expose(self, table: str) -> DataFrame:
         """Make a table available to ``spark.sql`` as a view of its own name, and return it."""
         rows = self[table]

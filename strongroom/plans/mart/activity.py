@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.calendar import WEEKDAY_NAMES, date_id, year_month
 from strongroom.functions.hashing import hash_key
-from strongroom.operators.combine import skew_join
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.dimensions import current_customers
 from strongroom.plans.vault.entities import ACTIVITY
@@ -52,7 +51,7 @@ def merged_counters() -> list[Column]:
     return [F.expr(f"{merge}({counter}) AS {counter}") for counter, merge in COUNTERS.items()]
 
 
-def month_counters(versions: DataFrame, links: DataFrame) -> DataFrame:
+def month_counters(warehouse: Warehouse, versions: DataFrame, links: DataFrame) -> DataFrame:
     """Count every named and timed event version for each customer who is linked to the event.
 
     Versions are added up per day before they meet the links. An id that many events and many
@@ -66,7 +65,7 @@ def month_counters(versions: DataFrame, links: DataFrame) -> DataFrame:
             F.expr(f"sum(IF(activity_name = '{INTERNAL_TRANSFER}', copies, 0)) AS transfers"),
         )
     )
-    owned = skew_join(days, links.selectExpr("activity_hk", "customer_hk"), "activity_hk")
+    owned = warehouse.join_by_key(ACTIVITY, days, links.selectExpr("activity_hk", "customer_hk"))
     counters = owned.selectExpr(
         "customer_hk",
         "trunc(day, 'MM') AS month_start",
@@ -105,6 +104,6 @@ def with_measures(months: DataFrame) -> DataFrame:
 
 def monthly_activity_fact(warehouse: Warehouse) -> DataFrame:
     """One row per known customer and month in which they used the app."""
-    months = month_counters(warehouse.versions(ACTIVITY), warehouse[ACTIVITY.link])
+    months = month_counters(warehouse, warehouse.versions(ACTIVITY), warehouse[ACTIVITY.link])
     known = months.join(current_customers(warehouse), "customer_hk")
     return with_measures(known).selectExpr(*FACT_ACTIVITY_COLUMNS)

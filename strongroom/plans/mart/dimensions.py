@@ -42,7 +42,8 @@ def customer_versions(warehouse: Warehouse) -> DataFrame:
         "age": F.expr(f"{warehouse.as_of.year} - year(date_of_birth)"),
         "valid_from": F.expr("load_ts"),
     }
-    return warehouse[CUSTOMER.satellite].join(numbers, "customer_hk").withColumns(derived)
+    versions = warehouse.join_by_key(CUSTOMER, warehouse.versions(CUSTOMER), numbers)
+    return versions.withColumns(derived)
 
 
 def customer_dimension(warehouse: Warehouse) -> DataFrame:

@@ -13,7 +13,7 @@ from strongroom.functions.calendar import date_id
 from strongroom.functions.hashing import hash_key, hash_key_or_null
 from strongroom.functions.literals import flag, sql_literal
 from strongroom.functions.money import DOMESTIC_CURRENCY
-from strongroom.operators.combine import skew_join
+from strongroom.operators.skew import skew_join
 from strongroom.operators.versions import latest_version
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.activity import monthly_activity_fact
@@ -27,9 +27,9 @@ def _with_owners(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> DataF
     Unknown customers stay, with null ``customer_id`` and ``customer_sk``.
     """
     links = warehouse[entity.link].selectExpr(entity.hk, "customer_hk")
-    keyed = skew_join(links, warehouse[entity.hub].selectExpr(entity.hk, entity.key), entity.hk)
-    owners = skew_join(keyed, current_customers(warehouse), "customer_hk", "left")
-    return skew_join(rows, owners, entity.hk)
+    keys = warehouse[entity.hub].selectExpr(entity.hk, entity.key)
+    owned = warehouse.join_by_key(entity, rows, warehouse.join_by_key(entity, links, keys))
+    return skew_join(owned, current_customers(warehouse), "customer_hk", "left")
 
 
 def transaction_fact(warehouse: Warehouse) -> DataFrame:

@@ -155,7 +155,7 @@ class MonthlyActivity(MaintainedTable):
             (versions.where(f"load_ts = {load}"), links.where(f"load_ts <= {load}")),
             (versions.where(f"load_ts < {load}"), links.where(f"load_ts = {load}")),
         )
-        return stack(activity.month_counters(*half) for half in halves).selectExpr(
+        return stack(activity.month_counters(vault, *half) for half in halves).selectExpr(
             "*",
             f"{load} AS first_load_ts",
             f"{load} AS last_load_ts",

@@ -8,8 +8,9 @@ from strongroom.functions.hashing import NULL_MARK, hash_key, key_text
 from strongroom.functions.literals import sql_list
 from strongroom.functions.money import total
 from strongroom.functions.parsing import birth_date_form, parse_birth_date, parse_date
-from strongroom.operators.combine import skew_join, stack
+from strongroom.operators.combine import stack
 from strongroom.operators.profiling import profile, summarise_tables
+from strongroom.operators.skew import skew_join
 from strongroom.operators.versions import rows_per_load, with_adjacent_loads
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.facts import FACT_OF_ENTITY
@@ -26,7 +27,6 @@ from strongroom.plans.vault.entities import (
     TRANSACTION,
     Entity,
 )
-from strongroom.plans.vault.tables import Link
 
 # The entities that are delivered as they happen, and the column that says when.
 EVENT_TIMES = ((TRANSACTION, "trans_timestamp"), (ACTIVITY, "activity_timestamp"))
@@ -70,13 +70,22 @@ CLEANING_SIGNS = {
 
 
 def orphan_customers(warehouse: Warehouse) -> DataFrame:
-    """The customer numbers that products and events refer to but the customer hub lacks."""
-    links = stack(
-        Link(entity)
-        .pairs(warehouse[entity.raw])
-        .selectExpr(f"'{entity.name}' AS entity", "customer_text", "load_ts")
+    """The customer numbers that products and events refer to but the customer hub lacks.
+
+    A link holds only the hash of such a number, so the links are counted on the raw views.
+    """
+    sightings = stack(
+        warehouse[entity.raw].select(
+            F.expr(f"'{entity.name}' AS entity"),
+            key_text(CUSTOMER.key).alias("customer_text"),
+            key_text(entity.key).alias("entity_text"),
+            "load_ts",
+        )
         for entity in OWNED_ENTITIES
     )
+    links = sightings.groupBy("entity", "customer_text", "entity_text").agg(
+        F.expr("min(load_ts) AS load_ts")
+    )
     customers = links.groupBy("entity", "customer_text").agg(
         F.expr("count(*) AS link_count"),
         F.expr("min(load_ts) AS first_load_ts"),

@@ -7,8 +7,9 @@ from strongroom.concurrency import map_concurrently
 from strongroom.functions.literals import sql_literal
 from strongroom.functions.money import total
 from strongroom.functions.parsing import parse_date
-from strongroom.operators.combine import skew_join, stack
+from strongroom.operators.combine import stack
 from strongroom.operators.components import connected_components
+from strongroom.operators.skew import skew_join
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.activity import WEEKDAY_COUNTERS, month_counters
 from strongroom.plans.mart.dimensions import current_customers
@@ -29,7 +30,7 @@ SKETCH_BITS = 13
 
 def app_use_by_customer(warehouse: Warehouse) -> DataFrame:
     """Per ``customer_hk``: their app events over all months, and the day of the last."""
-    months = month_counters(warehouse.versions(ACTIVITY), warehouse[ACTIVITY.link])
+    months = month_counters(warehouse, warehouse.versions(ACTIVITY), warehouse[ACTIVITY.link])
     return months.groupBy("customer_hk").agg(
         F.expr(f"sum({' + '.join(WEEKDAY_COUNTERS)}) AS total_events"),
         F.expr("max(last_activity_date) AS last_activity_date"),

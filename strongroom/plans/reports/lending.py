@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import hash_key_or_null
 from strongroom.functions.literals import sql_literal
 from strongroom.functions.money import total
-from strongroom.operators.combine import skew_join
 from strongroom.operators.running import running_totals
+from strongroom.operators.skew import skew_join
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.dimensions import FIRST_DAY
 from strongroom.plans.mart.facts import current_cards, current_loans

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from strongroom.operators.combine import skew_join
 from strongroom.plans.base import Warehouse
 from strongroom.plans.vault.entities import CUSTOMER, Entity
 
 
 def per_holder(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> DataFrame:
     """Repeat rows for each linked ``customer_hk``: a joint product counts in full for everyone."""
-    return skew_join(rows, warehouse[entity.link].selectExpr(entity.hk, "customer_hk"), entity.hk)
+    links = warehouse[entity.link].selectExpr(entity.hk, "customer_hk")
+    return warehouse.join_by_key(entity, rows, links)
 
 
 def customer_ids(warehouse: Warehouse) -> DataFrame:

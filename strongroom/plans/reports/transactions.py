@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.calendar import year_month
 from strongroom.functions.money import currency_code, total, vnd_rate
-from strongroom.operators.combine import skew_join
+from strongroom.operators.skew import skew_join
 from strongroom.operators.versions import latest_version
 from strongroom.plans.base import Warehouse
 from strongroom.plans.reports.owners import per_holder

@@ -3,26 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.operators.versions import first_per_key, rows_per_load, with_adjacent_loads
+from strongroom.operators.versions import rows_per_load, with_adjacent_loads
 from strongroom.plans.base import Warehouse
 from strongroom.plans.vault.entities import Entity
+from strongroom.plans.vault.staging import stage
 from strongroom.sources.inputs import literal_table
 
 
-def hashed_deliveries(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """Every raw row, cleaned and hashed as for the satellite; redeliveries are still there."""
-    return entity.with_hashes(entity.clean(warehouse[entity.raw], warehouse.as_of))
-
-
 def state_changes(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """A satellite that compares each load with the latest version only, so A, B, A gives three.
 
     Versions get ``version_no``, and ``is_return`` when the key has been in that state before.
     Each load is reduced to one row per key first, so no window is longer than the list of loads.
     """
-    states = first_per_key(
-        hashed_deliveries(warehouse, entity), [entity.hk, "load_ts"], ["hash_diff"]
-    )
+    states = stage(entity, warehouse[entity.raw], warehouse.as_of).one_state_per_load()
     by_load = Window.partitionBy(entity.hk).orderBy("load_ts")
     same_state = Window.partitionBy(entity.hk, "hash_diff").orderBy("load_ts")
     return (
@@ -76,7 +70,7 @@ def captured_changes(warehouse: Warehouse, entity: Entity) -> DataFrame:
     own load and at the next, and a version that only one of the two has marks a change.
     """
     loads = list(rows_per_load(warehouse[entity.raw]))
-    rows = hashed_deliveries(warehouse, entity).select(entity.hk, "hash_diff", "load_ts")
+    rows = stage(entity, warehouse[entity.raw], warehouse.as_of).states()
     sightings = with_adjacent_loads(rows, loads).selectExpr(
         f"{entity.hk} AS hub_hk",
         "hash_diff",

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from strongroom.operators.combine import stack, unseen
 from strongroom.operators.versions import rows_per_load
 from strongroom.plans.base import Warehouse
 from strongroom.plans.vault.entities import ENTITIES
+from strongroom.plans.vault.staging import Staged, stage
 from strongroom.plans.vault.tables import VAULT_TABLES, VaultTable
 from strongroom.plans.warehouse import StoredWarehouse
 from strongroom.sources.batch_tables import AppendTable, load_batch
@@ -31,43 +32,59 @@ def deliveries(source: Warehouse) -> Deliveries:
     return dict(zip(views, counts))
 
 
-def high_water_mark(table: AppendTable) -> datetime | None:
-    """The newest load in a table, or ``None`` while it is empty."""
-    return table.read().agg(F.max("load_ts")).first()[0] if table.batches() else None
+def high_water_mark(table: AppendTable) -> datetime:
+    """The newest load in a table, or the beginning of time while it is empty."""
+    newest = table.read().agg(F.max("load_ts")).first()[0] if table.batches() else None
+    return newest or datetime.min
+
+
+def _stage_all(source: Warehouse, as_of: date, rows: str = "true") -> dict[str, Staged]:
+    staged = map_concurrently(
+        source.spark, lambda entity: stage(entity, source[entity.raw].where(rows), as_of), ENTITIES
+    )
+    return {each.entity.name: each for each in staged}
 
 
 def refresh_vault(source: Warehouse, target: StoredWarehouse) -> None:
     """Replace all 17 tables with what the raw views of ``source`` give, in one pass each."""
+    staged = _stage_all(source, target.as_of)
 
     def refresh(table: VaultTable) -> None:
-        target.replace(table.name, table.rows(source[table.entity.raw], target.as_of))
+        target.replace(table.name, table.rows(staged[table.entity.name]))
 
     map_concurrently(target.spark, refresh, _largest_first())
 
 
-def load_vault(source: Warehouse, target: StoredWarehouse, full_refresh: bool = False) -> Deliveries:
+def _append_new_loads(source: Warehouse, target: StoredWarehouse, offered: Deliveries) -> None:
+    tables = _largest_first()
+    stored = {table: target.vault_table(table.name) for table in tables}
+    marks = dict(zip(tables, map_concurrently(target.spark, high_water_mark, stored.values())))
+    staged = _stage_all(source, target.as_of, f"load_ts > {sql_literal(min(marks.values()))}")
+
+    def catch_up(table: VaultTable) -> None:
+        for load_ts, row_count in offered[table.entity.raw].items():
+            if load_ts > marks[table]:
+                load = staged[table.entity.name].where(f"load_ts = {sql_literal(load_ts)}")
+                new = unseen(table.rows(load), stored[table].read(), table.identity, row_count)
+                stored[table].write(load_batch(load_ts), new)
+                log.info("%s holds the load of %s", table.name, load_ts)
+
+    map_concurrently(target.spark, catch_up, tables)
+
+
+def load_vault(
+    source: Warehouse, target: StoredWarehouse, full_refresh: bool = False
+) -> Deliveries:
     """Bring the vault of ``target`` up to date with the raw views of ``source``.
 
     Each table takes the loads beyond its own high-water mark, oldest first, and commits each as
     one batch. So a stopped run can simply be started again, and a repeated load adds nothing.
     """
     offered = deliveries(source)
-
-    def catch_up(table: VaultTable) -> None:
-        stored = target.vault_table(table.name)
-        mark = high_water_mark(stored)
-        for load_ts, row_count in offered[table.entity.raw].items():
-            if mark is None or load_ts > mark:
-                delivery = source[table.entity.raw].where(f"load_ts = {sql_literal(load_ts)}")
-                rows = table.rows(delivery, target.as_of)
-                rows = unseen(rows, stored.read(), table.identity, at_most=row_count)
-                stored.write(load_batch(load_ts), rows)
-                log.info("%s holds the load of %s", table.name, load_ts)
-
     if full_refresh:
         refresh_vault(source, target)
     else:
-        map_concurrently(target.spark, catch_up, _largest_first())
+        _append_new_loads(source, target, offered)
     return offered
 
 

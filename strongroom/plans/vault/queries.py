@@ -120,10 +120,9 @@ def sat_card_latest_compare(
     versions = state_changes(source, CARD).selectExpr(
         "*", "lag(status) OVER (PARTITION BY card_hk ORDER BY load_ts) AS previous_status"
     )
-    if mark := high_water_mark(stored):
-        versions = versions.where(f"load_ts > {sql_literal(mark)}")
     if loads := rows_per_load(source[CARD.raw]):
-        stored.write(load_batch(max(loads)), versions)
+        new = versions.where(f"load_ts > {sql_literal(high_water_mark(stored))}")
+        stored.write(load_batch(max(loads)), new)
     return stored.read()
 
 

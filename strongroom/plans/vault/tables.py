@@ -1,38 +1,18 @@
-"""Hubs, links and satellites as functions of raw rows.
+"""The definitions of hubs, links and satellites.
 
 Each gives, in one pass over any number of loads, the rows that applying those loads one by one
-to an empty table would store. All of them combine repeats before the shuffle and hash what is
-left, so a key that fills a third of an extract costs no more than any other.
+to an empty table would store.
 """
 
 from abc import ABC, abstractmethod
-from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_key, key_text
-from strongroom.operators.expansion import expand
 from strongroom.operators.versions import first_per_key
 from strongroom.plans.vault.entities import CUSTOMER, ENTITIES, OWNED_ENTITIES, Entity
-
-
-def satellite_versions(entity: Entity, raw: DataFrame, as_of: date) -> DataFrame:
-    """Cleaned rows whose state no earlier load delivered, with equal rows counted as ``copies``."""
-    described = [*entity.attributes, "record_source", "load_ts"]
-    cleaned = entity.clean(raw, as_of)
-    if entity.one_per_load:
-        rows = first_per_key(entity.with_hashes(cleaned), [entity.hk, "load_ts"], ["hash_diff"])
-        rows = rows.withColumn("copies", F.expr("1L"))
-    else:
-        counted = cleaned.groupBy(entity.key, *described).agg(F.expr("count(*) AS copies"))
-        rows = entity.with_hashes(counted)
-    first_load = F.min("load_ts").over(Window.partitionBy(entity.hk, "hash_diff"))
-    return (
-        rows.withColumn("first_load_ts", first_load)
-        .where("load_ts = first_load_ts")
-        .selectExpr(entity.hk, "hash_diff", *described, "copies")
-    )
+from strongroom.plans.vault.staging import Staged
 
 
 class VaultTable(ABC):
@@ -54,9 +34,13 @@ class VaultTable(ABC):
         """The stored schema."""
         return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
 
+    def rows(self, staged: Staged) -> DataFrame:
+        """What the table holds after loading the staged rows."""
+        return self._select(staged).selectExpr(*self.columns)
+
     @abstractmethod
-    def rows(self, raw: DataFrame, as_of: date) -> DataFrame:
-        """What the table holds after loading these rows of the entity's raw view."""
+    def _select(self, staged: Staged) -> DataFrame:
+        """The table's rows, with at least its columns."""
 
 
 class Hub(VaultTable):
@@ -65,11 +49,9 @@ class Hub(VaultTable):
     def __init__(self, entity: Entity):
         super().__init__(entity, entity.hub, [entity.hk], {entity.key: "string"})
 
-    def rows(self, raw: DataFrame, as_of: date) -> DataFrame:
-        key = self.entity.key
-        sightings = raw.selectExpr(key, "record_source", "load_ts")
-        first = first_per_key(sightings, [key_text(key)], ["load_ts", F.asc_nulls_last(key)])
-        return first.withColumn(self.entity.hk, hash_key(key)).selectExpr(*self.columns)
+    def _select(self, staged: Staged) -> DataFrame:
+        earliest = ["load_ts", f"{self.entity.key} NULLS LAST"]
+        return first_per_key(staged.keyed(), self.identity, earliest)
 
 
 class Link(VaultTable):
@@ -79,21 +61,17 @@ class Link(VaultTable):
         ends = {CUSTOMER.hk: "string", entity.hk: "string"}
         super().__init__(entity, entity.link, [f"{entity.link}_hk"], ends)
 
-    def pairs(self, raw: DataFrame) -> DataFrame:
-        """The link's rows before hashing: ``customer_text`` and ``entity_text``."""
-        return raw.groupBy(
-            key_text(CUSTOMER.key).alias("customer_text"),
-            key_text(self.entity.key).alias("entity_text"),
-            "record_source",
-        ).agg(F.expr("min(load_ts) AS load_ts"))
-
-    def rows(self, raw: DataFrame, as_of: date) -> DataFrame:
-        hashes = {
-            self.identity[0]: hash_key("customer_text", "entity_text"),
-            CUSTOMER.hk: hash_key("customer_text"),
-            self.entity.hk: hash_key("entity_text"),
-        }
-        return self.pairs(raw).withColumns(hashes).selectExpr(*self.columns)
+    def _select(self, staged: Staged) -> DataFrame:
+        customer, key = CUSTOMER.key, self.entity.key
+        pairs = (
+            staged.keyed()
+            .withColumns({customer: key_text(customer), key: key_text(key)})
+            .groupBy(self.entity.hk, customer, key, "record_source")
+            .agg(F.expr("min(load_ts) AS load_ts"))
+        )
+        return pairs.withColumns(
+            {self.identity[0]: hash_key(customer, key), CUSTOMER.hk: hash_key(customer)}
+        )
 
 
 class Satellite(VaultTable):
@@ -106,16 +84,10 @@ class Satellite(VaultTable):
         super().__init__(entity, entity.satellite, [entity.hk, "hash_diff"], {**entity.attributes})
         self.keep_repeats = keep_repeats
 
-    def rows(self, raw: DataFrame, as_of: date) -> DataFrame:
-        entity = self.entity
-        if entity.one_per_load:
-            rows = satellite_versions(entity, raw, as_of)
-        elif self.keep_repeats:
-            rows = expand(satellite_versions(entity, raw, as_of), "copies", "copy_no")
-        else:
-            hashed = entity.with_hashes(entity.clean(raw, as_of))
-            rows = first_per_key(hashed, self.identity, ["load_ts", *entity.attributes])
-        return rows.selectExpr(*self.columns)
+    def _select(self, staged: Staged) -> DataFrame:
+        if self.keep_repeats:
+            return staged.repeated_versions()
+        return first_per_key(staged.states(), self.identity, ["load_ts", *self.entity.attributes])
 
 
 VAULT_TABLES: dict[str, VaultTable] = {

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,9 @@ from strongroom.plans.base import AS_OF, Warehouse
 from strongroom.plans.mart.dimensions import DIMENSIONS
 from strongroom.plans.mart.facts import FACTS
 from strongroom.plans.raw.views import RAW_VIEWS, clean_text, typed_view
-from strongroom.plans.vault.entities import Entity
-from strongroom.plans.vault.tables import VAULT_TABLES, satellite_versions
+from strongroom.plans.vault.entities import ENTITIES, Entity
+from strongroom.plans.vault.staging import Staged, stage
+from strongroom.plans.vault.tables import VAULT_TABLES
 from strongroom.sources.batch_tables import AppendTable
 from strongroom.sources.catalog import EXTRACTS
 from strongroom.sources.files import Folder
@@ -39,6 +41,8 @@ class DerivedWarehouse(Warehouse):
         super().__init__(spark, as_of)
         self.source_dir = source_dir
         self._plans = dict(given or {})
+        self._staged: dict[str, Staged] = {}
+        self._staging = {entity.name: Lock() for entity in ENTITIES}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._plans:
@@ -51,11 +55,23 @@ class DerivedWarehouse(Warehouse):
         if extract := RAW_VIEWS.get(table):
             return typed_view(self[extract.name], extract)
         if definition := VAULT_TABLES.get(table):
-            return definition.rows(self[definition.entity.raw], self.as_of)
+            return definition.rows(self._stage(definition.entity))
         return MART_TABLES[table](self)
 
+    def _stage(self, entity: Entity) -> Staged:
+        with self._staging[entity.name]:
+            if entity.name not in self._staged:
+                self._staged[entity.name] = stage(entity, self[entity.raw], self.as_of)
+        return self._staged[entity.name]
+
     def versions(self, entity: Entity) -> DataFrame:
-        return satellite_versions(entity, self[entity.raw], self.as_of)
+        return self._stage(entity).versions()
+
+    def join_by_key(self, entity: Entity, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Without a hot key, both sides already lie in the same partitions and merge in place."""
+        if self._stage(entity).is_skewed:
+            return super().join_by_key(entity, left, right)
+        return left.join(right.hint("merge"), entity.hk)
 
 
 class StoredWarehouse(Warehouse):

@@ -8,6 +8,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides the hot ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A warehouse run compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every expression doubles the time to build a plan.

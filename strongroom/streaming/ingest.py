@@ -10,6 +10,7 @@ from strongroom.operators.combine import unseen
 from strongroom.plans.base import AS_OF
 from strongroom.plans.raw.views import typed_view
 from strongroom.plans.vault.entities import Entity
+from strongroom.plans.vault.staging import stage
 from strongroom.plans.vault.tables import Hub, Link, Satellite, VaultTable
 from strongroom.plans.warehouse import StoredWarehouse
 from strongroom.sources.catalog import Extract
@@ -47,11 +48,12 @@ class VaultIngest(BatchwiseJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         row_count = rows.count()
+        staged = stage(self.entity, rows, self.warehouse.as_of)
 
         def append(table: VaultTable) -> None:
             stored = self.warehouse.vault_table(table.name)
-            offered = table.rows(rows, self.warehouse.as_of)
-            stored.write(batch, unseen(offered, stored.read(), table.identity, at_most=row_count))
+            new = unseen(table.rows(staged), stored.read(), table.identity, row_count)
+            stored.write(batch, new)
 
         tables = (Hub(self.entity), Link(self.entity), Satellite(self.entity, keep_repeats=False))
         map_concurrently(self.spark, append, tables)

@@ -22,7 +22,7 @@ def minutes(n):
 
 @pytest.mark.parametrize("expand", [expansion.expand, expansion.expand_widely])
 def test_counts_expand_to_numbered_rows_without_limit(spark, expand):
-    large = 2 * expansion.CHUNK_ROWS + 1
+    large = 100 * expansion.MIN_CHUNK_ROWS + 1
     rows = literal_table(spark, [(n,) for n in (None, -1, 0, 1, 3, large)], "count int")
     numbers = rows_of(expand(rows, "count", "n"))
     assert Counter(numbers) == Counter((c, n) for c in (1, 3, large) for n in range(1, c + 1))
