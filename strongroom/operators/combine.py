@@ -1,30 +1,34 @@
-"""Unions, and the anti join that finds what a stored table lacks."""
+"""Unions of many tables, and looking up a few keys in a long history."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Two 32-character hashes per row make this many keys a broadcast of about 100 MB.
+# This many hash keys of 32 characters make a broadcast of less than 100 MB.
 BROADCAST_KEYS = 1_000_000
 
 
 def stack(tables: Iterable[DataFrame], fill: bool = False) -> DataFrame:
     """All rows of one or more tables; with ``fill``, a column that a table lacks is null."""
-    return reduce(lambda above, below: above.unionByName(below, fill), tables)
+    tables = list(tables)
+    if len(tables) <= 1:
+        return tables[0]
+    # Spark analyses every union on the way, so halving is much faster than adding one by one.
+    middle = len(tables) // 2
+    return stack(tables[:middle], fill).unionByName(stack(tables[middle:], fill), fill)
 
 
-def unseen(
-    rows: DataFrame, stored: DataFrame, hashes: Sequence[str], at_most: int | None = None
-) -> DataFrame:
-    """The rows whose hashes no stored row has.
+def unseen(rows: DataFrame, stored: DataFrame, hashes: Sequence[str]) -> DataFrame:
+    """The rows whose hashes no stored row has. Stored repeats are combined before the shuffle."""
+    return rows.join(stored.selectExpr(*hashes).distinct(), list(hashes), "left_anti")
 
-    If the caller has counted the rows (``at_most``) and they are few, their hashes are broadcast,
-    so a long history is scanned but not shuffled. Otherwise it is a plain anti join.
+
+def with_keys(history: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows of ``history`` that have one of the hash keys in the only column of ``keys``.
+
+    ``key_count`` is a bound that the caller has counted. Few keys are broadcast, so the history
+    is scanned but not shuffled; many keys take an ordinary semi join.
     """
-    hashes = list(hashes)
-    known = stored.select(hashes)
-    if at_most is not None and at_most <= BROADCAST_KEYS:
-        known = known.join(F.broadcast(rows.select(hashes)), hashes, "left_semi")
-    return rows.join(known.distinct(), hashes, "left_anti")
+    lookup = F.broadcast(keys) if key_count <= BROADCAST_KEYS else keys
+    return history.join(lookup, keys.columns, "left_semi")

@@ -30,7 +30,7 @@ def bin_number(value: str, edges: str) -> Column:
 
 
 def population_stability(rows: DataFrame, group: str, period: str, bin_no: Column) -> DataFrame:
-    """Per group and period: ``row_count`` and ``psi`` against the group's first period, ``baseline``.
+    """Per group and period: ``row_count``, and ``psi`` against its first period, ``baseline``.
 
     Half a row is added to every bin, so an empty bin does not make the index infinite.
     """

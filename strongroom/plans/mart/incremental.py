@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.literals import sql_literal
-from strongroom.operators.combine import stack
+from strongroom.operators.combine import stack, with_keys
 from strongroom.operators.versions import first_per_key, rows_per_load, with_validity
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart import activity
@@ -35,7 +35,8 @@ class MaintainedTable(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         schema = ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
-        self.stored = MergeTable(spark, f"{root}/mart/{self.name}", schema, F.expr(self.partition_by))
+        path = f"{root}/mart/{self.name}"
+        self.stored = MergeTable(spark, path, schema, F.expr(self.partition_by))
 
     @abstractmethod
     def restate(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
@@ -108,7 +109,7 @@ class CurrentTransactions(MaintainedTable):
         homes = vault[TRANSACTION.hub].selectExpr(
             "transaction_hk", "txn_id", "load_ts AS first_load_ts"
         )
-        changes = winners.join(homes, "transaction_hk")
+        changes = materialise(winners.join(homes, "transaction_hk"), "transactions")
         touched = self.stored.read(self.stored.partitions_of(changes))
         in_order = "(PARTITION BY transaction_hk ORDER BY last_load_ts)"
         outcome = {
@@ -148,14 +149,25 @@ class MonthlyActivity(MaintainedTable):
     follows = (ACTIVITY.satellite, ACTIVITY.link)
 
     def _arrived(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
-        """The counters of the pairs of event version and link whose later half came in this load."""
+        """The counters of the pairs of event version and link whose later half came in this load.
+
+        Only ids that the hub knew before can pair with history, and those are few.
+        """
         load = sql_literal(load_ts)
         versions, links = vault.versions(ACTIVITY), vault[ACTIVITY.link]
-        halves = (
-            (versions.where(f"load_ts = {load}"), links.where(f"load_ts <= {load}")),
-            (versions.where(f"load_ts < {load}"), links.where(f"load_ts = {load}")),
+        new_versions, new_links, new_ids = (
+            rows.where(f"load_ts = {load}") for rows in (versions, links, vault[ACTIVITY.hub])
         )
-        return stack(activity.month_counters(vault, *half) for half in halves).selectExpr(
+        touched = stack(rows.select(ACTIVITY.hk) for rows in (new_versions, new_links)).distinct()
+        old_ids = materialise(touched.join(new_ids, ACTIVITY.hk, "left_anti"), "old-events")
+        pairings = [(new_versions, new_links)]
+        if old_count := old_ids.count():
+            old_versions, old_links = (
+                with_keys(rows.where(f"load_ts < {load}"), old_ids, old_count)
+                for rows in (versions, links)
+            )
+            pairings = [(new_versions, new_links.unionByName(old_links)), (old_versions, new_links)]
+        return stack(activity.month_counters(vault, *pair) for pair in pairings).selectExpr(
             "*",
             f"{load} AS first_load_ts",
             f"{load} AS last_load_ts",
@@ -167,9 +179,8 @@ class MonthlyActivity(MaintainedTable):
         arrived = materialise(self._arrived(vault, load_ts), "activity")
         touched = self.stored.read(self.stored.partitions_of(arrived)).selectExpr(*arrived.columns)
         is_restated = "min(first_load_ts) < max(first_load_ts)"
-        new_events = (
-            f"IF(first_load_ts = {sql_literal(load_ts)}, {' + '.join(activity.WEEKDAY_COUNTERS)}, 0)"
-        )
+        events = " + ".join(activity.WEEKDAY_COUNTERS)
+        new_events = f"IF(first_load_ts = {sql_literal(load_ts)}, {events}, 0)"
         arrivals = (
             "min(first_load_ts) AS first_load_ts",
             "max(last_load_ts) AS last_load_ts",

@@ -5,66 +5,73 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.plans.mart.incremental import CurrentTransactions, CustomerHistory, MonthlyActivity
 from strongroom.plans.mart.rebuild import mart_summary, rebuild_mart
 from strongroom.plans.vault.entities import ACTIVITY, CUSTOMER, TRANSACTION
-from strongroom.plans.vault.loading import refresh_vault
-from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse, build_table, build_tables
+from strongroom.plans.vault.loading import refresh_vault, updated_vault
+from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
+
+
+def _store(spark: SparkSession, source_dir: str, target: str | None, table: str) -> DataFrame:
+    """Derive a table straight from the extracts, replace the stored one with it and return that."""
+    warehouse = StoredWarehouse(spark, target)
+    warehouse.replace(table, DerivedWarehouse(spark, source_dir)[table])
+    return warehouse[table]
 
 
 def dim_customer(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the customer dimension, with a row and a validity period per version."""
-    return build_table(spark, source_dir, target, "dim_customer")
+    return _store(spark, source_dir, target, "dim_customer")
 
 
 def dim_currency(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the dimension of the currency codes seen on transactions."""
-    return build_table(spark, source_dir, target, "dim_currency")
+    return _store(spark, source_dir, target, "dim_currency")
 
 
 def dim_fin_inst(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the dimension of the other banks seen on transactions."""
-    return build_table(spark, source_dir, target, "dim_fin_inst")
+    return _store(spark, source_dir, target, "dim_fin_inst")
 
 
 def dim_branch(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the dimension of the branches seen on cards or loans."""
-    return build_table(spark, source_dir, target, "dim_branch")
+    return _store(spark, source_dir, target, "dim_branch")
 
 
 def dim_card_subtype(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the dimension of card subtypes."""
-    return build_table(spark, source_dir, target, "dim_card_subtype")
+    return _store(spark, source_dir, target, "dim_card_subtype")
 
 
 def fact_transactions(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the transaction fact with its dimension keys and quality flags."""
-    return build_table(spark, source_dir, target, "fact_transactions")
+    return _store(spark, source_dir, target, "fact_transactions")
 
 
 def fact_activity_monthly(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store each customer's monthly app use: events, active days and the busiest weekday."""
-    return build_table(spark, source_dir, target, "fact_activity_monthly")
+    return _store(spark, source_dir, target, "fact_activity_monthly")
 
 
 def fact_loan_snapshot(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the latest state of each loan with its borrowers and durations."""
-    return build_table(spark, source_dir, target, "fact_loan_snapshot")
+    return _store(spark, source_dir, target, "fact_loan_snapshot")
 
 
 def fact_card_snapshot(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the latest state of each card with its holders and status flags."""
-    return build_table(spark, source_dir, target, "fact_card_snapshot")
+    return _store(spark, source_dir, target, "fact_card_snapshot")
 
 
 def fact_account_snapshot(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the deposit balances per account and month, split by account type."""
-    return build_table(spark, source_dir, target, "fact_account_snapshot")
+    return _store(spark, source_dir, target, "fact_account_snapshot")
 
 
 def mart_rebuild(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -83,8 +90,8 @@ def dim_customer_merge(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge each new load into the stored customer dimension, and list its versions."""
-    vault = build_tables(spark, source_dir, None, [CUSTOMER.hub, CUSTOMER.satellite])
-    dimension = CustomerHistory(spark, target or vault.root).catch_up(vault)
+    vault = updated_vault(spark, source_dir, target, [CUSTOMER.hub, CUSTOMER.satellite])
+    dimension = CustomerHistory(spark, vault.root).catch_up(vault)
     return dimension.selectExpr(
         "dim_customer_sk",
         "customer_id",
@@ -100,17 +107,18 @@ def fact_transactions_upsert(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Upsert each new load into a stored table that has one row per transaction."""
-    vault = build_tables(spark, source_dir, None, [TRANSACTION.hub, TRANSACTION.satellite])
-    return CurrentTransactions(spark, target or vault.root).catch_up(vault)
+    vault = updated_vault(spark, source_dir, target, [TRANSACTION.hub, TRANSACTION.satellite])
+    return CurrentTransactions(spark, vault.root).catch_up(vault)
 
 
 def fact_activity_late_refresh(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Add each new load to the stored monthly activity, and show which months were restated."""
-    inputs = [ACTIVITY.satellite, ACTIVITY.link, "dim_customer"]
-    vault = build_tables(spark, source_dir, None, inputs)
-    months = MonthlyActivity(spark, target or vault.root).catch_up(vault)
+    tables = [ACTIVITY.satellite, ACTIVITY.link, ACTIVITY.hub, CUSTOMER.satellite, CUSTOMER.hub]
+    vault = updated_vault(spark, source_dir, target, tables)
+    rebuild_mart(vault, ["dim_customer"])
+    months = MonthlyActivity(spark, vault.root).catch_up(vault)
     return months.selectExpr(
         "customer_id",
         "activity_month",

@@ -51,7 +51,8 @@ def balance_stability(warehouse: Warehouse) -> DataFrame:
         "snapshot_month",
         bin_number("balance", "edges"),
     )
-    return stability.withColumnsRenamed({"baseline": "baseline_month", "row_count": "account_count"})
+    names = {"baseline": "baseline_month", "row_count": "account_count"}
+    return stability.withColumnsRenamed(names)
 
 
 def _just_after(load_ts: datetime) -> datetime:

@@ -64,7 +64,7 @@ class ModelRegistry:
 
 
 def train_version(registry: ModelRegistry, cutoff: datetime, labelled: DataFrame) -> DataFrame:
-    """Fit, store and judge the model of a cut-off; return the examples with ``split`` and ``score``.
+    """Fit, store and judge a cut-off's model; return the examples with ``split`` and ``score``.
 
     A quarter of the customers is held out, chosen by key hash so that nobody ever changes sides.
     """
@@ -81,7 +81,7 @@ def train_version(registry: ModelRegistry, cutoff: datetime, labelled: DataFrame
 def train_and_score(
     warehouse: Warehouse, registry: ModelRegistry, cutoff: datetime = MID_YEAR_CUTOFF
 ) -> DataFrame:
-    """Learn from the loads before ``cutoff`` who had trouble in any later one, and score everyone."""
+    """Learn from the loads before ``cutoff`` who had trouble in a later one, and score everyone."""
     labelled = materialise(examples(customer_signals(warehouse), cutoff), "examples")
     scored = train_version(registry, cutoff, labelled)
     return scored.select("customer_number", "split", "label", "score")

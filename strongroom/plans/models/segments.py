@@ -25,6 +25,11 @@ def _logarithm(measure: str) -> str:
     return f"log1p(double(greatest({measure}, 0)))"
 
 
+def _inverse_deviation(value: str) -> str:
+    """Zero for a constant, whose computed deviation may be rounding noise rather than zero."""
+    return f"IF(min({value}) < max({value}), 1 / stddev_pop({value}), 0)"
+
+
 def _scaled(profile: DataFrame, means: list[float], scales: list[float]) -> DataFrame:
     return profile.selectExpr(
         "customer_id",
@@ -54,7 +59,7 @@ class Segmentation:
         customers, means, scales = profile.select(
             F.expr("count(*)"),
             F.array(*(F.expr(f"coalesce(avg({log}), 0)") for log in logs)),
-            F.array(*(F.expr(f"IF(min({log}) < max({log}), 1 / stddev_pop({log}), 0)") for log in logs)),
+            F.array(*(F.expr(_inverse_deviation(log)) for log in logs)),
         ).first()
         if not any(scales):
             return cls(means, scales, [[0.0] * len(MEASURES)])
@@ -86,7 +91,7 @@ class Segmentation:
     def assign(self, profile: DataFrame) -> DataFrame:
         """``customer_id``, the scaled measures and the ``segment`` whose centre is nearest."""
         distances = ", ".join(
-            f"struct({_squared_distance([f'{at!r}D' for at in centre])} AS distance, {n} AS segment)"
+            f"struct({_squared_distance([f'{at!r}D' for at in centre])}, {n} AS segment)"
             for n, centre in enumerate(self.centres)
         )
         scaled = _scaled(profile, self.means, self.scales)

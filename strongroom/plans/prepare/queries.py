@@ -117,7 +117,7 @@ def assign_transaction_dims(
 def assign_product_dims(
     spark: SparkSession, source_dir: str, target: str | None = None, seed: int = enrichment.SEED
 ) -> DataFrame:
-    """Give inferred loans and credit cards a type and a branch, and write them below ``enriched``."""
+    """Give inferred loans and credit cards a type and a branch; write them below ``enriched``."""
     branches = enrichment.read_code_list(spark, source_dir, "branch")
     folder = _folder(spark, target, "enriched")
     mixes = {"monthly_lending": enrichment.LOAN_MIX, "monthly_card": enrichment.CREDIT_CARD_MIX}

@@ -219,7 +219,8 @@ def arrival_classes(warehouse: Warehouse, entity: Entity, time: str) -> DataFram
         "sum(IF(is_new, timed - late, 0)) AS on_time_rows",
         "max(IF(is_new, days_late, NULL)) AS max_days_late",
     )
-    loads = per_id.withColumn("is_new", F.expr(is_new)).groupBy("load_ts").agg(*map(F.expr, figures))
+    marked = per_id.withColumn("is_new", F.expr(is_new))
+    loads = marked.groupBy("load_ts").agg(*map(F.expr, figures))
     return loads.selectExpr(f"'{entity.raw}' AS table_name", "*")
 
 

@@ -10,7 +10,7 @@ from strongroom.plans.quality import audits, declared
 from strongroom.plans.quality.reporting import run_and_report
 from strongroom.plans.quality.rules import Rule, failing_values, run_rules, summarise_results
 from strongroom.plans.vault.loading import refresh_vault
-from strongroom.plans.warehouse import DerivedWarehouse, build_tables
+from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
 from strongroom.sources.catalog import EXTRACTS
 
 
@@ -48,7 +48,8 @@ def data_test_run(
 ) -> DataFrame:
     """Build the warehouse from all loads, run the tests of one layer or all, and sum them up."""
     rules = declared.declared_rules(layer)
-    warehouse = build_tables(spark, source_dir, target, EXTRACTS)
+    warehouse = StoredWarehouse(spark, target)
+    warehouse.copy_from(DerivedWarehouse(spark, source_dir), EXTRACTS)
     if layer != "source":
         refresh_vault(warehouse, warehouse)
     if layer in (None, "mart"):

@@ -83,7 +83,8 @@ def _tied_pairs(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     anchors = held.groupBy("shared").agg(
         F.expr("min(customer_number) AS anchor"), F.expr("count(*) AS holders")
     )
-    return skew_join(held, anchors.where("holders > 1"), "shared").select("customer_number", "anchor")
+    anchored = skew_join(held, anchors.where("holders > 1"), "shared")
+    return anchored.select("customer_number", "anchor")
 
 
 def connected_groups(warehouse: Warehouse) -> DataFrame:
@@ -98,7 +99,8 @@ def connected_groups(warehouse: Warehouse) -> DataFrame:
     members = materialise(members, "members")
 
     outstanding = per_holder(warehouse, LOAN, current_loans(warehouse).where("is_outstanding = 1"))
-    loans = skew_join(outstanding, members, "customer_hk").select("group_id", "loan_hk", "loan_amount")
+    borrowed = skew_join(outstanding, members, "customer_hk")
+    loans = borrowed.select("group_id", "loan_hk", "loan_amount")
     groups = (
         stack([members, loans.distinct()], fill=True)
         .groupBy("group_id")

@@ -45,7 +45,8 @@ def daily_volume(warehouse: Warehouse) -> DataFrame:
     marks = ["is_weekend", "is_public_holiday"]
     days = (
         priced_transactions(warehouse)
-        .selectExpr("*", "date(trans_timestamp) AS calendar_date", "trans_lv1 AS transaction_category")
+        .withColumn("calendar_date", F.expr("date(trans_timestamp)"))
+        .withColumnRenamed("trans_lv1", "transaction_category")
         .groupBy(keys)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
@@ -112,7 +113,9 @@ def with_customer_as_of(warehouse: Warehouse) -> DataFrame:
     """
     facts = warehouse["fact_transactions"].selectExpr("txn_id", "customer_id", "trans_timestamp")
     versions = warehouse["dim_customer"].withColumnRenamed("customer_id", "version_of")
-    valid = "customer_id = version_of AND valid_from <= trans_timestamp AND trans_timestamp < valid_to"
+    valid = (
+        "customer_id = version_of AND valid_from <= trans_timestamp AND trans_timestamp < valid_to"
+    )
     return facts.join(versions, F.expr(valid), "left").selectExpr(
         *facts.columns,
         "dim_customer_sk AS version_sk",

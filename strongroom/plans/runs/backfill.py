@@ -16,7 +16,7 @@ from strongroom.sources.scratch import materialise
 
 
 def backfill(spark: SparkSession, source_dir: str, target: str | None = None) -> StoredWarehouse:
-    """Replace the vault and mart of ``target`` with the expanded summaries and today's customers."""
+    """Replace vault and mart of ``target`` with the expanded summaries and today's customers."""
     views = history_views(spark, source_dir)
     if missing := [entity.name for entity in OWNED_ENTITIES if entity.raw not in views]:
         raise FileNotFoundError(f"{source_dir} lacks the summaries for {', '.join(missing)}")

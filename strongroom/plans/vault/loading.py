@@ -1,21 +1,21 @@
 """Loading the stored vault, delivery by delivery or all at once."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.concurrency import map_concurrently
 from strongroom.functions.literals import sql_literal
-from strongroom.operators.combine import stack, unseen
+from strongroom.operators.combine import stack
 from strongroom.operators.versions import rows_per_load
 from strongroom.plans.base import Warehouse
 from strongroom.plans.vault.entities import ENTITIES
 from strongroom.plans.vault.staging import Staged, stage
 from strongroom.plans.vault.tables import VAULT_TABLES, VaultTable
-from strongroom.plans.warehouse import StoredWarehouse
+from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
 from strongroom.sources.batch_tables import AppendTable, load_batch
 from strongroom.sources.inputs import literal_table
 
@@ -38,6 +38,10 @@ def high_water_mark(table: AppendTable) -> datetime:
     return newest or datetime.min
 
 
+def _beyond(mark: datetime) -> str:
+    return f"load_ts > {sql_literal(mark)}"
+
+
 def _stage_all(source: Warehouse, as_of: date, rows: str = "true") -> dict[str, Staged]:
     staged = map_concurrently(
         source.spark, lambda entity: stage(entity, source[entity.raw].where(rows), as_of), ENTITIES
@@ -55,21 +59,40 @@ def refresh_vault(source: Warehouse, target: StoredWarehouse) -> None:
     map_concurrently(target.spark, refresh, _largest_first())
 
 
-def _append_new_loads(source: Warehouse, target: StoredWarehouse, offered: Deliveries) -> None:
+def catch_up(source: Warehouse, target: StoredWarehouse, tables: Iterable[str]) -> None:
+    """Give some vault tables all the loads they lack as one batch, with one look at history."""
+
+    def append(table: VaultTable) -> None:
+        stored = target.vault_table(table.name)
+        pending = source[table.entity.raw].where(_beyond(high_water_mark(stored)))
+        stored.append(table.rows(stage(table.entity, pending, target.as_of), stored.read()))
+
+    map_concurrently(target.spark, append, (VAULT_TABLES[table] for table in tables))
+
+
+def updated_vault(
+    spark: SparkSession, source_dir: str, target: str | None, tables: Iterable[str]
+) -> StoredWarehouse:
+    """The warehouse at ``target``, after some of its vault tables took the loads they lacked."""
+    vault = StoredWarehouse(spark, target)
+    catch_up(DerivedWarehouse(spark, source_dir), vault, tables)
+    return vault
+
+
+def _append_load_by_load(source: Warehouse, target: StoredWarehouse, offered: Deliveries) -> None:
     tables = _largest_first()
     stored = {table: target.vault_table(table.name) for table in tables}
     marks = dict(zip(tables, map_concurrently(target.spark, high_water_mark, stored.values())))
-    staged = _stage_all(source, target.as_of, f"load_ts > {sql_literal(min(marks.values()))}")
+    staged = _stage_all(source, target.as_of, _beyond(min(marks.values())))
 
-    def catch_up(table: VaultTable) -> None:
-        for load_ts, row_count in offered[table.entity.raw].items():
+    def append(table: VaultTable) -> None:
+        for load_ts in offered[table.entity.raw]:
             if load_ts > marks[table]:
                 load = staged[table.entity.name].where(f"load_ts = {sql_literal(load_ts)}")
-                new = unseen(table.rows(load), stored[table].read(), table.identity, row_count)
-                stored[table].write(load_batch(load_ts), new)
+                stored[table].write(load_batch(load_ts), table.rows(load, stored[table].read()))
                 log.info("%s holds the load of %s", table.name, load_ts)
 
-    map_concurrently(target.spark, catch_up, tables)
+    map_concurrently(target.spark, append, tables)
 
 
 def load_vault(
@@ -84,7 +107,7 @@ def load_vault(
     if full_refresh:
         refresh_vault(source, target)
     else:
-        _append_new_loads(source, target, offered)
+        _append_load_by_load(source, target, offered)
     return offered
 
 

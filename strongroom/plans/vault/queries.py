@@ -1,4 +1,4 @@
-"""Jobs of the Data Vault."""
+"""Jobs of the Data Vault. Run again on the same target, they append only what is new."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,6 @@ from strongroom.concurrency import map_concurrently
 from strongroom.functions.hashing import hash_diff, hash_key
 from strongroom.functions.literals import sql_literal
 from strongroom.operators.combine import stack
-from strongroom.operators.versions import rows_per_load
 from strongroom.plans.vault.entities import (
     ACCOUNT,
     ACTIVITY,
@@ -16,11 +15,12 @@ from strongroom.plans.vault.entities import (
     LOAN,
     OWNED_ENTITIES,
     TRANSACTION,
+    Entity,
 )
 from strongroom.plans.vault.history import captured_changes, point_in_time, state_changes
-from strongroom.plans.vault.loading import high_water_mark, load_report, load_vault
-from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse, build_table, build_tables
-from strongroom.sources.batch_tables import AppendTable, load_batch
+from strongroom.plans.vault.loading import high_water_mark, load_report, load_vault, updated_vault
+from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
+from strongroom.sources.batch_tables import AppendTable
 
 CARD_STATUS_HISTORY_SCHEMA = (
     "card_hk string, load_ts timestamp_ntz, hash_diff string, status string, version_no int, "
@@ -28,6 +28,12 @@ CARD_STATUS_HISTORY_SCHEMA = (
 )
 
 
+def _satellite(
+    spark: SparkSession, source_dir: str, target: str | None, entity: Entity
+) -> DataFrame:
+    return updated_vault(spark, source_dir, target, [entity.satellite])[entity.satellite]
+
+
 def vault_hashes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The key and change hashes of every deposit row, for tracing it through the vault."""
     return DerivedWarehouse(spark, source_dir)[ACCOUNT.raw].select(
@@ -43,7 +49,7 @@ def vault_hashes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vault_hubs(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the six hubs and return their rows as one table."""
-    vault = build_tables(spark, source_dir, target, (entity.hub for entity in ENTITIES))
+    vault = updated_vault(spark, source_dir, target, (entity.hub for entity in ENTITIES))
     return stack(
         vault[entity.hub].selectExpr(
             f"'{entity.name}' AS entity",
@@ -58,7 +64,7 @@ def vault_hubs(spark: SparkSession, source_dir: str, target: str | None = None)
 
 def vault_links(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the five links and return their rows as one table."""
-    vault = build_tables(spark, source_dir, target, (entity.link for entity in OWNED_ENTITIES))
+    vault = updated_vault(spark, source_dir, target, (entity.link for entity in OWNED_ENTITIES))
     return stack(
         vault[entity.link].selectExpr(
             f"'{entity.name}' AS entity",
@@ -76,38 +82,38 @@ def sat_customer_details(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the history of customer profiles, with one spelling of sex and birth date."""
-    return build_table(spark, source_dir, target, CUSTOMER.satellite)
+    return _satellite(spark, source_dir, target, CUSTOMER)
 
 
 def sat_account_details(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store every monthly state of each deposit account, corrections included."""
-    return build_table(spark, source_dir, target, ACCOUNT.satellite)
+    return _satellite(spark, source_dir, target, ACCOUNT)
 
 
 def sat_card_details(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the history of cards."""
-    return build_table(spark, source_dir, target, CARD.satellite)
+    return _satellite(spark, source_dir, target, CARD)
 
 
 def sat_loan_details(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the history of loans, with impossible amounts and dates withheld and flagged."""
-    return build_table(spark, source_dir, target, LOAN.satellite)
+    return _satellite(spark, source_dir, target, LOAN)
 
 
 def sat_transaction_details(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the cleaned versions of transactions with their quality flags."""
-    return build_table(spark, source_dir, target, TRANSACTION.satellite)
+    return _satellite(spark, source_dir, target, TRANSACTION)
 
 
 def sat_activity_details(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the versions of app events with parsed times and their quality flags."""
-    return build_table(spark, source_dir, target, ACTIVITY.satellite)
+    return _satellite(spark, source_dir, target, ACTIVITY)
 
 
 def sat_card_latest_compare(
@@ -120,9 +126,7 @@ def sat_card_latest_compare(
     versions = state_changes(source, CARD).selectExpr(
         "*", "lag(status) OVER (PARTITION BY card_hk ORDER BY load_ts) AS previous_status"
     )
-    if loads := rows_per_load(source[CARD.raw]):
-        new = versions.where(f"load_ts > {sql_literal(high_water_mark(stored))}")
-        stored.write(load_batch(max(loads)), new)
+    stored.append(versions.where(f"load_ts > {sql_literal(high_water_mark(stored))}"))
     return stored.read()
 
 
@@ -145,7 +149,8 @@ def extract_change_capture(spark: SparkSession, source_dir: str) -> DataFrame:
     entities = (CUSTOMER, CARD, LOAN)
     changes = map_concurrently(spark, lambda entity: captured_changes(source, entity), entities)
     return stack(
-        rows.selectExpr(f"'{entity.name}' AS entity", "*") for entity, rows in zip(entities, changes)
+        rows.selectExpr(f"'{entity.name}' AS entity", "*")
+        for entity, rows in zip(entities, changes)
     )
 
 

@@ -63,9 +63,9 @@ class Staged:
         marked = states.selectExpr("*", f"load_ts = {first_load} AS is_new")
         return marked.where("is_new").drop("is_new")
 
-    def repeated_versions(self) -> DataFrame:
-        """The versions with a row for each of their copies."""
-        return expand(self.versions(), "copies", "copy_no") if self.is_skewed else self.versions()
+    def one_row_per_copy(self, states: DataFrame) -> DataFrame:
+        """Undo the combining of equal rows."""
+        return expand(states, "copies", "copy_no") if self.is_skewed else states
 
 
 def stage(entity: Entity, raw: DataFrame, as_of: date) -> Staged:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_key, key_text
+from strongroom.operators.combine import unseen
 from strongroom.operators.versions import first_per_key
 from strongroom.plans.vault.entities import CUSTOMER, ENTITIES, OWNED_ENTITIES, Entity
 from strongroom.plans.vault.staging import Staged
@@ -34,13 +35,18 @@ class VaultTable(ABC):
         """The stored schema."""
         return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
 
-    def rows(self, staged: Staged) -> DataFrame:
-        """What the table holds after loading the staged rows."""
-        return self._select(staged).selectExpr(*self.columns)
+    def rows(self, staged: Staged, stored: DataFrame | None = None) -> DataFrame:
+        """What the staged rows add to the ``stored`` ones, or to an empty table."""
+        rows = self._select(staged)
+        if stored is not None:
+            rows = unseen(rows, stored, self.identity)
+        if "copies" in rows.columns:
+            rows = staged.one_row_per_copy(rows)
+        return rows.selectExpr(*self.columns)
 
     @abstractmethod
     def _select(self, staged: Staged) -> DataFrame:
-        """The table's rows, with at least its columns."""
+        """The table's rows with at least its columns, and ``copies`` if rows can repeat."""
 
 
 class Hub(VaultTable):
@@ -86,8 +92,9 @@ class Satellite(VaultTable):
 
     def _select(self, staged: Staged) -> DataFrame:
         if self.keep_repeats:
-            return staged.repeated_versions()
-        return first_per_key(staged.states(), self.identity, ["load_ts", *self.entity.attributes])
+            return staged.versions()
+        earliest = ["load_ts", *self.entity.attributes]
+        return first_per_key(staged.states(), self.identity, earliest).drop("copies")
 
 
 VAULT_TABLES: dict[str, VaultTable] = {

@@ -141,21 +141,6 @@ def layer_of(table: str) -> str:
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of every table."""
-    tables = {
-        (layer, table): warehouse[table].select() for layer in LAYERS for table in LAYERS[layer]
-    }
-    return summarise_tables(["layer", "table_name"], tables)
-
-
-def build_tables(
-    spark: SparkSession, source_dir: str, target: str | None, tables: Iterable[str]
-) -> StoredWarehouse:
-    """Derive some tables straight from the extracts and store them."""
-    stored = StoredWarehouse(spark, target)
-    stored.copy_from(DerivedWarehouse(spark, source_dir), tables)
-    return stored
-
-
-def build_table(spark: SparkSession, source_dir: str, target: str | None, table: str) -> DataFrame:
-    """Derive one table straight from the extracts, store it and return what is stored."""
-    return build_tables(spark, source_dir, target, [table])[table]
+    labels = [(layer, table) for layer, tables in LAYERS.items() for table in tables]
+    rows = map_concurrently(warehouse.spark, lambda label: warehouse[label[1]].select(), labels)
+    return summarise_tables(["layer", "table_name"], dict(zip(labels, rows)))

@@ -116,6 +116,10 @@ class AppendTable(BatchTable):
         """The rows that one committed batch added."""
         return self._read([f"batch={batch}"])
 
+    def append(self, rows: DataFrame) -> None:
+        """Commit rows as the next batch, for a writer that has no name for it."""
+        self.write(f"run{len(self.batches()):012}", rows)
+
     def replace(self, rows: DataFrame) -> None:
         """Start an unpartitioned table over, with ``rows`` as its only batch."""
         rows = rows.selectExpr(*self.schema.names).withColumn("batch", F.lit("full"))

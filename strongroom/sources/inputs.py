@@ -39,7 +39,7 @@ def read_extract(spark: SparkSession, folder: str, extract: Extract) -> DataFram
 
 
 def available_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> list[str]:
-    """Those of ``tables`` that the folder holds. The others are reported; none at all is an error."""
+    """Those of ``tables`` that the folder holds. Others are reported; none at all is an error."""
     source = Folder(spark, folder)
     found = []
     for table in tables:
@@ -53,7 +53,7 @@ def available_tables(spark: SparkSession, folder: str, tables: Iterable[str]) ->
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows as a local relation, whose size the planner knows and which needs no Python worker."""
+    """A few rows as a local relation: the planner knows its size, and no Python worker starts."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -31,7 +31,8 @@ def standalone(statement: str) -> str:
         if name not in needs:
             needs[name] = _used_by(_statements()[name])
             pending += needs[name]
-    steps = [f"{name} AS (\n{_statements()[name]})" for name in TopologicalSorter(needs).static_order()]
+    order = TopologicalSorter(needs).static_order()
+    steps = [f"{name} AS (\n{_statements()[name]})" for name in order]
     return "WITH " + ",\n".join([*steps, f"result AS (\n{statement})"]) + "\nSELECT * FROM result"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from strongroom.concurrency import map_concurrently
-from strongroom.operators.combine import unseen
+from strongroom.operators.combine import with_keys
 from strongroom.plans.base import AS_OF
 from strongroom.plans.raw.views import typed_view
 from strongroom.plans.vault.entities import Entity
@@ -19,7 +19,7 @@ from strongroom.streaming.jobs import BatchwiseJob, StreamJob
 
 
 class RawIngest(StreamJob):
-    """Append typed rows to a Parquet table. Spark's file sink takes each input file exactly once."""
+    """Append typed rows to a Parquet table; Spark's file sink takes each file exactly once."""
 
     def __init__(self, spark: SparkSession, root: str, extract: Extract):
         self.name = extract.view
@@ -49,11 +49,11 @@ class VaultIngest(BatchwiseJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         row_count = rows.count()
         staged = stage(self.entity, rows, self.warehouse.as_of)
+        keys = staged.keyed().select(self.entity.hk).distinct()
 
         def append(table: VaultTable) -> None:
             stored = self.warehouse.vault_table(table.name)
-            new = unseen(table.rows(staged), stored.read(), table.identity, row_count)
-            stored.write(batch, new)
+            stored.write(batch, table.rows(staged, with_keys(stored.read(), keys, row_count)))
 
         tables = (Hub(self.entity), Link(self.entity), Satellite(self.entity, keep_repeats=False))
         map_concurrently(self.spark, append, tables)

@@ -13,7 +13,7 @@ LOGIN_VALID_MINUTES = 30
 
 
 def logins_and_transactions(transactions: DataFrame, events: DataFrame) -> DataFrame:
-    """Merge the two raw streams into the one that ``LoginMatch`` takes; a login has no ``txn_id``."""
+    """Merge the two raw streams into the one that ``LoginMatch`` takes; a login has no id."""
     sent = transactions.where("txn_id IS NOT NULL").selectExpr(
         "upper(txn_id) AS txn_id", "customer_number", "trans_timestamp AS time"
     )
@@ -57,7 +57,8 @@ class LoginMatch(BatchwiseJob):
             period_of("time", self.period),
             period_of(f"time + INTERVAL {LOGIN_VALID_MINUTES} MINUTES", self.period),
         )
-        logins = rows.where("txn_id IS NULL").withColumn("period", F.explode(F.array_distinct(valid_in)))
+        logins = rows.where("txn_id IS NULL")
+        logins = logins.withColumn("period", F.explode(F.array_distinct(valid_in)))
         self.logins.write(batch, logins.withColumnRenamed("time", "login_timestamp"))
 
         new = rows.where("txn_id IS NOT NULL").withColumnRenamed("time", "trans_timestamp")
@@ -71,7 +72,8 @@ class LoginMatch(BatchwiseJob):
             "login_timestamp",
             LOGIN_VALID_MINUTES,
         )
-        self.matches.write(batch, matched.selectExpr("*", "int(login_timestamp IS NULL) AS is_unmatched"))
+        flagged = matched.selectExpr("*", "int(login_timestamp IS NULL) AS is_unmatched")
+        self.matches.write(batch, flagged)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until it has caught up. A rerun on the same target goes on from there."""
+"""The streaming jobs, run until they have caught up. A rerun on a target goes on from there."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,8 @@ def stream_landing_to_raw(
     target = target or scratch_folder(spark, "warehouse")
     extract, landing_zone = BASE_TRANSACTION, f"{target}/landing"
     if not has_csv(spark, extract.folder(landing_zone)):
-        land_sources(spark, [ParquetSystem(extract.system, source_dir, [extract.name])], landing_zone)
+        system = ParquetSystem(extract.system, source_dir, [extract.name])
+        land_sources(spark, [system], landing_zone)
     return RawIngest(spark, target, extract).drain(landing_feed(spark, landing_zone, extract))
 
 

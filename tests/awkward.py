@@ -33,7 +33,7 @@ BIRTHS = (
     "1990-05-04", "1990-05-04 junk", "00000101", "not told", "1x-04-1990", "02-30-1990", "+1990504",
 )
 COUNTS = (0, 1, 1, 2, 3, 5, 40, -2, None)
-AVERAGES = (Decimal("100.005"), Decimal("-0.0149"), Decimal("99999999999999.9999"), Decimal(0), None)
+AVERAGES = (*map(Decimal, ("100.005", "-0.0149", "99999999999999.9999", "0")), None)
 
 CHOICES = {
     "customer_number": CUSTOMERS,
@@ -84,7 +84,8 @@ def _monthly_rows(rng: random.Random, table: str) -> list[dict]:
     for customer in range(1, 9):
         for month in month_ends:
             row = {c: rng.choice(COUNTS if c.startswith("count") else AVERAGES) for c in figures}
-            rows += [{**row, "customer_number": customer, "snapshot_month": month}] * rng.randint(0, 2)
+            row |= {"customer_number": customer, "snapshot_month": month}
+            rows += [row] * rng.randint(0, 2)
     return rows
 
 

@@ -51,7 +51,7 @@ def configure(spark):
 
 @pytest.fixture
 def stop_before_commit(monkeypatch):
-    """Call it with n: the n-th batch from then on is written, and the job stops before its commit."""
+    """Call it with n: the job stops between writing and committing the n-th batch from then on."""
 
     def arm(n):
         commit, calls = BatchTable._commit, iter(range(1, 10_000))

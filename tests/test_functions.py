@@ -54,7 +54,8 @@ def test_times_are_read_strictly(spark):
         "0001-01-01": datetime(1, 1, 1),
         **dict.fromkeys(
             [
-                "2023-02-29", "0000-01-01", "2024-1-5", "2024-01", "20240105", "2024-01-05 25:00:00",
+                "2023-02-29", "0000-01-01", "2024-1-5", "2024-01", "20240105",
+                "2024-01-05 24:00:00", "2024-01-05 25:00:00",
                 "2024-01-05 10:00", "2024-01-05 10:00:60", "2024-01-05 10:00:00+07:00",
                 "2024-01-05 10:00:00.12345678", "2024-01-05\n", "today", "", None,
             ]
@@ -110,7 +111,8 @@ def test_typed_values_have_one_text_form(spark):
 
 
 def test_weeks_start_on_sunday_and_on_new_year(spark):
-    cases = {date(2022, 1, 1): 1, date(2022, 1, 2): 2, date(2024, 12, 31): 53, date(2028, 12, 31): 54}
+    weeks = {"2022-01-01": 1, "2022-01-02": 2, "2024-12-31": 53, "2028-12-31": 54}
+    cases = {date.fromisoformat(day): week for day, week in weeks.items()}
     assert evaluate(spark, calendar.week_of_year("x"), cases, "x date") == cases
 
 

@@ -84,7 +84,10 @@ def test_a_maintained_table_equals_a_rebuild_despite_stops_and_repeats(
 
 
 def test_closing_and_inserting_become_visible_together(spark, inputs, target, stop_before_commit):
-    profiles = [{"customer_number": "c", "sms": sms, "load_ts": at} for sms, at in (("N", APR), ("Y", JUL))]
+    profiles = [
+        {"customer_number": "c", "sms": "N", "load_ts": APR},
+        {"customer_number": "c", "sms": "Y", "load_ts": JUL},
+    ]
     vault = DerivedWarehouse(spark, inputs(base_customer=profiles))
     history = CustomerHistory(spark, target)
     stop_before_commit(2)
@@ -116,9 +119,12 @@ def test_a_late_event_or_link_restates_only_its_month(spark, inputs, target):
     ]
     customers = [{"customer_number": number} for number in ("c1", "c2")]
     months = MonthlyActivity(spark, target)
-    rows = months.catch_up(DerivedWarehouse(spark, inputs(base_customer=customers, base_activity=events)))
+    folder = inputs(base_customer=customers, base_activity=events)
+    rows = months.catch_up(DerivedWarehouse(spark, folder))
     assert months.stored.partitions(months.stored.batches()[-1]) == {"2024-02-01"}
     assert_rows(
-        rows.select("customer_id", "activity_month", "first_load_ts", "restatement_count", "late_events"),
+        rows.select(
+            "customer_id", "activity_month", "first_load_ts", "restatement_count", "late_events"
+        ),
         [("c1", "2024-01", APR, 0, 0), ("c1", "2024-02", APR, 1, 1), ("c2", "2024-02", JUL, 0, 0)],
     )

@@ -13,7 +13,15 @@ from strongroom.plans.models.segments import MEASURES, Segmentation, with_cohesi
 from strongroom.plans.reports.queries import approx_active_customers, approx_amount_percentiles
 from strongroom.plans.warehouse import DerivedWarehouse
 from strongroom.sql_specs import sql_spec, standalone
-from tests.support import OCT, assert_matches_sql, assert_rows, database, rows_of, sample_dir, stored_files
+from tests.support import (
+    OCT,
+    assert_matches_sql,
+    assert_rows,
+    database,
+    rows_of,
+    sample_dir,
+    stored_files,
+)
 
 
 def test_the_risk_model_is_calibrated_and_ranks_held_out_customers(spark, target):
@@ -82,17 +90,20 @@ def test_segments_are_tight_and_their_distances_are_right(spark, target):
     assert set(result.segment) == set(range(5)) and distances.mean() <= 2.6
 
     reshuffled = spark.createDataFrame(profile[["customer_id", *MEASURES]][::-1]).repartition(5)
-    assert np.allclose(Segmentation.fit(reshuffled).centres, Segmentation.load(spark, target).centres)
+    stored = Segmentation.load(spark, target)
+    assert np.allclose(Segmentation.fit(reshuffled).centres, stored.centres)
 
 
 def test_equal_customers_form_one_segment(spark):
-    profile = spark.range(3).selectExpr("string(id) AS customer_id", *(f"0.7 AS {m}" for m in MEASURES))
+    measures = (f"0.7 AS {measure}" for measure in MEASURES)
+    profile = spark.range(3).selectExpr("string(id) AS customer_id", *measures)
     result = with_cohesion(Segmentation.fit(profile).assign(profile))
     assert rows_of(result) == [(customer, 0, 3, 0.0) for customer in "012"]
 
 
 def test_few_active_customers_are_counted_exactly(spark, source):
-    assert_matches_sql(approx_active_customers(spark, source), source, sql_spec("exact_active_customers"))
+    estimates = approx_active_customers(spark, source)
+    assert_matches_sql(estimates, source, sql_spec("exact_active_customers"))
 
 
 def test_many_active_customers_are_estimated_closely_whatever_the_repeats(spark, inputs):
@@ -107,7 +118,8 @@ def test_many_active_customers_are_estimated_closely_whatever_the_repeats(spark,
         for rows in (events, events[::-3] + events)
     )
     assert estimates == repeated
-    assert np.allclose([row[1:] for row in estimates], [(30_000, 30_000), (30_000, 40_000)], rtol=0.05)
+    exact = [(30_000, 30_000), (30_000, 40_000)]
+    assert np.allclose([row[1:] for row in estimates], exact, rtol=0.05)
 
 
 @pytest.mark.parametrize("scale", [None, "sf0.1"])
@@ -121,11 +133,13 @@ def test_each_percentile_is_an_amount_near_its_rank(spark, source, scale):
     for currency, category, amount in database(folder).sql(standalone(statement)).fetchall():
         groups[currency, category].append(amount)
 
-    for currency, category, n, *estimates, largest in rows_of(approx_amount_percentiles(spark, folder)):
+    rows = rows_of(approx_amount_percentiles(spark, folder))
+    for currency, category, n, *estimates, largest in rows:
         amounts = sorted(groups.pop((currency, category)))
         assert (n, largest) == (len(amounts), amounts[-1])
         for fraction, estimate in zip((0.5, 0.95, 0.99), estimates):
-            first, last = bisect.bisect_left(amounts, estimate) + 1, bisect.bisect(amounts, estimate)
+            first = bisect.bisect_left(amounts, estimate) + 1
+            last = bisect.bisect_right(amounts, estimate)
             assert first <= last
             assert first - 0.001 * n - 1 <= fraction * n <= last + 0.001 * n + 1
     assert not groups

@@ -13,7 +13,7 @@ from strongroom.operators import combine, expansion, monitoring, sampling, timel
 from strongroom.operators.components import connected_components
 from strongroom.operators.running import running_totals
 from strongroom.sources.inputs import literal_table
-from tests.support import assert_about, assert_rows, rows_of
+from tests.support import assert_about, assert_rows, executed_plan, rows_of
 
 
 def minutes(n):
@@ -85,11 +85,14 @@ def test_latest_within_equals_a_search_through_all_events(spark):
     assert_rows(matched, [(key, at, latest(key, at)) for key, at in asked])
 
 
-@pytest.mark.parametrize("at_most", [None, 3, combine.BROADCAST_KEYS + 1])
-def test_unseen_keeps_repeats_of_new_rows_on_every_path(spark, at_most):
-    rows = literal_table(spark, [("a",), ("b",), ("b",)], "hk string")
-    stored = literal_table(spark, [("a",), ("a",), ("c",)], "hk string")
-    assert rows_of(combine.unseen(rows, stored, ["hk"], at_most)) == [("b",), ("b",)]
+@pytest.mark.parametrize("key_count", [2, combine.BROADCAST_KEYS + 1])
+def test_keys_are_broadcast_only_while_they_are_few(spark, configure, key_count):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = literal_table(spark, [("a",), ("b",)], "hk string")
+    history = literal_table(spark, [("a",), ("a",), ("c",)], "hk string")
+    found = combine.with_keys(history, keys, key_count)
+    assert rows_of(found) == [("a",), ("a",)]
+    assert ("Broadcast" in executed_plan(found)) == (key_count == 2)
 
 
 def test_a_load_time_per_row_is_refused(spark, monkeypatch):
@@ -101,7 +104,9 @@ def test_a_load_time_per_row_is_refused(spark, monkeypatch):
 
 def test_samples_by_key_are_nested_and_ignore_case(spark):
     rows = spark.range(4000).selectExpr("explode(array(concat('k', id), concat('K', id))) AS key")
-    small, large = (set(rows_of(sampling.sample_by_key(rows, "key", r, 7), "key")) for r in (0.02, 0.1))
+    small, large = (
+        set(rows_of(sampling.sample_by_key(rows, "key", rate, 7), "key")) for rate in (0.02, 0.1)
+    )
     assert small < large
     assert large == {(key.swapcase(),) for (key,) in large}
     assert_about(len(large) / 2, 400)
@@ -122,7 +127,8 @@ def test_entries_are_chosen_in_proportion_to_usable_weights(spark):
 
     def chosen(weights):
         entries = literal_table(spark, enumerate(weights), "entry int, weight double")
-        return Counter(rows_of(sampling.WeightedList(entries, "weight").choose(rows, draw), "entry"))
+        choices = sampling.WeightedList(entries, "weight").choose(rows, draw)
+        return Counter(rows_of(choices, "entry"))
 
     counts = chosen(weights)
     assert counts.total() == 30_000 and len(counts) == 3
@@ -135,11 +141,15 @@ def test_score_quality_equals_counting_pairs(spark):
     rng = random.Random(2)
     scores = [rng.randrange(17) / 16 for _ in range(200)]
     labelled = [("known", score, int(rng.random() < score)) for score in scores]
-    rows = literal_table(spark, [*labelled, ("open", 0.5, None)], "g string, score double, label int")
+    schema = "g string, score double, label int"
+    rows = literal_table(spark, [*labelled, ("open", 0.5, None)], schema)
     ones, zeros = ([s for _, s, label in labelled if label == wanted] for wanted in (1, 0))
     auc = sum((a > b) + (a == b) / 2 for a in ones for b in zeros) / len(ones) / len(zeros)
     brier = sum((score - label) ** 2 for _, score, label in labelled) / 200
     assert_rows(
         monitoring.score_quality(rows, ["g"]),
-        [("known", sum(scores) / 200, len(ones) / 200, brier, auc), ("open", 0.5, None, None, None)],
+        [
+            ("known", sum(scores) / 200, len(ones) / 200, brier, auc),
+            ("open", 0.5, None, None, None),
+        ],
     )

@@ -65,7 +65,8 @@ def test_the_oldest_holding_closes_first_and_a_null_count_changes_nothing(spark,
 
 
 def test_the_export_skips_missing_tables_and_replaces_its_output(spark, tmp_path, target, caplog):
-    write_rows(tmp_path / "monthly_card.parquet", "monthly_card", [{**JANUARY, "count_debitcard": 2}])
+    cards = [{**JANUARY, "count_debitcard": 2}]
+    write_rows(tmp_path / "monthly_card.parquet", "monthly_card", cards)
     for _ in range(2):
         totals = queries.summary_expand_export(spark, str(tmp_path), target)
         assert rows_of(totals) == [("card", 1, 2, 2, 1, None)]
@@ -100,15 +101,19 @@ def test_transactions_get_currencies_and_banks_by_weight(spark, inputs, target):
         for kind, amount in (("Outside_Bank", "636.25"), ("outside_bank", "-414"), (None, None))
     ]
     job = queries.assign_transaction_dims
-    rows = in_both_orders(spark, job, inputs, target, hourly_transaction=hours, code_lists=CODE_LISTS)
+    rows = in_both_orders(
+        spark, job, inputs, target, hourly_transaction=hours, code_lists=CODE_LISTS
+    )
 
-    assert_shares((row[3] for row in rows), {"VND": 0.85, "USD": 0.0975, "EUR": 0.0375, "GBP": 0.015})
+    currencies = {"VND": 0.85, "USD": 0.0975, "EUR": 0.0375, "GBP": 0.015}
+    assert_shares((row[3] for row in rows), currencies)
     outside = [row[5:] for row in rows if row[1] == "Outside_Bank"]
     assert_shares(outside, {("01", "bank 01"): 0.75, ("02", "bank 02"): 0.25})
     assert {row[5:] for row in rows if row[1] != "Outside_Bank"} == {(None, None)}
     rates = {"VND": 1, "USD": 25450, "EUR": 27600, "GBP": 32100}
     for vnd, currency, amount in {row[2:5] for row in rows}:
-        assert amount == (vnd and (vnd / rates[currency]).quantize(Decimal("0.01"), ROUND_HALF_EVEN))
+        converted = vnd and (vnd / rates[currency]).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+        assert amount == converted
     assert csv_rows(spark, f"{target}/enriched/transaction").count() == len(rows) == 30_000
 
 
@@ -238,7 +243,8 @@ def test_prepared_summaries_can_be_loaded_like_any_extract(spark, source, target
     sizes = standalone("SELECT 'base_' || table_name, rows_written FROM summary_expand_export")
     assert loaded == dict(database(source).sql(sizes).fetchall())
     assert loaded == dict(rows_of(account, "table_name", "row_count"))
-    cards = set(rows_of(warehouse["raw_card"], "card_id", "card_type", "card_subtype", "branch_code"))
+    columns = ("card_id", "card_type", "card_subtype", "branch_code")
+    cards = set(rows_of(warehouse["raw_card"], *columns))
     assert len(cards) == len({card[0] for card in cards})
     assert all((subtype is None) == (kind == "DEBIT") for _, kind, subtype, _ in cards)
     assert {"USD", "VND"} <= {code for (code,) in rows_of(warehouse["raw_transaction"], "currency")}

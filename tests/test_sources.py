@@ -40,7 +40,8 @@ def test_landing_again_replaces_the_folder(spark, inputs, target):
         folder = inputs(base_card=[{"card_id": card} for card in cards])
         landed = land_sources(spark, systems_in_folder(folder), target)
     assert len(landed) == 6
-    assert rows_of(read_csv(spark, BASE_CARD.folder(target), BASE_CARD.schema), "card_id") == [("c",)]
+    landed_cards = read_csv(spark, BASE_CARD.folder(target), BASE_CARD.schema)
+    assert rows_of(landed_cards, "card_id") == [("c",)]
 
 
 def test_a_table_name_cannot_lead_out_of_the_landing_zone(spark, target):
@@ -70,7 +71,9 @@ def test_a_database_is_listed_and_read_in_ranges(spark):
     session = Mock()
     options = session.read.format.return_value.options
     options.return_value.load.side_effect = [
-        literal_table(spark, catalogue, "TABLE_SCHEMA string, TABLE_NAME string, TABLE_TYPE string"),
+        literal_table(
+            spark, catalogue, "TABLE_SCHEMA string, TABLE_NAME string, TABLE_TYPE string"
+        ),
         literal_table(spark, [(5, 90)], "low int, high int"),
         spark.range(1),
     ]
@@ -79,7 +82,8 @@ def test_a_database_is_listed_and_read_in_ranges(spark):
 
     assert system.tables(session) == ["cards"]
     system.read(session, "cards")
-    expected = {"dbtable": '"dbo"."cards"', "partitionColumn": "id", "lowerBound": "5", "upperBound": "90"}
+    ranges = {"partitionColumn": "id", "lowerBound": "5", "upperBound": "90"}
+    expected = {"dbtable": '"dbo"."cards"', **ranges}
     assert expected.items() <= options.call_args.kwargs.items()
 
 

@@ -50,7 +50,7 @@ def source_rows(source, table):
 
 def logins(*times):
     return [
-        {"event_id": time, "customer_number": "c", "activity_name": "LOGIN", "activity_timestamp": time}
+        {"customer_number": "c", "activity_name": "LOGIN", "activity_timestamp": time}
         for time in times
     ]
 
@@ -82,7 +82,7 @@ def test_shuffled_overlapping_batches_and_a_stop_change_nothing(
 
 def test_a_late_event_bridges_sessions_across_midnight(spark, feed, target):
     job = ActivitySessions(spark, target, period="day")
-    times = ("2024-01-05 12:00:00", "2024-01-31 23:20:00", "2024-02-01 00:10:00", "2024-03-01 09:00:00")
+    times = ("2024-01-05", "2024-01-31 23:20:00", "2024-02-01 00:10:00", "2024-03-01")
     feed.deliver(base_activity=logins(*times))
     assert job.drain(feed.events).count() == 4
 
@@ -121,7 +121,8 @@ def test_a_streamed_vault_stores_each_version_once(spark, source, feed, target,
     batch = DerivedWarehouse(spark, source)
     job.process(batch["raw_activity"], batch_id=99)
     version = ("activity_hk", "hash_diff", "activity_name", "activity_timestamp", "load_ts")
-    assert_rows(job.result().select(*version), batch[ACTIVITY.satellite].select(*version).distinct())
+    distinct_versions = batch[ACTIVITY.satellite].select(*version).distinct()
+    assert_rows(job.result().select(*version), distinct_versions)
     assert_rows(job.warehouse[ACTIVITY.link], batch[ACTIVITY.link])
     key = ("activity_hk", "upper(event_id)", "load_ts")
     assert rows_of(job.warehouse[ACTIVITY.hub], *key) == rows_of(batch[ACTIVITY.hub], *key)

@@ -43,6 +43,14 @@ def test_a_satellite_keeps_repeats_of_a_load_but_no_return(spark, inputs):
     assert_rows(satellite.select("status", "load_ts"), expected)
 
 
+def test_a_satellite_job_appends_to_what_it_stored_before(spark, inputs, target):
+    queries.sat_card_details(spark, inputs(base_card=CARDS[:4]), target)
+    before, folder = stored_files(target), inputs(base_card=CARDS)
+    satellite = queries.sat_card_details(spark, folder, target)
+    assert_rows(satellite, DerivedWarehouse(spark, folder)["sat_card_details"])
+    assert before.items() <= stored_files(target).items()
+
+
 def test_comparing_with_the_latest_version_appends_the_return(spark, inputs, target):
     queries.sat_card_latest_compare(spark, inputs(base_card=CARDS[:4]), target)
     before = stored_files(target)
@@ -63,7 +71,8 @@ def test_a_key_that_comes_back_is_inserted_again(spark, inputs):
 
 def test_the_reporting_date_decides_what_is_in_the_future(spark, inputs):
     folder = inputs(base_lending=[{"loan_id": "k", "disbursement_date": "2024-06-02"}])
-    for as_of, expected in ((date(2024, 6, 1), (None, 1)), (date(2024, 6, 2), (date(2024, 6, 2), 0))):
+    cases = {date(2024, 6, 1): (None, 1), date(2024, 6, 2): (date(2024, 6, 2), 0)}
+    for as_of, expected in cases.items():
         loans = DerivedWarehouse(spark, folder, as_of)["sat_loan_details"]
         assert rows_of(loans, "disbursement_date", "is_disbursement_date_suspect") == [expected]
 
@@ -86,7 +95,9 @@ def test_rows_behind_the_high_water_mark_are_not_taken(spark, inputs, target):
     assert rows_of(stored["hub_card"], "card_id") == [("k1",)]
 
 
-def test_a_restart_inside_a_load_loses_and_doubles_nothing(spark, inputs, target, stop_before_commit):
+def test_a_restart_inside_a_load_loses_and_doubles_nothing(
+    spark, inputs, target, stop_before_commit
+):
     folder, stored = inputs(base_card=CARDS), StoredWarehouse(spark, target)
     stop_before_commit(5)
     with pytest.raises(InterruptedError):
