@@ -1,38 +1,34 @@
 """Turning counts into rows.
 
 A count is cut into chunks that are dealt out evenly before they are expanded. So only compact
-rows are shuffled, a huge count is shared by all tasks, and no array is longer than its root.
+rows are shuffled, a huge count is shared by all tasks, and arrays grow only with its square root.
 """
 
 from pyspark.sql import DataFrame
 
-from strongroom.operators.skew import shuffle_partitions
-
 MIN_CHUNK_ROWS = 1000
-
-_CHUNK_ROWS = f"greatest({MIN_CHUNK_ROWS}, ceil(sqrt(_count)))"
-
-
-def _chunks(rows: DataFrame, count: str) -> DataFrame:
-    counted = rows.selectExpr("*", f"bigint({count}) AS _count").where("_count > 0")
-    return counted.selectExpr("*", f"explode(sequence(1L, _count, {_CHUNK_ROWS})) AS _first")
+MAX_TASK_ROWS = 5_000_000
 
 
-def _numbered(chunks: DataFrame, number: str) -> DataFrame:
-    numbers = f"sequence(_first, least(_first + {_CHUNK_ROWS} - 1, _count))"
-    return chunks.selectExpr("* EXCEPT (_count, _first)", f"explode({numbers}) AS {number}")
+def sum_of_counts(rows: DataFrame, *counts: str) -> int:
+    """The number of rows that these count columns stand for."""
+    positive = " + ".join(f"greatest(bigint({count}), 0)" for count in counts)
+    return rows.selectExpr(f"coalesce(sum({positive}), 0)").collect()[0][0]
 
 
-def expand(rows: DataFrame, count: str, number: str) -> DataFrame:
+def expand(rows: DataFrame, count: str, number: str, expected_rows: int | None = None) -> DataFrame:
     """Repeat each row ``count`` times, numbering the copies from 1 in the column ``number``.
 
-    Null, zero and negative counts give no rows, and there is no upper limit. Spark sizes the
-    tasks by the compact rows, which suits counts that are mostly 1.
+    Null, zero and negative counts give no rows, and there is no upper limit. Tasks are sized for
+    ``expected_rows``. Without it Spark sizes them by the compact rows, which suits counts near 1.
     """
-    return _numbered(_chunks(rows, count).hint("rebalance"), number)
-
-
-def expand_widely(rows: DataFrame, count: str, number: str) -> DataFrame:
-    """Like ``expand``, for an output far larger than the input: all shuffle partitions are used."""
-    chunks = _chunks(rows, count).repartition(shuffle_partitions(rows.sparkSession))
-    return _numbered(chunks, number)
+    chunk_rows = f"greatest({MIN_CHUNK_ROWS}, ceil(sqrt(_count)))"
+    counted = rows.selectExpr("*", f"bigint({count}) AS _count").where("_count > 0")
+    chunks = counted.selectExpr("*", f"explode(sequence(1L, _count, {chunk_rows})) AS _first")
+    if expected_rows is None:
+        dealt = chunks.hint("rebalance")
+    else:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        dealt = chunks.repartition(max(cores, expected_rows // MAX_TASK_ROWS + 1))
+    numbers = f"sequence(_first, least(_first + {chunk_rows} - 1, _count))"
+    return dealt.selectExpr("* EXCEPT (_count, _first)", f"explode({numbers}) AS {number}")

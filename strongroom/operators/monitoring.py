@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.running import running_totals
+from strongroom.operators.skew import skew_join
 
 BINS = 10
 _SCORE_STEPS = 10_000
@@ -14,10 +15,14 @@ _SCORE_STEPS = 10_000
 def decile_edges(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per group, ``edges``: the exact values at positions k*n/10, rounded up, for k from 1 to 9."""
     counts = rows.groupBy(group, value).agg(F.expr("count(*) AS n"))
-    ranked = running_totals(counts, [value], {"rows": "n"}, within=[group])
-    position = f"(k * overall_rows + {BINS - 1}) div {BINS}"
+    ranked = running_totals(counts, [group, value], {"rows": "n"})
+    groups = ranked.groupBy(group).agg(
+        F.expr("min(running_rows - n) AS rows_before"), F.expr("sum(n) AS group_rows")
+    )
+    position = f"rows_before + (k * group_rows + {BINS - 1}) div {BINS}"
     return (
-        ranked.selectExpr("*", f"explode(sequence(1, {BINS - 1})) AS k")
+        skew_join(ranked, groups, group)
+        .selectExpr("*", f"explode(sequence(1, {BINS - 1})) AS k")
         .where(f"{position} BETWEEN running_rows - n + 1 AND running_rows")
         .groupBy(group)
         .agg(F.sort_array(F.collect_list(value)).alias("edges"))

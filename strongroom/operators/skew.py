@@ -1,6 +1,6 @@
 """Noticing hot keys, and joining in spite of them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
@@ -9,11 +9,6 @@ SAMPLE_FRACTION = 0.01
 _MIN_SAMPLE_HITS = 10
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def has_hot_key(rows: DataFrame, key: Column) -> bool:
     """Whether one key would fill half a shuffle partition, judged by a sample of the key column.
 
@@ -21,7 +16,8 @@ def has_hot_key(rows: DataFrame, key: Column) -> bool:
     """
     hits = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
     ((most, sampled),) = hits.selectExpr("coalesce(max(count), 0)", "sum(count)").collect()
-    return most >= _MIN_SAMPLE_HITS and most > sampled / shuffle_partitions(rows.sparkSession) / 2
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return most >= _MIN_SAMPLE_HITS and most > sampled / partitions / 2
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:

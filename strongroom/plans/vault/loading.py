@@ -91,6 +91,7 @@ def _append_load_by_load(source: Warehouse, target: StoredWarehouse, offered: De
                 load = staged[table.entity.name].where(f"load_ts = {sql_literal(load_ts)}")
                 stored[table].write(load_batch(load_ts), table.rows(load, stored[table].read()))
                 log.info("%s holds the load of %s", table.name, load_ts)
+        stored[table].create()
 
     map_concurrently(target.spark, append, tables)
 

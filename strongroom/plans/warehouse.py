@@ -113,7 +113,10 @@ class StoredWarehouse(Warehouse):
         if extract := RAW_VIEWS.get(table):
             return typed_view(self[extract.name], extract)
         if table in VAULT_TABLES:
-            return self.vault_table(table).read()
+            stored = self.vault_table(table)
+            if not stored.batches():
+                raise FileNotFoundError(f"{table} has not been loaded in {self.root}")
+            return stored.read()
         return self.spark.read.parquet(self.path(table))
 
     def versions(self, entity: Entity) -> DataFrame:

@@ -116,6 +116,11 @@ class AppendTable(BatchTable):
         """The rows that one committed batch added."""
         return self._read([f"batch={batch}"])
 
+    def create(self) -> None:
+        """Make the table exist, with no rows, unless it has a batch already."""
+        if not self.batches():
+            self._commit("empty")
+
     def append(self, rows: DataFrame) -> None:
         """Commit rows as the next batch, for a writer that has no name for it."""
         self.write(f"run{len(self.batches()):012}", rows)

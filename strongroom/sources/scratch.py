@@ -1,7 +1,6 @@
 """Working space on shared storage, for results that must outlive a lost executor."""
 
 import atexit
-import re
 import shutil
 import tempfile
 from functools import cache
@@ -23,7 +22,7 @@ def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         return _own_local_root()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 

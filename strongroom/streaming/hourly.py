@@ -41,7 +41,7 @@ class HourlyVolumes(BatchwiseJob):
             currency_code("currency").alias("currency_code"),
             "trans_amount",
         )
-        return versions.where("hour_start IS NOT NULL").distinct()
+        return versions.where("hour_start IS NOT NULL")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         new = log_new_rows(self.versions, batch, rows, ["transaction_hk", "hash_diff"])

@@ -59,4 +59,4 @@ class VaultIngest(BatchwiseJob):
         map_concurrently(self.spark, append, tables)
 
     def result(self) -> DataFrame:
-        return self.warehouse[self.entity.satellite]
+        return self.warehouse.vault_table(self.entity.satellite).read()

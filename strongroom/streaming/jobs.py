@@ -65,7 +65,7 @@ class BatchwiseJob(StreamJob):
             rows.unpersist()
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        """Reduce a batch to what the job needs; it is cached while it is applied."""
+        """Reduce a batch, row by row, to what the job needs; that is cached while it is applied."""
         return raw
 
     @abstractmethod
@@ -80,10 +80,10 @@ def period_of(time: str, period: Period) -> Column:
 
 
 def log_new_rows(log: AppendTable, batch: str, rows: DataFrame, hashes: Sequence[str]) -> DataFrame:
-    """Append the rows that the log has not seen, and return them as stored.
+    """Append the different rows that the log has not seen, and return them as stored.
 
     The hashes must cover a row's time. A repeat then falls into the period of its original, and
     only the periods of this batch are searched.
     """
-    log.write(batch, unseen(rows, log.read(log.partitions_of(rows)), hashes))
+    log.write(batch, unseen(rows.distinct(), log.read(log.partitions_of(rows)), hashes))
     return log.read_batch(batch)

@@ -49,7 +49,7 @@ class LoginMatch(BatchwiseJob):
         rows = raw.withColumns(
             {"customer_number": F.upper("customer_number"), "time": parse_timestamp("time")}
         )
-        return rows.dropna(subset=["customer_number", "time"]).distinct()
+        return rows.dropna(subset=["customer_number", "time"])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         # A login is filed under every period in which it is valid, so each period stands alone.
@@ -57,7 +57,7 @@ class LoginMatch(BatchwiseJob):
             period_of("time", self.period),
             period_of(f"time + INTERVAL {LOGIN_VALID_MINUTES} MINUTES", self.period),
         )
-        logins = rows.where("txn_id IS NULL")
+        logins = rows.where("txn_id IS NULL").distinct()
         logins = logins.withColumn("period", F.explode(F.array_distinct(valid_in)))
         self.logins.write(batch, logins.withColumnRenamed("time", "login_timestamp"))
 

@@ -49,7 +49,7 @@ class ActivitySessions(BatchwiseJob):
             "activity_timestamp AS time",
             f"activity_name <=> '{INTERNAL_TRANSFER}' AS is_transfer",
         )
-        return events.dropna(subset=["customer_number", "time"]).distinct()
+        return events.dropna(subset=["customer_number", "time"])
 
     def _periods_to_restate(self, event_periods: set[str]) -> set[str]:
         """The periods that hold a session which an event of these periods may join."""

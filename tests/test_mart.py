@@ -50,6 +50,11 @@ def test_rebuilding_one_table_touches_nothing_else(stored):
         rebuild_mart(stored, ["hub_card"])
 
 
+def test_a_missing_vault_is_not_taken_for_an_empty_one(spark, target):
+    with pytest.raises(FileNotFoundError, match="has not been loaded"):
+        rebuild_mart(StoredWarehouse(spark, target), ["dim_customer"])
+
+
 def test_a_tied_peak_goes_to_the_earliest_weekday_from_sunday(spark, inputs):
     days = ("2024-03-02", "2024-03-09", "2024-03-31", "2024-03-31", "2024-03-04")
     folder = inputs(

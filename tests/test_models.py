@@ -40,6 +40,13 @@ def test_the_risk_model_is_calibrated_and_ranks_held_out_customers(spark, target
     assert registry.run(version)["quality"]["test"]["auc"] == pytest.approx(auc, abs=0.002)
 
 
+def test_scores_do_not_depend_on_how_the_data_is_partitioned(spark, configure):
+    first = rows_of(queries.risk_model_scores(spark, sample_dir("sf0.01")))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    second = rows_of(queries.risk_model_scores(spark, sample_dir("sf0.01")))
+    assert [row[3] for row in first] == pytest.approx([row[3] for row in second], abs=1e-5)
+
+
 def test_features_know_nothing_of_loads_after_the_cutoff(spark, inputs):
     def example(*later):
         folder = inputs(

@@ -20,26 +20,36 @@ def minutes(n):
     return datetime(2024, 3, 10) + timedelta(minutes=n)
 
 
-@pytest.mark.parametrize("expand", [expansion.expand, expansion.expand_widely])
-def test_counts_expand_to_numbered_rows_without_limit(spark, expand):
+@pytest.mark.parametrize("expected_rows", [None, 5])
+def test_counts_expand_to_numbered_rows_without_limit(spark, expected_rows):
     large = 100 * expansion.MIN_CHUNK_ROWS + 1
     rows = literal_table(spark, [(n,) for n in (None, -1, 0, 1, 3, large)], "count int")
-    numbers = rows_of(expand(rows, "count", "n"))
+    numbers = rows_of(expansion.expand(rows, "count", "n", expected_rows))
+    assert len(numbers) == expansion.sum_of_counts(rows, "count")
     assert Counter(numbers) == Counter((c, n) for c in (1, 3, large) for n in range(1, c + 1))
 
 
 def test_running_totals_carry_over_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(600).selectExpr("id % 3 AS g", "id AS at", "id * id % 17 AS v")
-    totals = running_totals(rows, ["at"], {"v": "v"}, within=["g"])
-    expected = []
-    for group in range(3):
-        places = range(group, 600, 3)
-        sums = list(accumulate(at * at % 17 for at in places))
-        expected += [(at, running, sums[-1]) for at, running in zip(places, sums)]
+    rows = spark.range(600).selectExpr("id AS at", "id * id % 17 AS v")
+    totals = running_totals(rows, ["at"], {"v": "v"})
+    sums = list(accumulate(at * at % 17 for at in range(600)))
+    expected = [(at, running, sums[-1]) for at, running in enumerate(sums)]
     assert_rows(totals.select("at", "running_v", "overall_v"), expected)
 
 
+def test_decile_edges_are_exact_in_every_group(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = random.Random(6)
+    groups = {size: sorted(rng.randrange(90) for _ in range(size)) for size in (1, 7, 10, 333)}
+    rows = literal_table(spark, [(g, v) for g in groups for v in groups[g]], "g int, v int")
+    expected = [
+        (size, [values[math.ceil(k * size / 10) - 1] for k in range(1, 10)])
+        for size, values in groups.items()
+    ]
+    assert_rows(monitoring.decile_edges(rows, "g", "v"), expected)
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     rng = random.Random(3)
     nodes = rng.sample(range(1000), 400)

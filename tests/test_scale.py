@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from strongroom.operators.expansion import expand_widely
+from strongroom.operators.expansion import expand
 from strongroom.operators.skew import has_hot_key, skew_join
 from strongroom.plans.prepare.queries import explode_deposit
 from strongroom.plans.vault import queries as vault_queries
@@ -81,7 +81,8 @@ def test_a_join_with_an_aggregate_splits_its_hot_key(spark, configure):
 
 
 def test_one_huge_count_is_shared_by_all_tasks(spark):
-    assert largest_share(expand_widely(spark.range(1), "2000000", "n")) < 0.15
+    rows = expand(spark.range(1), "2000000", "n", expected_rows=2_000_000)
+    assert largest_share(rows) < 1.2 / spark.sparkContext.defaultParallelism
 
 
 def test_without_a_hot_key_events_are_shuffled_once_per_vault_table(spark, source, configure):
