@@ -6,12 +6,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.concurrency import map_concurrently
-from strongroom.plans.base import AS_OF
+from strongroom.plans.base import AS_OF_SETTING
 from strongroom.plans.mart import queries as mart_queries
-from strongroom.plans.mart.incremental import CurrentTransactions, CustomerHistory, MonthlyActivity
+from strongroom.plans.mart.incremental import MAINTAINED_TABLES
 from strongroom.plans.mart.rebuild import rebuild_mart
 from strongroom.plans.models import queries as model_queries
 from strongroom.plans.prepare import queries as prepare_queries
@@ -62,8 +62,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _session(args: Namespace) -> SparkSession:
+    return build_session({AS_OF_SETTING: args.as_of.isoformat()} if args.as_of else {})
+
+
 def _warehouse(args: Namespace) -> StoredWarehouse:
-    return StoredWarehouse(build_session(), args.target, args.as_of)
+    return StoredWarehouse(_session(args), args.target)
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
@@ -90,21 +94,22 @@ def _run(args: Namespace) -> None:
     if args.target and "target" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.job} stores no tables; use --output to keep its result")
     options = {"target": args.target} if args.target else {}
-    _deliver(job(build_session(), args.source, **options), args.output)
+    _deliver(job(_session(args), args.source, **options), args.output)
 
 
 def _land(args: Namespace) -> None:
     """copy the tables of source systems to landing CSV folders"""
     systems = systems_in_folder(args.source) if args.source else []
-    databases = (database.split("=", 1) for database in args.database)
-    systems += [DatabaseSystem(name, {"url": url}, args.schema) for name, url in databases]
-    land_sources(build_session(), systems, args.landing)
+    systems += [DatabaseSystem(name, {"url": url}, args.schema) for name, url in args.database]
+    land_sources(_session(args), systems, args.landing)
 
 
 def _raw(args: Namespace) -> None:
     """convert landing CSV folders to the raw layer"""
     warehouse = _warehouse(args)
-    convert_landing(warehouse.spark, args.landing, warehouse.raw_zone)
+    names = dict(args.landed_as)
+    if not convert_landing(warehouse.spark, args.landing, warehouse.raw_zone, landed_as=names):
+        raise SystemExit(f"{args.landing} holds no landing files")
 
 
 def _vault(args: Namespace) -> None:
@@ -125,7 +130,7 @@ def _merge(args: Namespace) -> None:
     map_concurrently(
         warehouse.spark,
         lambda table: table(warehouse.spark, warehouse.root).catch_up(warehouse),
-        (CustomerHistory, CurrentTransactions, MonthlyActivity),
+        MAINTAINED_TABLES,
     )
 
 
@@ -136,7 +141,8 @@ def _test(args: Namespace) -> int:
 
 def _refresh(args: Namespace) -> int:
     """rebuild and test every layer from the landing files, or resume a stopped run"""
-    warehouse = full_refresh(build_session(), args.landing, args.target, args.load_ts, args.as_of)
+    warehouse = _warehouse(args)
+    full_refresh(warehouse.spark, args.landing, warehouse.root, args.load_ts, warehouse.as_of)
     return _verdict(last_results(warehouse))
 
 
@@ -145,12 +151,16 @@ def _sql(args: Namespace) -> None:
     warehouse = _warehouse(args)
     for table in warehouse.tables():
         warehouse.expose(table)
+    for maintained in MAINTAINED_TABLES:
+        stored = maintained(warehouse.spark, warehouse.root).stored
+        if stored.batches():
+            stored.read().createOrReplaceTempView(maintained.name)
     _deliver(warehouse.spark.sql(args.query), args.output)
 
 
 def _stream(args: Namespace) -> None:
     """follow landing folders with a streaming job"""
-    spark, root = build_session(), args.target
+    spark, root = _session(args), args.target
 
     def transactions() -> DataFrame:
         return landing_feed(spark, args.landing, BASE_TRANSACTION)
@@ -162,7 +172,7 @@ def _stream(args: Namespace) -> None:
         case "raw":
             job, stream = RawIngest(spark, root, BASE_TRANSACTION), transactions()
         case "vault":
-            job, stream = VaultIngest(spark, root, ACTIVITY, args.as_of), events()
+            job, stream = VaultIngest(spark, root, ACTIVITY), events()
         case "hourly":
             job, stream = HourlyVolumes(spark, root, args.period), transactions()
         case "sessions":
@@ -171,6 +181,12 @@ def _stream(args: Namespace) -> None:
             job = LoginMatch(spark, root, args.period)
             stream = logins_and_transactions(transactions(), events())
     job.start(stream, args.every).awaitTermination()
+    _deliver(job.result(), args.output)
+
+
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> ArgumentParser:
@@ -180,14 +196,15 @@ def _parser() -> ArgumentParser:
     def command(handler: Callable[[Namespace], int | None], *shared: ArgumentParser):
         name, text = handler.__name__.lstrip("_"), handler.__doc__
         subparser = commands.add_parser(name, help=text, description=text, parents=shared)
+        subparser.add_argument("--as-of", type=date.fromisoformat, help="the reporting date")
         subparser.set_defaults(handler=handler)
         return subparser
 
     target, landing, output = (ArgumentParser(add_help=False) for _ in range(3))
     target.add_argument("--target", required=True, help="root folder of the warehouse")
-    target.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="reporting date")
     landing.add_argument("--landing", required=True, help="root folder of the landing zone")
     output.add_argument("--output", help="new folder for the whole result; else rows are shown")
+    pairs = {"type": _name_and_value, "action": "append", "default": []}
 
     command(_list)
 
@@ -198,10 +215,10 @@ def _parser() -> ArgumentParser:
 
     land = command(_land, landing)
     land.add_argument("--source", help="folder that holds the six extracts as Parquet")
-    land.add_argument("--database", action="append", default=[], metavar="SYSTEM=JDBC_URL")
+    land.add_argument("--database", metavar="SYSTEM=JDBC_URL", **pairs)
     land.add_argument("--schema", default=DatabaseSystem.schema, help="schema in the databases")
 
-    command(_raw, landing, target)
+    command(_raw, landing, target).add_argument("--landed-as", metavar="TABLE=NAME", **pairs)
     command(_vault, target).add_argument("--full-refresh", action="store_true")
     command(_mart, target).add_argument("--table", action="append", choices=MART_TABLES)
     command(_merge, target)
@@ -211,7 +228,7 @@ def _parser() -> ArgumentParser:
     refresh = command(_refresh, landing, target)
     refresh.add_argument("--load-ts", type=datetime.fromisoformat, required=True)
 
-    stream = command(_stream, landing, target)
+    stream = command(_stream, landing, target, output)
     stream.add_argument("job", choices=("raw", "vault", "hourly", "sessions", "logins"))
     stream.add_argument("--every", help="an interval such as '1 minute'; else stop when caught up")
     stream.add_argument("--period", choices=("month", "day"), default="month")

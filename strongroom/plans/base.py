@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.operators.skew import skew_join
 from strongroom.plans.vault.entities import Entity
 
-# The default reporting date. No job reads the clock, so any run can be repeated later.
-AS_OF = date(2025, 1, 1)
+AS_OF_SETTING = "spark.strongroom.asOf"
+
+
+def reporting_date(spark: SparkSession) -> date:
+    """The session's reporting date. No job reads the clock, so any run can be repeated later."""
+    return date.fromisoformat(spark.conf.get(AS_OF_SETTING, "2025-01-01"))
 
 
 class Warehouse(ABC):
     """The tables of all layers by name, wherever they come from."""
 
-    def __init__(self, spark: SparkSession, as_of: date = AS_OF):
+    def __init__(self, spark: SparkSession, as_of: date | None = None):
         self.spark = spark
-        self.as_of = as_of
+        self.as_of = as_of or reporting_date(spark)
 
     @abstractmethod
     def __getitem__(self, table: str) -> DataFrame:

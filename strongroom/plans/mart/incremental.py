@@ -4,7 +4,7 @@ A load restates only the partitions it touches, and all of them become visible t
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,21 +22,25 @@ from strongroom.plans.mart.dimensions import (
 )
 from strongroom.plans.vault.entities import ACTIVITY, CUSTOMER, TRANSACTION
 from strongroom.sources.batch_tables import MergeTable, load_batch
+from strongroom.sources.inputs import Columns, schema_of
 from strongroom.sources.scratch import materialise
 
 
 class MaintainedTable(ABC):
-    """A stored table together with the way one load of the vault changes it."""
+    """A stored table together with the way one load of the vault changes it.
+
+    ``follows`` names the vault tables whose loads it takes, and ``partition_by`` is the SQL
+    expression for a row's partition.
+    """
 
     name: str
-    columns: Mapping[str, str]
+    columns: Columns
     partition_by: str
     follows: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
         path = f"{root}/mart/{self.name}"
-        self.stored = MergeTable(spark, path, schema, F.expr(self.partition_by))
+        self.stored = MergeTable(spark, path, schema_of(self.columns), F.expr(self.partition_by))
 
     @abstractmethod
     def restate(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
@@ -193,3 +197,6 @@ class MonthlyActivity(MaintainedTable):
             .agg(*activity.merged_counters(), *map(F.expr, arrivals))
         )
         return activity.with_measures(months.join(current_customers(vault), "customer_hk"))
+
+
+MAINTAINED_TABLES = (CustomerHistory, CurrentTransactions, MonthlyActivity)

@@ -1,4 +1,4 @@
-"""Jobs that fit, apply and monitor models."""
+"""Jobs that fit, apply and monitor models, on extracts or on a stored warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,19 +6,19 @@ from strongroom.plans.models.monitoring import balance_stability, score_history
 from strongroom.plans.models.risk import ModelRegistry, train_and_score
 from strongroom.plans.models.segments import Segmentation, with_cohesion
 from strongroom.plans.reports.customers import risk_profile
-from strongroom.plans.warehouse import DerivedWarehouse
+from strongroom.plans.warehouse import open_warehouse
 from strongroom.sources.scratch import materialise, scratch_folder
 
 
 def balance_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The population stability index of each month's balances against the first month's."""
-    return balance_stability(DerivedWarehouse(spark, source_dir))
+    return balance_stability(open_warehouse(spark, source_dir))
 
 
 def risk_model_scores(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Fit and store a risk model on what was known at mid-year, and score every customer."""
     registry = ModelRegistry(spark, target or scratch_folder(spark, "warehouse"))
-    return train_and_score(DerivedWarehouse(spark, source_dir), registry)
+    return train_and_score(open_warehouse(spark, source_dir), registry)
 
 
 def risk_model_monitoring(
@@ -26,7 +26,7 @@ def risk_model_monitoring(
 ) -> DataFrame:
     """Rescore customers after each load with the stored risk models, and store how they fare."""
     target = target or scratch_folder(spark, "warehouse")
-    history = score_history(DerivedWarehouse(spark, source_dir), ModelRegistry(spark, target))
+    history = score_history(open_warehouse(spark, source_dir), ModelRegistry(spark, target))
     path = f"{target}/mart/risk_model_monitoring"
     history.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -35,6 +35,6 @@ def risk_model_monitoring(
 def customer_segments(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Learn and store five customer segments, and place every customer in one."""
     target = target or scratch_folder(spark, "warehouse")
-    profile = materialise(risk_profile(DerivedWarehouse(spark, source_dir)), "profile")
+    profile = materialise(risk_profile(open_warehouse(spark, source_dir)), "profile")
     Segmentation.fit(profile).save(spark, target)
     return with_cohesion(Segmentation.load(spark, target).assign(profile))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strongroom.concurrency import map_concurrently
 from strongroom.operators.combine import stack
 from strongroom.operators.sampling import sample_by_key
-from strongroom.plans.base import AS_OF
+from strongroom.plans.base import reporting_date
 from strongroom.plans.mart.dimensions import current_customers
 from strongroom.plans.prepare import enrichment, faults, summaries
 from strongroom.plans.prepare.extracts import history_views, realistic_extract
@@ -210,7 +210,7 @@ def summary_to_landing(
 
     def land(view: str) -> LandedTable:
         extract = RAW_VIEWS[view]
-        rows = realistic_extract(spark, source_dir, view, views[view], AS_OF)
+        rows = realistic_extract(spark, source_dir, view, views[view], reporting_date(spark))
         write_csv(rows, extract.folder(landing_zone))
         return LandedTable(extract.system, extract.name, extract.folder(landing_zone), rows.schema)
 

@@ -1,4 +1,4 @@
-"""Data tests and audits over the warehouse that the extracts give."""
+"""Data tests and audits, run on a folder of extracts or on the root of a stored warehouse."""
 
 from collections.abc import Sequence
 
@@ -10,12 +10,12 @@ from strongroom.plans.quality import audits, declared
 from strongroom.plans.quality.reporting import run_and_report
 from strongroom.plans.quality.rules import Rule, failing_values, run_rules, summarise_results
 from strongroom.plans.vault.loading import refresh_vault
-from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
+from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse, open_warehouse
 from strongroom.sources.catalog import EXTRACTS
 
 
 def _check(spark: SparkSession, source_dir: str, rules: Sequence[Rule]) -> DataFrame:
-    return run_rules(DerivedWarehouse(spark, source_dir), rules).drop("layer")
+    return run_rules(open_warehouse(spark, source_dir), rules).drop("layer")
 
 
 def check_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def check_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_failing_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the values behind each failed test on the vault, to hand back to their owners."""
-    return failing_values(DerivedWarehouse(spark, source_dir), declared.VAULT_RULES)
+    return failing_values(open_warehouse(spark, source_dir), declared.VAULT_RULES)
 
 
 def data_test_run(
@@ -59,41 +59,41 @@ def data_test_run(
 
 def check_orphan_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the customer numbers that other tables use but the customer master lacks."""
-    return audits.orphan_customers(DerivedWarehouse(spark, source_dir))
+    return audits.orphan_customers(open_warehouse(spark, source_dir))
 
 
 def check_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List repeated transaction and event ids, and tell repeats from corrections and collisions."""
-    warehouse = DerivedWarehouse(spark, source_dir)
+    warehouse = open_warehouse(spark, source_dir)
     return stack(audits.duplicate_keys(warehouse, entity) for entity, _ in audits.EVENT_TIMES)
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every typed raw column."""
-    return audits.raw_profile(DerivedWarehouse(spark, source_dir))
+    return audits.raw_profile(open_warehouse(spark, source_dir))
 
 
 def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the values of coded columns, to confirm that cleaning leaves only expected codes."""
-    return audits.code_frequencies(DerivedWarehouse(spark, source_dir))
+    return audits.code_frequencies(open_warehouse(spark, source_dir))
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track how often each cleaning rule fires per load, to spot a source whose quality slips."""
-    return audits.cleaning_rates(DerivedWarehouse(spark, source_dir))
+    return audits.cleaning_rates(open_warehouse(spark, source_dir))
 
 
 def birth_date_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how each delivered spelling of a birth date is read."""
-    return audits.birth_date_readings(DerivedWarehouse(spark, source_dir))
+    return audits.birth_date_readings(open_warehouse(spark, source_dir))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure per load how many events and transactions come late or come again."""
-    warehouse = DerivedWarehouse(spark, source_dir)
+    warehouse = open_warehouse(spark, source_dir)
     return stack(audits.arrival_classes(warehouse, *timed) for timed in audits.EVENT_TIMES)
 
 
 def layer_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow counts and control totals through the layers, to expose lost or multiplied rows."""
-    return audits.layer_totals(DerivedWarehouse(spark, source_dir))
+    return audits.layer_totals(open_warehouse(spark, source_dir))

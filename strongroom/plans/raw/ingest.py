@@ -1,7 +1,7 @@
 """Copying source tables to landing CSV folders, and converting those to raw Parquet."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -69,16 +69,22 @@ def landing_account(spark: SparkSession, landed: Iterable[LandedTable]) -> DataF
 
 
 def convert_landing(
-    spark: SparkSession, landing_zone: str, raw_zone: str, load_ts: datetime | None = None
+    spark: SparkSession,
+    landing_zone: str,
+    raw_zone: str,
+    load_ts: datetime | None = None,
+    landed_as: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Replace each raw table with its cleaned landing files, and return the rows written.
 
     A table without landing files is skipped and left out of the result. With ``load_ts``, all
-    rows are stamped as one load of that time.
+    rows are stamped as one load of that time. ``landed_as`` gives the name of a table in its
+    source system, where that differs from its name in the warehouse.
     """
 
     def convert(extract: Extract) -> int | None:
-        folder = extract.folder(landing_zone)
+        landed_name = (landed_as or {}).get(extract.name, extract.name)
+        folder = f"{landing_zone}/{extract.system}/{landed_name}"
         if not has_csv(spark, folder):
             log.warning("skipped %s: no .csv files in %s", extract.name, folder)
             return None

@@ -1,86 +1,86 @@
-"""The reports, run straight on the extracts."""
+"""The reports, run on a folder of extracts or on the root of a stored warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.plans.reports import customers, deposits, lending, transactions
 from strongroom.plans.reports.owners import by_customer_id
-from strongroom.plans.warehouse import DerivedWarehouse
+from strongroom.plans.warehouse import open_warehouse
 
 
 def report_balance_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deposit book per month and account type."""
-    return deposits.deposit_book(DerivedWarehouse(spark, source_dir))
+    return deposits.deposit_book(open_warehouse(spark, source_dir))
 
 
 def report_average_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's average, lowest and closing deposit balance."""
-    warehouse = DerivedWarehouse(spark, source_dir)
+    warehouse = open_warehouse(spark, source_dir)
     return by_customer_id(warehouse, deposits.balances_by_customer(warehouse))
 
 
 def report_loan_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit exposure per customer, ranked, with the concentration of the book."""
-    return lending.ranked_exposure(DerivedWarehouse(spark, source_dir))
+    return lending.ranked_exposure(open_warehouse(spark, source_dir))
 
 
 def report_loan_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loan book by branch and loan type."""
-    return lending.loan_book(DerivedWarehouse(spark, source_dir))
+    return lending.loan_book(open_warehouse(spark, source_dir))
 
 
 def report_exposure_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outstanding loans at every month end, showing how each vintage runs off."""
-    return lending.vintage_run_off(DerivedWarehouse(spark, source_dir))
+    return lending.vintage_run_off(open_warehouse(spark, source_dir))
 
 
 def report_card_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's cards by type and status."""
-    warehouse = DerivedWarehouse(spark, source_dir)
+    warehouse = open_warehouse(spark, source_dir)
     return by_customer_id(warehouse, lending.cards_by_customer(warehouse))
 
 
 def fx_convert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transaction restated in the domestic currency, so that amounts can be added."""
-    return transactions.priced_transactions(DerivedWarehouse(spark, source_dir)).selectExpr(
+    return transactions.priced_transactions(open_warehouse(spark, source_dir)).selectExpr(
         "transaction_hk", "currency_code", "trans_amount", "vnd_rate", "amount_vnd"
     )
 
 
 def report_transaction_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily transaction volume by currency and category."""
-    return transactions.daily_volume(DerivedWarehouse(spark, source_dir))
+    return transactions.daily_volume(open_warehouse(spark, source_dir))
 
 
 def report_transaction_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction volume in VND per week of the date dimension."""
-    return transactions.weekly_volume(DerivedWarehouse(spark, source_dir))
+    return transactions.weekly_volume(open_warehouse(spark, source_dir))
 
 
 def report_top_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten other banks that receive the most money each month."""
-    return transactions.top_counterparties(DerivedWarehouse(spark, source_dir))
+    return transactions.top_counterparties(open_warehouse(spark, source_dir))
 
 
 def transactions_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each transaction with the customer as they were when it happened."""
-    return transactions.with_customer_as_of(DerivedWarehouse(spark, source_dir))
+    return transactions.with_customer_as_of(open_warehouse(spark, source_dir))
 
 
 def approx_amount_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and tail transaction amounts per currency and category, as a basis for limits."""
-    return transactions.amount_percentiles(DerivedWarehouse(spark, source_dir))
+    return transactions.amount_percentiles(open_warehouse(spark, source_dir))
 
 
 def customer_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per customer across deposits, loans, cards, transactions and app use."""
-    return customers.risk_profile(DerivedWarehouse(spark, source_dir))
+    return customers.risk_profile(open_warehouse(spark, source_dir))
 
 
 def connected_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of customers tied by a legal id, account or loan, with their joint exposure."""
-    return customers.connected_groups(DerivedWarehouse(spark, source_dir))
+    return customers.connected_groups(open_warehouse(spark, source_dir))
 
 
 def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated daily and rolling 30-day active customers."""
-    return customers.active_customers(DerivedWarehouse(spark, source_dir))
+    return customers.active_customers(open_warehouse(spark, source_dir))

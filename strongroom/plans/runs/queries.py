@@ -4,7 +4,7 @@ from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.plans.base import AS_OF
+from strongroom.plans.base import reporting_date
 from strongroom.plans.raw.ingest import land_sources
 from strongroom.plans.runs.backfill import backfill, entity_counts
 from strongroom.plans.runs.refresh import full_refresh
@@ -20,8 +20,9 @@ def warehouse_full_refresh(
     target = target or scratch_folder(spark, "warehouse")
     landing_zone = f"{target}/landing"
     land_sources(spark, systems_in_folder(source_dir), landing_zone)
-    load_ts = datetime.combine(AS_OF, time.min)
-    return row_counts(full_refresh(spark, landing_zone, target, load_ts, AS_OF))
+    as_of = reporting_date(spark)
+    load_ts = datetime.combine(as_of, time.min)
+    return row_counts(full_refresh(spark, landing_zone, target, load_ts, as_of))
 
 
 def history_backfill(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -14,12 +14,13 @@ from strongroom.operators.combine import unseen
 from strongroom.operators.versions import first_per_key
 from strongroom.plans.vault.entities import CUSTOMER, ENTITIES, OWNED_ENTITIES, Entity
 from strongroom.plans.vault.staging import Staged
+from strongroom.sources.inputs import Columns, schema_of
 
 
 class VaultTable(ABC):
     """The definition of a vault table. ``identity`` holds the hashes that make a row new."""
 
-    def __init__(self, entity: Entity, name: str, identity: list[str], columns: dict[str, str]):
+    def __init__(self, entity: Entity, name: str, identity: list[str], columns: Columns):
         self.entity = entity
         self.name = name
         self.identity = identity
@@ -33,7 +34,7 @@ class VaultTable(ABC):
     @property
     def schema(self) -> str:
         """The stored schema."""
-        return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
+        return schema_of(self.columns)
 
     def rows(self, staged: Staged, stored: DataFrame | None = None) -> DataFrame:
         """What the staged rows add to the ``stored`` ones, or to an empty table."""
@@ -87,7 +88,7 @@ class Satellite(VaultTable):
     """
 
     def __init__(self, entity: Entity, keep_repeats: bool = True):
-        super().__init__(entity, entity.satellite, [entity.hk, "hash_diff"], {**entity.attributes})
+        super().__init__(entity, entity.satellite, [entity.hk, "hash_diff"], entity.attributes)
         self.keep_repeats = keep_repeats
 
     def _select(self, staged: Staged) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.concurrency import map_concurrently
 from strongroom.operators.profiling import summarise_tables
-from strongroom.plans.base import AS_OF, Warehouse
+from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.dimensions import DIMENSIONS
 from strongroom.plans.mart.facts import FACTS
 from strongroom.plans.raw.views import RAW_VIEWS, clean_text, typed_view
@@ -18,7 +18,6 @@ from strongroom.plans.vault.tables import VAULT_TABLES
 from strongroom.sources.batch_tables import AppendTable
 from strongroom.sources.catalog import EXTRACTS
 from strongroom.sources.files import Folder
-from strongroom.sources.inputs import read_extract
 from strongroom.sources.scratch import scratch_folder
 
 MART_TABLES = DIMENSIONS | FACTS
@@ -35,7 +34,7 @@ class DerivedWarehouse(Warehouse):
         self,
         spark: SparkSession,
         source_dir: str,
-        as_of: date = AS_OF,
+        as_of: date | None = None,
         given: Mapping[str, DataFrame] | None = None,
     ):
         super().__init__(spark, as_of)
@@ -51,7 +50,7 @@ class DerivedWarehouse(Warehouse):
 
     def _derive(self, table: str) -> DataFrame:
         if extract := EXTRACTS.get(table):
-            return clean_text(read_extract(self.spark, self.source_dir, extract), extract)
+            return clean_text(extract.read(self.spark, self.source_dir), extract)
         if extract := RAW_VIEWS.get(table):
             return typed_view(self[extract.name], extract)
         if definition := VAULT_TABLES.get(table):
@@ -80,7 +79,7 @@ class StoredWarehouse(Warehouse):
     Without a root it lives in a new folder of the cluster's scratch space.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, as_of: date = AS_OF):
+    def __init__(self, spark: SparkSession, root: str | None = None, as_of: date | None = None):
         super().__init__(spark, as_of)
         self.root = root or scratch_folder(spark, "warehouse")
         self.raw_zone = f"{self.root}/raw"
@@ -134,6 +133,12 @@ class StoredWarehouse(Warehouse):
         map_concurrently(self.spark, lambda table: self.replace(table, source[table]), tables)
 
 
+def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse that is stored in a folder, or else the one that its extracts give."""
+    stored = StoredWarehouse(spark, folder)
+    return stored if stored.tables() else DerivedWarehouse(spark, folder)
+
+
 def layer_of(table: str) -> str:
     """The layer that stores a table."""
     for layer, tables in LAYERS.items():

@@ -4,10 +4,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from strongroom.functions.parsing import parse_amount, parse_date
 from strongroom.functions.text import fit
+from strongroom.sources.inputs import Columns, read_input, schema_of
 
 
 @dataclass(frozen=True)
@@ -23,10 +24,14 @@ class Extract:
         """The text columns, in the order they are delivered."""
         return list(self.readers)
 
+    @property
+    def _delivered(self) -> Columns:
+        return {**dict.fromkeys(self.readers, "string"), "load_ts": "timestamp_ntz"}
+
     @property
     def schema(self) -> str:
         """The delivered schema."""
-        return "".join(f"{column} string, " for column in self.readers) + "load_ts timestamp_ntz"
+        return schema_of(self._delivered)
 
     @property
     def view(self) -> str:
@@ -37,6 +42,10 @@ class Extract:
         """Where this extract lies below a landing or raw zone."""
         return f"{zone}/{self.system}/{self.name}"
 
+    def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
+        """The rows in a source folder, as they were delivered."""
+        return read_input(spark, source_dir, self.name, self._delivered)
+
 
 def _text(width: int | None = None) -> Callable[[str], Column]:
     return partial(fit, width=width)

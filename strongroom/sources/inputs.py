@@ -1,41 +1,45 @@
-"""Input tables: Parquet files in a folder, and lists that are declared in code."""
+"""Input tables: Parquet or CSV files in a folder, and lists that are declared in code."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strongroom.sources.catalog import Extract
+from strongroom.sources.csv_folders import READ_OPTIONS
 from strongroom.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+# The SQL type of each column of a table, in the table's order.
+Columns = Mapping[str, str]
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
 
-def require_columns(rows: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
-    """Select ``columns``, or refuse the input and name all that it lacks."""
-    present = {column.lower() for column in rows.columns}
-    missing = [column for column in columns if column.lower() not in present]
-    if missing:
-        raise MissingColumnsError(f"{table} lacks the required columns {', '.join(missing)}")
-    return rows.selectExpr(*columns)
-
+def schema_of(columns: Columns) -> str:
+    """Columns as the schema text that Spark's readers take."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read ``<folder>/<table>.parquet``, which may be a file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{table}.parquet")
 
+def read_input(spark: SparkSession, folder: str, table: str, columns: Columns) -> DataFrame:
+    """Read columns of ``<table>.parquet`` or ``<table>.csv``, each a file or a folder of files.
 
-def read_extract(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
-    """Read an extract as it was delivered."""
-    rows = read_table(spark, folder, extract.name)
-    return require_columns(rows, [*extract.columns, "load_ts"], extract.name)
+    An input that lacks some of the columns is refused, with all their names.
+    """
+    source = Folder(spark, folder)
+    if source.has(f"{table}.csv") and not source.has(f"{table}.parquet"):
+        rows = spark.read.options(**READ_OPTIONS).csv(f"{folder}/{table}.csv")
+    else:
+        rows = spark.read.parquet(f"{folder}/{table}.parquet")
+    present = {name.lower() for name in rows.columns}
+    if missing := [name for name in columns if name not in present]:
+        raise MissingColumnsError(f"{table} lacks the required columns {', '.join(missing)}")
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
 
 
 def available_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> list[str]:
@@ -43,7 +47,7 @@ def available_tables(spark: SparkSession, folder: str, tables: Iterable[str]) ->
     source = Folder(spark, folder)
     found = []
     for table in tables:
-        if source.has(f"{table}.parquet"):
+        if source.has_match(f"{table}.{{parquet,csv}}"):
             found.append(table)
         else:
             log.warning("skipped %s: not found in %s", table, folder)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.calendar import start_of_hour
 from strongroom.functions.money import currency_code, total
-from strongroom.plans.base import AS_OF
+from strongroom.plans.base import reporting_date
 from strongroom.plans.vault.entities import TRANSACTION
 from strongroom.sources.batch_tables import AppendTable, MergeTable
 from strongroom.streaming.jobs import BatchwiseJob, Period, log_new_rows, period_of
@@ -34,7 +34,8 @@ class HourlyVolumes(BatchwiseJob):
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        versions = TRANSACTION.with_hashes(TRANSACTION.clean(raw, AS_OF)).select(
+        cleaned = TRANSACTION.clean(raw, reporting_date(self.spark))
+        versions = TRANSACTION.with_hashes(cleaned).select(
             "transaction_hk",
             "hash_diff",
             start_of_hour("trans_timestamp").alias("hour_start"),

@@ -1,13 +1,10 @@
 """Continuous loading of the raw layer and the vault."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from strongroom.concurrency import map_concurrently
 from strongroom.operators.combine import with_keys
-from strongroom.plans.base import AS_OF
 from strongroom.plans.raw.views import typed_view
 from strongroom.plans.vault.entities import Entity
 from strongroom.plans.vault.staging import stage
@@ -37,14 +34,14 @@ class VaultIngest(BatchwiseJob):
     """Load an entity's hub, link and satellite from a stream that comes in the order of loads.
 
     A load may be split over batches, so a repeat inside a load cannot be told from a redelivery.
-    The satellite therefore stores each version once.
+    The satellite therefore stores each version once, which also makes a replayed batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str, entity: Entity, as_of: date = AS_OF):
+    def __init__(self, spark: SparkSession, root: str, entity: Entity):
         self.name = f"{entity.name}_vault"
         super().__init__(spark, root)
         self.entity = entity
-        self.warehouse = StoredWarehouse(spark, root, as_of)
+        self.warehouse = StoredWarehouse(spark, root)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         row_count = rows.count()
@@ -53,7 +50,7 @@ class VaultIngest(BatchwiseJob):
 
         def append(table: VaultTable) -> None:
             stored = self.warehouse.vault_table(table.name)
-            stored.write(batch, table.rows(staged, with_keys(stored.read(), keys, row_count)))
+            stored.append(table.rows(staged, with_keys(stored.read(), keys, row_count)))
 
         tables = (Hub(self.entity), Link(self.entity), Satellite(self.entity, keep_repeats=False))
         map_concurrently(self.spark, append, tables)

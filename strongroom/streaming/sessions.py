@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.literals import sql_list
 from strongroom.operators.timeline import merge_sessions
-from strongroom.plans.base import AS_OF
+from strongroom.plans.base import reporting_date
 from strongroom.plans.mart.activity import INTERNAL_TRANSFER
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.sources.batch_tables import AppendTable, MergeTable
@@ -43,7 +43,7 @@ class ActivitySessions(BatchwiseJob):
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         event = "upper(customer_number), upper(event_id), activity_name, string(activity_timestamp)"
-        events = ACTIVITY.clean(raw, AS_OF).selectExpr(
+        events = ACTIVITY.clean(raw, reporting_date(self.spark)).selectExpr(
             f"md5(to_json(array({event}))) AS fingerprint",
             "upper(customer_number) AS customer_number",
             "activity_timestamp AS time",

@@ -7,8 +7,12 @@ from tests.support import APR, rows_of
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("strongroom.cli.build_session", lambda: spark)
+def shared_session(spark, configure, monkeypatch):
+    def build_session(settings):
+        configure(settings)
+        return spark
+
+    monkeypatch.setattr("strongroom.cli.build_session", build_session)
 
 
 def test_the_stages_lead_from_sources_to_a_queryable_mart(spark, inputs, tmp_path, target, capsys):
@@ -29,10 +33,15 @@ def test_the_stages_lead_from_sources_to_a_queryable_mart(spark, inputs, tmp_pat
     capsys.readouterr()
     main(["sql", *warehouse, "SELECT concat(customer_id, ' has ', status) FROM fact_card_snapshot"])
     assert "c1 has LOST" in capsys.readouterr().out
+    main(["sql", *warehouse, "SELECT concat('version ', version_no) FROM dim_customer_merge"])
+    assert "version 1" in capsys.readouterr().out
+    main(["run", "report_card_mix", "--source", target])
+    assert "|c1 " in capsys.readouterr().out
 
 
 def test_a_named_job_writes_its_result(spark, inputs, target, capsys):
     main(["list"])
-    assert "raw_card" in capsys.readouterr().out
-    main(["run", "raw_card", "--source", inputs(base_card=[{"card_id": "k"}]), "--output", target])
-    assert rows_of(spark.read.parquet(target), "card_id") == [("k",)]
+    assert "dim_customer" in capsys.readouterr().out
+    folder = inputs(base_customer=[{"customer_number": "c", "date_of_birth": "19901231"}])
+    main(["run", "dim_customer", "--source", folder, "--as-of", "2030-01-01", "--output", target])
+    assert rows_of(spark.read.parquet(target), "customer_id", "age") == [("c", 40)]

@@ -14,7 +14,7 @@ from strongroom.plans.raw.queries import raw_card
 from strongroom.sources.batch_tables import AppendTable, MergeTable
 from strongroom.sources.catalog import BASE_CARD
 from strongroom.sources.csv_folders import read_csv, write_csv
-from strongroom.sources.inputs import literal_table
+from strongroom.sources.inputs import available_tables, literal_table, read_input
 from strongroom.sources.scratch import scratch_folder
 from strongroom.sources.systems import DatabaseSystem, ParquetSystem, systems_in_folder
 from tests.support import OCT, assert_rows, rows_of
@@ -61,6 +61,21 @@ def test_conversion_skips_missing_folders_and_other_files(spark, inputs, target,
     assert rows_of(raw, "card_id") == [("a",), (None,)]
 
 
+def test_a_table_may_land_under_its_own_name(spark, inputs, target):
+    cards = BASE_CARD.read(spark, inputs(base_card=[{"card_id": "a"}]))
+    write_csv(cards.toDF(*map(str.upper, cards.columns)), f"{target}/landing/products/Cards")
+    names = {"base_card": "Cards"}
+    written = convert_landing(spark, f"{target}/landing", f"{target}/raw", landed_as=names)
+    assert written == {"base_card": 1}
+
+
+def test_a_csv_input_is_typed_by_its_header_names(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("WEIGHT,note,CODE\n0.5,x,007\n,y,008\n")
+    rows = read_input(spark, str(tmp_path), "codes", {"code": "string", "weight": "double"})
+    assert_rows(rows, [("007", 0.5), ("008", None)])
+    assert available_tables(spark, str(tmp_path), ["codes", "other"]) == ["codes"]
+
+
 def test_a_raw_view_can_be_queried_by_name(spark, inputs):
     raw_card(spark, inputs(base_card=[{"card_id": "a"}]))
     assert rows_of(spark.sql("SELECT card_id, record_source FROM raw_card")) == [("a", "PRODUCTS")]

@@ -14,7 +14,6 @@ from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.warehouse import DerivedWarehouse
 from strongroom.sources.catalog import BASE_ACTIVITY, BASE_TRANSACTION
 from strongroom.sources.csv_folders import write_csv
-from strongroom.sources.inputs import read_extract
 from strongroom.sql_specs import sql_spec
 from strongroom.streaming.feeds import landing_feed, parquet_feed
 from strongroom.streaming.hourly import HourlyVolumes
@@ -129,7 +128,7 @@ def test_a_streamed_vault_stores_each_version_once(spark, source, feed, target,
 
 
 def test_each_landing_file_is_ingested_once_across_restarts(spark, source, tmp_path, target):
-    write_csv(read_extract(spark, source, BASE_TRANSACTION).repartition(3), str(tmp_path / "sent"))
+    write_csv(BASE_TRANSACTION.read(spark, source).repartition(3), str(tmp_path / "sent"))
     landing_zone = str(tmp_path / "landing")
     folder = Path(BASE_TRANSACTION.folder(landing_zone))
     folder.mkdir(parents=True)
