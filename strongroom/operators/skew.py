@@ -20,6 +20,19 @@ def has_hot_key(rows: DataFrame, key: Column) -> bool:
     return most >= _MIN_SAMPLE_HITS and most > sampled / partitions / 2
 
 
+def with_copies(rows: DataFrame, combine: bool) -> DataFrame:
+    """Give each row ``copies``, the number of rows it stands for; ``combine`` merges equal rows.
+
+    Spark detects skew by compressed size, and equal rows compress to almost nothing. So a hot
+    group of copies has to be combined before a join, and expanded again after it.
+    """
+    if "copies" not in rows.columns:
+        rows = rows.selectExpr("*", "1L AS copies")
+    if not combine:
+        return rows
+    return rows.groupBy(rows.drop("copies").columns).agg(F.expr("sum(copies) AS copies"))
+
+
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is free to split a hot key over many tasks.
 

@@ -2,11 +2,12 @@
 
 from abc import ABC, abstractmethod
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.operators.skew import skew_join
-from strongroom.plans.vault.entities import Entity
+from strongroom.plans.vault.entities import ENTITIES, Entity
 
 AS_OF_SETTING = "spark.strongroom.asOf"
 
@@ -22,6 +23,8 @@ class Warehouse(ABC):
     def __init__(self, spark: SparkSession, as_of: date | None = None):
         self.spark = spark
         self.as_of = as_of or reporting_date(spark)
+        self._skewed: dict[str, bool] = {}
+        self._sampling = {entity.name: Lock() for entity in ENTITIES}
 
     @abstractmethod
     def __getitem__(self, table: str) -> DataFrame:
@@ -31,9 +34,25 @@ class Warehouse(ABC):
     def versions(self, entity: Entity) -> DataFrame:
         """The entity's satellite, where one row may stand for several equal ``copies``."""
 
+    def is_skewed(self, entity: Entity) -> bool:
+        """Whether one business key of the entity is hot. It is sampled once per warehouse."""
+        with self._sampling[entity.name]:
+            if entity.name not in self._skewed:
+                self._skewed[entity.name] = self._has_hot_key(entity)
+        return self._skewed[entity.name]
+
+    @abstractmethod
+    def _has_hot_key(self, entity: Entity) -> bool:
+        """Sample the entity's rows."""
+
     def join_by_key(self, entity: Entity, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Join rows from two of an entity's vault tables on its hash key."""
-        return skew_join(left, right, entity.hk)
+        """Join rows from two of an entity's vault tables on its hash key.
+
+        Unless a key is hot, sides that are already partitioned by it merge in place.
+        """
+        if self.is_skewed(entity):
+            return skew_join(left, right, entity.hk)
+        return left.join(right.hint("merge"), entity.hk)
 
     def expose(self, table: str) -> DataFrame:
         """Make a table available to ``spark.sql`` as a view of its own name, and return it."""

@@ -13,7 +13,8 @@ from strongroom.functions.calendar import date_id
 from strongroom.functions.hashing import hash_key, hash_key_or_null
 from strongroom.functions.literals import flag, sql_literal
 from strongroom.functions.money import DOMESTIC_CURRENCY
-from strongroom.operators.skew import skew_join
+from strongroom.operators.expansion import expand
+from strongroom.operators.skew import skew_join, with_copies
 from strongroom.operators.versions import latest_version
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.activity import monthly_activity_fact
@@ -32,9 +33,16 @@ def _with_owners(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> DataF
     return skew_join(owned, current_customers(warehouse), "customer_hk", "left")
 
 
+def _satellite_with_owners(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """Every row of a satellite, repeats included, for each of its owners."""
+    is_skewed = warehouse.is_skewed(entity)
+    rows = _with_owners(warehouse, entity, with_copies(warehouse.versions(entity), is_skewed))
+    return expand(rows, "copies", "copy_no") if is_skewed else rows
+
+
 def transaction_fact(warehouse: Warehouse) -> DataFrame:
     """A row per stored transaction version and customer. Amounts stay in their own currency."""
-    rows = _with_owners(warehouse, TRANSACTION, warehouse[TRANSACTION.satellite])
+    rows = _satellite_with_owners(warehouse, TRANSACTION)
     keys = {
         "date_id": date_id("trans_timestamp"),
         "currency_sk": hash_key(f"coalesce(currency, '{DOMESTIC_CURRENCY}')"),
@@ -134,7 +142,7 @@ def account_fact(warehouse: Warehouse) -> DataFrame:
         "fact_account_snapshot_sk": hash_key("account_id", "snapshot_month"),
         "date_id": date_id("snapshot_month"),
     }
-    rows = _with_owners(warehouse, ACCOUNT, warehouse[ACCOUNT.satellite])
+    rows = _satellite_with_owners(warehouse, ACCOUNT)
     return rows.withColumns(keys).selectExpr(
         "fact_account_snapshot_sk",
         "account_id",

@@ -10,7 +10,7 @@ from strongroom.functions.money import total
 from strongroom.functions.parsing import birth_date_form, parse_birth_date, parse_date
 from strongroom.operators.combine import stack
 from strongroom.operators.profiling import profile, summarise_tables
-from strongroom.operators.skew import skew_join
+from strongroom.operators.skew import has_hot_key, skew_join, with_copies
 from strongroom.operators.versions import rows_per_load, with_adjacent_loads
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.facts import FACT_OF_ENTITY
@@ -112,10 +112,11 @@ def duplicate_keys(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """
     raw = warehouse[entity.raw].selectExpr("*", f"upper({entity.key}) AS business_key")
     repeated = raw.groupBy("business_key").count().where("count > 1")
+    raw = with_copies(raw, combine=has_hot_key(raw, raw["business_key"]))
     suspects = skew_join(raw, repeated, "business_key", "left_semi")
     rows = entity.with_hashes(entity.clean(suspects, warehouse.as_of))
     counted = rows.groupBy(F.col(entity.hk).alias("hub_hk"), "business_key").agg(
-        F.expr("count(*) AS row_count"),
+        F.expr("sum(copies) AS row_count"),
         F.expr("count(DISTINCT load_ts) AS load_count"),
         F.expr("count(DISTINCT hash_diff) AS version_count"),
         F.expr("count(DISTINCT load_ts, hash_diff) AS deliveries"),

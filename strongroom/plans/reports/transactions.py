@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.calendar import year_month
 from strongroom.functions.money import currency_code, total, vnd_rate
-from strongroom.operators.skew import skew_join
+from strongroom.operators.expansion import expand
+from strongroom.operators.skew import skew_join, with_copies
 from strongroom.operators.versions import latest_version
 from strongroom.plans.base import Warehouse
 from strongroom.plans.reports.owners import per_holder
@@ -116,7 +117,11 @@ def with_customer_as_of(warehouse: Warehouse) -> DataFrame:
     valid = (
         "customer_id = version_of AND valid_from <= trans_timestamp AND trans_timestamp < valid_to"
     )
-    return facts.join(versions, F.expr(valid), "left").selectExpr(
+    is_skewed = warehouse.is_skewed(TRANSACTION)
+    rows = with_copies(facts, is_skewed).join(versions, F.expr(valid), "left")
+    if is_skewed:
+        rows = expand(rows, "copies", "copy_no")
+    return rows.selectExpr(
         *facts.columns,
         "dim_customer_sk AS version_sk",
         "verify_method",

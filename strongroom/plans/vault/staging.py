@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_diff, hash_key, key_text
 from strongroom.operators.expansion import expand
-from strongroom.operators.skew import has_hot_key
+from strongroom.operators.skew import has_hot_key, with_copies
 from strongroom.operators.versions import first_per_key
 from strongroom.plans.vault.entities import Entity
 
@@ -44,11 +44,8 @@ class Staged:
         """All cleaned rows with ``hash_diff``; one row may stand for several equal ``copies``."""
         entity = self.entity
         columns = [entity.hk, *entity.attributes, "record_source", "load_ts"]
-        cleaned = entity.clean(self.keyed(), self.as_of)
-        if self.is_skewed:
-            counted = cleaned.groupBy(columns).agg(F.expr("count(*) AS copies"))
-        else:
-            counted = cleaned.selectExpr(*columns, "1L AS copies")
+        cleaned = entity.clean(self.keyed(), self.as_of).selectExpr(*columns)
+        counted = with_copies(cleaned, combine=self.is_skewed)
         return counted.withColumn("hash_diff", hash_diff(*entity.tracked))
 
     def one_state_per_load(self) -> DataFrame:

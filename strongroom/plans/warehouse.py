@@ -2,17 +2,18 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.concurrency import map_concurrently
+from strongroom.operators.combine import stack
 from strongroom.operators.profiling import summarise_tables
+from strongroom.operators.skew import has_hot_key, with_copies
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.dimensions import DIMENSIONS
 from strongroom.plans.mart.facts import FACTS
 from strongroom.plans.raw.views import RAW_VIEWS, clean_text, typed_view
-from strongroom.plans.vault.entities import ENTITIES, Entity
+from strongroom.plans.vault.entities import Entity
 from strongroom.plans.vault.staging import Staged, stage
 from strongroom.plans.vault.tables import VAULT_TABLES
 from strongroom.sources.batch_tables import AppendTable
@@ -40,8 +41,6 @@ class DerivedWarehouse(Warehouse):
         super().__init__(spark, as_of)
         self.source_dir = source_dir
         self._plans = dict(given or {})
-        self._staged: dict[str, Staged] = {}
-        self._staging = {entity.name: Lock() for entity in ENTITIES}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._plans:
@@ -58,20 +57,14 @@ class DerivedWarehouse(Warehouse):
         return MART_TABLES[table](self)
 
     def _stage(self, entity: Entity) -> Staged:
-        with self._staging[entity.name]:
-            if entity.name not in self._staged:
-                self._staged[entity.name] = stage(entity, self[entity.raw], self.as_of)
-        return self._staged[entity.name]
+        return Staged(entity, self[entity.raw], self.as_of, self.is_skewed(entity))
+
+    def _has_hot_key(self, entity: Entity) -> bool:
+        return stage(entity, self[entity.raw], self.as_of).is_skewed
 
     def versions(self, entity: Entity) -> DataFrame:
         return self._stage(entity).versions()
 
-    def join_by_key(self, entity: Entity, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Without a hot key, both sides already lie in the same partitions and merge in place."""
-        if self._stage(entity).is_skewed:
-            return super().join_by_key(entity, left, right)
-        return left.join(right.hint("merge"), entity.hk)
-
 
 class StoredWarehouse(Warehouse):
     """The tables in the folders ``raw``, ``curated`` and ``mart`` below ``root``.
@@ -118,8 +111,13 @@ class StoredWarehouse(Warehouse):
             return stored.read()
         return self.spark.read.parquet(self.path(table))
 
+    def _has_hot_key(self, entity: Entity) -> bool:
+        tables = (table for table in (entity.satellite, entity.link) if table in VAULT_TABLES)
+        keys = stack(self.vault_table(table).read().select(entity.hk) for table in tables)
+        return has_hot_key(keys, keys[entity.hk])
+
     def versions(self, entity: Entity) -> DataFrame:
-        return self[entity.satellite].selectExpr("*", "1L AS copies")
+        return with_copies(self[entity.satellite], combine=False)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the whole content of a table."""

@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from strongroom.cli import jobs
 from strongroom.operators.expansion import expand
 from strongroom.operators.skew import has_hot_key, skew_join
+from strongroom.plans.mart.facts import transaction_fact
 from strongroom.plans.prepare.queries import explode_deposit
 from strongroom.plans.vault import queries as vault_queries
 from strongroom.plans.vault import staging
-from strongroom.plans.vault.entities import ACTIVITY
+from strongroom.plans.vault.entities import ACTIVITY, TRANSACTION
 from strongroom.plans.vault.tables import VAULT_TABLES
-from strongroom.plans.warehouse import DerivedWarehouse
+from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
 from strongroom.sql_specs import sql_spec
 from tests.support import assert_matches_sql, executed_plan, rows_of
 
@@ -73,6 +75,37 @@ def test_copies_of_one_row_are_kept_but_never_gathered(spark, inputs, configure)
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(warehouse[ACTIVITY.hub]))
 
 
+@pytest.fixture
+def copied_transactions(inputs):
+    """A source in which a third of the transactions are copies of one row."""
+    rows = [
+        {"txn_id": f"t{n}", "customer_number": f"c{n}"} if n % 3 else {"txn_id": "copy"}
+        for n in range(30_000)
+    ]
+    return inputs(base_transaction=rows, base_customer=[{"customer_number": "c1"}])
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_copies_pass_through_the_joins_of_a_fact_as_one_row(
+    spark, copied_transactions, configure, is_stored
+):
+    warehouse = DerivedWarehouse(spark, copied_transactions)
+    if is_stored:
+        derived, warehouse = warehouse, StoredWarehouse(spark)
+        tables = (TRANSACTION.hub, TRANSACTION.link, TRANSACTION.satellite, "dim_customer")
+        warehouse.copy_from(derived, tables)
+    configure(AS_IF_LARGE)
+    fact = transaction_fact(warehouse)
+    assert largest_share(fact.where("txn_id = 'copy'")) < 0.2
+    assert_matches_sql(fact, copied_transactions, sql_spec("fact_transactions"))
+
+
+@pytest.mark.parametrize("name", ["transactions_customer_as_of", "check_duplicate_keys"])
+def test_combined_copies_all_count(spark, copied_transactions, name):
+    result = jobs()[name](spark, copied_transactions)
+    assert_matches_sql(result, copied_transactions, sql_spec(name))
+
+
 def test_a_join_with_an_aggregate_splits_its_hot_key(spark, configure):
     configure(AS_IF_LARGE)
     rows = spark.range(0, 90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
