@@ -54,6 +54,9 @@ class Warehouse(ABC):
             return skew_join(left, right, entity.hk)
         return left.join(right.hint("merge"), entity.hk)
 
+    def require_finished_loads(self) -> None:
+        """Fail if the vault may hold a load in some of its tables and not yet in others."""
+
     def expose(self, table: str) -> DataFrame:
         """Make a table available to ``spark.sql`` as a view of its own name, and return it."""
         rows = self[table]

@@ -54,31 +54,32 @@ def merged_counters() -> list[Column]:
 def month_counters(warehouse: Warehouse, versions: DataFrame, links: DataFrame) -> DataFrame:
     """Count every named and timed event version for each customer who is linked to the event.
 
-    Versions are added up per day before they meet the links. An id that many events and many
-    customers share, as the null id does, then gives days times customers rows, not all pairs.
+    Versions are added up per month before they meet the links. An id that many events and many
+    customers share, as the null id does, then gives months times customers rows, not all pairs.
     """
-    days = (
-        versions.where("activity_name IS NOT NULL AND activity_timestamp IS NOT NULL")
-        .groupBy("activity_hk", F.expr("CAST(activity_timestamp AS DATE) AS day"))
-        .agg(
-            F.expr("sum(copies) AS events"),
-            F.expr(f"sum(IF(activity_name = '{INTERNAL_TRANSFER}', copies, 0)) AS transfers"),
-        )
-    )
-    owned = warehouse.join_by_key(ACTIVITY, days, links.selectExpr("activity_hk", "customer_hk"))
-    counters = owned.selectExpr(
-        "customer_hk",
+    events = versions.selectExpr(
+        "activity_hk",
+        "copies",
+        "date(activity_timestamp) AS day",
+        f"activity_name = '{INTERNAL_TRANSFER}' AS is_transfer",
+    ).dropna()
+    if not warehouse.is_skewed(ACTIVITY):
+        events = events.repartition("activity_hk")
+    counters = events.selectExpr(
+        "activity_hk",
         "trunc(day, 'MM') AS month_start",
         *(
-            f"IF(dayofweek(day) = {number}, events, 0) AS {counter}"
+            f"IF(dayofweek(day) = {number}, copies, 0) AS {counter}"
             for number, counter in enumerate(WEEKDAY_COUNTERS, start=1)
         ),
-        "transfers AS transfer_internal_count",
+        "IF(is_transfer, copies, 0) AS transfer_internal_count",
         "shiftleft(1L, day(day)) AS day_bits",
         "day AS first_activity_date",
         "day AS last_activity_date",
     )
-    return counters.groupBy(MONTH_KEY).agg(*merged_counters())
+    per_id = counters.groupBy("activity_hk", "month_start").agg(*merged_counters())
+    owned = warehouse.join_by_key(ACTIVITY, per_id, links.selectExpr("activity_hk", "customer_hk"))
+    return owned.groupBy(MONTH_KEY).agg(*merged_counters())
 
 
 def with_measures(months: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ class MaintainedTable(ABC):
 
     def apply(self, vault: Warehouse, loads: Iterable[datetime]) -> None:
         """Apply loads, oldest first. Those up to the newest one applied before are passed over."""
+        vault.require_finished_loads()
         applied = max(self.stored.batches(), default="")
         for load_ts in sorted(loads):
             if load_batch(load_ts) > applied:
@@ -130,8 +131,9 @@ class CurrentTransactions(MaintainedTable):
 class MonthlyActivity(MaintainedTable):
     """The monthly activity fact, with a record of how late events restated each row.
 
-    It keeps the mergeable counters beside the measures. A row's ``customer_sk`` is the one that
-    was current when its month was last restated.
+    It keeps the mergeable counters beside the measures. Customers must be in ``dim_customer``
+    before their events are applied, and a row's ``customer_sk`` is the one that was current when
+    its month was last restated.
     """
 
     name = "fact_activity_late_refresh"

@@ -1,7 +1,7 @@
 """Loading the stored vault, delivery by delivery or all at once."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +56,11 @@ def refresh_vault(source: Warehouse, target: StoredWarehouse) -> None:
     def refresh(table: VaultTable) -> None:
         target.replace(table.name, table.rows(staged[table.entity.name]))
 
-    map_concurrently(target.spark, refresh, _largest_first())
+    with target.loading(VAULT_TABLES):
+        map_concurrently(target.spark, refresh, _largest_first())
 
 
-def catch_up(source: Warehouse, target: StoredWarehouse, tables: Iterable[str]) -> None:
+def catch_up(source: Warehouse, target: StoredWarehouse, tables: Collection[str]) -> None:
     """Give some vault tables all the loads they lack as one batch, with one look at history."""
 
     def append(table: VaultTable) -> None:
@@ -67,11 +68,12 @@ def catch_up(source: Warehouse, target: StoredWarehouse, tables: Iterable[str])
         pending = source[table.entity.raw].where(_beyond(high_water_mark(stored)))
         stored.append(table.rows(stage(table.entity, pending, target.as_of), stored.read()))
 
-    map_concurrently(target.spark, append, (VAULT_TABLES[table] for table in tables))
+    with target.loading(tables):
+        map_concurrently(target.spark, append, (VAULT_TABLES[table] for table in tables))
 
 
 def updated_vault(
-    spark: SparkSession, source_dir: str, target: str | None, tables: Iterable[str]
+    spark: SparkSession, source_dir: str, target: str | None, tables: Collection[str]
 ) -> StoredWarehouse:
     """The warehouse at ``target``, after some of its vault tables took the loads they lacked."""
     vault = StoredWarehouse(spark, target)
@@ -93,7 +95,8 @@ def _append_load_by_load(source: Warehouse, target: StoredWarehouse, offered: De
                 log.info("%s holds the load of %s", table.name, load_ts)
         stored[table].create()
 
-    map_concurrently(target.spark, append, tables)
+    with target.loading(VAULT_TABLES):
+        map_concurrently(target.spark, append, tables)
 
 
 def load_vault(

@@ -49,7 +49,7 @@ def vault_hashes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vault_hubs(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the six hubs and return their rows as one table."""
-    vault = updated_vault(spark, source_dir, target, (entity.hub for entity in ENTITIES))
+    vault = updated_vault(spark, source_dir, target, [entity.hub for entity in ENTITIES])
     return stack(
         vault[entity.hub].selectExpr(
             f"'{entity.name}' AS entity",
@@ -64,7 +64,7 @@ def vault_hubs(spark: SparkSession, source_dir: str, target: str | None = None)
 
 def vault_links(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the five links and return their rows as one table."""
-    vault = updated_vault(spark, source_dir, target, (entity.link for entity in OWNED_ENTITIES))
+    vault = updated_vault(spark, source_dir, target, [entity.link for entity in OWNED_ENTITIES])
     return stack(
         vault[entity.link].selectExpr(
             f"'{entity.name}' AS entity",

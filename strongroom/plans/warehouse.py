@@ -1,6 +1,7 @@
 """The two kinds of warehouse: derived from the extracts on demand, or stored as Parquet."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from strongroom.sources.scratch import scratch_folder
 MART_TABLES = DIMENSIONS | FACTS
 LAYERS = {"raw": list(EXTRACTS), "curated": list(VAULT_TABLES), "mart": list(MART_TABLES)}
 
+_LOADING_FILE = "curated/_LOADING"
+
 
 class DerivedWarehouse(Warehouse):
     """Every table as a lazy plan over the extracts in ``source_dir``; nothing is written.
@@ -119,6 +122,22 @@ class StoredWarehouse(Warehouse):
     def versions(self, entity: Entity) -> DataFrame:
         return with_copies(self[entity.satellite], combine=False)
 
+    def _loading(self) -> set[str]:
+        root = Folder(self.spark, self.root)
+        return set(root.read_text(_LOADING_FILE).split()) if root.has(_LOADING_FILE) else set()
+
+    @contextmanager
+    def loading(self, tables: Collection[str]) -> Iterator[None]:
+        """Note that vault tables are being loaded. If the run stops, the note stays."""
+        root = Folder(self.spark, self.root)
+        root.write_text(_LOADING_FILE, "\n".join(self._loading().union(tables)))
+        yield
+        root.write_text(_LOADING_FILE, "\n".join(self._loading().difference(tables)))
+
+    def require_finished_loads(self) -> None:
+        if tables := self._loading():
+            raise RuntimeError(f"finish loading {', '.join(sorted(tables))} first")
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the whole content of a table."""
         if table in VAULT_TABLES:

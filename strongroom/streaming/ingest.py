@@ -53,7 +53,8 @@ class VaultIngest(BatchwiseJob):
             stored.append(table.rows(staged, with_keys(stored.read(), keys, row_count)))
 
         tables = (Hub(self.entity), Link(self.entity), Satellite(self.entity, keep_repeats=False))
-        map_concurrently(self.spark, append, tables)
+        with self.warehouse.loading([table.name for table in tables]):
+            map_concurrently(self.spark, append, tables)
 
     def result(self) -> DataFrame:
         return self.warehouse.vault_table(self.entity.satellite).read()

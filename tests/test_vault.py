@@ -4,6 +4,8 @@ from datetime import date
 
 import pytest
 
+from strongroom.plans.mart.incremental import CustomerHistory
+from strongroom.plans.mart.rebuild import rebuild_mart
 from strongroom.plans.vault import queries
 from strongroom.plans.vault.loading import load_vault
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
@@ -102,7 +104,12 @@ def test_a_restart_inside_a_load_loses_and_doubles_nothing(
     stop_before_commit(5)
     with pytest.raises(InterruptedError):
         load_vault(DerivedWarehouse(spark, folder), stored)
+    for build_on in (rebuild_mart, CustomerHistory(spark, target).catch_up):
+        with pytest.raises(RuntimeError, match="finish loading"):
+            build_on(stored)
+
     load_vault(DerivedWarehouse(spark, folder), stored)
+    stored.require_finished_loads()
     assert_cards_loaded(spark, folder, stored)
 
 
