@@ -1,6 +1,6 @@
 """Unions of many tables, and looking up a few keys in a long history."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ def stack(tables: Iterable[DataFrame], fill: bool = False) -> DataFrame:
     return stack(tables[:middle], fill).unionByName(stack(tables[middle:], fill), fill)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, hashes: Sequence[str]) -> DataFrame:
-    """The rows whose hashes no stored row has. Stored repeats are combined before the shuffle."""
-    return rows.join(stored.selectExpr(*hashes).distinct(), list(hashes), "left_anti")
+def unseen(rows: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame:
+    """The rows whose identity no stored row has. Stored repeats are combined before the shuffle."""
+    return rows.join(stored.selectExpr(*identity).distinct(), identity, "left_anti")
 
 
 def with_keys(history: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:

@@ -1,7 +1,6 @@
 """What all streaming jobs share: a checkpoint beside their tables, and batches that can replay."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 
@@ -79,11 +78,12 @@ def period_of(time: str, period: Period) -> Column:
     return F.expr(f"left(string({within_calendar}), {_PERIOD_WIDTHS[period]})")
 
 
-def log_new_rows(log: AppendTable, batch: str, rows: DataFrame, hashes: Sequence[str]) -> DataFrame:
+def log_new_rows(log: AppendTable, batch: str, rows: DataFrame, identity: list[str]) -> DataFrame:
     """Append the different rows that the log has not seen, and return them as stored.
 
-    The hashes must cover a row's time. A repeat then falls into the period of its original, and
-    only the periods of this batch are searched.
+    The ``identity`` columns are never null and must cover a row's time. A repeat then falls into
+    the period of its original, and only the periods of this batch are searched.
     """
-    log.write(batch, unseen(rows.distinct(), log.read(log.partitions_of(rows)), hashes))
+    seen = log.read(log.partitions_of(rows))
+    log.write(batch, unseen(rows.dropDuplicates(identity), seen, identity))
     return log.read_batch(batch)

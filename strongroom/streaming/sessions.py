@@ -30,7 +30,7 @@ class ActivitySessions(BatchwiseJob):
         self.events = AppendTable(
             spark,
             f"{self.folder}/events",
-            "fingerprint string, customer_number string, time timestamp_ntz, is_transfer boolean",
+            "customer_number string, time timestamp_ntz, marked_id string, marked_name string",
             period_of("time", period),
         )
         self.sessions = MergeTable(
@@ -42,12 +42,12 @@ class ActivitySessions(BatchwiseJob):
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        event = "upper(customer_number), upper(event_id), activity_name, string(activity_timestamp)"
+        # The mark tells null from empty text, so that plain equality finds a repeated event.
         events = ACTIVITY.clean(raw, reporting_date(self.spark)).selectExpr(
-            f"md5(to_json(array({event}))) AS fingerprint",
             "upper(customer_number) AS customer_number",
             "activity_timestamp AS time",
-            f"activity_name <=> '{INTERNAL_TRANSFER}' AS is_transfer",
+            "coalesce('=' || upper(event_id), '') AS marked_id",
+            "coalesce('=' || activity_name, '') AS marked_name",
         )
         return events.dropna(subset=["customer_number", "time"])
 
@@ -69,12 +69,12 @@ class ActivitySessions(BatchwiseJob):
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        single_events = log_new_rows(self.events, batch, rows, ["fingerprint"]).selectExpr(
+        single_events = log_new_rows(self.events, batch, rows, rows.columns).selectExpr(
             "customer_number",
             "time AS session_start",
             "time AS session_end",
             "1L AS event_count",
-            "bigint(is_transfer) AS transfer_internal_count",
+            f"bigint(marked_name = '={INTERNAL_TRANSFER}') AS transfer_internal_count",
         )
         periods = self._periods_to_restate(self.events.partitions(batch))
         periods |= self.sessions.partitions_of(single_events)
