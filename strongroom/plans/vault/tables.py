@@ -7,7 +7,6 @@ to an empty table would store.
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_key, key_text
 from strongroom.operators.combine import unseen
@@ -69,15 +68,13 @@ class Link(VaultTable):
         super().__init__(entity, entity.link, [f"{entity.link}_hk"], ends)
 
     def _select(self, staged: Staged) -> DataFrame:
-        customer, key = CUSTOMER.key, self.entity.key
-        pairs = (
-            staged.keyed()
-            .withColumns({customer: key_text(customer), key: key_text(key)})
-            .groupBy(self.entity.hk, customer, key, "record_source")
-            .agg(F.expr("min(load_ts) AS load_ts"))
-        )
+        sightings = staged.keyed().withColumn("customer_text", key_text(CUSTOMER.key))
+        pairs = first_per_key(sightings, [self.entity.hk, "customer_text"], ["load_ts"])
         return pairs.withColumns(
-            {self.identity[0]: hash_key(customer, key), CUSTOMER.hk: hash_key(customer)}
+            {
+                self.identity[0]: hash_key("customer_text", self.entity.key),
+                CUSTOMER.hk: hash_key("customer_text"),
+            }
         )
 
 
