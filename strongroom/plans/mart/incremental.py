@@ -57,7 +57,13 @@ class MaintainedTable(ABC):
     def catch_up(self, vault: Warehouse) -> DataFrame:
         """Apply every load that the vault holds, and return the table."""
         arrivals = stack(vault[table].select("load_ts") for table in self.follows)
-        self.apply(vault, rows_per_load(arrivals))
+        loads = rows_per_load(arrivals)
+        if not set(self.stored.batches()) <= set(map(load_batch, loads)):
+            raise RuntimeError(
+                f"{self.name} holds loads that the vault has lost, as after a full refresh; "
+                "move the table away to build it anew"
+            )
+        self.apply(vault, loads)
         return self.stored.read()
 
 

@@ -8,29 +8,29 @@ from strongroom.functions.money import currency_code, total
 from strongroom.plans.base import reporting_date
 from strongroom.plans.vault.entities import TRANSACTION
 from strongroom.sources.batch_tables import AppendTable, MergeTable
-from strongroom.streaming.jobs import BatchwiseJob, Period, log_new_rows, period_of
+from strongroom.streaming.jobs import Period, PeriodJob, log_new_rows
 
 
-class HourlyVolumes(BatchwiseJob):
+class HourlyVolumes(PeriodJob):
     """Count each version of a transaction once, in the hour it happened, however late it comes."""
 
     name = "transaction_hourly"
 
     def __init__(self, spark: SparkSession, root: str, period: Period = "month"):
-        super().__init__(spark, root)
+        super().__init__(spark, root, period)
         self.versions = AppendTable(
             spark,
             f"{self.folder}/versions",
             "transaction_hk string, hash_diff string, hour_start timestamp_ntz, "
             "currency_code string, trans_amount decimal(18,2)",
-            period_of("hour_start", period),
+            self.period_of("hour_start"),
         )
         self.hours = MergeTable(
             spark,
             f"{self.folder}/hours",
             "hour_start timestamp_ntz, currency_code string, version_count bigint, "
             "unpriced_count bigint, amount_total decimal(38,2), max_amount decimal(18,2)",
-            period_of("hour_start", period),
+            self.period_of("hour_start"),
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:

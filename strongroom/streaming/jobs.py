@@ -72,10 +72,21 @@ class BatchwiseJob(StreamJob):
         """Write the effect of the prepared rows to the tables, as the batch of this name."""
 
 
-def period_of(time: str, period: Period) -> Column:
-    """The name of the month or day that holds a time; names sort in the order of time."""
-    within_calendar = f"least({time}, {sql_literal(datetime.max)})"
-    return F.expr(f"left(string({within_calendar}), {_PERIOD_WIDTHS[period]})")
+class PeriodJob(BatchwiseJob):
+    """A job whose tables are partitioned by the month or day of the event time.
+
+    Each choice has a folder and a checkpoint of its own, so the two can never be mixed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: Period):
+        super().__init__(spark, root)
+        self.folder += f"_by_{period}"
+        self._width = _PERIOD_WIDTHS[period]
+
+    def period_of(self, time: str) -> Column:
+        """The name of the period that holds a time; names sort in the order of time."""
+        within_calendar = f"least({time}, {sql_literal(datetime.max)})"
+        return F.expr(f"left(string({within_calendar}), {self._width})")
 
 
 def log_new_rows(log: AppendTable, batch: str, rows: DataFrame, identity: list[str]) -> DataFrame:

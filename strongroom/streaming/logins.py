@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.parsing import parse_timestamp
 from strongroom.operators.timeline import latest_within
 from strongroom.sources.batch_tables import AppendTable, MergeTable
-from strongroom.streaming.jobs import BatchwiseJob, Period, period_of
+from strongroom.streaming.jobs import Period, PeriodJob
 
 LOGIN = "LOGIN"
 LOGIN_VALID_MINUTES = 30
@@ -23,14 +23,13 @@ def logins_and_transactions(transactions: DataFrame, events: DataFrame) -> DataF
     return sent.unionByName(logins)
 
 
-class LoginMatch(BatchwiseJob):
+class LoginMatch(PeriodJob):
     """Flag transactions without a recent login, and lift the flag when the login turns up late."""
 
     name = "transaction_login_match"
 
     def __init__(self, spark: SparkSession, root: str, period: Period = "month"):
-        super().__init__(spark, root)
-        self.period = period
+        super().__init__(spark, root, period)
         self.logins = AppendTable(
             spark,
             f"{self.folder}/logins",
@@ -42,7 +41,7 @@ class LoginMatch(BatchwiseJob):
             f"{self.folder}/matches",
             "txn_id string, customer_number string, trans_timestamp timestamp_ntz, "
             "login_timestamp timestamp_ntz, is_unmatched int",
-            period_of("trans_timestamp", period),
+            self.period_of("trans_timestamp"),
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -54,8 +53,8 @@ class LoginMatch(BatchwiseJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         # A login is filed under every period in which it is valid, so each period stands alone.
         valid_in = F.array(
-            period_of("time", self.period),
-            period_of(f"time + INTERVAL {LOGIN_VALID_MINUTES} MINUTES", self.period),
+            self.period_of("time"),
+            self.period_of(f"time + INTERVAL {LOGIN_VALID_MINUTES} MINUTES"),
         )
         logins = rows.where("txn_id IS NULL").distinct()
         logins = logins.withColumn("period", F.explode(F.array_distinct(valid_in)))

@@ -8,14 +8,14 @@ from strongroom.plans.base import reporting_date
 from strongroom.plans.mart.activity import INTERNAL_TRANSFER
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.sources.batch_tables import AppendTable, MergeTable
-from strongroom.streaming.jobs import BatchwiseJob, Period, log_new_rows, period_of
+from strongroom.streaming.jobs import Period, PeriodJob, log_new_rows
 
 GAP_MINUTES = 30
 
 _GAP = f"INTERVAL {GAP_MINUTES} MINUTES"
 
 
-class ActivitySessions(BatchwiseJob):
+class ActivitySessions(PeriodJob):
     """Merge each batch's new events into the stored sessions; old events are not read again.
 
     A session is stored under the period in which it times out. No later event can change it, so
@@ -25,20 +25,19 @@ class ActivitySessions(BatchwiseJob):
     name = "activity_sessions"
 
     def __init__(self, spark: SparkSession, root: str, period: Period = "month"):
-        super().__init__(spark, root)
-        self.period = period
+        super().__init__(spark, root, period)
         self.events = AppendTable(
             spark,
             f"{self.folder}/events",
             "customer_number string, time timestamp_ntz, marked_id string, marked_name string",
-            period_of("time", period),
+            self.period_of("time"),
         )
         self.sessions = MergeTable(
             spark,
             f"{self.folder}/sessions",
             "customer_number string, session_start timestamp_ntz, session_end timestamp_ntz, "
             "event_count bigint, transfer_internal_count bigint",
-            period_of(f"session_end + {_GAP}", period),
+            self.period_of(f"session_end + {_GAP}"),
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ class ActivitySessions(BatchwiseJob):
         candidates = self.sessions.read({p for p in self.sessions.partitions() if p >= earliest})
         spans = candidates.withColumns(
             {
-                "opens": period_of(f"session_start - {_GAP}", self.period),
+                "opens": self.period_of(f"session_start - {_GAP}"),
                 "closes": self.sessions.partition_by,
             }
         )

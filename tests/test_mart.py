@@ -102,6 +102,16 @@ def test_closing_and_inserting_become_visible_together(spark, inputs, target, st
     assert rows_of(history.catch_up(vault), "sms", "current_flag") == [("N", 0), ("Y", 1)]
 
 
+def test_a_maintained_table_does_not_follow_a_vault_with_another_history(spark, inputs, target):
+    def vault(load_ts):
+        folder = inputs(base_transaction=[{"txn_id": "t", "load_ts": load_ts}])
+        return DerivedWarehouse(spark, folder)
+
+    CurrentTransactions(spark, target).catch_up(vault(APR))
+    with pytest.raises(RuntimeError, match="full refresh"):
+        CurrentTransactions(spark, target).catch_up(vault(JUL))
+
+
 def test_a_correction_replaces_the_whole_transaction_even_on_another_day(spark, inputs, target):
     versions = [
         {"txn_id": "t", "trans_timestamp": "2024-01-05", "currency": "USD", "load_ts": APR},
