@@ -32,3 +32,8 @@ def with_keys(history: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """
     lookup = F.broadcast(keys) if key_count <= BROADCAST_KEYS else keys
     return history.join(lookup, keys.columns, "left_semi")
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Count narrow rows and mark them for a broadcast join if there are at most ``limit``."""
+    return F.broadcast(rows) if rows.count() <= limit else rows

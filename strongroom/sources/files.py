@@ -14,6 +14,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(path).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme that Spark assumes for a plain path."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
