@@ -1,10 +1,9 @@
-"""The leaf blocks of a page, which are its runs of text between block tags, and their features."""
+"""The leaf blocks of a page: its visible runs of text between block tags, with their ancestors."""
 
 import re
-from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Marks a training page's elements as "main" or "other". It is inherited, and is never a feature.
 LABEL_ATTRIBUTE = "data-block-label"
@@ -13,8 +12,8 @@ LABEL_ATTRIBUTE = "data-block-label"
 # elements whose content a reader never sees.
 _BLOCK_TAGS = set(
     "address article aside blockquote body button caption center dd details dialog div dl dt"
-    " fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main"
-    " menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    " fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li"
+    " main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _CONTROL_TAGS = {"button", "label"}
 _UNSEEN_TAGS = set("iframe noscript script select style svg template textarea title".split())
@@ -25,44 +24,26 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     "tr": {"td", "th", "tr"},
 }
-
-# Words of tag names, classes, ids and roles, by the part of a page that they suggest.
-_PART_WORDS = {
-    "story": "article body content entry main post story text",
-    "head": "header masthead topbar",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toolbar",
-    "foot": "contentinfo copyright foot footer legal",
-    "side": "aside complementary popular rail recommended related side sidebar trending widget",
-    "advert": "ad ads advert advertisement advertising adverts promo sponsor sponsored",
-    "notice": "alert banner consent cookie cookies dialog gdpr modal notice overlay paywall popup",
-    "form": "button form label login newsletter search share sharing signup social subscribe",
-    "comment": "comment comments discussion replies reply respond responses",
-    "hidden": "hidden",
-}
-_PART_OF = {word: part for part, words in _PART_WORDS.items() for word in words.split()}
-CLUTTER = frozenset(_PART_WORDS) - {"story", "head"}
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element, with what it inherits from its ancestors."""
+    """A block element. ``names`` are its tag, classes, id and role; ``tags`` those of all above."""
 
     tag: str
+    names: str = ""
     parent: "Element | None" = None
     tags: frozenset[str] = frozenset()
-    parts: frozenset[str] = frozenset()
-    nearest_parts: frozenset[str] = frozenset()
     label: str | None = None
+    is_hidden: bool = False
     # The blocks inside it are those from ``start`` up to ``end``.
     start: int = 0
-    end: int | None = None
+    end: int = 0
 
 
-@dataclass(slots=True)
-class Block:
+class Block(NamedTuple):
     """A run of text, the element that holds it and the share of it that is links."""
 
     text: str
@@ -70,40 +51,56 @@ class Block:
     link_share: float
 
 
-@lru_cache(1 << 14)
-def _parts_named(names: str) -> frozenset[str]:
-    return frozenset(filter(None, (_PART_OF.get(w.lower()) for w in _NAME_WORD.findall(names))))
+class Page(NamedTuple):
+    """The blocks of a page, and its elements in the order in which they open, the root first."""
+
+    blocks: list[Block]
+    elements: list[Element]
 
 
-def _names(tag: str, attributes: dict[str, str | None]) -> str:
-    """What an element is called. The body's classes describe the page, not a part of it."""
-    if tag == "body":
-        return ""
-    if not attributes:
-        return tag
-    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-    given = (attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return " ".join([tag, *given, "hidden" if is_hidden else ""])
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
 
 
-class _BlockReader(HTMLParser):
+class _PageReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
         self._element = Element("")
+        self._page = Page([], [self._element])
         self._unseen: list[str] = []
         self._text: list[str] = []
-        self._in_link, self._linked = False, 0
+        self._in_link, self._linked, self._after_break = False, 0, False
 
-    def end_block(self) -> None:
+    def finish(self) -> Page:
+        self._end_block()
+        while self._element:
+            self._leave()
+        return self._page
+
+    def _end_block(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append(Block(text, self._element, min(self._linked / len(text), 1)))
+                link_share = min(self._linked / len(text), 1)
+                self._page.blocks.append(Block(text, self._element, link_share))
             self._text, self._linked = [], 0
 
+    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+        parent = self._element
+        self._element = Element(
+            tag,
+            " ".join([tag, *filter(None, map(attributes.get, _NAMING_ATTRIBUTES))]),
+            parent,
+            parent.tags | {tag, "a" if self._in_link else tag},
+            attributes.get(LABEL_ATTRIBUTE, parent.label),
+            parent.is_hidden or _is_hidden(attributes),
+            len(self._page.blocks),
+        )
+        self._page.elements.append(self._element)
+
     def _leave(self) -> str:
         left, self._element = self._element, self._element.parent
-        left.end = len(self.blocks)
+        left.end = len(self._page.blocks)
         self._in_link &= "a" in left.tags
         return left.tag
 
@@ -115,9 +112,14 @@ class _BlockReader(HTMLParser):
         elif tag == "a":
             self._in_link = "href" in dict(attrs)
         elif tag == "br":
+            if self._after_break:
+                self._end_block()
             self._text.append(" ")
+            self._after_break = True
+        elif tag == "span" and (self._element.is_hidden or _is_hidden(dict(attrs))):
+            self._enter(tag, dict(attrs))
         elif tag in _BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
             if self._element.tag == "p" and tag not in _CONTROL_TAGS:
                 self._leave()
             while self._element.tag in _IMPLIED_ENDS.get(tag, ()):
@@ -125,91 +127,37 @@ class _BlockReader(HTMLParser):
             if tag != "hr":
                 self._enter(tag, dict(attrs))
 
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent, parts = self._element, _parts_named(_names(tag, attributes))
-        self._element = Element(
-            tag,
-            parent,
-            parent.tags | {tag, "a" if self._in_link else tag},
-            parent.parts | parts,
-            parts or parent.nearest_parts,
-            attributes.get(LABEL_ATTRIBUTE, parent.label),
-            len(self.blocks),
-        )
-
     def handle_endtag(self, tag: str) -> None:
         if self._unseen:
-            if tag in self._unseen:
-                while self._unseen.pop() != tag:
-                    pass
+            while tag in self._unseen and self._unseen.pop() != tag:
+                pass
         elif tag == "a":
             self._in_link = False
-        elif tag in _BLOCK_TAGS:
-            self.end_block()
+        else:
+            if tag in _BLOCK_TAGS:
+                self._end_block()
             while tag in self._element.tags and self._leave() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if not self._unseen and not self._element.is_hidden:
             self._text.append(data)
             self._linked += len(data.strip()) if self._in_link else 0
+            self._after_break &= data.isspace()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do; the base class refuses sections it does not know."""
         return self.parse_bogus_comment(i, report)
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
+def read_page(html: str) -> Page:
+    """Split a page into blocks, with references decoded and white space collapsed.
+
+    One ``<br>`` is a space, and two in a row end a block.
+    """
+    reader = _PageReader()
     # Python refuses to convert thousands of digits; such a reference is no character anyway.
     html = re.sub(r"&#\d{4000,}", "&#0", html)
     # The added tag makes the parser hand over trailing text, and ends a tag that was cut off.
     reader.feed(f"{html}<br>")
-    reader.end_block()
-    return reader.blocks
-
-
-@lru_cache(1 << 14)
-def _ancestry(tag: str, parent: str, tags: frozenset, parts: frozenset, nearest: frozenset):
-    return (
-        f"tag={tag}",
-        f"parent={parent}",
-        f"clutter={bool(parts & CLUTTER)}",
-        *(f"within={name}" for name in sorted(tags)),
-        *(f"part={name}" for name in sorted(parts)),
-        *(f"nearest={name}" for name in sorted(nearest)),
-    )
-
-
-def block_features(blocks: list[Block]) -> list[tuple[str, ...]]:
-    """The names of each block's features: of its ancestors, its place on the page and its text."""
-    prose, has_story = Counter(), False
-    for block in blocks:
-        element = block.element
-        if not element.parts & CLUTTER:
-            prose[element.parent or element] += len(block.text) * (1 - block.link_share)
-            has_story |= "story" in element.parts
-    # The core is the element whose children hold the most text outside links.
-    core = max(prose, key=prose.get, default=Element("", end=0))
-    end = len(blocks) if core.end is None else core.end
-
-    features = []
-    for position, block in enumerate(blocks):
-        element, text = block.element, block.text
-        parent = element.parent.tag if element.parent else ""
-        place = "before_core" if position < core.start else "core" if position < end else "after_core"
-        beside_article = "article" in core.tags and "article" not in element.tags
-        features.append(
-            (
-                *_ancestry(element.tag, parent, element.tags, element.parts, element.nearest_parts),
-                place,
-                f"beside_article={beside_article}",
-                f"beside_story={has_story and 'story' not in element.parts}",
-                f"length={min(len(text).bit_length() // 2, 4)}",
-                f"links={round(3 * block.link_share)}",
-                f"sentence={text[-1] in '.!?'}",
-                f"copyright={'©' in text}",
-            )
-        )
-    return features
+    return reader.finish()

@@ -67,7 +67,7 @@ def fit_chain_model(
     chains: Sequence[Chain],
     labels: Sequence[Sequence[bool]],
     l2: float = 0.3,
-    iterations: int = 120,
+    iterations: int = 150,
     step: float = 0.3,
 ) -> ChainModel:
     """Maximise the penalised conditional likelihood by Adam. No chain may be empty."""
@@ -89,7 +89,8 @@ def fit_chain_model(
         chance, expected = expectations(scores, weights[-4:].reshape(2, 2), lengths)
         surplus = np.bincount(column, np.bincount(row, truth - chance)[owner])
         gradient = np.append(surplus, seen - expected.ravel()) - l2 * weights
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        weights += step * mean / (1 - 0.9**n) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
+        direction = mean / (1 - 0.9**n) / (np.sqrt(square / (1 - 0.9**n)) + 1e-8)
+        weights += step * (1 - n / iterations) * direction
     by_name = dict(zip(names.tolist(), weights.tolist()))
     return ChainModel(by_name, weights[-4:].reshape(2, 2).tolist())

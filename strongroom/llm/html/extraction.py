@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Columns, map_batches
 from strongroom.llm.corpus import bounded_sample, whole_text
-from strongroom.llm.html.blocks import CLUTTER, Block, block_features, leaf_blocks
+from strongroom.llm.html.blocks import Page, read_page
 from strongroom.llm.html.crf import ChainModel, fit_chain_model
+from strongroom.llm.html.features import IN_ARTICLE, IN_CLUTTER, block_features
 from strongroom.llm.html.layouts import labelled_layout
 
 # The bounds of what is collected to fit a model: pages, and blocks of a page that is used.
 MAX_TRAINING_PAGES = 300
 MAX_TRAINING_BLOCKS = 300
-LAYOUT_PAGES = 1500
+LAYOUT_PAGES = 1000
 
 
-def _labels(blocks: list[Block]) -> list[bool]:
+def _labels(page: Page) -> list[bool]:
     """The page's own labels; else those that its ``<article>`` implies; else none."""
-    elements = [block.element for block in blocks]
-    if any(element.label for element in elements):
-        return [element.label == "main" for element in elements]
-    implied = ["article" in element.tags and not element.parts & CLUTTER for element in elements]
+    if any(element.label for element in page.elements):
+        return [block.element.label == "main" for block in page.blocks]
+    implied = [IN_ARTICLE in names and IN_CLUTTER not in names for names in block_features(page)]
     return implied if any(implied) else []
 
 
@@ -49,8 +49,8 @@ def fit_extractor(
     """
 
     def label_blocks(batch: pa.RecordBatch) -> Columns:
-        blocks = list(map(leaf_blocks, batch["html"].to_pylist()))
-        return list(map(block_features, blocks)), list(map(_labels, blocks))
+        parsed = list(map(read_page, batch["html"].to_pylist()))
+        return list(map(block_features, parsed)), list(map(_labels, parsed))
 
     chosen = F.broadcast(bounded_sample(pages.select("page_id"), "page_id", max_pages))
     sample = pages.join(chosen, "page_id", "left_semi").groupBy("page_id")
@@ -64,16 +64,16 @@ def fit_extractor(
 
 def main_text(html: str, model: ChainModel) -> str:
     """The blocks of one page that the model's best labelling keeps, a line each."""
-    blocks = leaf_blocks(html)
-    labels = model.viterbi(block_features(blocks))
-    return "\n".join(block.text for block, is_main in zip(blocks, labels) if is_main)
+    page = read_page(html)
+    labels = model.viterbi(block_features(page))
+    return "\n".join(block.text for block, is_main in zip(page.blocks, labels) if is_main)
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """One row per input row: ``page_id``, ``url`` and the ``text`` of the article with its title.
 
     The whole HTML is read, however long, deep or broken. A null or empty page, or one that is all
-    clutter, gives an empty text. A line break inside a block is a space. Nothing is shuffled.
+    clutter, gives an empty text. Nothing is shuffled.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

@@ -27,7 +27,9 @@ _PARTS = {
 class _Designer:
     def __init__(self, seed: int):
         self.random = Random(seed)
-        self.style = self.random.choice(["elements", "elements", "classes", "classes", "unnamed"])
+        self.style = self.random.choice(["elements", "classes", "unnamed"])
+        self.has_cryptic_names = self.random.random() < 0.5
+        self.paragraphs = self.random.choice(["p", "p", "p", "p div", "div"])
 
     def maybe(self, chance: float, html: str) -> str:
         return html if self.random.random() < chance else ""
@@ -38,9 +40,9 @@ class _Designer:
     def words(self, most: int) -> str:
         return self.some(lambda: "word ", 1, most).strip()
 
-    def prose(self) -> str:
-        link = self.maybe(0.15, f" {self.link()} {self.words(30)}")
-        return self.words(self.random.choice([2, 15, 60, 90])) + link + self.maybe(0.85, ".")
+    def prose(self, most: int = 100) -> str:
+        link = self.maybe(0.15, f" {self.link()} {self.words(most // 3)}")
+        return self.words(self.random.choice([2, 15, most, most])) + link + self.maybe(0.85, ".")
 
     def link(self) -> str:
         return f'<a href="/">{self.words(self.random.choice([2, 8]))}</a>'
@@ -62,13 +64,14 @@ class _Designer:
         elif self.style != "unnamed":
             tag = "div"
         else:
-            tag, name = "form" if kind == "form" else "div", ""
+            tag = "form" if kind == "form" else "div"
+            name = f'class="c{self.random.randrange(999)}"' if self.has_cryptic_names else ""
         label = "main" if kind == "story" else "other"
         return f'<{tag} {name} {LABEL_ATTRIBUTE}="{label}">{inside}</{tag}>'
 
     def clutter(self, *kinds: str) -> str:
         kind, heading = self.random.choice(kinds), self.tagged("h2 h3 h4", self.words(3))
-        text = self.some(lambda: self.tagged("p p span div", self.prose()), 1, 2)
+        text = self.some(lambda: self.tagged("p p span div", self.prose(40)), 1, 2)
         if kind == "comments":
             inside = self.maybe(0.7, heading) + self.some(self.comment, 1, 4)
         elif kind == "form":
@@ -87,14 +90,14 @@ class _Designer:
 
     def comment(self) -> str:
         name = "" if self.style == "unnamed" else self.random.choice(["", "text", "comment-body"])
-        said = f'<div class="{name}">{self.tagged("p span", self.prose())}</div>'
+        said = f'<div class="{name}">{self.tagged("p span", self.prose(60))}</div>'
         tags = "div article li" if self.style == "elements" else "div li"
         return self.tagged(tags, self.maybe(0.6, self.tagged("div p h4", self.words(3))) + said)
 
     def passage(self) -> str:
         kind = self.random.random()
         if kind < 0.68:
-            return self.tagged("p p p p p p div", self.prose() + self.maybe(0.02, " ©"))
+            return self.tagged(self.paragraphs, self.prose() + self.maybe(0.02, " ©"))
         if kind < 0.8:
             return self.tagged("h2 h2 h3 h4 pre blockquote", self.words(9))
         if kind < 0.87:
@@ -116,15 +119,22 @@ class _Designer:
         title = self.maybe(0.85, self.tagged("h1 h1 h1 h2", self.words(10) + self.maybe(0.2, ".")))
         if self.style == "elements" and self.random.random() < 0.25:
             title = f"<header>{title}</header>"
-        body = self.some(passage, 1 if is_named else 4, self.random.choice([4, 14]))
-        body = self.random.choice([body, body, f"<div>{body}</div>"])
+        # Where nothing is named, only its length makes a text the story.
+        lead = self.prose() if is_named else self.some(lambda: f"{self.words(40)}. ", 4, 6)
+        if self.random.random() < 0.15:
+            bare = lead + self.some(lambda: f"<br><br>{self.prose()}", 0, 2)
+            return self.part("story", self.maybe(0.3, title) + bare)
+        body = self.tagged(self.paragraphs, lead) + self.some(passage, 0, self.random.choice([3, 12]))
+        more = self.some(lambda: f"<div>{self.some(passage, 1, 3)}</div>", 1, 3)
+        body = self.random.choice([body, body, f"<div>{body}</div>{self.maybe(0.5, more)}"])
         after = self.maybe(0.4 * is_named, self.clutter("comments", "foot", "side"))
         return self.part("story", title + body + after)
 
     def page(self) -> str:
-        if self.random.random() < 0.1:
+        if self.random.random() < 0.15:
             plain = self.random.choice([self.prose(), self.some(self.passage, 1, 6)])
             plain = self.maybe(0.4, f"<h1>{self.words(8)}</h1>") + plain
+            plain = self.random.choice([plain, self.tagged("div div section main", plain)])
             self.style = "elements"
             plain = self.maybe(0.3, self.clutter("menu", "head")) + plain
             plain += self.maybe(0.3, self.clutter("foot", "comments"))
@@ -134,7 +144,16 @@ class _Designer:
         middle = self.maybe(0.2, self.clutter("menu", "advert")) + self.story() + after
         middle = self.random.choice([middle, self.part("page", middle)])
         end = self.maybe(0.85, self.clutter("foot")) + self.maybe(0.2, self.clutter("notice"))
-        inside = self.maybe(0.7, self.clutter("head")) + before + middle + end
+        head = self.maybe(0.7, self.clutter("head"))
+        inside = head + before + middle + end
+        if self.style != "elements" and self.random.random() < 0.2:
+            story = f"<td{self.story().removeprefix('<div').removesuffix('</div>')}</td>"
+            rows = (
+                f"<td>{self.random.choice([head, self.words(6), self.links()])}</td>",
+                f"<td>{self.links()}{self.maybe(0.3, before)}</td>{story}<td>{after}</td>",
+                f"<td>{self.random.choice([end, self.links()])}© {self.words(12)}</td>",
+            )
+            inside = f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
         return f'<body {LABEL_ATTRIBUTE}="other">{inside}</body>'
 
 
