@@ -1,5 +1,7 @@
 """The hashes that identify business keys, versions and generated rows."""
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,27 @@ def surrogate_id(prefix: str, *parts: str) -> Column:
     texts = ", ".join(f"coalesce(CAST({part} AS STRING), '')" for part in parts)
     digest = f"upper(md5(concat_ws('_', {texts})))"
     return F.expr(f"concat({prefix}, '_', left({digest}, {ID_DIGITS}))")
+
+
+def keyed_token(value: str, key: bytes) -> Column:
+    """The HMAC-SHA-256 of a text (RFC 2104) as 64 upper-case hex digits; null stays null."""
+    block = hashlib.sha256().block_size
+    padded = (key if len(key) <= block else hashlib.sha256(key).digest()).ljust(block, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in padded)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, F.expr(f"CAST({value} AS BINARY)")), 256))
+    return F.upper(F.sha2(F.concat(outer, digest), 256))
+
+
+def leading_bits(digits: Column) -> Column:
+    """The first eight hex digits of a hash as an unsigned number."""
+    return F.conv(F.substring(digits, 1, 8), 16, 10).cast("bigint")
+
+
+def row_digest(*values: str) -> Column:
+    """A number that stands for a whole row in a ``checksum``."""
+    return leading_bits(hash_diff(*values))
+
+
+def checksum(digest: str) -> Column:
+    """The sum of digests, which no order of the rows changes; 0 if there are none."""
+    return F.expr(f"coalesce(sum(CAST({digest} AS DECIMAL(38,0))), 0)")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # This many hash keys of 32 characters make a broadcast of less than 100 MB.
@@ -24,14 +24,16 @@ def unseen(rows: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame
     return rows.join(stored.selectExpr(*identity).distinct(), identity, "left_anti")
 
 
-def with_keys(history: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows of ``history`` that have one of the hash keys in the only column of ``keys``.
+def with_keys(
+    history: DataFrame, keys: DataFrame, key_count: int, on: Column | None = None
+) -> DataFrame:
+    """The rows of ``history`` that match a row of ``keys``, in all its columns or by ``on``.
 
     ``key_count`` is a bound that the caller has counted. Few keys are broadcast, so the history
     is scanned but not shuffled; many keys take an ordinary semi join.
     """
     lookup = F.broadcast(keys) if key_count <= BROADCAST_KEYS else keys
-    return history.join(lookup, keys.columns, "left_semi")
+    return history.join(lookup, keys.columns if on is None else on, "left_semi")
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:

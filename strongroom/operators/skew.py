@@ -1,23 +1,65 @@
 """Noticing hot keys, and joining in spite of them."""
 
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.combine import broadcast_if_small
+from strongroom.sources.scratch import materialise
+
 SAMPLE_FRACTION = 0.01
+# One task puts out at most about this many pairs of a key before the key is spread.
+PAIRS_PER_CELL = 50_000
 
 # Fewer hits than this stand for about a thousand rows, which cannot hold up a task.
 _MIN_SAMPLE_HITS = 10
+# Half as many can, once they are paired with each other.
+_MIN_CROWD_HITS = 5
 
 
-def has_hot_key(rows: DataFrame, key: Column) -> bool:
-    """Whether one key would fill half a shuffle partition, judged by a sample of the key column.
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    The answer only chooses between plans that give the same result.
-    """
-    hits = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    ((most, sampled),) = hits.selectExpr("coalesce(max(count), 0)", "sum(count)").collect()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return most >= _MIN_SAMPLE_HITS and most > sampled / partitions / 2
+
+@dataclass(frozen=True)
+class KeySample:
+    """The commonest keys of a sample. They only choose between plans that give the same result."""
+
+    hits: Mapping[object, int]
+    hits_per_partition: float
+
+    @property
+    def salts(self) -> dict[object, int]:
+        """The keys that would fill half a shuffle partition, and into how many parts each goes."""
+        return {
+            key: math.ceil(4 * n / self.hits_per_partition)
+            for key, n in self.hits.items()
+            if n >= _MIN_SAMPLE_HITS and n > self.hits_per_partition / 2
+        }
+
+    @property
+    def has_crowd(self) -> bool:
+        """Whether the pairs among the rows of one key would fill half a shuffle partition."""
+        most = max(self.hits.values(), default=0)
+        return most >= _MIN_CROWD_HITS and most**2 / SAMPLE_FRACTION > self.hits_per_partition / 2
+
+
+def sample_keys(rows: DataFrame, key: Column) -> KeySample:
+    """Sample a key column. Two keys per shuffle partition are collected, as no more can be hot."""
+    keys = rows.sample(SAMPLE_FRACTION, seed=0).select(key.alias("key"))
+    counts = keys.rollup("key").agg(F.count("*").alias("n"), F.grouping("key").alias("is_total"))
+    top = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(2 * _partitions(rows) + 1).collect()
+    sampled = top[0]["n"] if top else 0
+    return KeySample({row["key"]: row["n"] for row in top[1:]}, sampled / _partitions(rows))
+
+
+def has_hot_key(rows: DataFrame, key: Column) -> bool:
+    """Whether one key would fill half a shuffle partition, judged by a sample."""
+    return bool(sample_keys(rows, key).salts)
 
 
 def with_copies(rows: DataFrame, combine: bool) -> DataFrame:
@@ -33,13 +75,62 @@ def with_copies(rows: DataFrame, combine: bool) -> DataFrame:
     return rows.groupBy(rows.drop("copies").columns).agg(F.expr("sum(copies) AS copies"))
 
 
-def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An equi-join in which adaptive execution is free to split a hot key over many tasks.
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    salts: Mapping[object, int] | None = None,
+    condition: str = "true",
+) -> DataFrame:
+    """An inner or left equi-join, with a further ``condition``, that splits hot keys of ``left``.
 
-    Spark splits a skewed join only when both sides come straight from a shuffle. A side that was
-    just grouped by the join key keeps its partitions instead, and the hot key stays in one task.
-    Joining on a hash of the key as well changes no result and gives both sides a new shuffle.
+    The rows of a key in ``salts`` are dealt into that many parts, each with its own copy of the
+    matching right rows. Other keys are left to adaptive execution. That splits a join only when
+    both sides come straight from a shuffle, which a side that was just grouped by the key does not;
+    joining on a hash of the key as well changes no result and gives both sides a new shuffle.
     """
-    echo = F.expr(f"hash({key})")
-    left, right = left.withColumn("_echo", echo), right.withColumn("_echo", echo)
-    return left.join(right, [key, "_echo"], how).drop("_echo")
+    own = every = F.lit(0)
+    if salts:
+        listed = F.create_map(*map(F.lit, chain.from_iterable(salts.items())))
+        parts = F.when(F.col(key).isin(*salts), listed[F.col(key)]).otherwise(1)
+        own = F.pmod(F.hash(*left.columns), parts)
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        every = F.col("_salt")
+    left = left.withColumn("_echo", F.hash(key).bitwiseXOR(own))
+    right = right.withColumn("_right_echo", F.hash(key).bitwiseXOR(every))
+    matches = F.expr(f"{key} = _right_key AND _echo = _right_echo AND ({condition})")
+    joined = left.join(right.withColumnRenamed(key, "_right_key"), matches, how)
+    return joined.drop("_echo", "_right_echo", "_right_key", "_salt")
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner equi-join in which the pairs of a key with many rows on both sides share many tasks.
+
+    Adaptive execution judges by the size of the input, so it leaves such a key in one task. Here
+    the key gets a grid: a left row goes to all cells of one line, a right row to all of one column.
+    """
+    partitions = _partitions(left)
+    sides = left.selectExpr(key, "1D AS l").unionByName(right.selectExpr(key, "1D AS r"), True)
+    grids = (
+        sides.groupBy(key)
+        .agg(F.expr("sum(l) AS l"), F.expr("sum(r) AS r"))
+        .where(f"l * r > {PAIRS_PER_CELL}")
+        .selectExpr("*", f"ceil(least(l * r / {PAIRS_PER_CELL}, {4 * partitions})) AS cells")
+        .selectExpr("*", "least(ceil(sqrt(cells * l / r)), cells) AS _lines")
+        .selectExpr(key, "_lines", "ceil(cells / _lines) AS _columns")
+    )
+    grids = broadcast_if_small(materialise(grids, "grids"))
+    cell = [key, "_line", "_column"]
+
+    def placed(rows: DataFrame, one: str, every: str) -> DataFrame:
+        cells = rows.join(grids, key, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({one}s, 1)) AS {one}",
+            f"explode(sequence(0L, coalesce({every}s, 1) - 1)) AS {every}",
+        )
+        # A stated number of partitions is not merged again because its input is small.
+        return cells.repartition(partitions, *cell)
+
+    lines, columns = placed(left, "_line", "_column"), placed(right, "_column", "_line")
+    return lines.join(columns.hint("merge"), cell).drop("_line", "_column")

@@ -1,4 +1,4 @@
-"""Choosing among the versions of a key, and the calendar of loads that delivered them."""
+"""Choosing among the versions of a key."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.literals import sql_literal
-from strongroom.sources.inputs import literal_table
 
 END_OF_TIME = datetime(9999, 12, 31)
 
-# More than ten years of hourly deliveries. Beyond it, load_ts cannot be a time of delivery.
-MAX_LOADS = 100_000
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key.
@@ -40,21 +36,3 @@ def with_validity(versions: DataFrame, key: str) -> DataFrame:
             "current_flag": F.expr(f"int({successor} IS NULL)"),
         }
     )
-
-
-def rows_per_load(rows: DataFrame) -> dict[datetime, int]:
-    """The loads of a table in ascending order, each with its number of rows."""
-    counts = rows.groupBy("load_ts").count().limit(MAX_LOADS + 1).collect()
-    if len(counts) > MAX_LOADS:
-        raise ValueError(f"more than {MAX_LOADS} loads: load_ts must be the same for a delivery")
-    return dict(sorted(counts))
-
-
-def with_adjacent_loads(rows: DataFrame, loads: Sequence[datetime]) -> DataFrame:
-    """Add ``previous_load_ts`` and ``next_load_ts``, which are null at the ends of ``loads``."""
-    calendar = literal_table(
-        rows.sparkSession,
-        zip(loads, [None, *loads], [*loads[1:], None]),
-        "load_ts timestamp_ntz, previous_load_ts timestamp_ntz, next_load_ts timestamp_ntz",
-    )
-    return rows.join(F.broadcast(calendar), "load_ts")

@@ -1,12 +1,13 @@
 """What a table definition or a report may ask of a warehouse."""
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.operators.skew import skew_join
+from strongroom.functions.literals import sql_literal
+from strongroom.operators.skew import KeySample, skew_join
 from strongroom.plans.vault.entities import ENTITIES, Entity
 
 AS_OF_SETTING = "spark.strongroom.asOf"
@@ -23,7 +24,7 @@ class Warehouse(ABC):
     def __init__(self, spark: SparkSession, as_of: date | None = None):
         self.spark = spark
         self.as_of = as_of or reporting_date(spark)
-        self._skewed: dict[str, bool] = {}
+        self._samples: dict[str, KeySample] = {}
         self._sampling = {entity.name: Lock() for entity in ENTITIES}
 
     @abstractmethod
@@ -34,16 +35,42 @@ class Warehouse(ABC):
     def versions(self, entity: Entity) -> DataFrame:
         """The entity's satellite, where one row may stand for several equal ``copies``."""
 
-    def is_skewed(self, entity: Entity) -> bool:
-        """Whether one business key of the entity is hot. It is sampled once per warehouse."""
+    def states(self, entity: Entity) -> DataFrame:
+        """Every state of the entity's tracked attributes, at least once and at the least cost."""
+        return self.versions(entity)
+
+    def owners(self, entity: Entity) -> DataFrame:
+        """Each link's hash key and ``customer_hk``, with the business key as the hub spells it."""
+        links = self[entity.link].selectExpr(entity.hk, "customer_hk")
+        return self.join_by_key(entity, links, self[entity.hub].selectExpr(entity.hk, entity.key))
+
+    def delivered(self, entity: Entity, first: datetime, last: datetime = datetime.max) -> DataFrame:
+        """The rows of the entity's raw view that came in the loads from ``first`` to ``last``."""
+        within = f"load_ts BETWEEN {sql_literal(first)} AND {sql_literal(last)}"
+        return self._delivered_on(entity, first.date(), last.date()).where(within)
+
+    def _delivered_on(self, entity: Entity, first: date, last: date) -> DataFrame:
+        """The raw rows of some days, and perhaps of others."""
+        return self[entity.raw]
+
+    def key_sample(self, entity: Entity) -> KeySample:
+        """The entity's commonest business keys. They are sampled once per warehouse."""
         with self._sampling[entity.name]:
-            if entity.name not in self._skewed:
-                self._skewed[entity.name] = self._has_hot_key(entity)
-        return self._skewed[entity.name]
+            if entity.name not in self._samples:
+                self._samples[entity.name] = self._sample_keys(entity)
+        return self._samples[entity.name]
+
+    def is_skewed(self, entity: Entity) -> bool:
+        """Whether one business key of the entity is hot."""
+        return bool(self.key_sample(entity).salts)
+
+    @abstractmethod
+    def _sample_keys(self, entity: Entity) -> KeySample:
+        """Sample the entity's business keys."""
 
     @abstractmethod
-    def _has_hot_key(self, entity: Entity) -> bool:
-        """Sample the entity's rows."""
+    def sample_customers(self, entity: Entity) -> KeySample:
+        """Sample the ``customer_hk`` of the entity's rows."""
 
     def join_by_key(self, entity: Entity, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join rows from two of an entity's vault tables on its hash key.

@@ -34,22 +34,21 @@ DIM_CUSTOMER_COLUMNS = {
 }
 
 
-def customer_versions(warehouse: Warehouse) -> DataFrame:
-    """Each version of a customer with its keys and age, valid from the load that brought it."""
-    numbers = warehouse[CUSTOMER.hub].selectExpr("customer_hk", "customer_number AS customer_id")
+def customer_versions(warehouse: Warehouse, versions: DataFrame, hub: DataFrame) -> DataFrame:
+    """Versions of customers with their keys and age, valid from the load that brought them."""
+    numbers = hub.selectExpr("customer_hk", "customer_number AS customer_id")
     derived = {
         "dim_customer_sk": hash_key("customer_id", "load_ts"),
         "age": F.expr(f"{warehouse.as_of.year} - year(date_of_birth)"),
         "valid_from": F.expr("load_ts"),
     }
-    versions = warehouse.join_by_key(CUSTOMER, warehouse.versions(CUSTOMER), numbers)
-    return versions.withColumns(derived)
+    return warehouse.join_by_key(CUSTOMER, versions, numbers).withColumns(derived)
 
 
 def customer_dimension(warehouse: Warehouse) -> DataFrame:
     """A slowly changing dimension of type 2: a row per version, of which the last is current."""
-    versions = with_validity(customer_versions(warehouse), "customer_hk")
-    return versions.selectExpr(*DIM_CUSTOMER_COLUMNS)
+    versions = customer_versions(warehouse, warehouse.versions(CUSTOMER), warehouse[CUSTOMER.hub])
+    return with_validity(versions, "customer_hk").selectExpr(*DIM_CUSTOMER_COLUMNS)
 
 
 def current_customers(warehouse: Warehouse, *attributes: str) -> DataFrame:
@@ -97,13 +96,15 @@ def _code_dimension(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _seen(warehouse: Warehouse, entity: Entity, *columns: str) -> DataFrame:
+    """Names are not tracked, so only those that came with a new version are in the vault."""
     return warehouse.versions(entity).selectExpr(*columns)
 
 
 def currency_dimension(warehouse: Warehouse) -> DataFrame:
     """The currency codes seen on transactions, exactly as they were spelled."""
     domestic = sql_literal(DOMESTIC_CURRENCY)
-    codes = _seen(warehouse, TRANSACTION, f"coalesce(currency, {domestic}) AS currency_code")
+    code = f"coalesce(currency, {domestic}) AS currency_code"
+    codes = warehouse.states(TRANSACTION).selectExpr(code)
     return _code_dimension(codes, "currency_sk").withColumns(
         {
             "currency_name": currency_name("currency_code"),
@@ -126,7 +127,7 @@ def branch_dimension(warehouse: Warehouse) -> DataFrame:
 
 def card_subtype_dimension(warehouse: Warehouse) -> DataFrame:
     """The card subtypes in use."""
-    return _code_dimension(_seen(warehouse, CARD, "card_subtype"), "card_subtype_sk")
+    return _code_dimension(warehouse.states(CARD).select("card_subtype"), "card_subtype_sk")
 
 
 DIMENSIONS: dict[str, Callable[[Warehouse], DataFrame]] = {

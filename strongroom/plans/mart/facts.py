@@ -9,40 +9,65 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.concurrency import map_concurrently
 from strongroom.functions.calendar import date_id
 from strongroom.functions.hashing import hash_key, hash_key_or_null
 from strongroom.functions.literals import flag, sql_literal
 from strongroom.functions.money import DOMESTIC_CURRENCY
 from strongroom.operators.expansion import expand
-from strongroom.operators.skew import skew_join, with_copies
+from strongroom.operators.skew import skew_join, spread_join, with_copies
 from strongroom.operators.versions import latest_version
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.activity import monthly_activity_fact
 from strongroom.plans.mart.dimensions import current_customers
 from strongroom.plans.vault.entities import ACCOUNT, CARD, LOAN, TRANSACTION, Entity
 
+# The facts that grow with time, and are stored in a partition per month.
+FACTS_BY_MONTH = ("fact_transactions", "fact_activity_monthly", "fact_account_snapshot")
 
-def _with_owners(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> DataFrame:
+
+def _with_owners(
+    warehouse: Warehouse,
+    entity: Entity,
+    rows: DataFrame,
+    customers: DataFrame | None = None,
+    condition: str = "true",
+) -> DataFrame:
     """Give rows their business key, and repeat them for each customer who is linked to it.
 
-    Unknown customers stay, with null ``customer_id`` and ``customer_sk``.
+    That is the current customer, or the row of ``customers`` that meets ``condition``. Unknown
+    customers stay, with nulls. A key with many rows and many customers, as the null key has, is
+    spread over many tasks, and so is a busy customer.
     """
-    links = warehouse[entity.link].selectExpr(entity.hk, "customer_hk")
-    keys = warehouse[entity.hub].selectExpr(entity.hk, entity.key)
-    owned = warehouse.join_by_key(entity, rows, warehouse.join_by_key(entity, links, keys))
-    return skew_join(owned, current_customers(warehouse), "customer_hk", "left")
+    salts, owners, customers = map_concurrently(
+        warehouse.spark,
+        lambda plan: plan(),
+        (
+            lambda: warehouse.sample_customers(entity).salts,
+            lambda: warehouse.owners(entity),
+            lambda: current_customers(warehouse) if customers is None else customers,
+        ),
+    )
+    if warehouse.key_sample(entity).has_crowd:
+        owned = spread_join(rows, owners, entity.hk)
+    else:
+        owned = warehouse.join_by_key(entity, rows, owners)
+    return skew_join(owned, customers, "customer_hk", "left", salts, condition)
 
 
-def _satellite_with_owners(warehouse: Warehouse, entity: Entity) -> DataFrame:
+def satellite_with_owners(
+    warehouse: Warehouse, entity: Entity, customers: DataFrame | None = None, condition: str = "true"
+) -> DataFrame:
     """Every row of a satellite, repeats included, for each of its owners."""
     is_skewed = warehouse.is_skewed(entity)
-    rows = _with_owners(warehouse, entity, with_copies(warehouse.versions(entity), is_skewed))
+    versions = with_copies(warehouse.versions(entity), is_skewed)
+    rows = _with_owners(warehouse, entity, versions, customers, condition)
     return expand(rows, "copies", "copy_no") if is_skewed else rows
 
 
 def transaction_fact(warehouse: Warehouse) -> DataFrame:
     """A row per stored transaction version and customer. Amounts stay in their own currency."""
-    rows = _satellite_with_owners(warehouse, TRANSACTION)
+    rows = satellite_with_owners(warehouse, TRANSACTION)
     keys = {
         "date_id": date_id("trans_timestamp"),
         "currency_sk": hash_key(f"coalesce(currency, '{DOMESTIC_CURRENCY}')"),
@@ -142,7 +167,7 @@ def account_fact(warehouse: Warehouse) -> DataFrame:
         "fact_account_snapshot_sk": hash_key("account_id", "snapshot_month"),
         "date_id": date_id("snapshot_month"),
     }
-    rows = _satellite_with_owners(warehouse, ACCOUNT)
+    rows = satellite_with_owners(warehouse, ACCOUNT)
     return rows.withColumns(keys).selectExpr(
         "fact_account_snapshot_sk",
         "account_id",

@@ -1,18 +1,21 @@
 """Mart tables that follow the vault load by load instead of being rebuilt.
 
-A load restates only the partitions it touches, and all of them become visible together.
+A load looks up the keys that it touches and stores just their changed rows, which all become
+visible together. Stored rows are scanned for those keys, but not shuffled or rewritten.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.literals import sql_literal
 from strongroom.operators.combine import stack, with_keys
-from strongroom.operators.versions import first_per_key, rows_per_load, with_validity
+from strongroom.operators.loads import each_load
+from strongroom.operators.versions import first_per_key, with_validity
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart import activity
 from strongroom.plans.mart.dimensions import (
@@ -21,7 +24,7 @@ from strongroom.plans.mart.dimensions import (
     customer_versions,
 )
 from strongroom.plans.vault.entities import ACTIVITY, CUSTOMER, TRANSACTION
-from strongroom.sources.batch_tables import MergeTable, load_batch
+from strongroom.sources.batch_tables import ChangeTable, load_batch
 from strongroom.sources.inputs import Columns, schema_of
 from strongroom.sources.scratch import materialise
 
@@ -30,49 +33,56 @@ class MaintainedTable(ABC):
     """A stored table together with the way one load of the vault changes it.
 
     ``follows`` names the vault tables whose loads it takes, and ``partition_by`` is the SQL
-    expression for a row's partition.
+    expression for a row's partition, if it has any.
     """
 
     name: str
     columns: Columns
-    partition_by: str
+    key: list[str]
     follows: tuple[str, ...]
+    partition_by: str | None = None
 
     def __init__(self, spark: SparkSession, root: str):
-        path = f"{root}/mart/{self.name}"
-        self.stored = MergeTable(spark, path, schema_of(self.columns), F.expr(self.partition_by))
+        path, partition = f"{root}/mart/{self.name}", self.partition_by and F.expr(self.partition_by)
+        self.stored = ChangeTable(spark, path, schema_of(self.columns), self.key, partition)
 
     @abstractmethod
-    def restate(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
-        """All rows of the partitions that a load touches, as they are after it."""
+    def changes(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
+        """The rows that a load inserts or changes, as they are after it."""
+
+    def table(self, vault: Warehouse) -> DataFrame:
+        """The table as its readers see it."""
+        return self.stored.read()
 
     def apply(self, vault: Warehouse, loads: Iterable[datetime]) -> None:
-        """Apply loads, oldest first. Those up to the newest one applied before are passed over."""
+        """Go through all loads of the vault in ascending order, and apply those that are new."""
         vault.require_finished_loads()
-        applied = max(self.stored.batches(), default="")
-        for load_ts in sorted(loads):
-            if load_batch(load_ts) > applied:
-                self.stored.write(load_batch(load_ts), self.restate(vault, load_ts))
+        unconfirmed = self.stored.history()
+        newest = max(unconfirmed, default="")
+        for load_ts in loads:
+            unconfirmed.discard(load_batch(load_ts))
+            if load_batch(load_ts) > newest and not unconfirmed:
+                self.stored.upsert(load_batch(load_ts), self.changes(vault, load_ts))
+        if unconfirmed:
+            raise RuntimeError(
+                f"{self.name} holds loads that the vault has lost, as after a full refresh or a "
+                "withdrawal; move the table away to build it anew"
+            )
 
     def catch_up(self, vault: Warehouse) -> DataFrame:
         """Apply every load that the vault holds, and return the table."""
         arrivals = stack(vault[table].select("load_ts") for table in self.follows)
-        loads = rows_per_load(arrivals)
-        if not set(self.stored.batches()) <= set(map(load_batch, loads)):
-            raise RuntimeError(
-                f"{self.name} holds loads that the vault has lost, as after a full refresh; "
-                "move the table away to build it anew"
-            )
-        self.apply(vault, loads)
-        return self.stored.read()
+        self.apply(vault, (load_ts for load_ts, _ in each_load(arrivals)))
+        return self.table(vault)
 
 
-def _digits(time: str) -> str:
-    return f"translate(string({time}), '- :.', '')"
+def _touched_by(rows: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that narrows any table to the keys of some rows."""
+    return partial(with_keys, keys=rows.select(*key), key_count=rows.count())
 
 
 class CustomerHistory(MaintainedTable):
-    """The customer dimension. Closed versions move to a partition that is never written again."""
+    """The customer dimension, in which a new version closes the customer's current one."""
 
     name = "dim_customer_merge"
     columns = {
@@ -81,23 +91,22 @@ class CustomerHistory(MaintainedTable):
         "hash_diff": "string",
         "version_no": "int",
     }
-    partition_by = f"IF(current_flag = 1, 'current', concat('closed', {_digits('valid_to')}))"
+    key = ["customer_hk", "valid_from"]
     follows = (CUSTOMER.satellite,)
 
-    def restate(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
-        opened = customer_versions(vault).where(f"load_ts = {sql_literal(load_ts)}")
-        both = self.stored.read(["current"]).unionByName(opened, allowMissingColumns=True)
+    def changes(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
+        delivered = vault.versions(CUSTOMER).where(f"load_ts = {sql_literal(load_ts)}")
+        touched = _touched_by(delivered, "customer_hk")
+        opened = customer_versions(vault, delivered, touched(vault[CUSTOMER.hub]))
+        current = self.stored.read(choose=touched).where("current_flag = 1")
+        both = current.unionByName(opened, allowMissingColumns=True)
         previous_no = "lag(version_no, 1, 0) OVER (PARTITION BY customer_hk ORDER BY valid_from)"
         numbered = both.withColumn("version_no", F.expr(f"coalesce(version_no, {previous_no} + 1)"))
         return with_validity(numbered, "customer_hk")
 
 
 class CurrentTransactions(MaintainedTable):
-    """Exactly one row per transaction, which each correction replaces whole.
-
-    A row lives in the partition of the load that inserted it. Unlike the transaction's date, that
-    never changes, so a correction cannot leave a stale row behind.
-    """
+    """Exactly one row per transaction, which each correction replaces whole."""
 
     name = "fact_transactions_upsert"
     columns = {
@@ -109,37 +118,29 @@ class CurrentTransactions(MaintainedTable):
         "last_load_ts": "timestamp_ntz",
         "update_count": "int",
     }
-    partition_by = _digits("first_load_ts")
+    key = ["transaction_hk"]
     follows = (TRANSACTION.satellite,)
 
-    def restate(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
+    def changes(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
         delivered = vault.versions(TRANSACTION).where(f"load_ts = {sql_literal(load_ts)}")
-        winners = first_per_key(delivered, ["transaction_hk"], ["hash_diff"]).selectExpr(
-            "transaction_hk", "hash_diff", *TRANSACTION.tracked, "load_ts AS last_load_ts"
+        touched = _touched_by(delivered, *self.key)
+        winners = first_per_key(delivered, self.key, ["hash_diff"]).selectExpr(
+            *self.key, "hash_diff", *TRANSACTION.tracked, "load_ts AS last_load_ts"
         )
-        homes = vault[TRANSACTION.hub].selectExpr(
-            "transaction_hk", "txn_id", "load_ts AS first_load_ts"
-        )
-        changes = materialise(winners.join(homes, "transaction_hk"), "transactions")
-        touched = self.stored.read(self.stored.partitions_of(changes))
-        in_order = "(PARTITION BY transaction_hk ORDER BY last_load_ts)"
-        outcome = {
-            "update_count": f"coalesce(update_count, lag(update_count) OVER {in_order} + 1, 0)",
-            "is_replaced": f"lead(last_load_ts) OVER {in_order} IS NOT NULL",
-        }
+        ids = touched(vault[TRANSACTION.hub])
+        replaced = self.stored.read(choose=touched).select(*self.key, "update_count")
         return (
-            touched.unionByName(changes, allowMissingColumns=True)
-            .withColumns({column: F.expr(value) for column, value in outcome.items()})
-            .where("NOT is_replaced")
+            winners.join(ids.selectExpr(*self.key, "txn_id", "load_ts AS first_load_ts"), self.key)
+            .join(replaced, self.key, "left")
+            .withColumn("update_count", F.expr("coalesce(update_count + 1, 0)"))
         )
 
 
 class MonthlyActivity(MaintainedTable):
     """The monthly activity fact, with a record of how late events restated each row.
 
-    It keeps the mergeable counters beside the measures. Customers must be in ``dim_customer``
-    before their events are applied, and a row's ``customer_sk`` is the one that was current when
-    its month was last restated.
+    What is stored are the mergeable counters of every customer, known or not. Readers get them with
+    the current customer attached, so it does not matter whether customers or events come first.
     """
 
     name = "fact_activity_late_refresh"
@@ -150,13 +151,12 @@ class MonthlyActivity(MaintainedTable):
         "late_events": "bigint",
     }
     columns = {
-        **activity.FACT_ACTIVITY_COLUMNS,
-        **_arrivals,
         "customer_hk": "string",
         "month_start": "date",
-        "day_bits": "bigint",
-        **dict.fromkeys(activity.WEEKDAY_COUNTERS, "bigint"),
+        **{name: activity.FACT_ACTIVITY_COLUMNS.get(name, "bigint") for name in activity.COUNTERS},
+        **_arrivals,
     }
+    key = activity.MONTH_KEY
     partition_by = "string(month_start)"
     follows = (ACTIVITY.satellite, ACTIVITY.link)
 
@@ -187,9 +187,10 @@ class MonthlyActivity(MaintainedTable):
             "0L AS late_events",
         )
 
-    def restate(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
+    def changes(self, vault: Warehouse, load_ts: datetime) -> DataFrame:
         arrived = materialise(self._arrived(vault, load_ts), "activity")
-        touched = self.stored.read(self.stored.partitions_of(arrived)).selectExpr(*arrived.columns)
+        months = self.stored.partitions_of(arrived)
+        touched = self.stored.read(months, _touched_by(arrived, *self.key))
         is_restated = "min(first_load_ts) < max(first_load_ts)"
         events = " + ".join(activity.WEEKDAY_COUNTERS)
         new_events = f"IF(first_load_ts = {sql_literal(load_ts)}, {events}, 0)"
@@ -199,12 +200,12 @@ class MonthlyActivity(MaintainedTable):
             f"max(restatement_count) + int({is_restated}) AS restatement_count",
             f"sum(late_events) + IF({is_restated}, sum({new_events}), 0) AS late_events",
         )
-        months = (
-            touched.unionByName(arrived)
-            .groupBy(activity.MONTH_KEY)
-            .agg(*activity.merged_counters(), *map(F.expr, arrivals))
-        )
-        return activity.with_measures(months.join(current_customers(vault), "customer_hk"))
+        both = touched.unionByName(arrived).groupBy(self.key)
+        return both.agg(*activity.merged_counters(), *map(F.expr, arrivals))
+
+    def table(self, vault: Warehouse) -> DataFrame:
+        known = self.stored.read().join(current_customers(vault), "customer_hk")
+        return activity.with_measures(known).select(*activity.FACT_ACTIVITY_COLUMNS, *self._arrivals)
 
 
 MAINTAINED_TABLES = (CustomerHistory, CurrentTransactions, MonthlyActivity)

@@ -9,9 +9,9 @@ from strongroom.functions.literals import sql_list
 from strongroom.functions.money import total
 from strongroom.functions.parsing import birth_date_form, parse_birth_date, parse_date
 from strongroom.operators.combine import stack
+from strongroom.operators.loads import load_calendar
 from strongroom.operators.profiling import profile, summarise_tables
 from strongroom.operators.skew import has_hot_key, skew_join, with_copies
-from strongroom.operators.versions import rows_per_load, with_adjacent_loads
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.facts import FACT_OF_ENTITY
 from strongroom.plans.quality.declared import CARD_STATUSES
@@ -202,7 +202,7 @@ def arrival_classes(warehouse: Warehouse, entity: Entity, time: str) -> DataFram
     """
     raw = warehouse[entity.raw]
     dated = raw.select(F.upper(entity.key).alias("id"), parse_date(time).alias("day"), "load_ts")
-    rows = with_adjacent_loads(dated, list(rows_per_load(raw))).selectExpr(
+    rows = dated.join(load_calendar(raw), "load_ts").selectExpr(
         "*", "nullif(greatest(datediff(date(previous_load_ts), day), 0), 0) AS days_late"
     )
     per_id = rows.groupBy("id", "load_ts").agg(

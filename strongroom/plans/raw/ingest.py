@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,8 +15,10 @@ from strongroom.functions.literals import sql_literal
 from strongroom.operators.combine import stack
 from strongroom.operators.profiling import text_sizes
 from strongroom.plans.raw.views import clean_text
+from strongroom.sources.batch_tables import AppendTable, load_batch
 from strongroom.sources.catalog import EXTRACTS, Extract
-from strongroom.sources.csv_folders import has_csv, read_csv, write_csv
+from strongroom.sources.csv_folders import READ_OPTIONS, files_by_header, read_csv, write_csv
+from strongroom.sources.inputs import MissingColumnsError, literal_table
 from strongroom.sources.systems import SourceSystem
 
 log = logging.getLogger(__name__)
@@ -68,34 +71,108 @@ def landing_account(spark: SparkSession, landed: Iterable[LandedTable]) -> DataF
     return stack(map(account, landed))
 
 
+@dataclass(frozen=True)
+class SourceNames:
+    """What the source systems call tables and columns, by the names that the warehouse uses.
+
+    For example ``tables={"base_card": "Cards"}`` and
+    ``columns={"base_deposit.snapshot_month": "MONTH"}``.
+    """
+
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def folder(self, landing_zone: str, extract: Extract) -> str:
+        """Where an extract lands."""
+        return f"{landing_zone}/{extract.system}/{self.tables.get(extract.name, extract.name)}"
+
+    def heading(self, extract: Extract, column: str) -> str:
+        """How a column is headed in the files, in lower case."""
+        return self.columns.get(f"{extract.name}.{column}", column).lower()
+
+
+def raw_table(spark: SparkSession, raw_zone: str, extract: Extract) -> AppendTable:
+    """The stored text of an extract, partitioned by the day of its load."""
+    day = F.expr("string(date(load_ts))")
+    return AppendTable(spark, extract.folder(raw_zone), extract.schema, day)
+
+
+def read_landing(
+    spark: SparkSession, landing_zone: str, load_ts: datetime | None, names: SourceNames
+) -> dict[str, DataFrame]:
+    """The cleaned rows of each extract that has landing files; the others are reported.
+
+    Columns are found by their heading, whatever its case and place in each file, and others are
+    ignored. With ``load_ts`` all rows are stamped with it; without, the files must bring their own.
+    A file that lacks a column is refused before anything is read.
+    """
+
+    def read_files(extract: Extract, header: tuple[str, ...], files: list[str]) -> DataFrame:
+        if not header:
+            return literal_table(spark, [], extract.schema)
+        needed = extract.columns if load_ts else [*extract.columns, "load_ts"]
+        headings = {column: names.heading(extract, column) for column in needed}
+        if missing := [heading for heading in headings.values() if heading not in header]:
+            raise MissingColumnsError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        fields = [f"ignored_{place} string" for place in range(len(header))]
+        for column, heading in headings.items():
+            kind = "timestamp_ntz" if column == "load_ts" else "string"
+            fields[header.index(heading)] = f"{column} {kind}"
+        rows = spark.read.options(**READ_OPTIONS).csv(files, ", ".join(fields), enforceSchema=True)
+        stamp = f"{sql_literal(load_ts)} AS load_ts" if load_ts else "load_ts"
+        return rows.selectExpr(*extract.columns, stamp)
+
+    def read(extract: Extract) -> DataFrame | None:
+        folder = names.folder(landing_zone, extract)
+        if groups := files_by_header(spark, folder):
+            return clean_text(stack(read_files(extract, *g) for g in groups.items()), extract)
+        log.warning("skipped %s: no .csv files in %s", extract.name, folder)
+        return None
+
+    tables = zip(EXTRACTS, map_concurrently(spark, read, EXTRACTS.values()))
+    return {table: rows for table, rows in tables if rows is not None}
+
+
 def convert_landing(
     spark: SparkSession,
     landing_zone: str,
     raw_zone: str,
     load_ts: datetime | None = None,
-    landed_as: Mapping[str, str] | None = None,
+    names: SourceNames = SourceNames(),
 ) -> dict[str, int]:
-    """Replace each raw table with its cleaned landing files, and return the rows written.
-
-    A table without landing files is skipped and left out of the result. With ``load_ts``, all
-    rows are stamped as one load of that time. ``landed_as`` gives the name of a table in its
-    source system, where that differs from its name in the warehouse.
-    """
+    """Replace each raw table that has landing files with them, and return the rows written."""
+    landed = read_landing(spark, landing_zone, load_ts, names)
 
-    def convert(extract: Extract) -> int | None:
-        landed_name = (landed_as or {}).get(extract.name, extract.name)
-        folder = f"{landing_zone}/{extract.system}/{landed_name}"
-        if not has_csv(spark, folder):
-            log.warning("skipped %s: no .csv files in %s", extract.name, folder)
-            return None
-        rows = clean_text(read_csv(spark, folder, extract.schema), extract)
-        if load_ts is not None:
-            rows = rows.withColumn("load_ts", F.expr(sql_literal(load_ts)))
+    def convert(table: str) -> int:
         written = Observation()
-        rows = rows.observe(written, F.expr("count(*) AS row_count"))
-        rows.write.mode("overwrite").parquet(extract.folder(raw_zone))
-        log.info("wrote %d rows to raw table %s", written.get["row_count"], extract.name)
+        rows = landed[table].observe(written, F.expr("count(*) AS row_count"))
+        raw_table(spark, raw_zone, EXTRACTS[table]).replace(rows)
+        log.info("wrote %d rows to raw table %s", written.get["row_count"], table)
         return written.get["row_count"]
 
-    counts = zip(EXTRACTS, map_concurrently(spark, convert, EXTRACTS.values()))
-    return {table: count for table, count in counts if count is not None}
+    return dict(zip(landed, map_concurrently(spark, convert, landed)))
+
+
+def append_delivery(
+    spark: SparkSession,
+    landing_zone: str,
+    raw_zone: str,
+    load_ts: datetime,
+    names: SourceNames = SourceNames(),
+) -> None:
+    """Add the landing files to the raw tables as one load, and create the tables that are missing.
+
+    A table that holds this load already, or a later one, is left as it is.
+    """
+    landed = read_landing(spark, landing_zone, load_ts, names)
+
+    def append(extract: Extract) -> None:
+        stored = raw_table(spark, raw_zone, extract)
+        if extract.name not in landed:
+            stored.create()
+        elif load_ts > (newest := stored.newest_load()):
+            stored.write(load_batch(load_ts), landed[extract.name])
+        else:
+            log.warning("skipped %s: it holds the loads up to %s", extract.name, newest)
+
+    map_concurrently(spark, append, EXTRACTS.values())

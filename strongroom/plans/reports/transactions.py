@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.calendar import year_month
+from strongroom.functions.hashing import hash_key
 from strongroom.functions.money import currency_code, total, vnd_rate
-from strongroom.operators.expansion import expand
-from strongroom.operators.skew import skew_join, with_copies
+from strongroom.operators.skew import skew_join
 from strongroom.operators.versions import latest_version
 from strongroom.plans.base import Warehouse
+from strongroom.plans.mart.facts import satellite_with_owners
 from strongroom.plans.reports.owners import per_holder
 from strongroom.plans.vault.entities import TRANSACTION
 
@@ -55,11 +56,18 @@ def daily_volume(warehouse: Warehouse) -> DataFrame:
 
 
 def weekly_volume(warehouse: Warehouse) -> DataFrame:
-    """Transactions and their value in VND per calendar week, and how many fell on days off."""
+    """Transactions and their value in VND per calendar week, and how many fell on days off.
+
+    ``unpriced_count`` counts those that the value leaves out, for want of an amount or a rate.
+    """
     days = (
         priced_transactions(warehouse)
         .groupBy(F.expr("date(trans_timestamp) AS calendar_date"))
-        .agg(F.expr("count(*) AS n"), total("amount_vnd").alias("amount"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count(amount_vnd) AS priced"),
+            total("amount_vnd").alias("amount"),
+        )
     )
     attributes = ("year", "week_of_year", "is_weekend", "is_public_holiday")
     return (
@@ -69,6 +77,7 @@ def weekly_volume(warehouse: Warehouse) -> DataFrame:
             F.expr("min(calendar_date) AS first_active_date"),
             F.expr("sum(n) AS txn_count"),
             F.expr("sum(n * greatest(is_weekend, is_public_holiday)) AS day_off_count"),
+            F.expr("sum(n - priced) AS unpriced_count"),
             total("amount").alias("total_vnd"),
         )
     )
@@ -110,26 +119,34 @@ def transactions_by_customer(warehouse: Warehouse) -> DataFrame:
 def with_customer_as_of(warehouse: Warehouse) -> DataFrame:
     """Each row of the transaction fact with the customer version that was valid at its time.
 
-    It is an equi-join on the customer, who has at most one version per load.
+    Transactions meet all versions of their customer in one join. Each customer also has a row for
+    the times outside all versions, so exactly one row matches and names the customer.
     """
-    facts = warehouse["fact_transactions"].selectExpr("txn_id", "customer_id", "trans_timestamp")
-    versions = warehouse["dim_customer"].withColumnRenamed("customer_id", "version_of")
-    valid = (
-        "customer_id = version_of AND valid_from <= trans_timestamp AND trans_timestamp < valid_to"
+    attributes = "dim_customer_sk AS version_sk, verify_method, staff_flag, current_flag"
+    versions = (
+        warehouse["dim_customer"]
+        .where("customer_id IS NOT NULL")
+        .withColumn("customer_hk", hash_key("customer_id"))
+        .selectExpr("*", "min(valid_from) OVER (PARTITION BY customer_hk) AS known_from")
+        .selectExpr("*", "explode(sequence(0, current_flag)) AS is_outside")
+        .selectExpr(
+            "customer_hk",
+            "customer_id",
+            "IF(is_outside = 1, known_from, valid_from) AS valid_from",
+            "valid_to",
+            f"IF(is_outside = 1, NULL, struct({attributes})) AS version",
+        )
     )
-    is_skewed = warehouse.is_skewed(TRANSACTION)
-    rows = with_copies(facts, is_skewed).join(versions, F.expr(valid), "left")
-    if is_skewed:
-        rows = expand(rows, "copies", "copy_no")
+    within = "coalesce(valid_from <= trans_timestamp AND trans_timestamp < valid_to, false)"
+    rows = satellite_with_owners(warehouse, TRANSACTION, versions, f"{within} = isnotnull(version)")
     return rows.selectExpr(
-        *facts.columns,
-        "dim_customer_sk AS version_sk",
-        "verify_method",
-        "staff_flag",
-        "current_flag",
+        "txn_id",
+        "customer_id",
+        "trans_timestamp",
+        "version.*",
         "CASE WHEN customer_id IS NULL THEN 'NO_CUSTOMER' "
         "WHEN trans_timestamp IS NULL THEN 'NO_TIME' "
-        "WHEN dim_customer_sk IS NULL THEN 'NO_VERSION' ELSE 'MATCHED' END AS match_status",
+        "WHEN version IS NULL THEN 'NO_VERSION' ELSE 'MATCHED' END AS match_status",
     )
 
 

@@ -47,6 +47,11 @@ class Entity:
         """The name of the satellite."""
         return f"sat_{self.name}_details"
 
+    @property
+    def earliest(self) -> list[str]:
+        """The order in which the first row of a key is the one whose spelling the hub keeps."""
+        return ["load_ts", f"{self.key} NULLS LAST"]
+
     def clean(self, raw: DataFrame, as_of: date) -> DataFrame:
         """Apply the cleaning rules to rows of the raw view."""
         return raw.withColumns(self.rules(as_of))

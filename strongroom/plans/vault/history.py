@@ -3,34 +3,44 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.operators.versions import rows_per_load, with_adjacent_loads
+from strongroom.functions.literals import sql_literal
+from strongroom.operators.combine import with_keys
+from strongroom.operators.loads import load_calendar
 from strongroom.plans.base import Warehouse
 from strongroom.plans.vault.entities import Entity
 from strongroom.plans.vault.staging import stage
-from strongroom.sources.inputs import literal_table
+from strongroom.sources.batch_tables import AppendTable
 
 
-def state_changes(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """A satellite that compares each load with the latest version only, so A, B, A gives three.
+def append_state_changes(
+    warehouse: Warehouse, entity: Entity, stored: AppendTable, watched: str
+) -> None:
+    """Extend a satellite that compares each load with the latest version only: A, B, A gives three.
 
-    Versions get ``version_no``, and ``is_return`` when the key has been in that state before.
-    Each load is reduced to one row per key first, so no window is longer than the list of loads.
+    Versions get ``version_no``, the ``watched`` attribute of the version before, and ``is_return``
+    when the key has been in that state before. New loads are compared with the stored versions of
+    their keys, and are reduced to one row per key first, so no window outgrows the list of loads.
     """
-    states = stage(entity, warehouse[entity.raw], warehouse.as_of).one_state_per_load()
+    mark = stored.newest_load()
+    is_new = f"load_ts > {sql_literal(mark)}"
+    staged = stage(entity, warehouse.delivered(entity, mark).where(is_new), warehouse.as_of)
+    states = staged.one_state_per_load().select(entity.hk, "load_ts", "hash_diff", watched)
+    if stored.batches():
+        known = with_keys(stored.read(), staged.keyed().select(entity.hk), staged.raw.count())
+        states = states.unionByName(known.select(states.columns))
     by_load = Window.partitionBy(entity.hk).orderBy("load_ts")
     same_state = Window.partitionBy(entity.hk, "hash_diff").orderBy("load_ts")
-    return (
+    versions = (
         states.withColumn("previous_diff", F.lag("hash_diff").over(by_load))
         .where("hash_diff IS DISTINCT FROM previous_diff")
         .select(
-            entity.hk,
-            "load_ts",
-            "hash_diff",
-            *entity.attributes,
+            "*",
             F.row_number().over(by_load).alias("version_no"),
+            F.lag(watched).over(by_load).alias(f"previous_{watched}"),
             (F.row_number().over(same_state) > 1).cast("int").alias("is_return"),
         )
     )
+    stored.append(versions.where(is_new))
 
 
 def point_in_time(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -39,10 +49,7 @@ def point_in_time(warehouse: Warehouse, entity: Entity) -> DataFrame:
     A version is repeated over the numbers of the loads until the next one, so the work follows
     the size of the result and no key is compared with every load.
     """
-    loads = list(rows_per_load(warehouse[entity.raw]))
-    calendar = F.broadcast(
-        literal_table(warehouse.spark, enumerate(loads), "load_no int, load_ts timestamp_ntz")
-    )
+    calendar = load_calendar(warehouse[entity.raw])
     per_load = (
         warehouse.versions(entity)
         .groupBy(entity.hk, "load_ts")
@@ -57,10 +64,10 @@ def point_in_time(warehouse: Warehouse, entity: Entity) -> DataFrame:
         "load_ts AS version_load_ts",
         "version.*",
         f"sum(new_versions) OVER {by_load} AS versions_known",
-        f"sequence(load_no, lead(load_no, 1, {len(loads)}) OVER {by_load} - 1) AS load_no",
+        f"sequence(load_no, coalesce(lead(load_no) OVER {by_load} - 1, last_load_no)) AS load_no",
     )
-    in_force = spans.withColumn("load_no", F.explode("load_no")).join(calendar, "load_no")
-    return in_force.selectExpr("load_ts AS snapshot_ts", "* EXCEPT (load_no, load_ts)")
+    snapshots = calendar.selectExpr("load_no", "load_ts AS snapshot_ts")
+    return spans.withColumn("load_no", F.explode("load_no")).join(snapshots, "load_no")
 
 
 def captured_changes(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -69,9 +76,8 @@ def captured_changes(warehouse: Warehouse, entity: Entity) -> DataFrame:
     A key's state is a set of versions, but the sets are never built: every row is counted at its
     own load and at the next, and a version that only one of the two has marks a change.
     """
-    loads = list(rows_per_load(warehouse[entity.raw]))
     rows = stage(entity, warehouse[entity.raw], warehouse.as_of).states()
-    sightings = with_adjacent_loads(rows, loads).selectExpr(
+    sightings = rows.join(load_calendar(warehouse[entity.raw]), "load_ts").selectExpr(
         f"{entity.hk} AS hub_hk",
         "hash_diff",
         "stack(2, load_ts, true, next_load_ts, false) AS (compared_at, is_own_load)",

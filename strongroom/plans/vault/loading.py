@@ -1,8 +1,12 @@
-"""Loading the stored vault, delivery by delivery or all at once."""
+"""Loading the stored vault, delivery by delivery or all at once.
+
+A load costs what it holds: only its own raw partitions are read, hub, link and satellite share one
+shuffle of it, and the stored history is scanned for its keys but not shuffled.
+"""
 
 import logging
-from collections.abc import Collection, Mapping
-from datetime import date, datetime
+from collections.abc import Callable, Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,54 +14,44 @@ from pyspark.sql import functions as F
 from strongroom.concurrency import map_concurrently
 from strongroom.functions.literals import sql_literal
 from strongroom.operators.combine import stack
-from strongroom.operators.versions import rows_per_load
+from strongroom.operators.loads import each_load
 from strongroom.plans.base import Warehouse
-from strongroom.plans.vault.entities import ENTITIES
+from strongroom.plans.vault.entities import ENTITIES, Entity
 from strongroom.plans.vault.staging import Staged, stage
-from strongroom.plans.vault.tables import VAULT_TABLES, VaultTable
+from strongroom.plans.vault.tables import VAULT_TABLES, VaultTable, tables_of
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
-from strongroom.sources.batch_tables import AppendTable, load_batch
-from strongroom.sources.inputs import literal_table
+from strongroom.sources.batch_tables import load_batch
 
 log = logging.getLogger(__name__)
 
-# The number of rows in each load, by the name of the raw view.
-Deliveries = Mapping[str, Mapping[datetime, int]]
-
-
-def deliveries(source: Warehouse) -> Deliveries:
-    """Count the rows that each raw view holds of each load."""
-    views = [entity.raw for entity in ENTITIES]
-    counts = map_concurrently(source.spark, lambda view: rows_per_load(source[view]), views)
-    return dict(zip(views, counts))
-
 
-def high_water_mark(table: AppendTable) -> datetime:
-    """The newest load in a table, or the beginning of time while it is empty."""
-    newest = table.read().agg(F.max("load_ts")).first()[0] if table.batches() else None
-    return newest or datetime.min
+def offered_after(
+    source: Warehouse, target: StoredWarehouse, entity: Entity, mark: datetime = datetime.min
+) -> DataFrame:
+    """The raw rows of the loads beyond a high-water mark, except loads that were withdrawn."""
+    rows = source.delivered(entity, mark).where(f"load_ts > {sql_literal(mark)}")
+    return target.without_withdrawn(rows)
 
 
-def _beyond(mark: datetime) -> str:
-    return f"load_ts > {sql_literal(mark)}"
-
-
-def _stage_all(source: Warehouse, as_of: date, rows: str = "true") -> dict[str, Staged]:
-    staged = map_concurrently(
-        source.spark, lambda entity: stage(entity, source[entity.raw].where(rows), as_of), ENTITIES
-    )
-    return {each.entity.name: each for each in staged}
+def _for_all_entities(target: StoredWarehouse, load: Callable[[Entity], None]) -> None:
+    """Events take longest, so they start first and the small tables fill the gaps."""
+    with target.loading(VAULT_TABLES):
+        map_concurrently(target.spark, load, reversed(ENTITIES))
 
 
 def refresh_vault(source: Warehouse, target: StoredWarehouse) -> None:
-    """Replace all 17 tables with what the raw views of ``source`` give, in one pass each."""
-    staged = _stage_all(source, target.as_of)
+    """Replace all 17 tables with what the raw views of ``source`` give, in one pass per view."""
 
-    def refresh(table: VaultTable) -> None:
-        target.replace(table.name, table.rows(staged[table.entity.name]))
+    def refresh(entity: Entity) -> None:
+        raw = offered_after(source, target, entity)
+        with stage(entity, raw, target.as_of).shared(raw.count()) as staged:
+            map_concurrently(
+                target.spark,
+                lambda table: target.replace(table.name, table.rows(staged)),
+                tables_of(entity),
+            )
 
-    with target.loading(VAULT_TABLES):
-        map_concurrently(target.spark, refresh, _largest_first())
+    _for_all_entities(target, refresh)
 
 
 def catch_up(source: Warehouse, target: StoredWarehouse, tables: Collection[str]) -> None:
@@ -65,8 +59,12 @@ def catch_up(source: Warehouse, target: StoredWarehouse, tables: Collection[str]
 
     def append(table: VaultTable) -> None:
         stored = target.vault_table(table.name)
-        pending = source[table.entity.raw].where(_beyond(high_water_mark(stored)))
-        stored.append(table.rows(stage(table.entity, pending, target.as_of), stored.read()))
+        pending = offered_after(source, target, table.entity, stored.newest_load())
+        if not stored.batches():
+            stored.append(table.rows(stage(table.entity, pending, target.as_of)))
+        elif row_count := pending.count():
+            staged = stage(table.entity, pending, target.as_of)
+            stored.append(table.additions(staged, row_count, stored.read()))
 
     with target.loading(tables):
         map_concurrently(target.spark, append, (VAULT_TABLES[table] for table in tables))
@@ -81,66 +79,55 @@ def updated_vault(
     return vault
 
 
-def _append_load_by_load(source: Warehouse, target: StoredWarehouse, offered: Deliveries) -> None:
-    tables = _largest_first()
-    stored = {table: target.vault_table(table.name) for table in tables}
-    marks = dict(zip(tables, map_concurrently(target.spark, high_water_mark, stored.values())))
-    staged = _stage_all(source, target.as_of, _beyond(min(marks.values())))
+def _append_load_by_load(source: Warehouse, target: StoredWarehouse, entity: Entity) -> None:
+    stored = {table: target.vault_table(table.name) for table in tables_of(entity)}
+    marks = {table: batches.newest_load() for table, batches in stored.items()}
 
-    def append(table: VaultTable) -> None:
-        for load_ts in offered[table.entity.raw]:
-            if load_ts > marks[table]:
-                load = staged[table.entity.name].where(f"load_ts = {sql_literal(load_ts)}")
-                stored[table].write(load_batch(load_ts), table.rows(load, stored[table].read()))
-                log.info("%s holds the load of %s", table.name, load_ts)
-        stored[table].create()
+    def append(load_ts: datetime, row_count: int) -> None:
+        batch = load_batch(load_ts)
+        due = [t for t in stored if load_ts > marks[t] and not stored[t].has_batch(batch)]
+        if not due:
+            return
 
-    with target.loading(VAULT_TABLES):
-        map_concurrently(target.spark, append, tables)
+        def write(table: VaultTable, load: Staged) -> None:
+            stored[table].write(batch, table.additions(load, row_count, stored[table].read()))
+            log.info("%s holds the load of %s", table.name, load_ts)
+
+        raw = source.delivered(entity, load_ts, load_ts)
+        with stage(entity, raw, target.as_of).shared(row_count) as load:
+            map_concurrently(target.spark, lambda table: write(table, load), due)
 
+    for load in each_load(offered_after(source, target, entity, min(marks.values()))):
+        append(*load)
+    for batches in stored.values():
+        batches.create()
 
-def load_vault(
-    source: Warehouse, target: StoredWarehouse, full_refresh: bool = False
-) -> Deliveries:
+
+def load_vault(source: Warehouse, target: StoredWarehouse, full_refresh: bool = False) -> None:
     """Bring the vault of ``target`` up to date with the raw views of ``source``.
 
     Each table takes the loads beyond its own high-water mark, oldest first, and commits each as
     one batch. So a stopped run can simply be started again, and a repeated load adds nothing.
     """
-    offered = deliveries(source)
     if full_refresh:
         refresh_vault(source, target)
     else:
-        _append_load_by_load(source, target, offered)
-    return offered
-
+        _for_all_entities(target, lambda entity: _append_load_by_load(source, target, entity))
 
-def _largest_first() -> list[VaultTable]:
-    """Event satellites take longest, so they start first and the small tables fill the gaps."""
-    tables = reversed(VAULT_TABLES.values())
-    return sorted(tables, key=lambda table: ENTITIES.index(table.entity), reverse=True)
 
-
-def load_report(vault: Warehouse, offered: Deliveries) -> DataFrame:
+def load_report(source: Warehouse, vault: Warehouse) -> DataFrame:
     """Per table and load: the rows offered, the rows added and the size of the table after it."""
-    loads = sorted(set().union(*offered.values()))
-    expected = literal_table(
-        vault.spark,
-        (
-            (name, load_ts, offered[table.entity.raw].get(load_ts, 0))
-            for name, table in VAULT_TABLES.items()
-            for load_ts in loads
-        ),
-        "table_name string, load_ts timestamp_ntz, rows_offered bigint",
-    )
-    stored = stack(
-        vault[name].selectExpr(f"'{name}' AS table_name", "load_ts") for name in VAULT_TABLES
-    )
-    added = stored.groupBy("table_name", "load_ts").agg(F.expr("count(*) AS rows_added"))
-    return (
-        expected.join(added, ["table_name", "load_ts"], "left")
-        .fillna({"rows_added": 0})
-        .selectExpr(
-            "*", "sum(rows_added) OVER (PARTITION BY table_name ORDER BY load_ts) AS rows_total"
-        )
+    views = [entity.raw for entity in ENTITIES]
+    tables = {view: source[view] for view in views} | {name: vault[name] for name in VAULT_TABLES}
+    rows = stack(rows.selectExpr(f"'{name}' AS name", "load_ts") for name, rows in tables.items())
+    loads = rows.groupBy("load_ts").pivot("name", list(tables)).count().fillna(0)
+    figures = ", ".join(f"'{name}', {t.entity.raw}, {name}" for name, t in VAULT_TABLES.items())
+    return loads.selectExpr(
+        "load_ts", f"stack({len(VAULT_TABLES)}, {figures}) AS (table_name, rows_offered, rows_added)"
+    ).selectExpr(
+        "table_name",
+        "load_ts",
+        "rows_offered",
+        "rows_added",
+        "sum(rows_added) OVER (PARTITION BY table_name ORDER BY load_ts) AS rows_total",
     )

@@ -9,6 +9,8 @@ whether any key is hot:
   a key. Each combines equal rows before it shuffles, and shuffles on more than the key.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -19,7 +21,10 @@ from strongroom.functions.hashing import hash_diff, hash_key, key_text
 from strongroom.operators.expansion import expand
 from strongroom.operators.skew import has_hot_key, with_copies
 from strongroom.operators.versions import first_per_key
-from strongroom.plans.vault.entities import Entity
+from strongroom.plans.vault.entities import CUSTOMER, Entity
+
+# A shared load gets a task for every this many rows, up to the number of shuffle partitions.
+_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,7 @@ class Staged:
     raw: DataFrame
     as_of: date
     is_skewed: bool
+    is_keyed: bool = False
 
     def where(self, condition: str) -> "Staged":
         """Some of the rows, such as one load."""
@@ -37,9 +43,35 @@ class Staged:
 
     def keyed(self) -> DataFrame:
         """The raw rows with their hash key."""
+        if self.is_keyed:
+            return self.raw
         rows = self.raw.withColumn(self.entity.hk, hash_key(self.entity.key))
         return rows if self.is_skewed else rows.repartition(self.entity.hk)
 
+    @contextmanager
+    def shared(self, row_count: int) -> Iterator["Staged"]:
+        """The same rows, read, hashed and shuffled once for all tables that are built meanwhile."""
+        rows = self.raw.withColumn(self.entity.hk, hash_key(self.entity.key))
+        if not self.is_skewed:
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartition(min(row_count // _ROWS_PER_TASK + 1, partitions), self.entity.hk)
+        try:
+            yield replace(self, raw=rows.persist(), is_keyed=True)
+        finally:
+            rows.unpersist()
+
+    def pairs(self) -> DataFrame:
+        """The earliest row of each pair of business key and customer, with ``customer_hk``."""
+        sightings = self.keyed().withColumn("customer_text", key_text(CUSTOMER.key))
+        pairs = first_per_key(sightings, [self.entity.hk, "customer_text"], self.entity.earliest)
+        return pairs.withColumn(CUSTOMER.hk, hash_key("customer_text"))
+
+    def owners(self) -> DataFrame:
+        """The links with their hub's spelling, in one pass. It gathers a key, so none may be hot."""
+        hk, key, earliest = self.entity.hk, self.entity.key, ", ".join(self.entity.earliest)
+        spelling = f"first({key}) OVER (PARTITION BY {hk} ORDER BY {earliest}) AS {key}"
+        return self.pairs().selectExpr(hk, CUSTOMER.hk, spelling)
+
     def states(self) -> DataFrame:
         """All cleaned rows with ``hash_diff``; one row may stand for several equal ``copies``."""
         entity = self.entity

@@ -8,8 +8,8 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
-from strongroom.functions.hashing import hash_key, key_text
-from strongroom.operators.combine import unseen
+from strongroom.functions.hashing import hash_key
+from strongroom.operators.combine import BROADCAST_KEYS, unseen, with_keys
 from strongroom.operators.versions import first_per_key
 from strongroom.plans.vault.entities import CUSTOMER, ENTITIES, OWNED_ENTITIES, Entity
 from strongroom.plans.vault.staging import Staged
@@ -23,23 +23,27 @@ class VaultTable(ABC):
         self.entity = entity
         self.name = name
         self.identity = identity
-        self.columns = {
-            **dict.fromkeys(identity, "string"),
-            **columns,
-            "record_source": "string",
-            "load_ts": "timestamp_ntz",
-        }
+        self.columns = {**columns, "record_source": "string", "load_ts": "timestamp_ntz"}
 
     @property
     def schema(self) -> str:
         """The stored schema."""
         return schema_of(self.columns)
 
-    def rows(self, staged: Staged, stored: DataFrame | None = None) -> DataFrame:
-        """What the staged rows add to the ``stored`` ones, or to an empty table."""
-        rows = self._select(staged)
-        if stored is not None:
-            rows = unseen(rows, stored, self.identity)
+    def rows(self, staged: Staged) -> DataFrame:
+        """What the staged rows add to an empty table."""
+        return self._as_stored(staged, self._select(staged))
+
+    def additions(self, staged: Staged, row_count: int, stored: DataFrame) -> DataFrame:
+        """What ``row_count`` staged rows add to the ``stored`` ones.
+
+        Unless they are many, only the stored rows with one of their keys take part.
+        """
+        if row_count <= BROADCAST_KEYS:
+            stored = with_keys(stored, staged.keyed().select(self.entity.hk), row_count)
+        return self._as_stored(staged, unseen(self._select(staged), stored, self.identity))
+
+    def _as_stored(self, staged: Staged, rows: DataFrame) -> DataFrame:
         if "copies" in rows.columns:
             rows = staged.one_row_per_copy(rows)
         return rows.selectExpr(*self.columns)
@@ -53,29 +57,28 @@ class Hub(VaultTable):
     """Each business key once, as its first load spelled it. Null keys share one row."""
 
     def __init__(self, entity: Entity):
-        super().__init__(entity, entity.hub, [entity.hk], {entity.key: "string"})
+        columns = dict.fromkeys([entity.hk, entity.key], "string")
+        super().__init__(entity, entity.hub, [entity.hk], columns)
 
     def _select(self, staged: Staged) -> DataFrame:
-        earliest = ["load_ts", f"{self.entity.key} NULLS LAST"]
-        return first_per_key(staged.keyed(), self.identity, earliest)
+        return first_per_key(staged.keyed(), self.identity, self.entity.earliest)
 
 
 class Link(VaultTable):
-    """Each pair of customer and business key once, unknown and null customers included."""
+    """Each pair of customer and business key once, unknown and null customers included.
+
+    Values that contain the separator can give two pairs one link hash. Each keeps its row, in one
+    load or in several, and the data tests report the clash.
+    """
 
     def __init__(self, entity: Entity):
-        ends = {CUSTOMER.hk: "string", entity.hk: "string"}
-        super().__init__(entity, entity.link, [f"{entity.link}_hk"], ends)
+        ends = [CUSTOMER.hk, entity.hk]
+        columns = dict.fromkeys([f"{entity.link}_hk", *ends], "string")
+        super().__init__(entity, entity.link, ends, columns)
 
     def _select(self, staged: Staged) -> DataFrame:
-        sightings = staged.keyed().withColumn("customer_text", key_text(CUSTOMER.key))
-        pairs = first_per_key(sightings, [self.entity.hk, "customer_text"], ["load_ts"])
-        return pairs.withColumns(
-            {
-                self.identity[0]: hash_key("customer_text", self.entity.key),
-                CUSTOMER.hk: hash_key("customer_text"),
-            }
-        )
+        link_hk = hash_key("customer_text", self.entity.key)
+        return staged.pairs().withColumn(f"{self.name}_hk", link_hk)
 
 
 class Satellite(VaultTable):
@@ -85,7 +88,9 @@ class Satellite(VaultTable):
     """
 
     def __init__(self, entity: Entity, keep_repeats: bool = True):
-        super().__init__(entity, entity.satellite, [entity.hk, "hash_diff"], entity.attributes)
+        identity = [entity.hk, "hash_diff"]
+        columns = {**dict.fromkeys(identity, "string"), **entity.attributes}
+        super().__init__(entity, entity.satellite, identity, columns)
         self.keep_repeats = keep_repeats
 
     def _select(self, staged: Staged) -> DataFrame:
@@ -99,3 +104,8 @@ VAULT_TABLES: dict[str, VaultTable] = {
     table.name: table
     for table in (*map(Hub, ENTITIES), *map(Link, OWNED_ENTITIES), *map(Satellite, ENTITIES))
 }
+
+
+def tables_of(entity: Entity) -> list[VaultTable]:
+    """An entity's satellite, link and hub, the largest first."""
+    return [table for table in reversed(VAULT_TABLES.values()) if table.entity is entity]

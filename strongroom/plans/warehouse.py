@@ -1,23 +1,28 @@
 """The two kinds of warehouse: derived from the extracts on demand, or stored as Parquet."""
 
+import json
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from strongroom.concurrency import map_concurrently
+from strongroom.functions.hashing import hash_key, key_text
+from strongroom.functions.literals import sql_list
 from strongroom.operators.combine import stack
 from strongroom.operators.profiling import summarise_tables
-from strongroom.operators.skew import has_hot_key, with_copies
+from strongroom.operators.skew import KeySample, sample_keys, with_copies
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.dimensions import DIMENSIONS
-from strongroom.plans.mart.facts import FACTS
+from strongroom.plans.mart.facts import FACTS, FACTS_BY_MONTH
+from strongroom.plans.raw.ingest import raw_table
 from strongroom.plans.raw.views import RAW_VIEWS, clean_text, typed_view
-from strongroom.plans.vault.entities import Entity
-from strongroom.plans.vault.staging import Staged, stage
+from strongroom.plans.vault.entities import CUSTOMER, Entity
+from strongroom.plans.vault.staging import Staged
 from strongroom.plans.vault.tables import VAULT_TABLES
-from strongroom.sources.batch_tables import AppendTable
+from strongroom.sources.batch_tables import AppendTable, load_batch
 from strongroom.sources.catalog import EXTRACTS
 from strongroom.sources.files import Folder
 from strongroom.sources.scratch import scratch_folder
@@ -26,6 +31,8 @@ MART_TABLES = DIMENSIONS | FACTS
 LAYERS = {"raw": list(EXTRACTS), "curated": list(VAULT_TABLES), "mart": list(MART_TABLES)}
 
 _LOADING_FILE = "curated/_LOADING"
+_WITHDRAWN_FOLDER = "withdrawn/loads"
+_SCHEMA_FILE = "_SCHEMA"
 
 
 class DerivedWarehouse(Warehouse):
@@ -62,12 +69,21 @@ class DerivedWarehouse(Warehouse):
     def _stage(self, entity: Entity) -> Staged:
         return Staged(entity, self[entity.raw], self.as_of, self.is_skewed(entity))
 
-    def _has_hot_key(self, entity: Entity) -> bool:
-        return stage(entity, self[entity.raw], self.as_of).is_skewed
+    def _sample_keys(self, entity: Entity) -> KeySample:
+        return sample_keys(self[entity.raw], key_text(entity.key))
+
+    def sample_customers(self, entity: Entity) -> KeySample:
+        return sample_keys(self[entity.raw], hash_key(CUSTOMER.key))
 
     def versions(self, entity: Entity) -> DataFrame:
         return self._stage(entity).versions()
 
+    def states(self, entity: Entity) -> DataFrame:
+        return entity.clean(self[entity.raw], self.as_of)
+
+    def owners(self, entity: Entity) -> DataFrame:
+        return super().owners(entity) if self.is_skewed(entity) else self._stage(entity).owners()
+
 
 class StoredWarehouse(Warehouse):
     """The tables in the folders ``raw``, ``curated`` and ``mart`` below ``root``.
@@ -103,28 +119,51 @@ class StoredWarehouse(Warehouse):
         return all(self.vault_table(table).batches() for table in VAULT_TABLES)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if extract := EXTRACTS.get(table):
-            return self.spark.read.schema(extract.schema).parquet(self.path(table))
         if extract := RAW_VIEWS.get(table):
             return typed_view(self[extract.name], extract)
-        if table in VAULT_TABLES:
-            stored = self.vault_table(table)
-            if not stored.batches():
-                raise FileNotFoundError(f"{table} has not been loaded in {self.root}")
-            return stored.read()
-        return self.spark.read.parquet(self.path(table))
-
-    def _has_hot_key(self, entity: Entity) -> bool:
+        if table in MART_TABLES:
+            return self.with_months(table).drop("month_id")
+        return self._loaded(table).read()
+
+    def with_months(self, table: str) -> DataFrame:
+        """A mart table. One that is stored by month has ``month_id``, such as 202403, to prune by."""
+        folder, reader = Folder(self.spark, self.path(table)), self.spark.read
+        if table in FACTS_BY_MONTH and folder.has(_SCHEMA_FILE):
+            reader = reader.schema(StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE))))
+        return reader.parquet(folder.path)
+
+    def _batches(self, table: str) -> AppendTable:
+        if extract := EXTRACTS.get(table):
+            return raw_table(self.spark, self.raw_zone, extract)
+        return self.vault_table(table)
+
+    def _loaded(self, table: str) -> AppendTable:
+        stored = self._batches(table)
+        if not stored.batches():
+            raise FileNotFoundError(f"{table} has not been loaded in {self.root}")
+        return stored
+
+    def _delivered_on(self, entity: Entity, first: date, last: date) -> DataFrame:
+        extract = RAW_VIEWS[entity.raw]
+        stored = self._loaded(extract.name)
+        days = {day for day in stored.partitions() if str(first) <= day <= str(last)}
+        return typed_view(stored.read(days), extract)
+
+    def _sample_keys(self, entity: Entity) -> KeySample:
         tables = (table for table in (entity.satellite, entity.link) if table in VAULT_TABLES)
         keys = stack(self.vault_table(table).read().select(entity.hk) for table in tables)
-        return has_hot_key(keys, keys[entity.hk])
+        return sample_keys(keys, keys[entity.hk])
+
+    def sample_customers(self, entity: Entity) -> KeySample:
+        links = self[entity.link]
+        return sample_keys(links, links[CUSTOMER.hk])
 
     def versions(self, entity: Entity) -> DataFrame:
         return with_copies(self[entity.satellite], combine=False)
 
     def _loading(self) -> set[str]:
         root = Folder(self.spark, self.root)
-        return set(root.read_text(_LOADING_FILE).split()) if root.has(_LOADING_FILE) else set()
+        return set(root.read_text(_LOADING_FILE).splitlines() if root.has(_LOADING_FILE) else ())
 
     @contextmanager
     def loading(self, tables: Collection[str]) -> Iterator[None]:
@@ -138,10 +177,30 @@ class StoredWarehouse(Warehouse):
         if tables := self._loading():
             raise RuntimeError(f"finish loading {', '.join(sorted(tables))} first")
 
+    def mark_withdrawn(self, load_ts: datetime) -> None:
+        """Keep a load out of the vault from now on."""
+        Folder(self.spark, f"{self.root}/{_WITHDRAWN_FOLDER}").write_text(load_batch(load_ts))
+
+    def withdrawn_loads(self) -> list[datetime]:
+        """The loads that are kept out of the vault, oldest first."""
+        names = Folder(self.spark, f"{self.root}/{_WITHDRAWN_FOLDER}").glob("*")
+        return [datetime.strptime(name, "%Y%m%dT%H%M%S%f") for name in names]
+
+    def without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """The rows of all loads but the withdrawn ones."""
+        loads = self.withdrawn_loads()
+        return rows.where(f"load_ts NOT IN {sql_list(loads)}") if loads else rows
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as the whole content of a table."""
-        if table in VAULT_TABLES:
-            self.vault_table(table).replace(rows)
+        if table not in MART_TABLES:
+            self._batches(table).replace(rows)
+        elif table in FACTS_BY_MONTH:
+            rows = rows.selectExpr("*", "int(date_id div 100) AS month_id")
+            writer = rows.write.partitionBy("month_id").option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").parquet(self.path(table))
+            # Without rows there are no partitions, and so no file that would tell the columns.
+            Folder(self.spark, self.path(table)).write_text(_SCHEMA_FILE, rows.schema.json())
         else:
             rows.write.mode("overwrite").parquet(self.path(table))
 

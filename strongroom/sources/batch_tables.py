@@ -6,21 +6,29 @@ Each batch is an ordinary Spark write to a folder of its own, followed by a mark
     <table>/batch=<name>/_COMMITTED
 
 Readers take only marked batches, so a batch appears whole or not at all, and a marked batch is
-never written again. Nothing is renamed, so this holds on object stores too. A table has one
-writer at a time.
+never written again. A batch that rewrites others lists them, and its marker retires them. Nothing
+is renamed, so this holds on object stores too. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Iterable
+import json
+import math
+from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strongroom.operators.versions import first_per_key
 from strongroom.sources.files import Folder
 from strongroom.sources.inputs import literal_table
 
 MARKER = "_COMMITTED"
+TARGET_FILE_BYTES = 128 << 20
+
+_RETIRED, _LOADS = "_RETIRED", "_LOADS"
+_REWRITE = "rewrite"
 
 
 def load_batch(load_ts: datetime) -> str:
@@ -49,13 +57,28 @@ class BatchTable:
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
 
+    def _marked(self, pattern: str = "*") -> list[str]:
+        return [_values(path)[0] for path in self._folder.glob(f"batch={pattern}/{MARKER}")]
+
+    def _retired(self, marked: Sequence[str]) -> set[str]:
+        """The batches that were rewritten. The newest rewrite lists all of them."""
+        newest = max((batch for batch in marked if batch.startswith(_REWRITE)), default=None)
+        return set(self._folder.read_text(f"batch={newest}/{_RETIRED}").split() if newest else ())
+
     def batches(self) -> list[str]:
-        """The names of the committed batches, in order."""
-        return [_values(path)[0] for path in self._folder.glob(f"batch=*/{MARKER}")]
+        """The names of the batches that make up the table now, in order."""
+        marked = self._marked()
+        return sorted(set(marked) - self._retired(marked))
+
+    def history(self) -> set[str]:
+        """The names of all batches that were ever added, whether or not they were rewritten."""
+        marked = self._marked()
+        return {name for name in {*marked, *self._retired(marked)} if not name.startswith(_REWRITE)}
 
     def has_batch(self, batch: str) -> bool:
-        """Whether a batch is committed."""
-        return self._folder.has(f"batch={batch}/{MARKER}")
+        """Whether a batch was ever committed."""
+        is_marked = self._folder.has(f"batch={batch}/{MARKER}")
+        return is_marked or batch in self._retired(self._marked(f"{_REWRITE}*"))
 
     def partitions(self, batch: str = "*") -> set[str]:
         """The partitions that one batch, or any batch, has written."""
@@ -65,32 +88,91 @@ class BatchTable:
         """The partitions that rows fall into."""
         return {name for (name,) in rows.select(self.partition_by).distinct().collect()}
 
-    def write(self, batch: str, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """Write and commit a batch, unless it is committed already.
+    def by_partition(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition gets few files; a large one is still split."""
+        return rows.withColumn("part", self.partition_by).hint("rebalance", "part")
+
+    def file_sizes(self, batch: str) -> list[int]:
+        """The bytes of each data file of a batch."""
+        level = "" if self.partition_by is None else "part=*/"
+        return self._folder.sizes(f"batch={batch}/{level}*.parquet")
+
+    def write(self, batch: str, rows: DataFrame) -> None:
+        """Write and commit a batch, unless it was committed before."""
+        if not self.has_batch(batch):
+            self._save(rows, f"batch={batch}")
+            self._commit(batch)
 
-        ``partitions`` count as written by the batch even if none of its rows falls into them.
+    def rewrite(self, batches: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some batches. A reader sees those or these, never both.
+
+        Replaced folders are deleted if this run wrote them, and else left to their owner.
         """
-        if self.has_batch(batch):
-            return
-        rows = rows.selectExpr(*self.schema.names)
-        writer = rows.write
-        if self.partition_by is not None:
-            writer = rows.withColumn("part", self.partition_by).write.partitionBy("part")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            f"{self._folder.path}/batch={batch}"
-        )
-        for partition in partitions:
-            self._folder.make(f"batch={batch}/part={partition}")
+        marked = self._marked()
+        retired = self._retired(marked)
+        batch = f"{_REWRITE}{len(retired.union(marked)):012}"
+        self._save(rows, f"batch={batch}")
+        self._folder.write_text(f"batch={batch}/{_RETIRED}", "\n".join(retired.union(batches)))
         self._commit(batch)
+        for replaced in batches:
+            self._folder.remove_if_own(f"batch={replaced}")
+
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the batches of small files into files of about ``file_bytes``; no row changes."""
+        small = {}
+        for batch in self.batches():
+            sizes = self.file_sizes(batch)
+            # Files of different partitions cannot be merged, so there the whole batch counts.
+            files = max(len(sizes), 1) if self.partition_by is None else 1
+            if sum(sizes) / files < file_bytes / 2:
+                small[batch] = sizes
+        files = max(math.ceil(sum(map(sum, small.values())) / file_bytes), 1)
+        if files < sum(map(len, small.values())):
+            rows = self._condensed(self.read_batches(small))
+            if self.partition_by is None:
+                self.rewrite(small, rows.coalesce(files))
+            elif len(small) > 1:
+                self.rewrite(small, self.by_partition(rows))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that new readers no longer use, for the owner's housekeeping."""
+        marked = self._marked()
+        unused = sorted(self._retired(marked).intersection(marked))
+        return [f"{self._folder.path}/batch={batch}" for batch in unused]
+
+    def read_batches(self, batches: Iterable[str]) -> DataFrame:
+        """The rows of some committed batches, as they are stored."""
+        return self._read(f"batch={batch}" for batch in batches)
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        """What a compaction has to keep of stored rows."""
+        return rows
+
+    def _save(self, rows: DataFrame, folder: str, **levels: Column) -> None:
+        if self.partition_by is not None:
+            levels["part"] = self.partition_by
+        self._folder.make(folder)
+        writer = rows.selectExpr(*self.schema.names).withColumns(levels).write.partitionBy(*levels)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self._folder.path}/{folder}")
 
     def _commit(self, batch: str) -> None:
         self._folder.write_text(f"batch={batch}/{MARKER}")
 
     def _written(self, batch: str = "*") -> list[list[str]]:
-        """The committed pairs of batch and partition, oldest batch first."""
-        committed = set(self.batches())
+        """The current pairs of batch and partition."""
+        current = set(self.batches())
         pairs = map(_values, self._folder.glob(f"batch={batch}/part=*"))
-        return [pair for pair in pairs if pair[0] in committed]
+        return [pair for pair in pairs if pair[0] in current]
+
+    def _stored(self, partitions: Collection[str] | None) -> DataFrame:
+        if partitions is None:
+            return self.read_batches(self.batches())
+        return self._read(
+            f"batch={batch}/part={partition}"
+            for batch, partition in self._written()
+            if partition in partitions
+        )
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._folder.path}/{folder}" for folder in folders]
@@ -104,17 +186,23 @@ class AppendTable(BatchTable):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        if partitions is None:
-            return self._read(f"batch={batch}" for batch in self.batches())
-        return self._read(
-            f"batch={batch}/part={partition}"
-            for batch, partition in self._written()
-            if partition in partitions
-        )
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one committed batch added."""
-        return self._read([f"batch={batch}"])
+        return self._stored(partitions)
+
+    def load_range(self, batch: str) -> list[datetime]:
+        """The oldest and newest ``load_ts`` of a batch, if it has rows. It is scanned only once."""
+        note = f"batch={batch}/{_LOADS}"
+        if self._folder.has(note):
+            with suppress(json.JSONDecodeError):
+                return list(map(datetime.fromisoformat, json.loads(self._folder.read_text(note))))
+        (ends,) = self.read_batches([batch]).selectExpr("min(load_ts)", "max(load_ts)").collect()
+        ends = list(filter(None, ends))
+        self._folder.write_text(note, json.dumps([end.isoformat() for end in ends]))
+        return ends
+
+    def newest_load(self) -> datetime:
+        """The table's high-water mark; the beginning of time while it is empty."""
+        ends = (end for batch in self.batches() for end in self.load_range(batch))
+        return max(ends, default=datetime.min)
 
     def create(self) -> None:
         """Make the table exist, with no rows, unless it has a batch already."""
@@ -122,40 +210,64 @@ class AppendTable(BatchTable):
             self._commit("empty")
 
     def append(self, rows: DataFrame) -> None:
-        """Commit rows as the next batch, for a writer that has no name for it."""
-        self.write(f"run{len(self.batches()):012}", rows)
+        """Commit rows as the next batch, for a writer that has no name for it.
+
+        No rows add no batch to a table that exists.
+        """
+        history = self.history()
+        rows = rows.persist() if history else rows
+        try:
+            if not history or rows.count():
+                self.write(f"run{len(history):012}", rows.hint("rebalance") if history else rows)
+        finally:
+            rows.unpersist()
 
     def replace(self, rows: DataFrame) -> None:
-        """Start an unpartitioned table over, with ``rows`` as its only batch."""
-        rows = rows.selectExpr(*self.schema.names).withColumn("batch", F.lit("full"))
-        writer = rows.write.partitionBy("batch").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._folder.path)
+        """Start the table over, with ``rows`` as its only batch."""
+        self._save(rows, "", batch=F.lit("full"))
         self._commit("full")
 
 
-class MergeTable(BatchTable):
-    """A partitioned table that is updated in place: a batch restates the partitions it writes.
+class ChangeTable(BatchTable):
+    """A table with a key, whose batches hold only the rows that changed; a key's newest row counts.
 
-    Other partitions stay where they are, and so do the restated folders, which a running reader
-    may still need.
+    The key is never null and must decide a row's partition. ``compact`` folds the changes together.
     """
 
-    def _newest(self) -> dict[str, str]:
-        return {partition: batch for batch, partition in self._written()}
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Column | None = None,
+    ):
+        schema += ", change_no bigint, is_deleted boolean"
+        super().__init__(spark, path, schema, partition_by)
+        self.key = list(key)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions."""
-        return self._read(
-            f"batch={batch}/part={partition}"
-            for partition, batch in self._newest().items()
-            if partitions is None or partition in partitions
-        )
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, ["change_no DESC"])
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer use, for the owner's housekeeping."""
-        newest = self._newest()
-        return [
-            f"{self._folder.path}/batch={batch}/part={partition}"
-            for batch, partition in self._written()
-            if batch != newest[partition]
-        ]
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, or those of some partitions.
+
+        ``choose`` picks rows by their key columns first, so that only those are shuffled.
+        """
+        rows = choose(self._stored(partitions))
+        if len(self.history()) > 1:
+            rows = self._condensed(rows)
+        return rows.where("NOT is_deleted").selectExpr(*self.schema.names[:-2])
+
+    def upsert(self, batch: str, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        """Commit rows with distinct keys. Rows of ``instead_of`` whose key they lack are deleted."""
+        changes = rows.withColumn("is_deleted", F.lit(False))
+        if instead_of is not None:
+            changes = changes.unionByName(instead_of.withColumn("is_deleted", F.lit(True)))
+            changes = first_per_key(changes, self.key, ["is_deleted"])
+        changes = changes.withColumn("change_no", F.lit(len(self.history())).cast("bigint"))
+        self.write(batch, changes if self.partition_by is None else self.by_partition(changes))

@@ -1,9 +1,13 @@
 """The CSV dialect of landing folders and exports, in which any text survives unchanged."""
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strongroom.sources.files import Folder
+from strongroom.concurrency import map_concurrently
+from strongroom.sources.files import Folder, literal_path
 
 _DIALECT = {
     "header": "true",
@@ -30,6 +34,8 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+_HEADER_BYTES = 1 << 16
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table as a folder of CSV files, in place of its earlier export."""
@@ -44,3 +50,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def has_csv(spark: SparkSession, path: str) -> bool:
     """Whether the folder exists and holds a ``.csv`` file."""
     return Folder(spark, path).has_match("*.csv")
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The ``.csv`` files of a folder by their column names, in lower case; empty files have none."""
+    folder = Folder(spark, path)
+
+    def header(name: str) -> tuple[str, ...]:
+        start = folder.read_start(name, _HEADER_BYTES).decode("utf-8-sig", "replace")
+        records = filter(None, csv.reader(io.StringIO(start, newline=""), escapechar="\\"))
+        return tuple(column.strip().lower() for column in next(records, ()))
+
+    names, groups = folder.glob("*.csv"), {}
+    for name, columns in zip(names, map_concurrently(spark, header, names)):
+        groups.setdefault(columns, []).append(literal_path(f"{folder.path}/{name}"))
+    return groups

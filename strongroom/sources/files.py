@@ -4,6 +4,23 @@ import re
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has created. No others are ever removed.
+_made_here: set[str] = set()
+
+
+def literal_path(path: str) -> str:
+    """A path in which no character is taken for a glob pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files below some paths; none is opened."""
+    if not paths:
+        return ""
+    files = spark.read.load(list(map(literal_path, paths)), "binaryFile", recursiveFileLookup=True)
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return files.selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]
+
 
 class Folder:
     """A folder, reached through Hadoop so that local, HDFS and object store paths all work."""
@@ -27,8 +44,8 @@ class Folder:
         return self._file_system.exists(self._child(name))
 
     def _matches(self, pattern: str):
-        literal_path = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        return self._file_system.globStatus(self._hadoop_path(f"{literal_path}/{pattern}")) or ()
+        full_pattern = self._hadoop_path(f"{literal_path(self.path)}/{pattern}")
+        return self._file_system.globStatus(full_pattern) or ()
 
     def has_match(self, pattern: str) -> bool:
         """Whether anything here matches a glob pattern."""
@@ -40,9 +57,29 @@ class Folder:
         paths = (match.getPath().toString() for match in self._matches(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes of each file that matches a glob pattern."""
+        return [match.getLen() for match in self._matches(pattern)]
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
-        self._file_system.mkdirs(self._child(name))
+        if not self.has(name):
+            self._file_system.mkdirs(self._child(name))
+            _made_here.add(f"{self.path}/{name}")
+
+    def remove_if_own(self, name: str) -> None:
+        """Delete a subfolder if this run made it; leave any other alone."""
+        if f"{self.path}/{name}" in _made_here:
+            self._file_system.delete(self._child(name), True)
+            _made_here.remove(f"{self.path}/{name}")
+
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._file_system.open(self._child(name))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

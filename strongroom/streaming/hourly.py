@@ -1,13 +1,16 @@
 """Running transaction volumes per hour and currency."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.calendar import start_of_hour
 from strongroom.functions.money import currency_code, total
+from strongroom.operators.combine import with_keys
 from strongroom.plans.base import reporting_date
 from strongroom.plans.vault.entities import TRANSACTION
-from strongroom.sources.batch_tables import AppendTable, MergeTable
+from strongroom.sources.batch_tables import AppendTable, BatchTable, ChangeTable
 from strongroom.streaming.jobs import Period, PeriodJob, log_new_rows
 
 
@@ -16,7 +19,7 @@ class HourlyVolumes(PeriodJob):
 
     name = "transaction_hourly"
 
-    def __init__(self, spark: SparkSession, root: str, period: Period = "month"):
+    def __init__(self, spark: SparkSession, root: str, period: Period = "day"):
         super().__init__(spark, root, period)
         self.versions = AppendTable(
             spark,
@@ -25,14 +28,18 @@ class HourlyVolumes(PeriodJob):
             "currency_code string, trans_amount decimal(18,2)",
             self.period_of("hour_start"),
         )
-        self.hours = MergeTable(
+        self.hours = ChangeTable(
             spark,
             f"{self.folder}/hours",
             "hour_start timestamp_ntz, currency_code string, version_count bigint, "
             "unpriced_count bigint, amount_total decimal(38,2), max_amount decimal(18,2)",
+            ["hour_start", "currency_code"],
             self.period_of("hour_start"),
         )
 
+    def tables(self) -> list[BatchTable]:
+        return [self.versions, self.hours]
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         cleaned = TRANSACTION.clean(raw, reporting_date(self.spark))
         versions = TRANSACTION.with_hashes(cleaned).select(
@@ -54,8 +61,9 @@ class HourlyVolumes(PeriodJob):
             "trans_amount AS amount_total",
             "trans_amount AS max_amount",
         )
+        touched = partial(with_keys, keys=new.select(self.hours.key), key_count=new.count())
         restated = (
-            self.hours.read(self.versions.partitions(batch))
+            self.hours.read(self.versions.partitions(batch), touched)
             .unionByName(additions)
             .groupBy("hour_start", "currency_code")
             .agg(
@@ -65,7 +73,7 @@ class HourlyVolumes(PeriodJob):
                 F.expr("max(max_amount) AS max_amount"),
             )
         )
-        self.hours.write(batch, restated)
+        self.hours.upsert(batch, restated)
 
     def result(self) -> DataFrame:
         return self.hours.read()

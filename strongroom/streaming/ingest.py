@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from strongroom.concurrency import map_concurrently
-from strongroom.operators.combine import with_keys
 from strongroom.plans.raw.views import typed_view
 from strongroom.plans.vault.entities import Entity
-from strongroom.plans.vault.staging import stage
+from strongroom.plans.vault.staging import Staged, stage
 from strongroom.plans.vault.tables import Hub, Link, Satellite, VaultTable
 from strongroom.plans.warehouse import StoredWarehouse
+from strongroom.sources.batch_tables import BatchTable
 from strongroom.sources.catalog import Extract
 from strongroom.sources.inputs import literal_table
 from strongroom.streaming.jobs import BatchwiseJob, StreamJob
@@ -42,19 +42,26 @@ class VaultIngest(BatchwiseJob):
         super().__init__(spark, root)
         self.entity = entity
         self.warehouse = StoredWarehouse(spark, root)
+        self._definitions = (Hub(entity), Link(entity), Satellite(entity, keep_repeats=False))
+
+    def tables(self) -> list[BatchTable]:
+        return [self.warehouse.vault_table(table.name) for table in self._definitions]
+
+    def prepare(self, raw: DataFrame) -> DataFrame:
+        return self.warehouse.without_withdrawn(raw)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         row_count = rows.count()
-        staged = stage(self.entity, rows, self.warehouse.as_of)
-        keys = staged.keyed().select(self.entity.hk).distinct()
 
-        def append(table: VaultTable) -> None:
+        def append(table: VaultTable, staged: Staged) -> None:
             stored = self.warehouse.vault_table(table.name)
-            stored.append(table.rows(staged, with_keys(stored.read(), keys, row_count)))
+            stored.append(table.additions(staged, row_count, stored.read()))
 
-        tables = (Hub(self.entity), Link(self.entity), Satellite(self.entity, keep_repeats=False))
-        with self.warehouse.loading([table.name for table in tables]):
-            map_concurrently(self.spark, append, tables)
+        with (
+            self.warehouse.loading([table.name for table in self._definitions]),
+            stage(self.entity, rows, self.warehouse.as_of).shared(row_count) as staged,
+        ):
+            map_concurrently(self.spark, lambda table: append(table, staged), self._definitions)
 
     def result(self) -> DataFrame:
         return self.warehouse.vault_table(self.entity.satellite).read()

@@ -1,7 +1,9 @@
 """What all streaming jobs share: a checkpoint beside their tables, and batches that can replay."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strongroom.functions.literals import sql_literal
-from strongroom.operators.combine import unseen
-from strongroom.sources.batch_tables import AppendTable, stream_batch
+from strongroom.operators.combine import unseen, with_keys
+from strongroom.sources.batch_tables import AppendTable, BatchTable, stream_batch
 
 Period = Literal["month", "day"]
 
+# A job merges the small batches of its tables after this many micro-batches.
+COMPACT_EVERY = 50
+
 _PERIOD_WIDTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
 
@@ -57,12 +62,21 @@ class BatchwiseJob(StreamJob):
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch."""
+        batch = stream_batch(batch_id)
+        # A replayed batch reads back what it has already written, so that must not be merged yet.
+        if batch_id % COMPACT_EVERY == 0 and not any(t.has_batch(batch) for t in self.tables()):
+            for table in self.tables():
+                table.compact()
         rows = self.prepare(raw).persist()
         try:
-            self.apply(rows, stream_batch(batch_id))
+            self.apply(rows, batch)
         finally:
             rows.unpersist()
 
+    @abstractmethod
+    def tables(self) -> list[BatchTable]:
+        """The tables that the job writes."""
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         """Reduce a batch, row by row, to what the job needs; that is cached while it is applied."""
         return raw
@@ -93,8 +107,25 @@ def log_new_rows(log: AppendTable, batch: str, rows: DataFrame, identity: list[s
     """Append the different rows that the log has not seen, and return them as stored.
 
     The ``identity`` columns are never null and must cover a row's time. A repeat then falls into
-    the period of its original, and only the periods of this batch are searched.
+    the period of its original, so only the periods of this batch are scanned, and of those only the
+    rows that hash like one of the batch are shuffled.
+    """
+    seen = log.read(log.partitions_of(rows) if log.batches() else ())
+    if log.batches():
+        digest = F.xxhash64(*identity).alias("digest")
+        seen = with_keys(seen.select("*", digest), rows.select(digest), rows.count())
+    log.write(batch, log.by_partition(unseen(rows.dropDuplicates(identity), seen, identity)))
+    return log.read_batches([batch])
+
+
+def around(rows: DataFrame, time: str, reaches: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that narrows a table to the customers of some rows, and to the times near theirs.
+
+    ``reaches`` is a condition on ``first_time`` and ``last_time``, between which a customer's rows
+    lie. The filter takes any table with a ``customer_number``.
     """
-    seen = log.read(log.partitions_of(rows))
-    log.write(batch, unseen(rows.dropDuplicates(identity), seen, identity))
-    return log.read_batch(batch)
+    spans = rows.groupBy(F.expr("customer_number AS touched")).agg(
+        F.expr(f"min({time}) AS first_time"), F.expr(f"max({time}) AS last_time")
+    )
+    near = F.expr(f"customer_number = touched AND {reaches}")
+    return partial(with_keys, keys=spans, key_count=rows.count(), on=near)

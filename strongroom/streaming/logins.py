@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.parsing import parse_timestamp
 from strongroom.operators.timeline import latest_within
-from strongroom.sources.batch_tables import AppendTable, MergeTable
-from strongroom.streaming.jobs import Period, PeriodJob
+from strongroom.sources.batch_tables import AppendTable, BatchTable, ChangeTable
+from strongroom.streaming.jobs import Period, PeriodJob, around
 
 LOGIN = "LOGIN"
 LOGIN_VALID_MINUTES = 30
 
+_VALID = f"INTERVAL {LOGIN_VALID_MINUTES} MINUTES"
+
 
 def logins_and_transactions(transactions: DataFrame, events: DataFrame) -> DataFrame:
     """Merge the two raw streams into the one that ``LoginMatch`` takes; a login has no id."""
@@ -28,7 +30,7 @@ class LoginMatch(PeriodJob):
 
     name = "transaction_login_match"
 
-    def __init__(self, spark: SparkSession, root: str, period: Period = "month"):
+    def __init__(self, spark: SparkSession, root: str, period: Period = "day"):
         super().__init__(spark, root, period)
         self.logins = AppendTable(
             spark,
@@ -36,14 +38,18 @@ class LoginMatch(PeriodJob):
             "customer_number string, login_timestamp timestamp_ntz, period string",
             F.col("period"),
         )
-        self.matches = MergeTable(
+        self.matches = ChangeTable(
             spark,
             f"{self.folder}/matches",
             "txn_id string, customer_number string, trans_timestamp timestamp_ntz, "
             "login_timestamp timestamp_ntz, is_unmatched int",
+            ["txn_id", "customer_number", "trans_timestamp"],
             self.period_of("trans_timestamp"),
         )
 
+    def tables(self) -> list[BatchTable]:
+        return [self.logins, self.matches]
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         rows = raw.withColumns(
             {"customer_number": F.upper("customer_number"), "time": parse_timestamp("time")}
@@ -52,27 +58,32 @@ class LoginMatch(PeriodJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         # A login is filed under every period in which it is valid, so each period stands alone.
-        valid_in = F.array(
-            self.period_of("time"),
-            self.period_of(f"time + INTERVAL {LOGIN_VALID_MINUTES} MINUTES"),
-        )
+        valid_in = F.array(self.period_of("time"), self.period_of(f"time + {_VALID}"))
         logins = rows.where("txn_id IS NULL").distinct()
         logins = logins.withColumn("period", F.explode(F.array_distinct(valid_in)))
-        self.logins.write(batch, logins.withColumnRenamed("time", "login_timestamp"))
+        logins = logins.withColumnRenamed("time", "login_timestamp")
+        self.logins.write(batch, self.logins.by_partition(logins))
 
+        # Of the stored transactions, only those that a new login can reach are matched again.
+        reached = f"trans_timestamp BETWEEN first_time AND last_time + {_VALID}"
+        after_logins = around(self.logins.read_batches([batch]), "login_timestamp", reached)
+        periods = self.logins.partitions(batch)
+        touched = self.matches.read(periods, after_logins)
         new = rows.where("txn_id IS NOT NULL").withColumnRenamed("time", "trans_timestamp")
-        periods = self.logins.partitions(batch) | self.matches.partitions_of(new)
-        transactions = self.matches.read(periods).select(new.columns).unionByName(new).distinct()
+        transactions = touched.select(new.columns).unionByName(new)
+
+        reaching = f"login_timestamp BETWEEN first_time - {_VALID} AND last_time"
+        before_transactions = around(transactions, "trans_timestamp", reaching)
         matched = latest_within(
-            transactions,
-            self.logins.read(periods),
+            transactions.distinct(),
+            before_transactions(self.logins.read(periods | self.matches.partitions_of(new))),
             "customer_number",
             "trans_timestamp",
             "login_timestamp",
             LOGIN_VALID_MINUTES,
         )
         flagged = matched.selectExpr("*", "int(login_timestamp IS NULL) AS is_unmatched")
-        self.matches.write(batch, flagged)
+        self.matches.upsert(batch, flagged)
 
     def result(self) -> DataFrame:
         return self.matches.read()

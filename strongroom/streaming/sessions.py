@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.functions.literals import sql_list
 from strongroom.operators.timeline import merge_sessions
 from strongroom.plans.base import reporting_date
 from strongroom.plans.mart.activity import INTERNAL_TRANSFER
 from strongroom.plans.vault.entities import ACTIVITY
-from strongroom.sources.batch_tables import AppendTable, MergeTable
-from strongroom.streaming.jobs import Period, PeriodJob, log_new_rows
+from strongroom.sources.batch_tables import AppendTable, BatchTable, ChangeTable
+from strongroom.streaming.jobs import Period, PeriodJob, around, log_new_rows
 
 GAP_MINUTES = 30
 
@@ -16,7 +15,7 @@ _GAP = f"INTERVAL {GAP_MINUTES} MINUTES"
 
 
 class ActivitySessions(PeriodJob):
-    """Merge each batch's new events into the stored sessions; old events are not read again.
+    """Merge each batch's new events into the sessions near them; old events are not read again.
 
     A session is stored under the period in which it times out. No later event can change it, so
     a batch never looks at periods before its own earliest one.
@@ -24,7 +23,7 @@ class ActivitySessions(PeriodJob):
 
     name = "activity_sessions"
 
-    def __init__(self, spark: SparkSession, root: str, period: Period = "month"):
+    def __init__(self, spark: SparkSession, root: str, period: Period = "day"):
         super().__init__(spark, root, period)
         self.events = AppendTable(
             spark,
@@ -32,14 +31,18 @@ class ActivitySessions(PeriodJob):
             "customer_number string, time timestamp_ntz, marked_id string, marked_name string",
             self.period_of("time"),
         )
-        self.sessions = MergeTable(
+        self.sessions = ChangeTable(
             spark,
             f"{self.folder}/sessions",
             "customer_number string, session_start timestamp_ntz, session_end timestamp_ntz, "
             "event_count bigint, transfer_internal_count bigint",
+            ["customer_number", "session_start", "session_end"],
             self.period_of(f"session_end + {_GAP}"),
         )
 
+    def tables(self) -> list[BatchTable]:
+        return [self.events, self.sessions]
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         # The mark tells null from empty text, so that plain equality finds a repeated event.
         events = ACTIVITY.clean(raw, reporting_date(self.spark)).selectExpr(
@@ -50,23 +53,6 @@ class ActivitySessions(PeriodJob):
         )
         return events.dropna(subset=["customer_number", "time"])
 
-    def _periods_to_restate(self, event_periods: set[str]) -> set[str]:
-        """The periods that hold a session which an event of these periods may join."""
-        if not event_periods:
-            return set()
-        earliest = min(event_periods)
-        candidates = self.sessions.read({p for p in self.sessions.partitions() if p >= earliest})
-        spans = candidates.withColumns(
-            {
-                "opens": self.period_of(f"session_start - {_GAP}"),
-                "closes": self.sessions.partition_by,
-            }
-        )
-        periods = f"array{sql_list(sorted(event_periods))}"
-        return self.sessions.partitions_of(
-            spans.where(f"exists({periods}, period -> period BETWEEN opens AND closes)")
-        )
-
     def apply(self, rows: DataFrame, batch: str) -> None:
         single_events = log_new_rows(self.events, batch, rows, rows.columns).selectExpr(
             "customer_number",
@@ -75,12 +61,14 @@ class ActivitySessions(PeriodJob):
             "1L AS event_count",
             f"bigint(marked_name = '={INTERNAL_TRANSFER}') AS transfer_internal_count",
         )
-        periods = self._periods_to_restate(self.events.partitions(batch))
-        periods |= self.sessions.partitions_of(single_events)
-        spans = self.sessions.read(periods).unionByName(single_events)
+        reaches = f"first_time < session_end + {_GAP} AND session_start < last_time + {_GAP}"
+        earliest = min(self.events.partitions(batch), default=None)
+        periods = {period for period in self.sessions.partitions() if earliest and period >= earliest}
+        touched = self.sessions.read(periods, around(single_events, "session_start", reaches))
+        spans = touched.unionByName(single_events)
         counters = ["event_count", "transfer_internal_count"]
         merged = merge_sessions(spans, "customer_number", GAP_MINUTES, counters)
-        self.sessions.write(batch, merged, periods)
+        self.sessions.upsert(batch, merged, instead_of=touched)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

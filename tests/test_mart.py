@@ -143,3 +143,30 @@ def test_a_late_event_or_link_restates_only_its_month(spark, inputs, target):
         ),
         [("c1", "2024-01", APR, 0, 0), ("c1", "2024-02", APR, 1, 1), ("c2", "2024-02", JUL, 0, 0)],
     )
+
+
+def test_events_wait_for_their_customer_and_follow_its_current_version(spark, inputs, target):
+    events = [event("e1", "2024-01-05"), event("e2", "2024-02-05", customer="late")]
+    first = [{"customer_number": "c1"}]
+    later = [{"customer_number": number, "sms": "Y", "load_ts": JUL} for number in ("c1", "late")]
+    for customers in (first, first + later):
+        vault = DerivedWarehouse(spark, inputs(base_customer=customers, base_activity=events))
+        rebuilt, months = vault["fact_activity_monthly"], MonthlyActivity(spark, target)
+        assert_rows(months.catch_up(vault).select(rebuilt.columns), rebuilt)
+    assert rebuilt.count() == 2
+
+
+@pytest.mark.parametrize(
+    "maintained, table, key, changed, rows_written",
+    [
+        (CurrentTransactions, "base_transaction", "txn_id", "currency", 1),
+        (CustomerHistory, "base_customer", "customer_number", "sms", 2),
+    ],
+)
+def test_one_correction_writes_only_its_own_rows(
+    spark, inputs, target, maintained, table, key, changed, rows_written
+):
+    rows = [*({key: f"k{n}"} for n in range(5000)), {key: "k7", changed: "X", "load_ts": JUL}]
+    merged = maintained(spark, target)
+    merged.catch_up(DerivedWarehouse(spark, inputs(**{table: rows})))
+    assert merged.stored.read_batches(merged.stored.batches()[-1:]).count() == rows_written

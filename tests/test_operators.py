@@ -9,8 +9,10 @@ from itertools import accumulate, pairwise
 import pytest
 
 from strongroom.functions.draws import uniform
-from strongroom.operators import combine, expansion, monitoring, sampling, timeline, versions
+from strongroom.functions.literals import sql_literal
+from strongroom.operators import combine, expansion, monitoring, sampling, timeline
 from strongroom.operators.components import connected_components
+from strongroom.operators.loads import each_load, load_calendar
 from strongroom.operators.running import running_totals
 from strongroom.sources.inputs import literal_table
 from tests.support import assert_about, assert_rows, executed_plan, rows_of
@@ -105,11 +107,16 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, configure, key_count)
     assert ("Broadcast" in executed_plan(found)) == (key_count == 2)
 
 
-def test_a_load_time_per_row_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_LOADS", 2)
-    rows = literal_table(spark, [(minutes(n),) for n in range(3)], "load_ts timestamp_ntz")
-    with pytest.raises(ValueError, match="load_ts"):
-        versions.rows_per_load(rows)
+@pytest.mark.parametrize("count", [0, 1, 120_000])
+def test_there_may_be_any_number_of_loads(spark, count):
+    start = sql_literal(minutes(0))
+    rows = spark.range(2 * count).selectExpr(f"timestampadd(MINUTE, id div 2, {start}) AS load_ts")
+    loads = [minutes(n) for n in range(count)]
+    assert list(each_load(rows)) == [(load_ts, 2) for load_ts in loads]
+    assert_rows(
+        load_calendar(rows).select("load_no", "load_ts", "previous_load_ts", "next_load_ts"),
+        zip(range(1, count + 1), loads, [None, *loads], [*loads[1:], None]),
+    )
 
 
 def test_samples_by_key_are_nested_and_ignore_case(spark):

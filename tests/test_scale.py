@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strongroom.cli import jobs
 from strongroom.operators.expansion import expand
-from strongroom.operators.skew import has_hot_key, skew_join
+from strongroom.operators.skew import KeySample, has_hot_key, skew_join
 from strongroom.plans.mart.facts import transaction_fact
 from strongroom.plans.prepare.queries import explode_deposit
 from strongroom.plans.vault import queries as vault_queries
@@ -16,7 +16,7 @@ from strongroom.plans.vault.entities import ACTIVITY, TRANSACTION
 from strongroom.plans.vault.tables import VAULT_TABLES
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
 from strongroom.sql_specs import sql_spec
-from tests.support import assert_matches_sql, executed_plan, rows_of
+from tests.support import APR, JUL, assert_matches_sql, executed_plan, rows_of
 
 # Spark's size thresholds, scaled down so that test data behaves like a large table.
 AS_IF_LARGE = {
@@ -31,6 +31,7 @@ AS_IF_LARGE = {
 @pytest.fixture
 def assume_hot_keys(monkeypatch):
     monkeypatch.setattr(staging, "has_hot_key", lambda rows, key: True)
+    monkeypatch.setattr(DerivedWarehouse, "key_sample", lambda *_: KeySample({"hot": 1000}, 1))
 
 
 def largest_share(frame):
@@ -137,3 +138,59 @@ def test_a_load_reads_only_its_rows_and_the_columns_it_needs(spark, source):
 def test_expanded_holdings_are_neither_joined_nor_shuffled(spark, source):
     plan = executed_plan(explode_deposit(spark, source))
     assert "Join" not in plan and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_the_pairs_of_the_null_id_are_spread_although_its_rows_are_few(spark, inputs, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    source = DerivedWarehouse(spark, inputs())
+    rows = spark.range(1_002_000).selectExpr(
+        "IF(id % 501 = 0, NULL, string(id)) AS txn_id",
+        "string(id) AS customer_number",
+        "CAST(id AS DECIMAL(18,2)) AS trans_amount",
+        "TIMESTAMP_NTZ '2024-01-01' AS load_ts",
+    )
+    given = {TRANSACTION.raw: source[TRANSACTION.raw].unionByName(rows, allowMissingColumns=True)}
+    fact = DerivedWarehouse(spark, source.source_dir, given=given)["fact_transactions"]
+    tasks = fact.groupBy(F.spark_partition_id()).agg(F.expr("count_if(txn_id IS NULL) AS pairs"))
+    pairs = [n for (n,) in rows_of(tasks, "pairs")]
+    assert sum(pairs) == 2000**2 and max(pairs) < 0.2 * sum(pairs)
+
+
+def test_transactions_meet_their_customer_once_and_a_busy_one_is_split(spark, inputs, configure):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.enabled": "false"})
+    owners = ("busy", None, "other")
+    folder = inputs(
+        base_transaction=[
+            {"txn_id": f"t{n}", "customer_number": owners[n % 3], "trans_timestamp": day}
+            for n, day in enumerate(["2024-02-01", "2024-05-01", "2024-08-01", None] * 8000)
+        ],
+        base_customer=[
+            {"customer_number": "busy", "sms": sms, "load_ts": load_ts}
+            for sms, load_ts in (("N", APR), ("Y", JUL))
+        ],
+    )
+    result = jobs()["transactions_customer_as_of"](spark, folder)
+    assert_matches_sql(result, folder, sql_spec("transactions_customer_as_of"))
+    assert largest_share(result.where("match_status <> ''")) < 0.1
+    assert len(re.findall(r"Join.*\[customer_\w+#\d+.*LeftOuter", executed_plan(result))) == 1
+
+
+@pytest.mark.parametrize("table", ["dim_currency", "dim_card_subtype"])
+def test_a_dimension_of_tracked_codes_shuffles_only_the_codes(spark, source, table):
+    plan = executed_plan(DerivedWarehouse(spark, source)[table])
+    assert plan.count("Exchange") == 1 and "_hk" not in plan
+
+
+def test_a_small_load_opens_only_its_raw_files_and_shuffles_no_history(spark, source, configure):
+    warehouse = StoredWarehouse(spark)
+    warehouse.copy_from(DerivedWarehouse(spark, source), ["base_activity", ACTIVITY.hub])
+    configure(AS_IF_LARGE)
+    load = warehouse.delivered(ACTIVITY, JUL, JUL)
+    assert load.count() and all("part=2024-07-01" in file for file in load.inputFiles())
+
+    with staging.stage(ACTIVITY, load, warehouse.as_of).shared(load.count()) as staged:
+        added = VAULT_TABLES[ACTIVITY.hub].additions(staged, load.count(), warehouse[ACTIVITY.hub])
+        added.collect()
+        plan = added._jdf.queryExecution().executedPlan().toString()
+    above_history = plan[: plan.index("FileScan parquet [activity_hk")]
+    assert re.findall(r"Exchange|BroadcastHashJoin.*LeftSemi", above_history)[-1] != "Exchange"

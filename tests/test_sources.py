@@ -9,9 +9,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from strongroom.plans.raw.ingest import convert_landing, land_sources
+from strongroom.plans.raw.ingest import SourceNames, convert_landing, land_sources
 from strongroom.plans.raw.queries import raw_card
-from strongroom.sources.batch_tables import AppendTable, MergeTable
+from strongroom.sources import files
+from strongroom.sources.batch_tables import AppendTable, ChangeTable
 from strongroom.sources.catalog import BASE_CARD
 from strongroom.sources.csv_folders import read_csv, write_csv
 from strongroom.sources.inputs import available_tables, literal_table, read_input
@@ -64,8 +65,8 @@ def test_conversion_skips_missing_folders_and_other_files(spark, inputs, target,
 def test_a_table_may_land_under_its_own_name(spark, inputs, target):
     cards = BASE_CARD.read(spark, inputs(base_card=[{"card_id": "a"}]))
     write_csv(cards.toDF(*map(str.upper, cards.columns)), f"{target}/landing/products/Cards")
-    names = {"base_card": "Cards"}
-    written = convert_landing(spark, f"{target}/landing", f"{target}/raw", landed_as=names)
+    names = SourceNames(tables={"base_card": "Cards"})
+    written = convert_landing(spark, f"{target}/landing", f"{target}/raw", names=names)
     assert written == {"base_card": 1}
 
 
@@ -118,13 +119,32 @@ def test_an_append_table_shows_only_committed_batches(spark, tmp_path, stop_befo
     assert rows_of(table.read()) == [(7,)]
 
 
-def test_a_merge_table_restates_only_the_partitions_written(spark, target):
-    table = MergeTable(spark, target, "id bigint", F.expr("string(id % 3)"))
-    table.write("1", spark.range(6))
-    table.write("2", spark.range(9, 10), partitions=["1"])
-    assert rows_of(table.read()) == [(2,), (5,), (9,)]
-    assert rows_of(table.read(["0"])) == [(9,)]
-    assert table.superseded_folders() == [f"{target}/batch=1/part={n}" for n in (0, 1)]
+def test_a_change_table_stores_only_changes_and_compacts_them(spark, target):
+    def rows(start, end, note):
+        return spark.range(start, end).selectExpr("id", f"'{note}' AS note")
+
+    table = ChangeTable(spark, target, "id bigint, note string", ["id"], F.expr("string(id % 2)"))
+    table.upsert("1", rows(0, 4, "old"))
+    table.upsert("2", rows(3, 5, "new"), instead_of=rows(2, 4, "old"))
+    assert table.read_batches(["2"]).count() == 3
+    for _ in range(2):
+        assert rows_of(table.read()) == [(0, "old"), (1, "old"), (3, "new"), (4, "new")]
+        assert rows_of(table.read(["0"]), "id") == [(0,), (4,)]
+        table.compact()
+    assert len(table.batches()) == 1 and table.history() == {"1", "2"}
+    table.upsert("2", rows(0, 9, "replayed"))
+    table.upsert("3", rows(1, 3, "back"))
+    assert rows_of(table.read(), "note") == [("back",), ("back",), ("new",), ("new",), ("old",)]
+
+
+def test_a_compaction_deletes_only_what_its_own_run_wrote(spark, target, monkeypatch):
+    table = AppendTable(spark, target, "id bigint")
+    table.write("earlier", spark.range(3))
+    monkeypatch.setattr(files, "_made_here", set())
+    table.write("own", spark.range(3))
+    table.compact()
+    assert table.read().count() == 6 and not Path(target, "batch=own").exists()
+    assert table.superseded_folders() == [f"{target}/batch=earlier"]
 
 
 def test_scratch_space_is_the_clusters_checkpoint_folder(spark):

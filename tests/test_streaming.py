@@ -15,6 +15,7 @@ from strongroom.plans.warehouse import DerivedWarehouse
 from strongroom.sources.catalog import BASE_ACTIVITY, BASE_TRANSACTION
 from strongroom.sources.csv_folders import write_csv
 from strongroom.sql_specs import sql_spec
+from strongroom.streaming import jobs
 from strongroom.streaming.feeds import landing_feed, parquet_feed
 from strongroom.streaming.hourly import HourlyVolumes
 from strongroom.streaming.ingest import RawIngest, VaultIngest
@@ -143,3 +144,30 @@ def test_each_landing_file_is_ingested_once_across_restarts(spark, source, tmp_p
         shutil.copy(file, folder)
         drain()
     assert_matches_sql(drain(), source, sql_spec("raw_transaction"))
+
+
+@pytest.mark.parametrize(
+    "kind, stream, rows_written", [(ActivitySessions, "events", 2), (LoginMatch, "both", 1)]
+)
+def test_one_login_rewrites_only_what_lies_near_it_even_after_a_compaction(
+    spark, feed, target, monkeypatch, kind, stream, rows_written
+):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    job = kind(spark, target, period="month")
+    for days in (range(1, 15), range(15, 29)):
+        visits = [(customer, f"2024-01-{day:02} 10:00:00") for customer in "abc" for day in days]
+        feed.deliver(
+            base_activity=[{**logins(time)[0], "customer_number": who} for who, time in visits],
+            base_transaction=[
+                {"txn_id": who + time, "customer_number": who, "trans_timestamp": time}
+                for who, time in visits
+            ],
+        )
+        job.drain(getattr(feed, stream))
+
+    feed.deliver(base_activity=logins("2024-01-09 09:50:00"))
+    assert job.drain(getattr(feed, stream)).count() == 3 * 28
+    table = job.tables()[-1]
+    compacted, newest = table.batches()
+    assert table.read_batches([compacted]).count() == 3 * 28
+    assert table.read_batches([newest]).count() == rows_written

@@ -1,6 +1,7 @@
 """The vault's rules on small histories, and loading it safely."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -120,3 +121,32 @@ def test_a_full_refresh_discards_history_and_can_be_continued(spark, inputs, tar
     folder = inputs(base_card=CARDS)
     load_vault(DerivedWarehouse(spark, folder), stored)
     assert_cards_loaded(spark, folder, stored)
+
+
+@pytest.mark.parametrize("job", [queries.sat_card_details, queries.sat_card_latest_compare])
+def test_a_rerun_adds_no_folder(spark, inputs, target, job):
+    folder = inputs(base_card=[card("k", "ACTIVE", JAN), card("k", "ACTIVE", APR)])
+    for _ in range(2):
+        job(spark, folder, target)
+        assert len(list(Path(target).glob("curated/*/batch=*"))) == 1
+
+
+def test_single_deliveries_are_compared_with_the_stored_latest_version(spark, inputs, target):
+    states = zip(("ACTIVE", "active", "BLOCKED", "ACTIVE"), (JAN, APR, JUL, OCT))
+    cards = [card("k", status, load_ts) for status, load_ts in states]
+    for delivered in cards:
+        history = queries.sat_card_latest_compare(spark, inputs(base_card=[delivered]), target)
+    assert_rows(
+        history.select("version_no", "previous_status", "is_return"),
+        [(1, None, 0), (2, "ACTIVE", 0), (3, "BLOCKED", 1)],
+    )
+    assert_rows(history, queries.sat_card_latest_compare(spark, inputs(base_card=cards)))
+
+
+def test_pairs_that_share_a_link_hash_keep_their_rows_in_any_loads(spark, inputs, target):
+    cards = [card("C", "A", JAN, customer="A||B"), card("B||C", "A", APR, customer="A")]
+    source, stored = DerivedWarehouse(spark, inputs(base_card=cards)), StoredWarehouse(spark, target)
+    load_vault(source, stored)
+    links = rows_of(stored["lnk_customer_card"])
+    assert len(links) == 2 and links[0][0] == links[1][0]
+    assert_rows(source["lnk_customer_card"], links)
