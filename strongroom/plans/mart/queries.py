@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.plans.mart.incremental import CurrentTransactions, CustomerHistory, MonthlyActivity
+from strongroom.plans.mart.masking import export_masked, token_totals
 from strongroom.plans.mart.rebuild import mart_summary, rebuild_mart
 from strongroom.plans.vault.entities import ACTIVITY, CUSTOMER, TRANSACTION
 from strongroom.plans.vault.loading import refresh_vault, updated_vault
-from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
+from strongroom.plans.warehouse import MART_TABLES, DerivedWarehouse, StoredWarehouse
 
 
 def _store(spark: SparkSession, source_dir: str, target: str | None, table: str) -> DataFrame:
@@ -74,18 +75,35 @@ def fact_account_snapshot(
     return _store(spark, source_dir, target, "fact_account_snapshot")
 
 
+def _rebuild(warehouse: StoredWarehouse, source_dir: str) -> None:
+    if not warehouse.has_vault():
+        refresh_vault(DerivedWarehouse(warehouse.spark, source_dir), warehouse)
+    rebuild_mart(warehouse)
+
+
 def mart_rebuild(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild all mart tables from the stored vault, and summarise them.
 
     A target that has no vault yet first gets one with the full history of the extracts.
     """
     warehouse = StoredWarehouse(spark, target)
-    if not warehouse.has_vault():
-        refresh_vault(DerivedWarehouse(spark, source_dir), warehouse)
-    rebuild_mart(warehouse)
+    _rebuild(warehouse, source_dir)
     return mart_summary(warehouse)
 
 
+def mart_masked_export(
+    spark: SparkSession, source_dir: str, target: str | None = None, key: str = "export-demo"
+) -> DataFrame:
+    """Copy the stored mart to ``<target>/export`` with identifiers masked; account for the tokens.
+
+    A target that has no mart yet first gets one. The default key is public, and only for trying out.
+    """
+    warehouse = StoredWarehouse(spark, target)
+    if not set(MART_TABLES) <= set(warehouse.tables()):
+        _rebuild(warehouse, source_dir)
+    return token_totals(export_masked(warehouse, f"{warehouse.root}/export", key.encode()))
+
+
 def dim_customer_merge(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:

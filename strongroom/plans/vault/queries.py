@@ -1,11 +1,15 @@
 """Jobs of the Data Vault. Run again on the same target, they append only what is new."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strongroom.concurrency import map_concurrently
-from strongroom.functions.hashing import hash_diff, hash_key
+from strongroom.functions.hashing import checksum, hash_diff, hash_key, row_digest
 from strongroom.functions.literals import sql_literal
 from strongroom.operators.combine import stack
+from strongroom.operators.profiling import summarise_tables
 from strongroom.plans.vault.entities import (
     ACCOUNT,
     ACTIVITY,
@@ -17,10 +21,14 @@ from strongroom.plans.vault.entities import (
     TRANSACTION,
     Entity,
 )
-from strongroom.plans.vault.history import captured_changes, point_in_time, state_changes
-from strongroom.plans.vault.loading import high_water_mark, load_report, load_vault, updated_vault
+from strongroom.plans.vault.history import append_state_changes, captured_changes, point_in_time
+from strongroom.plans.vault.loading import load_report, load_vault, updated_vault
+from strongroom.plans.vault.tables import VAULT_TABLES
+from strongroom.plans.vault.upkeep import compact_vault, withdraw_load
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
-from strongroom.sources.batch_tables import AppendTable
+from strongroom.sources.batch_tables import TARGET_FILE_BYTES, AppendTable
+
+MID_YEAR = datetime(2024, 7, 2)
 
 CARD_STATUS_HISTORY_SCHEMA = (
     "card_hk string, load_ts timestamp_ntz, hash_diff string, status string, version_no int, "
@@ -123,10 +131,7 @@ def sat_card_latest_compare(
     source = DerivedWarehouse(spark, source_dir)
     path = f"{StoredWarehouse(spark, target).root}/curated/sat_card_latest_compare"
     stored = AppendTable(spark, path, CARD_STATUS_HISTORY_SCHEMA)
-    versions = state_changes(source, CARD).selectExpr(
-        "*", "lag(status) OVER (PARTITION BY card_hk ORDER BY load_ts) AS previous_status"
-    )
-    stored.append(versions.where(f"load_ts > {sql_literal(high_water_mark(stored))}"))
+    append_state_changes(source, CARD, stored, "status")
     return stored.read()
 
 
@@ -158,5 +163,57 @@ def vault_incremental_load(
     spark: SparkSession, source_dir: str, target: str | None = None, full_refresh: bool = False
 ) -> DataFrame:
     """Apply the loads that the stored vault lacks, and report what each added to each table."""
+    source, vault = DerivedWarehouse(spark, source_dir), StoredWarehouse(spark, target)
+    load_vault(source, vault, full_refresh)
+    return load_report(source, vault)
+
+
+def _contents(vault: StoredWarehouse) -> DataFrame:
+    """``row_count``, ``load_count`` and ``row_checksum`` of each stored table."""
+
+    def digests(name: str) -> DataFrame:
+        return vault[name].select("load_ts", row_digest(*VAULT_TABLES[name].columns).alias("digest"))
+
+    tables = zip(VAULT_TABLES, map_concurrently(vault.spark, digests, VAULT_TABLES))
+    return summarise_tables(
+        ["table_name"],
+        {(name,): rows for name, rows in tables},
+        F.expr("count(DISTINCT load_ts) AS load_count"),
+        checksum("digest").alias("row_checksum"),
+    )
+
+
+def vault_compaction(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Load what the vault lacks, merge its small files, and account for its rows and files."""
     vault = StoredWarehouse(spark, target)
-    return load_report(vault, load_vault(DerivedWarehouse(spark, source_dir), vault, full_refresh))
+    load_vault(DerivedWarehouse(spark, source_dir), vault)
+    files = compact_vault(vault, file_bytes)
+    return _contents(vault).join(files, "table_name")
+
+
+def vault_load_rollback(
+    spark: SparkSession, source_dir: str, target: str | None = None, before: datetime = MID_YEAR
+) -> DataFrame:
+    """Load what the vault lacks, withdraw the last load before a time, and account for the rows."""
+    source, vault = DerivedWarehouse(spark, source_dir), StoredWarehouse(spark, target)
+    load_vault(source, vault)
+    loads = stack(source[entity.raw].select("load_ts") for entity in ENTITIES)
+    ((faulty,),) = loads.where(f"load_ts < {sql_literal(before)}").agg(F.max("load_ts")).collect()
+    if faulty is None:
+        nothing = ("row_count AS rows_before", "0L AS rows_removed", "0L AS rows_restored")
+        report = _contents(vault).selectExpr("*", *nothing)
+    else:
+        report = withdraw_load(source, vault, faulty).join(_contents(vault), "table_name")
+    return report.selectExpr(
+        "table_name",
+        "rows_before",
+        "rows_removed",
+        "rows_restored",
+        "row_count AS rows_after",
+        "row_checksum",
+    )
