@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strongroom.concurrency import map_concurrently
 from strongroom.functions.literals import sql_literal
 from strongroom.operators.combine import stack
+from strongroom.operators.loads import load_calendar
 from strongroom.plans.base import Warehouse
 
 # By raw view: what a load adds to the running record of a customer.
@@ -47,6 +48,8 @@ FEATURES = {
 }
 
 _SIGNAL_NAMES = [name for signals in SIGNALS.values() for name in signals]
+_FEATURE_COLUMNS = [f"double({value}) AS {name}" for name, value in FEATURES.items()]
+_TROUBLE = "overdrafts + blocks > 0"
 
 
 def customer_signals(warehouse: Warehouse) -> DataFrame:
@@ -60,20 +63,49 @@ def customer_signals(warehouse: Warehouse) -> DataFrame:
     return stack(map_concurrently(warehouse.spark, signals, SIGNALS), fill=True).fillna(0)
 
 
-def examples(signals: DataFrame, cutoff: datetime, until: datetime = datetime.max) -> DataFrame:
+def examples(signals: DataFrame, cutoff: datetime) -> DataFrame:
     """A row per customer known before ``cutoff``, with ``FEATURES`` from the loads before it.
 
-    ``label`` is 1 if a load from ``cutoff`` up to ``until`` shows an overdraft or a blocked card.
+    ``label`` is 1 if a load from ``cutoff`` on shows an overdraft or a blocked card.
     """
     known = f"load_ts < {sql_literal(cutoff)}"
-    later = f"load_ts BETWEEN {sql_literal(cutoff)} AND {sql_literal(until)}"
     record = signals.groupBy("customer_number").agg(
         F.expr(f"count_if({known} AND profiles > 0) AS loads"),
-        F.expr(f"int(bool_or({later} AND overdrafts + blocks > 0)) AS label"),
+        F.expr(f"int(bool_or(NOT {known} AND {_TROUBLE})) AS label"),
         *(F.expr(f"sum(IF({known}, {name}, 0)) AS {name}") for name in _SIGNAL_NAMES),
     )
-    return record.where("customer_number IS NOT NULL AND loads > 0").selectExpr(
+    known_customers = record.where("customer_number IS NOT NULL AND loads > 0")
+    return known_customers.selectExpr("customer_number", "label", *_FEATURE_COLUMNS)
+
+
+def snapshots(signals: DataFrame) -> DataFrame:
+    """Every known customer's ``FEATURES`` after each load, from one pass of running sums.
+
+    ``label`` is 1 if the load of ``next_load_ts`` shows trouble, and null after the newest load.
+    """
+    calendar = load_calendar(signals)
+    per_load = (
+        signals.where("customer_number IS NOT NULL")
+        .join(calendar, "load_ts")
+        .groupBy("customer_number", "load_no", "last_load_no")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SIGNAL_NAMES))
+    )
+    in_order = "OVER (PARTITION BY customer_number ORDER BY load_no)"
+    records = per_load.selectExpr(
         "customer_number",
-        "label",
-        *(f"double({value}) AS {name}" for name, value in FEATURES.items()),
+        "load_no",
+        f"count_if(profiles > 0) {in_order} AS loads",
+        *(f"sum({name}) {in_order} AS {name}" for name in _SIGNAL_NAMES),
+        f"coalesce(lead(load_no) {in_order} - 1, last_load_no) AS unchanged_until",
+        f"lead({_TROUBLE}, 1, false) {in_order} AS trouble_follows",
+    )
+    in_force = F.expr("explode(sequence(load_no, unchanged_until))")
+    label = "IF(next_load_ts IS NULL, NULL, int(trouble_follows AND load_no = unchanged_until))"
+    return (
+        records.where("loads > 0")
+        .withColumn("load_no", in_force)
+        .join(calendar, "load_no")
+        .selectExpr(
+            "customer_number", "load_ts", "next_load_ts", f"{label} AS label", *_FEATURE_COLUMNS
+        )
     )

@@ -1,23 +1,24 @@
 """Figures for the model monitoring dashboard: drift of an input, and of the scores themselves."""
 
 from datetime import datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.concurrency import map_concurrently
+from strongroom.concurrency import JOBS_IN_FLIGHT, map_concurrently
 from strongroom.functions.literals import sql_list, sql_literal
 from strongroom.operators.combine import stack
+from strongroom.operators.loads import each_load
 from strongroom.operators.monitoring import (
     bin_number,
     decile_edges,
     population_stability,
     score_quality,
 )
-from strongroom.operators.versions import rows_per_load
 from strongroom.plans.base import Warehouse
-from strongroom.plans.models.features import customer_signals, examples
-from strongroom.plans.models.risk import ModelRegistry, train_version
+from strongroom.plans.models.features import customer_signals, snapshots
+from strongroom.plans.models.risk import ModelRegistry, train_version, with_split
 from strongroom.plans.quality.declared import ACCOUNT_TYPES
 from strongroom.plans.reports.deposits import month_end_balances
 from strongroom.sources.batch_tables import load_batch
@@ -30,7 +31,9 @@ GRADE_EDGES = (0.01, 0.02, 0.03, 0.05, 0.075, 0.1, 0.15, 0.25, 0.5)
 # The customary limits of the population stability index.
 WATCH_PSI, SHIFTED_PSI = 0.1, 0.25
 
-_SCORES_SCHEMA = "model_version string, load_ts timestamp_ntz, label int, score double"
+_SCORES_SCHEMA = (
+    "model_version string, load_ts timestamp_ntz, split string, label int, score double"
+)
 
 
 def balance_stability(warehouse: Warehouse) -> DataFrame:
@@ -55,60 +58,58 @@ def balance_stability(warehouse: Warehouse) -> DataFrame:
     return stability.withColumnsRenamed(names)
 
 
-def _just_after(load_ts: datetime) -> datetime:
-    return load_ts + timedelta(microseconds=1)
+def _train_due_versions(registry: ModelRegistry, history: DataFrame, retrain_every: int) -> None:
+    """Fit the versions that are due and that the registry lacks, each on the load before it."""
+    stored = set(registry.versions())
 
+    def train(load_ts: datetime) -> None:
+        cutoff = load_ts + timedelta(microseconds=1)
+        if load_batch(cutoff) not in stored:
+            train_version(registry, cutoff, history.where(f"load_ts = {sql_literal(load_ts)}"))
 
-def _snapshots(signals: DataFrame, loads: list[datetime]) -> DataFrame:
-    """Every customer's features after each load, labelled by the next load if there is one."""
+    labelled = (load_ts for load_ts, _ in each_load(history.where("label IS NOT NULL")))
+    due = islice(labelled, 0, None, retrain_every)
+    while some := list(islice(due, JOBS_IN_FLIGHT)):
+        map_concurrently(history.sparkSession, train, some)
 
-    def snapshot(load_ts: datetime, next_load: datetime | None) -> DataFrame:
-        rows = examples(signals, _just_after(load_ts), next_load or load_ts)
-        label = "label" if next_load else "int(NULL)"
-        return rows.withColumns({"load_ts": F.expr(sql_literal(load_ts)), "label": F.expr(label)})
 
-    return stack(map(snapshot, loads, [*loads[1:], None]))
+def _rescored(registry: ModelRegistry, history: DataFrame) -> DataFrame:
+    """The scores of every stored version at the last load before its cut-off and at all later."""
 
+    def follow(version: str) -> DataFrame:
+        cutoff = sql_literal(datetime.fromisoformat(registry.run(version)["cutoff"]))
+        followed = history.where(f"coalesce(next_load_ts >= {cutoff}, true)")
+        return registry.score(version, with_split(followed)).selectExpr(
+            f"{sql_literal(version)} AS model_version",
+            "load_ts",
+            "split",
+            "label",
+            "score",
+        )
 
-def _rescored(
-    warehouse: Warehouse, registry: ModelRegistry, retrain_every: int, follow_for: int
-) -> DataFrame:
-    """The scores of each model version at its own load and those after it."""
-    spark = warehouse.spark
-    signals = materialise(customer_signals(warehouse), "signals")
-    loads = list(rows_per_load(signals))
-    if len(loads) < 2:
-        return literal_table(spark, [], _SCORES_SCHEMA)
-    snapshots = materialise(_snapshots(signals, loads), "snapshots")
-    stored = registry.versions()
-
-    def follow(start: int) -> DataFrame:
-        followed = loads[start : start + follow_for + 1]
-        first, last = sql_literal(followed[0]), sql_literal(followed[-1])
-        cutoff = _just_after(followed[0])
-        version = load_batch(cutoff)
-        if version not in stored:
-            train_version(registry, cutoff, snapshots.where(f"load_ts = {first}"))
-        scored = registry.score(version, snapshots.where(f"load_ts BETWEEN {first} AND {last}"))
-        return scored.selectExpr(f"'{version}' AS model_version", "load_ts", "label", "score")
-
-    return stack(map_concurrently(spark, follow, range(0, len(loads) - 1, retrain_every)))
-
-
-def score_history(
-    warehouse: Warehouse, registry: ModelRegistry, retrain_every: int = 2, follow_for: int = 4
-) -> DataFrame:
+    spark = history.sparkSession
+    scores = map_concurrently(spark, follow, registry.versions())
+    return stack([literal_table(spark, [], _SCORES_SCHEMA), *scores])
+
+
+def score_history(warehouse: Warehouse, registry: ModelRegistry, retrain_every: int = 2) -> DataFrame:
     """Per model version and load: how the scores have shifted, and how well they came true.
 
-    A version is due every ``retrain_every`` loads and is fitted only if the registry lacks it. It
-    then rescores all customers after each of the next ``follow_for`` loads. Its first row is the
-    baseline, which it was fitted on. Accuracy is judged by the following load, so it is null for
-    the newest one.
+    A new version is due every ``retrain_every`` loads. Every version in the registry, whoever
+    stored it, then rescores all customers after each load from its cut-off on. Its first row is the
+    baseline, which it was fitted on. Trouble is what the following load shows, so it is null for
+    the newest one. ``brier_score`` and ``auc`` are measured on the held-out customers alone.
     """
-    scored = _rescored(warehouse, registry, retrain_every, follow_for)
+    signals = materialise(customer_signals(warehouse), "signals")
+    history = materialise(snapshots(signals), "snapshots")
+    _train_due_versions(registry, history, retrain_every)
+    scored = materialise(_rescored(registry, history), "scores")
     keys = ["model_version", "load_ts"]
     stability = population_stability(scored, *keys, bin_number("score", f"array{GRADE_EDGES}"))
-    return stability.join(score_quality(scored, keys), keys).selectExpr(
+    averages = (F.expr("avg(score) AS mean_score"), F.expr("avg(label) AS trouble_rate"))
+    accuracy = score_quality(scored.where("split = 'test'"), keys).drop("mean_score")
+    figures = stability.join(scored.groupBy(keys).agg(*averages), keys).join(accuracy, keys, "left")
+    return figures.selectExpr(
         *keys,
         "int(load_ts = baseline) AS is_baseline",
         "row_count AS customer_count",
@@ -116,7 +117,8 @@ def score_history(
         "psi AS score_psi",
         f"CASE WHEN psi >= {SHIFTED_PSI} THEN 'SHIFTED' WHEN psi >= {WATCH_PSI} THEN 'WATCH' "
         "ELSE 'STABLE' END AS stability",
-        "label_rate AS trouble_rate",
+        "trouble_rate",
+        "label_rate AS held_out_trouble_rate",
         "brier_score",
         "auc",
     )

@@ -32,14 +32,12 @@ class ModelRegistry:
         self._folder = Folder(spark, f"{root}/models/risk")
 
     def versions(self) -> list[str]:
-        """The versions whose run was completed."""
-        return [path.split("/")[0] for path in self._folder.glob("*/run.json")]
+        """The versions whose run was completed and gave a model."""
+        runs = (path.split("/")[0] for path in self._folder.glob("*/run.json"))
+        return [version for version in runs if self.run(version).get("fitted", True)]
 
     def fit(self, version: str, training: DataFrame) -> None:
-        """Fit a model on labelled examples and store it. Without any, it gives even odds."""
-        if training.isEmpty():
-            blank = (f"0D AS {feature}" for feature in FEATURES)
-            training = training.sparkSession.range(2).selectExpr("id AS label", *blank)
+        """Fit a model on labelled examples, one at least, and store it."""
         steps = [
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             LogisticRegression(family="binomial", **PARAMETERS),
@@ -63,18 +61,26 @@ class ModelRegistry:
         return json.loads(self._folder.read_text(f"{version}/run.json"))
 
 
+def with_split(rows: DataFrame) -> DataFrame:
+    """Add ``split``: a quarter of the customers is ``test``, and nobody ever changes sides."""
+    is_held_out = hash_key("customer_number").rlike("[0-3]$")
+    return rows.withColumn("split", F.when(is_held_out, "test").otherwise("train"))
+
+
 def train_version(registry: ModelRegistry, cutoff: datetime, labelled: DataFrame) -> DataFrame:
     """Fit, store and judge a cut-off's model; return the examples with ``split`` and ``score``.
 
-    A quarter of the customers is held out, chosen by key hash so that nobody ever changes sides.
+    Without training customers the run is recorded as unfitted, and everyone gets even odds.
     """
-    version = load_batch(cutoff)
-    split = F.when(hash_key("customer_number").rlike("[0-3]$"), "test").otherwise("train")
-    labelled = labelled.withColumn("split", split)
-    registry.fit(version, labelled.where("split = 'train'"))
+    version, labelled = load_batch(cutoff), with_split(labelled)
+    training = labelled.where("split = 'train'")
+    if training.isEmpty():
+        registry.record_run(version, {"cutoff": cutoff, "fitted": False})
+        return labelled.withColumn("score", F.lit(0.5))
+    registry.fit(version, training)
     scored = registry.score(version, labelled)
     quality = {row["split"]: row.asDict() for row in score_quality(scored, ["split"]).collect()}
-    registry.record_run(version, {"cutoff": cutoff, "quality": quality})
+    registry.record_run(version, {"cutoff": cutoff, "fitted": True, "quality": quality})
     return scored
 
 

@@ -2,13 +2,14 @@
 
 import bisect
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from strongroom.plans.models import queries
-from strongroom.plans.models.features import FEATURES, customer_signals, examples
-from strongroom.plans.models.risk import MID_YEAR_CUTOFF, ModelRegistry
+from strongroom.plans.models.features import FEATURES, customer_signals, examples, snapshots
+from strongroom.plans.models.risk import MID_YEAR_CUTOFF, ModelRegistry, with_split
 from strongroom.plans.models.segments import MEASURES, Segmentation, with_cohesion
 from strongroom.plans.reports.queries import approx_active_customers, approx_amount_percentiles
 from strongroom.plans.warehouse import DerivedWarehouse
@@ -83,6 +84,61 @@ def test_monitoring_follows_each_version_and_reuses_stored_models(spark, target)
     assert stored_files(f"{target}/models") == models
 
 
+MONTHS = [datetime(2024, month, 1) for month in range(1, 10)]
+
+
+@pytest.fixture
+def nine_loads(inputs):
+    """Customers who join over time, skip loads and are overdrawn now and then."""
+    return inputs(
+        base_customer=[{"customer_number": f"c{n}", "load_ts": MONTHS[n % 3]} for n in range(60)],
+        base_deposit=[
+            {"customer_number": f"c{n}", "balance": str(n * step % 7 - 1), "load_ts": load_ts}
+            for step, load_ts in enumerate(MONTHS)
+            for n in range(60)
+            if (n + step) % 4
+        ],
+    )
+
+
+def test_running_snapshots_equal_the_examples_of_each_cutoff(spark, nine_loads):
+    signals = customer_signals(DerivedWarehouse(spark, nine_loads)).cache()
+    history = snapshots(signals)
+    for load_ts, following in zip(MONTHS[::3], MONTHS[1::3]):
+        known = signals.where(f"load_ts <= TIMESTAMP_NTZ '{following}'")
+        expected = examples(known, load_ts + timedelta(seconds=1))
+        snapshot = history.where(f"load_ts = TIMESTAMP_NTZ '{load_ts}'")
+        assert_rows(snapshot.select(expected.columns), expected)
+    signals.unpersist()
+
+
+def test_every_stored_version_is_scored_at_every_later_load(spark, nine_loads, target):
+    queries.risk_model_scores(spark, nine_loads, target)
+    history = queries.risk_model_monitoring(spark, nine_loads, target)
+    starts = {f"2024{month:02}01T000000000001": month for month in (1, 3, 5, 7)}
+    starts["20240702T000000000000"] = 7
+    expected = [(name, load_ts) for name, month in starts.items() for load_ts in MONTHS[month - 1 :]]
+    assert_rows(history.select("model_version", "load_ts"), expected)
+
+    labelled = with_split(snapshots(customer_signals(DerivedWarehouse(spark, nine_loads))))
+    held_out = labelled.where("split = 'test'").groupBy("load_ts").avg("label")
+    assert_rows(history.select("load_ts", "held_out_trouble_rate").distinct(), held_out)
+
+
+def test_a_stored_model_scores_a_single_load(spark, inputs, target):
+    folder = inputs(base_customer=[{"customer_number": f"c{n}"} for n in range(20)])
+    assert queries.risk_model_monitoring(spark, folder, target).count() == 0
+    queries.risk_model_scores(spark, folder, target)
+    history = queries.risk_model_monitoring(spark, folder, target)
+    assert rows_of(history, "customer_count", "auc") == [(20, None)]
+
+
+def test_a_run_without_training_customers_is_recorded_as_unfitted(spark, inputs, target):
+    assert queries.risk_model_scores(spark, inputs(), target).count() == 0
+    registry = ModelRegistry(spark, target)
+    assert registry.versions() == [] and not registry.run("20240702T000000000000")["fitted"]
+
+
 def test_segments_are_tight_and_their_distances_are_right(spark, target):
     folder = sample_dir("sf0.01")
     result = queries.customer_segments(spark, folder, target).orderBy("customer_id").toPandas()
