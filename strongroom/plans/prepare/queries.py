@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from strongroom.concurrency import map_concurrently
 from strongroom.operators.combine import stack
 from strongroom.operators.sampling import sample_by_key
-from strongroom.plans.base import reporting_date
-from strongroom.plans.mart.dimensions import current_customers
 from strongroom.plans.prepare import enrichment, faults, summaries
-from strongroom.plans.prepare.extracts import history_views, realistic_extract
+from strongroom.plans.prepare.detection import detection_rates
+from strongroom.plans.prepare.extracts import land_test_data, undisturbed_customers
 from strongroom.plans.prepare.holdings import KINDS, lifetimes
 from strongroom.plans.prepare.summaries import read_summaries, read_summary
-from strongroom.plans.raw.ingest import LandedTable, landing_account
+from strongroom.plans.raw.ingest import landing_account
 from strongroom.plans.raw.views import RAW_VIEWS
-from strongroom.plans.vault.entities import CUSTOMER, OWNED_ENTITIES
 from strongroom.plans.warehouse import DerivedWarehouse
 from strongroom.sources.catalog import EXTRACTS
 from strongroom.sources.csv_folders import write_csv
@@ -138,8 +136,7 @@ def perturb_customers(
     spark: SparkSession, source_dir: str, target: str | None = None, seed: int = faults.SEED
 ) -> DataFrame:
     """Write a test copy of the customers, with duplicates, mixed formats and new legal ids."""
-    customers = current_customers(DerivedWarehouse(spark, source_dir), *CUSTOMER.attributes)
-    customers = materialise(customers.drop("customer_hk", "customer_sk"), "customers")
+    customers = undisturbed_customers(DerivedWarehouse(spark, source_dir))
     rows = faults.disturb_customers(customers, seed)
     write_csv(rows, f"{_folder(spark, target, 'disturbed')}/customer")
     return rows.selectExpr(
@@ -190,28 +187,15 @@ def perturb_late_events(
 
 def fault_detection_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which of the seeded faults the cleaning rules notice, and which slip through."""
-    warehouse = DerivedWarehouse(spark, source_dir)
-    faulty = faults.value_faults(warehouse.as_of)
-    entities = [entity for entity in OWNED_ENTITIES if entity.raw in faulty]
-    return stack(
-        map_concurrently(spark, lambda entity: faults.detection_rates(warehouse, entity), entities)
-    )
+    return detection_rates(DerivedWarehouse(spark, source_dir))
 
 
 def summary_to_landing(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Expand, disturb and enrich the summaries into landing folders that the warehouse can load.
+    """Turn the summaries and the customers into six landing folders that the warehouse can load.
 
     Returns the same account of the landed files as copying a source system does.
     """
-    landing_zone = _folder(spark, target, "landing")
-    views = history_views(spark, source_dir)
-
-    def land(view: str) -> LandedTable:
-        extract = RAW_VIEWS[view]
-        rows = realistic_extract(spark, source_dir, view, views[view], reporting_date(spark))
-        write_csv(rows, extract.folder(landing_zone))
-        return LandedTable(extract.system, extract.name, extract.folder(landing_zone), rows.schema)
-
-    return landing_account(spark, map_concurrently(spark, land, views))
+    landed = land_test_data(spark, source_dir, _folder(spark, target, "landing"))
+    return landing_account(spark, landed)

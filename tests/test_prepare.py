@@ -14,7 +14,7 @@ from strongroom.plans.raw.ingest import convert_landing
 from strongroom.plans.warehouse import StoredWarehouse
 from strongroom.sources.inputs import MissingColumnsError
 from strongroom.sql_specs import standalone
-from tests.support import assert_about, assert_rows, database, rows_of, write_rows
+from tests.support import assert_about, assert_rows, database, rows_of, sample_dir, write_rows
 
 CODE_LISTS = [
     {"list_name": name, "entry_code": code, "entry_name": f"{name} {code}", "probability": weight}
@@ -215,10 +215,10 @@ def test_faults_skip_a_missing_table_and_report_their_hits(spark, tmp_path, targ
 
 def test_the_audit_tells_noticed_faults_from_unnoticed_ones(spark, inputs):
     audit = queries.fault_detection_audit(spark, inputs(**clean_products(3000)))
-    shares = dict(rows_of(audit, "fault", "flagged_share"))
+    shares = dict(rows_of(audit.where("rows_hit > 0"), "fault", "flagged_share"))
     unnoticed = {"expire", "block", "recase", "orphan", "wrong_lv2"}
-    assert len(shares) == 12
-    assert all(share < 0.3 if fault in unnoticed else share == 1 for fault, share in shares.items())
+    assert audit.count() == 19 and len(shares) == 12
+    assert all(share == (fault not in unnoticed) for fault, share in shares.items())
 
 
 def test_late_events_keep_their_time_of_day(spark, inputs, target):
@@ -241,10 +241,22 @@ def test_prepared_summaries_can_be_loaded_like_any_extract(spark, source, target
     loaded = convert_landing(spark, f"{target}/landing", warehouse.raw_zone)
 
     sizes = standalone("SELECT 'base_' || table_name, rows_written FROM summary_expand_export")
-    assert loaded == dict(database(source).sql(sizes).fetchall())
+    customers = queries.perturb_customers(spark, source, target).count()
+    assert loaded == dict(database(source).sql(sizes).fetchall(), base_customer=customers)
     assert loaded == dict(rows_of(account, "table_name", "row_count"))
     columns = ("card_id", "card_type", "card_subtype", "branch_code")
     cards = set(rows_of(warehouse["raw_card"], *columns))
     assert len(cards) == len({card[0] for card in cards})
     assert all((subtype is None) == (kind == "DEBIT") for _, kind, subtype, _ in cards)
     assert {"USD", "VND"} <= {code for (code,) in rows_of(warehouse["raw_transaction"], "currency")}
+
+
+def test_a_fault_is_credited_only_with_the_rules_that_it_makes_fire(spark):
+    audit = queries.fault_detection_audit(spark, sample_dir("sf0.1"))
+    shares = dict(rows_of(audit, "fault", "flagged_share"))
+    unseen = {"duplicate", "respell_sex", "null_register_date", "null_legal_id", "late_event"}
+    unseen |= {"expire", "block", "recase", "orphan", "wrong_lv2"}
+    assert len(shares) == 19 and {fault for fault, share in shares.items() if share == 0} == unseen
+    # Only a day above 12 gives a swapped birth date away, and only in one of the four formats.
+    assert 0.1 < shares.pop("reformat_birth") < 0.2
+    assert all(share > 0.9 for fault, share in shares.items() if fault not in unseen)
