@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -9,9 +10,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.concurrency import map_concurrently
-from strongroom.plans.base import AS_OF_SETTING
+from strongroom.plans.base import AS_OF_SETTING, reporting_date
 from strongroom.plans.mart import queries as mart_queries
 from strongroom.plans.mart.incremental import MAINTAINED_TABLES
+from strongroom.plans.mart.masking import export_masked, token_totals
 from strongroom.plans.mart.rebuild import rebuild_mart
 from strongroom.plans.models import queries as model_queries
 from strongroom.plans.prepare import queries as prepare_queries
@@ -20,15 +22,18 @@ from strongroom.plans.quality.declared import declared_rules
 from strongroom.plans.quality.reporting import last_results, run_and_report
 from strongroom.plans.quality.rules import passed, summarise_results
 from strongroom.plans.raw import queries as raw_queries
-from strongroom.plans.raw.ingest import convert_landing, land_sources
+from strongroom.plans.raw.ingest import SourceNames, convert_landing, land_sources
 from strongroom.plans.reports import queries as report_queries
 from strongroom.plans.runs import queries as run_queries
+from strongroom.plans.runs.deliveries import control_totals, load_delivery
 from strongroom.plans.runs.refresh import full_refresh
 from strongroom.plans.vault import queries as vault_queries
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.vault.loading import load_report, load_vault
+from strongroom.plans.vault.upkeep import compact_vault, withdraw_load
 from strongroom.plans.warehouse import MART_TABLES, StoredWarehouse
 from strongroom.session import build_session
+from strongroom.sources.batch_tables import TARGET_FILE_BYTES
 from strongroom.sources.catalog import BASE_ACTIVITY, BASE_TRANSACTION
 from strongroom.sources.systems import DatabaseSystem, systems_in_folder
 from strongroom.streaming import queries as stream_queries
@@ -50,6 +55,7 @@ _JOB_MODULES = (
     stream_queries,
 )
 _ROWS_SHOWN = 200
+_KEY_VARIABLE = "STRONGROOM_EXPORT_KEY"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -70,6 +76,10 @@ def _warehouse(args: Namespace) -> StoredWarehouse:
     return StoredWarehouse(_session(args), args.target)
 
 
+def _names(args: Namespace) -> SourceNames:
+    return SourceNames(dict(args.landed_as), dict(args.headed))
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -100,23 +110,55 @@ def _run(args: Namespace) -> None:
 def _land(args: Namespace) -> None:
     """copy the tables of source systems to landing CSV folders"""
     systems = systems_in_folder(args.source) if args.source else []
-    systems += [DatabaseSystem(name, {"url": url}, args.schema) for name, url in args.database]
+    systems += [
+        DatabaseSystem(name, {"url": url}, args.schema, dict(args.split_by), args.connections)
+        for name, url in args.database
+    ]
     land_sources(_session(args), systems, args.landing)
 
 
 def _raw(args: Namespace) -> None:
     """convert landing CSV folders to the raw layer"""
     warehouse = _warehouse(args)
-    names = dict(args.landed_as)
-    if not convert_landing(warehouse.spark, args.landing, warehouse.raw_zone, landed_as=names):
+    spark, names = warehouse.spark, _names(args)
+    if not convert_landing(spark, args.landing, warehouse.raw_zone, args.load_ts, names):
         raise SystemExit(f"{args.landing} holds no landing files")
 
 
 def _vault(args: Namespace) -> None:
     """append the raw layer's new loads to the vault"""
     warehouse = _warehouse(args)
-    offered = load_vault(warehouse, warehouse, args.full_refresh)
-    _deliver(load_report(warehouse, offered).orderBy("table_name", "load_ts"))
+    load_vault(warehouse, warehouse, args.full_refresh)
+    _deliver(load_report(warehouse, warehouse).orderBy("table_name", "load_ts"))
+
+
+def _load(args: Namespace) -> None:
+    """add one delivery of landing files to the raw layer and the vault, and rebuild the mart"""
+    spark = _session(args)
+    as_of, names = reporting_date(spark), _names(args)
+    warehouse = load_delivery(spark, args.landing, args.target, args.load_ts, as_of, names)
+    _deliver(control_totals(warehouse).orderBy("layer", "table_name"))
+
+
+def _compact(args: Namespace) -> None:
+    """merge the small files of the vault and of the maintained mart tables"""
+    warehouse, file_bytes = _warehouse(args), args.file_mb << 20
+    for maintained in MAINTAINED_TABLES:
+        maintained(warehouse.spark, warehouse.root).stored.compact(file_bytes)
+    _deliver(compact_vault(warehouse, file_bytes))
+
+
+def _withdraw(args: Namespace) -> None:
+    """take a faulty delivery out of the vault, as if it had never come"""
+    warehouse = _warehouse(args)
+    _deliver(withdraw_load(warehouse, warehouse, args.load_ts))
+
+
+def _export(args: Namespace) -> None:
+    """copy the mart with identifiers masked under the key in STRONGROOM_EXPORT_KEY"""
+    if not (key := os.environ.get(_KEY_VARIABLE)):
+        raise SystemExit(f"set {_KEY_VARIABLE} to the masking key")
+    _deliver(token_totals(export_masked(_warehouse(args), args.to, key.encode())))
 
 
 def _mart(args: Namespace) -> None:
@@ -127,6 +169,7 @@ def _mart(args: Namespace) -> None:
 def _merge(args: Namespace) -> None:
     """apply the vault's new loads to the mart tables that are maintained without a rebuild"""
     warehouse = _warehouse(args)
+    rebuild_mart(warehouse, ["dim_customer"])
     map_concurrently(
         warehouse.spark,
         lambda table: table(warehouse.spark, warehouse.root).catch_up(warehouse),
@@ -141,8 +184,9 @@ def _test(args: Namespace) -> int:
 
 def _refresh(args: Namespace) -> int:
     """rebuild and test every layer from the landing files, or resume a stopped run"""
-    warehouse = _warehouse(args)
-    full_refresh(warehouse.spark, args.landing, warehouse.root, args.load_ts, warehouse.as_of)
+    spark = _session(args)
+    as_of, names = reporting_date(spark), _names(args)
+    warehouse = full_refresh(spark, args.landing, args.target, args.load_ts, as_of, names)
     return _verdict(last_results(warehouse))
 
 
@@ -150,11 +194,12 @@ def _sql(args: Namespace) -> None:
     """run a SQL query on the stored tables and raw views"""
     warehouse = _warehouse(args)
     for table in warehouse.tables():
-        warehouse.expose(table)
-    for maintained in MAINTAINED_TABLES:
-        stored = maintained(warehouse.spark, warehouse.root).stored
-        if stored.batches():
-            stored.read().createOrReplaceTempView(maintained.name)
+        rows = warehouse.with_months(table) if table in MART_TABLES else warehouse[table]
+        rows.createOrReplaceTempView(table)
+    for kind in MAINTAINED_TABLES:
+        maintained = kind(warehouse.spark, warehouse.root)
+        if maintained.stored.batches():
+            maintained.table(warehouse).createOrReplaceTempView(maintained.name)
     _deliver(warehouse.spark.sql(args.query), args.output)
 
 
@@ -205,6 +250,10 @@ def _parser() -> ArgumentParser:
     landing.add_argument("--landing", required=True, help="root folder of the landing zone")
     output.add_argument("--output", help="new folder for the whole result; else rows are shown")
     pairs = {"type": _name_and_value, "action": "append", "default": []}
+    names, load = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    names.add_argument("--landed-as", metavar="TABLE=NAME", **pairs)
+    names.add_argument("--headed", metavar="TABLE.COLUMN=HEADING", **pairs)
+    load.add_argument("--load-ts", type=datetime.fromisoformat, required=True)
 
     command(_list)
 
@@ -217,21 +266,26 @@ def _parser() -> ArgumentParser:
     land.add_argument("--source", help="folder that holds the six extracts as Parquet")
     land.add_argument("--database", metavar="SYSTEM=JDBC_URL", **pairs)
     land.add_argument("--schema", default=DatabaseSystem.schema, help="schema in the databases")
-
-    command(_raw, landing, target).add_argument("--landed-as", metavar="TABLE=NAME", **pairs)
+    land.add_argument("--split-by", metavar="TABLE=COLUMN", help="read in ranges of it", **pairs)
+    land.add_argument("--connections", type=int, default=DatabaseSystem.connections)
+
+    raw = command(_raw, landing, target, names)
+    raw.add_argument("--load-ts", type=datetime.fromisoformat, help="for files without load_ts")
+    command(_load, landing, target, load, names)
+    command(_refresh, landing, target, load, names)
+    command(_withdraw, target, load)
+    command(_compact, target).add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
+    command(_export, target).add_argument("--to", required=True, help="folder of the export")
     command(_vault, target).add_argument("--full-refresh", action="store_true")
     command(_mart, target).add_argument("--table", action="append", choices=MART_TABLES)
     command(_merge, target)
     command(_test, target).add_argument("--layer", choices=("source", "curated", "mart"))
     command(_sql, target, output).add_argument("query")
 
-    refresh = command(_refresh, landing, target)
-    refresh.add_argument("--load-ts", type=datetime.fromisoformat, required=True)
-
     stream = command(_stream, landing, target, output)
     stream.add_argument("job", choices=("raw", "vault", "hourly", "sessions", "logins"))
     stream.add_argument("--every", help="an interval such as '1 minute'; else stop when caught up")
-    stream.add_argument("--period", choices=("month", "day"), default="month")
+    stream.add_argument("--period", choices=("month", "day"), default="day")
     return parser
 
 

@@ -5,12 +5,19 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.plans.base import reporting_date
-from strongroom.plans.raw.ingest import land_sources
+from strongroom.plans.prepare.extracts import land_test_data
 from strongroom.plans.runs.backfill import backfill, entity_counts
 from strongroom.plans.runs.refresh import full_refresh
-from strongroom.plans.warehouse import row_counts
+from strongroom.plans.runs.rehearsal import flagged_counts
+from strongroom.plans.warehouse import StoredWarehouse, row_counts
 from strongroom.sources.scratch import scratch_folder
-from strongroom.sources.systems import systems_in_folder
+
+
+def _refresh(spark: SparkSession, target: str, source_dir: str | None = None) -> StoredWarehouse:
+    """A full refresh as one load at the start of the reporting date."""
+    as_of = reporting_date(spark)
+    load_ts = datetime.combine(as_of, time.min)
+    return full_refresh(spark, f"{target}/landing", target, load_ts, as_of, source_dir=source_dir)
 
 
 def warehouse_full_refresh(
@@ -18,11 +25,14 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Land the sources, rebuild and test every layer, and count the rows of the 34 tables."""
     target = target or scratch_folder(spark, "warehouse")
-    landing_zone = f"{target}/landing"
-    land_sources(spark, systems_in_folder(source_dir), landing_zone)
-    as_of = reporting_date(spark)
-    load_ts = datetime.combine(as_of, time.min)
-    return row_counts(full_refresh(spark, landing_zone, target, load_ts, as_of))
+    return row_counts(_refresh(spark, target, source_dir))
+
+
+def warehouse_rehearsal(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Build and test a warehouse from seeded dirty data, and count what its cleaning flags."""
+    target = target or scratch_folder(spark, "warehouse")
+    land_test_data(spark, source_dir, f"{target}/landing")
+    return flagged_counts(_refresh(spark, target))
 
 
 def history_backfill(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from strongroom.cli import main
+from strongroom.plans.warehouse import StoredWarehouse
 from tests.support import APR, rows_of
 
 
@@ -45,3 +46,27 @@ def test_a_named_job_writes_its_result(spark, inputs, target, capsys):
     folder = inputs(base_customer=[{"customer_number": "c", "date_of_birth": "19901231"}])
     main(["run", "dim_customer", "--source", folder, "--as-of", "2030-01-01", "--output", target])
     assert rows_of(spark.read.parquet(target), "customer_id", "age") == [("c", 40)]
+
+
+def test_a_database_is_landed_in_ranges_of_its_split_columns(monkeypatch, target):
+    landed = []
+    monkeypatch.setattr("strongroom.cli.land_sources", lambda _, systems, zone: landed.extend(systems))
+    # The address is made up; the test opens no connection.
+    database = ["--database", "products=jdbc:made-up:bank", "--split-by", "cards=id"]
+    main(["land", *database, "--connections", "4", "--landing", target])
+    assert [(system.split_columns, system.connections) for system in landed] == [({"cards": "id"}, 4)]
+
+
+def test_a_delivery_is_loaded_exported_compacted_and_withdrawn(spark, tmp_path, target, monkeypatch):
+    folder = tmp_path / "landing/onlinebanking/Events"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("ID,customer_number,activity_name,activity_timestamp\ne,c,LOGIN,\n")
+    names = ["--landed-as", "base_activity=Events", "--headed", "base_activity.event_id=ID"]
+    load, warehouse = ["--load-ts", "2024-01-01"], ["--target", target]
+
+    assert main(["load", "--landing", str(tmp_path / "landing"), *warehouse, *load, *names]) == 0
+    assert StoredWarehouse(spark, target)["hub_activity"].count() == 1
+    monkeypatch.setenv("STRONGROOM_EXPORT_KEY", "made up for the test")
+    assert main(["export", *warehouse, "--to", str(tmp_path / "export")]) == 0
+    assert main(["compact", *warehouse]) == main(["withdraw", *warehouse, *load]) == 0
+    assert StoredWarehouse(spark, target)["hub_activity"].count() == 0

@@ -6,13 +6,15 @@ from datetime import date, datetime
 import pytest
 
 from strongroom.plans.quality.reporting import last_results
-from strongroom.plans.raw.ingest import land_sources
+from strongroom.plans.raw.ingest import SourceNames, land_sources
 from strongroom.plans.runs import queries, refresh
+from strongroom.plans.runs.deliveries import control_totals, load_delivery
 from strongroom.plans.warehouse import MART_TABLES, StoredWarehouse
 from strongroom.sources.catalog import EXTRACTS
+from strongroom.sources.inputs import MissingColumnsError
 from strongroom.sources.systems import systems_in_folder
 from strongroom.sql_specs import sql_spec, standalone
-from tests.support import APR, JAN, assert_matches_sql, assert_rows, database, rows_of
+from tests.support import APR, JAN, assert_about, assert_matches_sql, assert_rows, database, rows_of
 
 STAGES = ("convert_landing", "refresh_vault", "rebuild_mart", "run_and_report")
 
@@ -91,6 +93,82 @@ def test_a_refresh_without_all_landing_folders_replaces_nothing(spark, tmp_path,
     assert StoredWarehouse(spark, target).tables() == []
 
 
+@pytest.mark.parametrize("is_changed", [False, True])
+def test_a_stopped_refresh_resumes_only_on_unchanged_sources(
+    spark, inputs, target, monkeypatch, caplog, is_changed
+):
+    def stop(*args):
+        raise OSError("made up for the test")
+
+    folder = inputs(base_card=[{"card_id": "a"}])
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(refresh, "refresh_vault", stop)
+        queries.warehouse_full_refresh(spark, folder, target)
+    if is_changed:
+        inputs(base_card=[{"card_id": card_id} for card_id in "abc"])
+
+    with caplog.at_level("INFO", "strongroom"):
+        counts = queries.warehouse_full_refresh(spark, folder, target)
+    cards = counts.where("table_name IN ('base_card', 'hub_card', 'fact_card_snapshot')")
+    assert rows_of(cards, "row_count") == [(3 if is_changed else 1,)] * 3
+    assert caplog.text.count("was completed before the restart") == (0 if is_changed else 2)
+
+
+def test_ordinary_extracts_reach_the_mart_delivery_by_delivery(
+    spark, tmp_path, target, stop_before_commit
+):
+    names = SourceNames({"base_deposit": "Deposits"}, {"base_deposit.snapshot_month": "MONTH"})
+    header = "ACCOUNT_ID,CUSTOMER_NUMBER,ACCOUNT_TYPE,OPEN_DATE,CLOSE_DATE"
+
+    def deliver(load_ts, *files, with_mart=False):
+        landing_zone = tmp_path / f"{load_ts:%m}-{len(files)}"
+        (landing_zone / "products/Deposits").mkdir(parents=True, exist_ok=True)
+        for n, text in enumerate(files):
+            (landing_zone / f"products/Deposits/[{n}].csv").write_text(text)
+        as_of = date(2025, 1, 1)
+        return load_delivery(spark, str(landing_zone), target, load_ts, as_of, names, with_mart)
+
+    with pytest.raises(MissingColumnsError, match="month"):
+        deliver(JAN, f"{header},BALANCE\na,c,CURRENT,,,1\n")
+    january = (
+        f"\ufeffMONTH,{header},BALANCE\n2023-12-31,a,c,CURRENT,,, 1.5\n",
+        f'"Balance",note,{header.lower()},Month\r\n2,"x,y",b,c,CURRENT,NULL,,2023-12-31\r\n',
+    )
+    stop_before_commit(8)
+    with pytest.raises(InterruptedError):
+        deliver(JAN, *january)
+    deliver(JAN, *january)
+    deliver(APR, f"MONTH,{header},BALANCE\n2024-03-31,a,c,CURRENT,,,4\n")
+    warehouse = deliver(JAN, *january, with_mart=True)
+
+    assert_rows(
+        warehouse.with_months("fact_account_snapshot").select("account_id", "month_id", "balance"),
+        [("a", 202312, 1.5), ("b", 202312, 2), ("a", 202403, 4)],
+    )
+    assert rows_of(warehouse["raw_deposit"], "load_ts") == [(JAN,), (JAN,), (APR,)]
+    totals = {row[1]: row[2:] for row in rows_of(control_totals(warehouse))}
+    assert len(totals) == 34 and totals["base_deposit"][:2] == (3, 2)
+    assert (totals["base_card"], totals["dim_branch"]) == ((0, 0, 0), (0, 0, None))
+
+
+def test_the_rehearsal_loads_all_six_tables_and_flags_the_seeded_shares(spark, source, target):
+    counts = {row["entity"]: row for row in queries.warehouse_rehearsal(spark, source, target).collect()}
+    expanded = fetch(source, "SELECT rows_written FROM summary_expand_export")
+    customers = counts.pop("customer")
+    assert sorted(row["raw_rows"] for row in counts.values()) == sorted(
+        row["rows_written"] for row in expanded
+    )
+    assert all(row["satellite_rows"] == row["raw_rows"] for row in counts.values())
+    assert customers["raw_rows"] > customers["hub_rows"] == customers["satellite_rows"]
+    assert customers["orphan_links"] is None
+
+    (events,) = fetch(source, "SELECT count(*) AS n, count(activity_name) AS named FROM explode_activity")
+    seeded = counts["activity"]["faulty_rows"] - (events["n"] - events["named"])
+    assert_about(seeded, 0.02 * events["named"])
+    warehouse = StoredWarehouse(spark, target)
+    assert last_results(warehouse).count() == 149 and warehouse["fact_activity_monthly"].count()
+
+
 def test_the_backfill_equals_loading_the_expansions_as_extracts(spark, source, inputs, target):
     def delivered(product):
         rows = fetch(source, f'SELECT COLUMNS(*)::TEXT AS "\\0" FROM explode_{product}')
