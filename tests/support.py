@@ -100,10 +100,9 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 def database(source_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view on each input table of a folder."""
     connection = duckdb.connect()
-    for table in INPUT_COLUMNS:
-        path = Path(source_dir, f"{table}.parquet")
+    for path in Path(source_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
