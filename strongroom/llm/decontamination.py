@@ -96,7 +96,8 @@ def _possibly_known(seeds: DataFrame, known: DataFrame) -> DataFrame:
 
 def _hits(documents: DataFrame, benchmark: DataFrame, rule: SeedRule, limit: int) -> DataFrame:
     known = _seeds(benchmark, "item_id", rule).where(F.col("n_words") >= rule.shortest_item)
-    known = materialise(known.toDF("item_id", "seed", "item_at", "item_words", "item_near"), "seeds")
+    known = known.toDF("item_id", "seed", "item_at", "item_words", "item_near")
+    known = materialise(known, "seeds")
     seeds = _seeds(documents, "doc_id", rule)
     if known.count() <= limit:
         return seeds.join(F.broadcast(known), "seed")

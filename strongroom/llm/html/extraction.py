@@ -52,8 +52,8 @@ def fit_extractor(
         parsed = list(map(read_page, batch["html"].to_pylist()))
         return list(map(block_features, parsed)), list(map(_labels, parsed))
 
-    chosen = F.broadcast(bounded_sample(pages.select("page_id"), "page_id", max_pages))
-    sample = pages.join(chosen, "page_id", "left_semi").groupBy("page_id")
+    chosen = bounded_sample(pages.select("page_id"), "page_id", max_pages).collect()
+    sample = pages.where(F.col("page_id").isin([row.page_id for row in chosen])).groupBy("page_id")
     sample = sample.agg(F.min(whole_text("html")).alias("html"))
     sample = sample.union(layout_pages(pages.sparkSession, layouts))
     schema = "features array<array<string>>, labels array<boolean>"

@@ -68,7 +68,7 @@ def _container(element: Element) -> Element:
 
 
 def _landmarks(page: Page, lineages: dict[Element | None, _Lineage]) -> tuple[Element, Element]:
-    """The core, whose children hold the most prose, and the element that joins it to its headline."""
+    """The core, whose children hold the most prose, and what joins it to its headline."""
     prose, headlines = Counter(), []
     for position, (text, element, link_share) in enumerate(page.blocks):
         if not lineages[element].parts & _CLUTTER:

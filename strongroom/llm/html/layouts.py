@@ -124,7 +124,8 @@ class _Designer:
         if self.random.random() < 0.15:
             bare = lead + self.some(lambda: f"<br><br>{self.prose()}", 0, 2)
             return self.part("story", self.maybe(0.3, title) + bare)
-        body = self.tagged(self.paragraphs, lead) + self.some(passage, 0, self.random.choice([3, 12]))
+        body = self.tagged(self.paragraphs, lead)
+        body += self.some(passage, 0, self.random.choice([3, 12]))
         more = self.some(lambda: f"<div>{self.some(passage, 1, 3)}</div>", 1, 3)
         body = self.random.choice([body, body, f"<div>{body}</div>{self.maybe(0.5, more)}"])
         after = self.maybe(0.4 * is_named, self.clutter("comments", "foot", "side"))

@@ -120,6 +120,6 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def packing_manifest(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Pack documents, with the checksum ``ids_crc32`` in place of the ids, which then never move."""
+    """Pack documents, with the checksum ``ids_crc32`` in place of the ids, which never move."""
     pieces = cut_pieces(documents, capacity)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

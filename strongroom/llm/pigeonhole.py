@@ -101,6 +101,15 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
     return np.array([left, *reversed(taken)]) - 1
 
 
+def _probes(items: np.ndarray, partition: Positions, threshold: int) -> Iterator[Columns]:
+    """A bucket is named by the bits of its partition, with all other bits set."""
+    other_bits = ~_flips(partition, len(partition), len(partition))
+    flips = _flips(partition, 0, max(threshold, 0))
+    for start, end in runs_within(np.full(len(items), len(flips)), _ROWS_AT_ONCE):
+        item, flip = items[start:end].repeat(len(flips)), np.tile(flips, end - start)
+        yield item, item ^ flip | other_bits, flip == 0, np.full(len(item), threshold >= 0)
+
+
 @dataclass(frozen=True)
 class SearchPlan:
     """The partitions, and a histogram of all fingerprints for each of their segments."""
@@ -160,14 +169,8 @@ class SearchPlan:
         for batch in filter(len, batches):
             items = batch["item"].to_numpy()
             for partition, thresholds in zip(self.partitions, self.thresholds(items)):
-                other_bits = ~_flips(partition, len(partition), len(partition))
                 for threshold in np.unique(thresholds).tolist():
-                    flips = _flips(partition, 0, max(threshold, 0))
-                    chosen = items[thresholds == threshold]
-                    for start, end in runs_within(np.full(len(chosen), len(flips)), _ROWS_AT_ONCE):
-                        item, flip = chosen[start:end].repeat(len(flips)), np.tile(flips, end - start)
-                        asks = np.full(len(item), threshold >= 0)
-                        yield item, item ^ flip | other_bits, flip == 0, asks
+                    yield from _probes(items[thresholds == threshold], partition, threshold)
 
 
 def close_fingerprints(fingerprints: DataFrame, distance: int, chunk_rows: int = 1024) -> DataFrame:
@@ -183,7 +186,8 @@ def close_fingerprints(fingerprints: DataFrame, distance: int, chunk_rows: int =
 
     def verify(batches: Batches) -> Iterator[Columns]:
         for batch, bounds in whole_tiles(batches):
-            item, tile = batch["item"].to_numpy(), np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+            item = batch["item"].to_numpy()
+            tile = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
             stored, asking = np.flatnonzero(batch["is_stored"]), np.flatnonzero(batch["asks"])
             stored_bounds = np.searchsorted(stored, bounds)
             first, partners = stored_bounds[tile[asking]], np.diff(stored_bounds)[tile[asking]]

@@ -48,8 +48,8 @@ _HARMLESS = {
 }
 _IS_HARMLESS = re.compile("|".join(f"(?:{shape})" for shape in _HARMLESS.values())).fullmatch
 
-# How the vocabulary's tokenizer cuts text before it applies merges.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the vocabulary's tokenizer cuts a text without spaces or apostrophes before it merges bytes.
+_PIECES = r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+"
 
 # The kind of a finding, its first code point and the one after its last.
 Span = tuple[str, int, int]
@@ -77,7 +77,8 @@ class SecretScanner:
 
     def _random_strings(self, text: str) -> Iterator[re.Match]:
         encode = _encoding(tokenizer_file(self.vocabulary)).encode_ordinary
-        for match in re.finditer(rf"([A-Za-z0-9+/_-]{{{self.shortest},}})(?:==?(?![\w\"']))?", text):
+        padded_run = rf"([A-Za-z0-9+/_-]{{{self.shortest},}})(?:==?(?![\w=]))?"
+        for match in re.finditer(padded_run, text):
             run = match[1]
             if not _IS_HARMLESS(run) and len(run) < self.characters_per_token * len(encode(run)):
                 yield match

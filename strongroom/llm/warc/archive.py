@@ -40,7 +40,8 @@ def _with_revisits(pages: DataFrame, smallest_revisit: int) -> DataFrame:
         F.make_valid_utf8("url").alias("url"),
         whole_text("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
-    large = materialise(pages.where(F.length("payload") >= smallest_revisit).drop("payload"), "sums")
+    large = pages.where(F.length("payload") >= smallest_revisit)
+    large = materialise(large.drop("payload"), "digests")
     originals = large.groupBy("digest").agg(F.expr("max(struct(page_id, url)) AS original"))
     revisits = skew_join(large.drop("url"), originals, "digest")
     revisits = revisits.where("NOT page_id <=> original.page_id").selectExpr(

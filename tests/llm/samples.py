@@ -17,7 +17,8 @@ _SYLLABLES = ("an", "ber", "cho", "de", "el", "fi", "gü", "ho", "ist", "ké", "
 # Names that operators use for their own columns, to be added to an input as extra ones.
 CLASHING = (
     "at bucket component_id count digest end equal fingerprint item key length offset part payload"
-    " piece rank root row score seed sequence_id shard slice slot spans start statistics vector words"
+    " piece rank root row score seed sequence_id shard slice slot spans start statistics vector"
+    " words"
 ).split()
 
 

@@ -27,7 +27,8 @@ def every_alignment(texts, items):
         for item_id, item in items:
             a, b = text.split(), item.split()
             for shift in range(-len(b), len(a)) if len(b) >= 7 else ():
-                equal = [p for p in range(len(a)) if 0 <= p - shift < len(b) and a[p] == b[p - shift]]
+                facing = range(max(shift, 0), min(len(b) + shift, len(a)))
+                equal = [p for p in facing if a[p] == b[p - shift]]
                 windows = ([p for p in equal if start <= p < start + 13] for start in equal)
                 found = [p for window in windows if len(window) >= min(11, len(b)) for p in window]
                 if found:
@@ -42,7 +43,8 @@ def test_overlaps_equal_those_of_every_alignment(spark, broadcast_seeds):
     def leaky(seed):
         item, rate = draw.choice(items)[1].split(), draw.choice([0, 0.1, 0.2, 0.4])
         passage = ["other" if draw.random() < rate else word for word in item[draw.randrange(3) :]]
-        return " ".join([*words(draw.randrange(4), seed), *passage, *words(draw.randrange(4), -seed)])
+        before, after = words(draw.randrange(4), seed), words(draw.randrange(4), seed + 500)
+        return " ".join([*before, *passage, *after])
 
     texts = [(n, leaky(n)) for n in range(100, 400)]
     found = benchmark_overlaps(
@@ -56,7 +58,7 @@ def test_overlaps_equal_those_of_every_alignment(spark, broadcast_seeds):
 def test_any_two_substitutions_in_a_window_are_tolerated_but_not_three(spark):
     item = words(13, 1)
     choices = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = (" ".join("x" if n in gone else word for n, word in enumerate(item)) for gone in choices)
+    texts = (" ".join("x" if n in gone else item[n] for n in range(13)) for gone in choices)
     items = benchmark(spark, [(0, " ".join(item))])
     flagged = flag_contaminated(documents(spark, enumerate(texts)), items)
     assert_rows(flagged.select("doc_id", "contaminated"), enumerate(len(c) == 2 for c in choices))

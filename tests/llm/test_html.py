@@ -23,15 +23,18 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/us
 UNSEEN_PAGES = [
     f"""<header><h1>The Daily</h1><nav>{MENU}</nav></header><main><article><header><h1>Title</h1>
     </header><p>{A}<aside><p>{NOISE}</p></aside><p>{B}</p><div class="ad-banner">{NOISE}</div>
-    <blockquote>{C}</blockquote><section id="comments"><h2>3 comments</h2><article><p>{NOISE} {NOISE}
+    <blockquote>{C}</blockquote><section id="comments"><h2>3 comments</h2>
+    <article><p>{NOISE} {NOISE}
     </p></article></section></article></main><footer><p>{NOISE}</p></footer>""",
     f"""<body class="has-sidebar"><div id="cookieNotice"><p>{NOISE}</p><button>OK</button></div>
-    <div class="topnav">{MENU}</div><div id="wrap"><div class="post"><h2>Title</h2><div class="entry">
+    <div class="topnav">{MENU}</div><div id="wrap"><div class="post"><h2>Title</h2>
+    <div class="entry">
     <p>{A}</p><ul><li>{B}<li>{C}</ul></div></div><div class="sidebar"><h3>About</h3><p>{NOISE}</p>
-    </div><div class="comment"><p>{NOISE}</p></div><form><p>Leave a reply</p><input></form></div>""",
+    </div><div class="comment"><p>{NOISE}</p></div>
+    <form><p>Leave a reply</p><input></form></div>""",
     f"""<div class="x1">{MENU}</div><div class="x2"><h1>Title</h1><div>{A}</div><div>{B}</div>
     <div>{C}</div></div><div class="x3">{MENU}</div><div class="x4">&copy; 2024 Somebody</div>""",
-    f"""<table><tr><td>{MENU}<td><h1>Title</h1><p>{A}<p>{B}<p>{C}<tr><td>{MENU} &copy; Us</table>""",
+    f"<table><tr><td>{MENU}<td><h1>Title</h1><p>{A}<p>{B}<p>{C}<tr><td>{MENU} &copy; Us</table>",
     f"<h1>Title</h1><p>{A}</p><p hidden>{NOISE}</p><p>{B}</p><p>{C}</p>",
 ]
 
@@ -44,11 +47,17 @@ def model(spark):
 @pytest.mark.parametrize(
     "page, texts",
     [
-        ("<p> a\n<b>b</b>c&nbsp;&amp;&#x41;&lt;p&gt; <p>d<br>e</p>f &amp", ["a bc &A<p>", "d e", "f &"]),
+        (
+            "<p> a\n<b>b</b>c&nbsp;&amp;&#x41;&lt;p&gt; <p>d<br>e</p>f &amp",
+            ["a bc &A<p>", "d e", "f &"],
+        ),
         ('<title>t</title><p>a<script>"</p>"</script><!-- <p>x --><style>p{}</style>b', ["ab"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul></div></p><svg><title>x</svg><svg/>e", [*"abcde"]),
         (f"<![odd]>a<p>&#{'9' * 5000};<p>b<a href='cut", ["a", "�", "b"]),
-        ('<p>a<span style="display:none"><span>x</span>y</span>b<br> <br>c<p hidden>z', ["ab", "c"]),
+        (
+            '<p>a<span style="display:none"><span>x</span>y</span>b<br> <br>c<p hidden>z',
+            ["ab", "c"],
+        ),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
     ids=["references", "unseen", "unclosed", "broken", "hidden", "deep"],
@@ -62,8 +71,9 @@ def test_viterbi_and_forward_backward_equal_trying_every_labelling():
     for length in [*range(1, 8)] * 5:
         scores, moves = draw.normal(size=length), draw.normal(size=(2, 2))
         paths = list(product((0, 1), repeat=length))
-        odds = np.exp([scores @ path + sum(moves[pair] for pair in pairwise(path)) for path in paths])
-        chain_model = ChainModel(dict(zip(map(str, range(length)), scores.tolist())), moves.tolist())
+        odds = np.exp([scores @ path + sum(map(moves.item, pairwise(path))) for path in paths])
+        weights = {str(n): score for n, score in enumerate(scores.tolist())}
+        chain_model = ChainModel(weights, moves.tolist())
         assert tuple(chain_model.viterbi([[str(n)] for n in range(length)])) == paths[odds.argmax()]
 
         chances, expected = expectations(np.tile(scores, 2), moves, np.array([length, length]))
@@ -87,7 +97,7 @@ def test_blocks_of_held_out_layouts_are_labelled_well(model):
     assert np.mean(outcomes) > 0.97
 
 
-@pytest.mark.parametrize("page", UNSEEN_PAGES, ids=["elements", "classes", "divs", "table", "plain"])
+@pytest.mark.parametrize("page", UNSEEN_PAGES, ids="elements classes divs table plain".split())
 def test_the_article_is_found_in_unseen_layouts(model, page):
     assert main_text(page, model).split("\n") == ["Title", A, B, C]
 

@@ -39,7 +39,8 @@ def test_the_reduction_keeps_an_optimal_packing_within_reach():
         fixed, rest = reduce_by_dominance(Counter(sizes), capacity)
         assert Counter(chain(*fixed.elements())) + rest == Counter(sizes)
         assert all(sum(contents) <= capacity for contents in fixed)
-        assert fixed.total() + fewest_bins(rest.elements(), capacity) == fewest_bins(sizes, capacity)
+        optimum = fewest_bins(sizes, capacity)
+        assert fixed.total() + fewest_bins(rest.elements(), capacity) == optimum
         bin_sizes.update(map(len, fixed))
     assert min(bin_sizes[1], bin_sizes[2], bin_sizes[3]) > 100
 
@@ -70,7 +71,8 @@ def test_odd_documents_come_back_from_their_sequences(spark):
     stored = {n: np.frombuffer(ids, "<u4").tolist() for n, ids, *_ in rows_of(sequences(packed))}
     restored = defaultdict(list)
     for piece in packed.orderBy("doc_id", "piece").collect():
-        assert piece.start == len(restored[piece.doc_id]) and (piece.length == 1024 or not piece.piece)
+        assert piece.start == len(restored[piece.doc_id])
+        assert piece.length == 1024 or piece.piece == 0
         restored[piece.doc_id] += stored[piece.sequence_id][piece.offset :][: piece.length]
     assert restored == {n: [*library_ids(text), 2] for n, text in rows}
     assert max(map(len, stored.values())) == 1024

@@ -37,7 +37,8 @@ def test_trees_learn_a_ring_and_their_arrays_equal_a_walk_down_each_tree():
 
 
 def test_statistics_of_a_worked_text():
-    values = dict(zip(quality.STATISTICS, quality.text_statistics("Go go go.\n\n$1\n$1"), strict=True))
+    statistics = quality.text_statistics("Go go go.\n\n$1\n$1")
+    values = dict(zip(quality.STATISTICS, statistics, strict=True))
     assert (values["characters"], values["words"], values["lines"]) == (16, 5, 3)
     assert (values["top_word_share"], values["echoed_word_share"]) == (0.4, 0.2)
     assert values["repeated_line_share"] == values["finished_line_share"] == 1 / 3
@@ -66,7 +67,8 @@ def test_odd_rows_are_scored_and_only_junk_is_dropped(spark):
     junk = [(n, "BUY!! " * n) for n in range(200, 260)]
     known = [(n, int(n < 200)) for n, _ in good + junk] + [(100, 1), (0, None), (None, 0), (999, 0)]
     known = labels(spark, known)
-    assert_rows(quality.drop_low_quality(documents(spark, good + junk), known), documents(spark, good))
+    kept = quality.drop_low_quality(documents(spark, good + junk), known)
+    assert_rows(kept, documents(spark, good))
 
     rows = [*good, *junk, *enumerate(ODD_TEXTS), (3, "one"), (None, "")]
     scored = rows_of(quality.classify_quality(documents(spark, rows), known), "doc_id", "score")
@@ -76,7 +78,8 @@ def test_odd_rows_are_scored_and_only_junk_is_dropped(spark):
 
 def test_without_labels_every_document_is_accepted_at_even_odds(spark):
     nothing = labels(spark, [])
-    assert_rows(quality.classify_quality(documents(spark, [(1, "a")]), nothing), [(1, False, 0.5, 1)])
+    scored = quality.classify_quality(documents(spark, [(1, "a")]), nothing)
+    assert_rows(scored, [(1, False, 0.5, 1)])
     assert rows_of(quality.classify_quality(documents(spark, []), nothing)) == []
 
 

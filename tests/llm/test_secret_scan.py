@@ -20,7 +20,8 @@ RANDOM_KEY = "q7Zk2XvB9mTr4LwYp8HcN3sJ"
 
 def pattern_spans(text):
     keywords = "(password|passwd|secret|token|api_?key)"
-    assigned = re.finditer(keywords + r"""["']?\x20*[:=]\x20*["']?([\w+/.=-]+)""", text, re.A | re.I)
+    pattern = keywords + r"""["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
+    assigned = re.finditer(pattern, text, re.ASCII | re.IGNORECASE)
     spans = [("assign", *match.span(2)) for match in assigned if len(match[2]) >= 8]
     for kind, pattern, size in (("access", "AKIA[A-Z0-9]+", 16), ("hex", "[0-9a-f]+", 32)):
         spans += [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= size]
@@ -28,7 +29,7 @@ def pattern_spans(text):
 
 
 def test_the_patterns_find_what_their_plain_statement_finds():
-    parts = ["token", "Api_Key", "ſecret", "=", ": ", '"', " ", "é😀", "AKIA", "ABC123", "0123abcd" * 2]
+    parts = ["token", "Api_Key", "ſecret", "=", ": ", '"', " ", "é😀", "AKIA", "ABC123", "01ab" * 4]
     draw = random.Random(0)
     for _ in range(5000):
         text = "".join(draw.choices(parts, k=12))

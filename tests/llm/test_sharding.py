@@ -45,7 +45,8 @@ def test_only_the_records_of_a_changed_shard_move(spark):
     grown = rows_of(shard_moves(spark.range(22_000), "id", [1] * 10, [1] * 11), "new_shard")
     assert set(grown) == {(10,)}
     assert_about(len(grown), 2000)
-    assert set(rows_of(shard_moves(spark.range(99), "id", [1] * 3, [1, 0, 1]), "old_shard")) == {(1,)}
+    retired = shard_moves(spark.range(99), "id", [1] * 3, [1, 0, 1])
+    assert set(rows_of(retired, "old_shard")) == {(1,)}
 
 
 def test_slots_do_not_depend_on_the_partitioning(spark, configure):
@@ -79,7 +80,8 @@ def test_the_files_of_a_shard_follow_its_slots(spark, configure, target):
 def test_the_sample_is_sharded_without_python_or_a_task_per_shard(spark):
     def expected(row):
         text, key = row["text"].encode(), row["doc_id"]
-        return key, len(text) + 16, zlib.crc32(text), "key", *(best_shard(key, [1] * n) for n in (40, 41))
+        shards = (best_shard(key, [1] * count) for count in (40, 41))
+        return key, len(text) + 16, zlib.crc32(text), "key", *shards
 
     result = document_shards(spark, sample_dir("sf0.01"))
     assert_rows(result.drop("slot"), map(expected, sample_rows("sf0.01", "documents")))

@@ -16,8 +16,8 @@ from strongroom.llm.tokens.vocabulary import DEFAULT_TOKENIZER, load_vocabulary,
 from tests.llm.samples import ODD_TEXTS, documents, library_ids, sample_rows
 from tests.support import assert_rows, executed_plan, rows_of, sample_dir
 
-TRICKY = ["'", "'s", "'re", "'ll", "r", " ", "  ", "\n", "\xa0", "\x1c", "the", "ing", "é", "中", "😀"]
-TRICKY += ["1", "!", "<|", "<|endoftext|>", "a" * 70, "-" * 70]
+TRICKY = ["'", "'s", "'re", "'ll", "r", " ", "  ", "\n", "\xa0", "\x1c", "the", "ing", "é", "中"]
+TRICKY += ["😀", "1", "!", "<|", "<|endoftext|>", "a" * 70, "-" * 70]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=8).map("".join)
 
 
@@ -63,5 +63,6 @@ def test_the_sample_is_counted_without_a_shuffle(spark):
         return row["doc_id"], len(row["text"].encode()), tokens, tokens > 1024
 
     result = document_token_counts(spark, sample_dir("sf0.001"))
-    assert_rows(result.drop("chars_within_limit"), map(expected, sample_rows("sf0.001", "documents")))
+    rows = sample_rows("sf0.001", "documents")
+    assert_rows(result.drop("chars_within_limit"), map(expected, rows))
     assert "Exchange" not in executed_plan(result)

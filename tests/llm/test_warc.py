@@ -117,7 +117,8 @@ def test_an_archive_may_be_empty_but_is_never_overwritten(spark, target):
 
 
 def test_the_account_of_the_sample_matches_its_sql(spark, tmp_path):
-    rows = [(1000 + n, row["url"], row["html"]) for n, row in enumerate(sample_rows("sf0.01", "pages") * 2)]
+    twice = enumerate(sample_rows("sf0.01", "pages") * 2, 1000)
+    rows = [(page_id, row["url"], row["html"]) for page_id, row in twice]
     table = pages(spark, rows[:300] + PAGES[:-2])
     table.write.parquet(str(tmp_path / "pages.parquet"))
     expected = duckdb.connect().register("pages", table.toArrow()).sql(ARCHIVED_PAGES_SQL)
