@@ -33,8 +33,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder, and restate ``n_chars`` where that happened."""
+    redacted = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
     length = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
-    return redact_secrets(docs).withColumn("n_chars", length.otherwise(F.col("n_chars")))
+    return redacted.withColumn("n_chars", length.otherwise(F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
