@@ -32,7 +32,7 @@ def with_keys(
     ``key_count`` is a bound that the caller has counted. Few keys are broadcast, so the history
     is scanned but not shuffled; many keys take an ordinary semi join.
     """
-    lookup = F.broadcast(keys) if key_count <= BROADCAST_KEYS else keys
+    lookup = F.broadcast(keys) if key_count <= BROADCAST_KEYS else keys.distinct()
     return history.join(lookup, keys.columns if on is None else on, "left_semi")
 
 

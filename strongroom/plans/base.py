@@ -44,7 +44,9 @@ class Warehouse(ABC):
         links = self[entity.link].selectExpr(entity.hk, "customer_hk")
         return self.join_by_key(entity, links, self[entity.hub].selectExpr(entity.hk, entity.key))
 
-    def delivered(self, entity: Entity, first: datetime, last: datetime = datetime.max) -> DataFrame:
+    def delivered(
+        self, entity: Entity, first: datetime, last: datetime = datetime.max
+    ) -> DataFrame:
         """The rows of the entity's raw view that came in the loads from ``first`` to ``last``."""
         within = f"load_ts BETWEEN {sql_literal(first)} AND {sql_literal(last)}"
         return self._delivered_on(entity, first.date(), last.date()).where(within)

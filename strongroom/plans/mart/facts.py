@@ -56,7 +56,10 @@ def _with_owners(
 
 
 def satellite_with_owners(
-    warehouse: Warehouse, entity: Entity, customers: DataFrame | None = None, condition: str = "true"
+    warehouse: Warehouse,
+    entity: Entity,
+    customers: DataFrame | None = None,
+    condition: str = "true",
 ) -> DataFrame:
     """Every row of a satellite, repeats included, for each of its owners."""
     is_skewed = warehouse.is_skewed(entity)

@@ -43,7 +43,8 @@ class MaintainedTable(ABC):
     partition_by: str | None = None
 
     def __init__(self, spark: SparkSession, root: str):
-        path, partition = f"{root}/mart/{self.name}", self.partition_by and F.expr(self.partition_by)
+        path = f"{root}/mart/{self.name}"
+        partition = F.expr(self.partition_by) if self.partition_by else None
         self.stored = ChangeTable(spark, path, schema_of(self.columns), self.key, partition)
 
     @abstractmethod
@@ -205,7 +206,8 @@ class MonthlyActivity(MaintainedTable):
 
     def table(self, vault: Warehouse) -> DataFrame:
         known = self.stored.read().join(current_customers(vault), "customer_hk")
-        return activity.with_measures(known).select(*activity.FACT_ACTIVITY_COLUMNS, *self._arrivals)
+        columns = [*activity.FACT_ACTIVITY_COLUMNS, *self._arrivals]
+        return activity.with_measures(known).select(columns)
 
 
 MAINTAINED_TABLES = (CustomerHistory, CurrentTransactions, MonthlyActivity)

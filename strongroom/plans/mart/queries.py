@@ -96,7 +96,7 @@ def mart_masked_export(
 ) -> DataFrame:
     """Copy the stored mart to ``<target>/export`` with identifiers masked; account for the tokens.
 
-    A target that has no mart yet first gets one. The default key is public, and only for trying out.
+    A target that has no mart yet first gets one. The default key is public: use it only to try out.
     """
     warehouse = StoredWarehouse(spark, target)
     if not set(MART_TABLES) <= set(warehouse.tables()):

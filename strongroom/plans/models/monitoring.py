@@ -92,7 +92,9 @@ def _rescored(registry: ModelRegistry, history: DataFrame) -> DataFrame:
     return stack([literal_table(spark, [], _SCORES_SCHEMA), *scores])
 
 
-def score_history(warehouse: Warehouse, registry: ModelRegistry, retrain_every: int = 2) -> DataFrame:
+def score_history(
+    warehouse: Warehouse, registry: ModelRegistry, retrain_every: int = 2
+) -> DataFrame:
     """Per model version and load: how the scores have shifted, and how well they came true.
 
     A new version is due every ``retrain_every`` loads. Every version in the registry, whoever

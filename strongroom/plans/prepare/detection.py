@@ -42,7 +42,7 @@ def _noticed(
         return F.when(is_hit, F.struct(F.lit(name).alias("fault"), *values))
 
     outcomes = F.array(*(outcome(name, *strike) for name, strike in strikes.items()))
-    hits = faults.with_row_seed(rows).withColumn("hit", F.explode(outcomes)).where("hit IS NOT NULL")
+    hits = faults.with_row_seed(rows).withColumn("hit", F.explode(outcomes)).dropna(subset="hit")
     damaged = entity.clean(hits, warehouse.as_of).selectExpr("hit.*", f"{signs} AS fired_anyway")
     judged = entity.clean(deliver(damaged), warehouse.as_of).selectExpr(
         "fault", f"(({signs}) & ~fired_anyway) <> 0 AS is_flagged"

@@ -28,7 +28,9 @@ def warehouse_full_refresh(
     return row_counts(_refresh(spark, target, source_dir))
 
 
-def warehouse_rehearsal(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def warehouse_rehearsal(
+    spark: SparkSession, source_dir: str, target: str | None = None
+) -> DataFrame:
     """Build and test a warehouse from seeded dirty data, and count what its cleaning flags."""
     target = target or scratch_folder(spark, "warehouse")
     land_test_data(spark, source_dir, f"{target}/landing")

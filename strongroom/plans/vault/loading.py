@@ -9,7 +9,6 @@ from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strongroom.concurrency import map_concurrently
 from strongroom.functions.literals import sql_literal
@@ -123,7 +122,8 @@ def load_report(source: Warehouse, vault: Warehouse) -> DataFrame:
     loads = rows.groupBy("load_ts").pivot("name", list(tables)).count().fillna(0)
     figures = ", ".join(f"'{name}', {t.entity.raw}, {name}" for name, t in VAULT_TABLES.items())
     return loads.selectExpr(
-        "load_ts", f"stack({len(VAULT_TABLES)}, {figures}) AS (table_name, rows_offered, rows_added)"
+        "load_ts",
+        f"stack({len(VAULT_TABLES)}, {figures}) AS (table_name, rows_offered, rows_added)",
     ).selectExpr(
         "table_name",
         "load_ts",

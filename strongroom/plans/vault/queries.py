@@ -172,7 +172,8 @@ def _contents(vault: StoredWarehouse) -> DataFrame:
     """``row_count``, ``load_count`` and ``row_checksum`` of each stored table."""
 
     def digests(name: str) -> DataFrame:
-        return vault[name].select("load_ts", row_digest(*VAULT_TABLES[name].columns).alias("digest"))
+        rows = vault[name]
+        return rows.select("load_ts", row_digest(*rows.columns).alias("digest"))
 
     tables = zip(VAULT_TABLES, map_concurrently(vault.spark, digests, VAULT_TABLES))
     return summarise_tables(

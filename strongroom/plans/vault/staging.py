@@ -54,7 +54,8 @@ class Staged:
         rows = self.raw.withColumn(self.entity.hk, hash_key(self.entity.key))
         if not self.is_skewed:
             partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartition(min(row_count // _ROWS_PER_TASK + 1, partitions), self.entity.hk)
+            tasks = min(row_count // _ROWS_PER_TASK + 1, partitions)
+            rows = rows.repartition(tasks, self.entity.hk)
         try:
             yield replace(self, raw=rows.persist(), is_keyed=True)
         finally:
@@ -67,7 +68,7 @@ class Staged:
         return pairs.withColumn(CUSTOMER.hk, hash_key("customer_text"))
 
     def owners(self) -> DataFrame:
-        """The links with their hub's spelling, in one pass. It gathers a key, so none may be hot."""
+        """The links with their hub's spelling, in one pass that needs no key to be hot."""
         hk, key, earliest = self.entity.hk, self.entity.key, ", ".join(self.entity.earliest)
         spelling = f"first({key}) OVER (PARTITION BY {hk} ORDER BY {earliest}) AS {key}"
         return self.pairs().selectExpr(hk, CUSTOMER.hk, spelling)

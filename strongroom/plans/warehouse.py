@@ -126,7 +126,7 @@ class StoredWarehouse(Warehouse):
         return self._loaded(table).read()
 
     def with_months(self, table: str) -> DataFrame:
-        """A mart table. One that is stored by month has ``month_id``, such as 202403, to prune by."""
+        """A mart table; if stored by month, with ``month_id``, such as 202403, to prune by."""
         folder, reader = Folder(self.spark, self.path(table)), self.spark.read
         if table in FACTS_BY_MONTH and folder.has(_SCHEMA_FILE):
             reader = reader.schema(StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE))))

@@ -264,7 +264,7 @@ class ChangeTable(BatchTable):
         return rows.where("NOT is_deleted").selectExpr(*self.schema.names[:-2])
 
     def upsert(self, batch: str, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
-        """Commit rows with distinct keys. Rows of ``instead_of`` whose key they lack are deleted."""
+        """Commit rows with distinct keys, and delete the other keys of ``instead_of``."""
         changes = rows.withColumn("is_deleted", F.lit(False))
         if instead_of is not None:
             changes = changes.unionByName(instead_of.withColumn("is_deleted", F.lit(True)))

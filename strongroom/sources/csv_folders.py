@@ -53,7 +53,7 @@ def has_csv(spark: SparkSession, path: str) -> bool:
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The ``.csv`` files of a folder by their column names, in lower case; empty files have none."""
+    """The ``.csv`` files of a folder by their lower-case column names; empty files have none."""
     folder = Folder(spark, path)
 
     def header(name: str) -> tuple[str, ...]:

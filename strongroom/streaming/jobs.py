@@ -127,5 +127,7 @@ def around(rows: DataFrame, time: str, reaches: str) -> Callable[[DataFrame], Da
     spans = rows.groupBy(F.expr("customer_number AS touched")).agg(
         F.expr(f"min({time}) AS first_time"), F.expr(f"max({time}) AS last_time")
     )
-    near = F.expr(f"customer_number = touched AND {reaches}")
+    # As in ``skew_join``, the hash lets Spark split a busy customer if the batch is large.
+    same_customer = "customer_number = touched AND hash(customer_number) = hash(touched)"
+    near = F.expr(f"{same_customer} AND {reaches}")
     return partial(with_keys, keys=spans, key_count=rows.count(), on=near)

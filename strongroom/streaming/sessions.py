@@ -63,7 +63,7 @@ class ActivitySessions(PeriodJob):
         )
         reaches = f"first_time < session_end + {_GAP} AND session_start < last_time + {_GAP}"
         earliest = min(self.events.partitions(batch), default=None)
-        periods = {period for period in self.sessions.partitions() if earliest and period >= earliest}
+        periods = {name for name in self.sessions.partitions() if earliest and name >= earliest}
         touched = self.sessions.read(periods, around(single_events, "session_start", reaches))
         spans = touched.unionByName(single_events)
         counters = ["event_count", "transfer_internal_count"]

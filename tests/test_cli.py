@@ -50,17 +50,21 @@ def test_a_named_job_writes_its_result(spark, inputs, target, capsys):
 
 def test_a_database_is_landed_in_ranges_of_its_split_columns(monkeypatch, target):
     landed = []
-    monkeypatch.setattr("strongroom.cli.land_sources", lambda _, systems, zone: landed.extend(systems))
+    monkeypatch.setattr("strongroom.cli.land_sources", lambda *args: landed.extend(args[1]))
     # The address is made up; the test opens no connection.
     database = ["--database", "products=jdbc:made-up:bank", "--split-by", "cards=id"]
     main(["land", *database, "--connections", "4", "--landing", target])
-    assert [(system.split_columns, system.connections) for system in landed] == [({"cards": "id"}, 4)]
+    (system,) = landed
+    assert (system.split_columns, system.connections) == ({"cards": "id"}, 4)
 
 
-def test_a_delivery_is_loaded_exported_compacted_and_withdrawn(spark, tmp_path, target, monkeypatch):
+def test_a_delivery_is_loaded_exported_compacted_and_withdrawn(
+    spark, tmp_path, target, monkeypatch
+):
     folder = tmp_path / "landing/onlinebanking/Events"
     folder.mkdir(parents=True)
-    (folder / "a.csv").write_text("ID,customer_number,activity_name,activity_timestamp\ne,c,LOGIN,\n")
+    header = "ID,customer_number,activity_name,activity_timestamp"
+    (folder / "a.csv").write_text(f"{header}\ne,c,LOGIN,\n")
     names = ["--landed-as", "base_activity=Events", "--headed", "base_activity.event_id=ID"]
     load, warehouse = ["--load-ts", "2024-01-01"], ["--target", target]
 

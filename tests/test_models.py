@@ -117,7 +117,7 @@ def test_every_stored_version_is_scored_at_every_later_load(spark, nine_loads, t
     history = queries.risk_model_monitoring(spark, nine_loads, target)
     starts = {f"2024{month:02}01T000000000001": month for month in (1, 3, 5, 7)}
     starts["20240702T000000000000"] = 7
-    expected = [(name, load_ts) for name, month in starts.items() for load_ts in MONTHS[month - 1 :]]
+    expected = [(name, load) for name, month in starts.items() for load in MONTHS[month - 1 :]]
     assert_rows(history.select("model_version", "load_ts"), expected)
 
     labelled = with_split(snapshots(customer_signals(DerivedWarehouse(spark, nine_loads))))

@@ -17,7 +17,9 @@ def table(columns, *rows):
 
 BANK = {
     "base_customer": table(
-        "customer_number client_sex date_of_birth", ("ann", "female", "19900101"), ("bo", "?", "junk")
+        "customer_number client_sex date_of_birth",
+        ("ann", "female", "19900101"),
+        ("bo", "?", "junk"),
     ),
     # Account a is joint, and its January balance is corrected. Nobody knows the holder of c.
     "base_deposit": table(

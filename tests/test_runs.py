@@ -152,7 +152,8 @@ def test_ordinary_extracts_reach_the_mart_delivery_by_delivery(
 
 
 def test_the_rehearsal_loads_all_six_tables_and_flags_the_seeded_shares(spark, source, target):
-    counts = {row["entity"]: row for row in queries.warehouse_rehearsal(spark, source, target).collect()}
+    report = queries.warehouse_rehearsal(spark, source, target)
+    counts = {row["entity"]: row for row in report.collect()}
     expanded = fetch(source, "SELECT rows_written FROM summary_expand_export")
     customers = counts.pop("customer")
     assert sorted(row["raw_rows"] for row in counts.values()) == sorted(
@@ -162,7 +163,8 @@ def test_the_rehearsal_loads_all_six_tables_and_flags_the_seeded_shares(spark, s
     assert customers["raw_rows"] > customers["hub_rows"] == customers["satellite_rows"]
     assert customers["orphan_links"] is None
 
-    (events,) = fetch(source, "SELECT count(*) AS n, count(activity_name) AS named FROM explode_activity")
+    statement = "SELECT count(*) AS n, count(activity_name) AS named FROM explode_activity"
+    (events,) = fetch(source, statement)
     seeded = counts["activity"]["faulty_rows"] - (events["n"] - events["named"])
     assert_about(seeded, 0.02 * events["named"])
     warehouse = StoredWarehouse(spark, target)

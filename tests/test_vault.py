@@ -145,7 +145,8 @@ def test_single_deliveries_are_compared_with_the_stored_latest_version(spark, in
 
 def test_pairs_that_share_a_link_hash_keep_their_rows_in_any_loads(spark, inputs, target):
     cards = [card("C", "A", JAN, customer="A||B"), card("B||C", "A", APR, customer="A")]
-    source, stored = DerivedWarehouse(spark, inputs(base_card=cards)), StoredWarehouse(spark, target)
+    source = DerivedWarehouse(spark, inputs(base_card=cards))
+    stored = StoredWarehouse(spark, target)
     load_vault(source, stored)
     links = rows_of(stored["lnk_customer_card"])
     assert len(links) == 2 and links[0][0] == links[1][0]
