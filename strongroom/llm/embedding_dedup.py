@@ -3,6 +3,10 @@
 A vector's signs against random hyperplanes put it into one bucket in each of several tables. The
 buckets are searched twice. The first search moves only a short sketch of each vector, and finds the
 few that have a plausible partner. The second moves those vectors and computes exact cosines.
+
+A huge group of near copies would still cost the square of its size. But vectors within half the
+threshold angle of one centre form a clique by the triangle inequality, so their links are counted
+from each one's exact cosine with the centre, and they are compared with outsiders only.
 """
 
 import math
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, Columns, from_matrix, map_partitions, to_matrix
+from strongroom.llm.corpus import bounded_sample
 from strongroom.llm.tiles import each_tile, in_tiles, stars
 from strongroom.operators.combine import broadcast_if_small
 from strongroom.operators.components import connected_components
@@ -25,6 +30,9 @@ from strongroom.sources.scratch import materialise
 
 # Tables get more hyperplanes as the input grows, so that a bucket holds about this many vectors.
 BUCKET_ROWS = 128
+# The centres of large groups are sought among this many collected vectors. They only save work.
+CENTRE_SAMPLE = 2000
+_FEWEST_AROUND_CENTRE = 4
 _FEWEST_BITS = 6
 _SKETCH_BITS = 256
 
@@ -66,6 +74,11 @@ def _scaled(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _unit(vectors: pa.ListArray) -> np.ndarray:
+    matrix = _scaled(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id``, ``vector`` and a 128-bit ``digest`` of it, null if it can link with nothing."""
     is_finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
@@ -77,8 +90,37 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _signed(vectors: DataFrame, hashing: Hashing) -> DataFrame:
-    """Replace each usable vector by its ``sketch`` and its ``buckets``, one per table."""
+def _centres(vectors: DataFrame, threshold: float) -> dict[int, np.ndarray]:
+    """By length of vector, the mean directions of the groups that a sample shows, largest first."""
+    sample = bounded_sample(vectors, "vec_id", CENTRE_SAMPLE).toArrow()
+    sample, centres = sample["vector"].filter(sample["digest"].is_valid()).combine_chunks(), {}
+    for dimension in sample.value_lengths().unique():
+        unit = _unit(sample.filter(pc.equal(sample.value_lengths(), dimension)))
+        close, sums = unit @ unit.T >= threshold, []
+        while (members := close[close.sum(axis=1).argmax()].copy()).sum() >= _FEWEST_AROUND_CENTRE:
+            sums.append(unit[members].sum(axis=0))
+            close[:, members] = False
+        if sums:
+            centres[dimension.as_py()] = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
+
+
+def _signed(vectors: DataFrame, hashing: Hashing, threshold: float) -> DataFrame:
+    """Replace each usable vector by its ``sketch``, its ``buckets`` and its ``clique``, if any."""
+    centres = _centres(vectors, threshold)
+    # The margin keeps rounding from ever admitting a pair below the threshold.
+    near_centre = math.cos(math.acos(threshold) / 2) + 1e-9
+
+    def describe(unit: np.ndarray) -> Columns:
+        dimension, clique = unit.shape[1], [None] * len(unit)
+        sketch, signs = np.hsplit(unit @ _hyperplanes(hashing, dimension) > 0, [_SKETCH_BITS])
+        keys = signs.reshape(-1, hashing.tables, hashing.bits) @ (1 << np.arange(hashing.bits))
+        table = dimension * hashing.tables + np.arange(hashing.tables)
+        if dimension in centres:
+            is_near = unit @ centres[dimension].T >= near_centre
+            clique = pa.array(dimension * CENTRE_SAMPLE + is_near.argmax(1), mask=~is_near.any(1))
+        sketch = list(map(bytes, np.packbits(sketch, axis=1)))
+        return sketch, from_matrix(table << hashing.bits | keys), clique
 
     def take_signs(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -86,17 +128,10 @@ def _signed(vectors: DataFrame, hashing: Hashing) -> DataFrame:
             dimensions = pc.if_else(usable, batch["vector"].value_lengths(), 0).to_numpy()
             for dimension in np.unique(dimensions).tolist():
                 rows = batch.filter(dimensions == dimension)
-                sketch = buckets = [None] * len(rows)
-                if dimension:
-                    signs = _scaled(rows["vector"]) @ _hyperplanes(hashing, dimension) > 0
-                    sketch = list(map(bytes, np.packbits(signs[:, :_SKETCH_BITS], axis=1)))
-                    signs = signs[:, _SKETCH_BITS:].reshape(-1, hashing.tables, hashing.bits)
-                    table = dimension * hashing.tables + np.arange(hashing.tables)
-                    keys = signs @ (1 << np.arange(hashing.bits))
-                    buckets = from_matrix(table << hashing.bits | keys)
-                yield rows["vec_id"], rows["digest"], sketch, buckets
-
-    schema = "vec_id long, digest string, sketch binary, buckets array<long>"
+                signs = describe(_unit(rows["vector"])) if dimension else [[None] * len(rows)] * 3
+                yield rows["vec_id"], rows["digest"], *signs
+
+    schema = "vec_id long, digest string, sketch binary, buckets array<long>, clique long"
     return map_partitions(vectors, take_signs, schema)
 
 
@@ -104,7 +139,7 @@ def _with_plausible_partner(distinct: DataFrame, hashing: Hashing, chunk_rows: i
     """The items that share a bucket with another one whose sketch is close."""
 
     def to_buckets(items: DataFrame) -> DataFrame:
-        return items.selectExpr("item", "sketch", "explode(buckets) AS bucket")
+        return items.selectExpr("item", "sketch", "clique", "explode(buckets) AS bucket")
 
     def as_signs(rows: pa.RecordBatch) -> np.ndarray:
         bits = np.unpackbits(np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8))
@@ -122,7 +157,7 @@ def _with_plausible_partner(distinct: DataFrame, hashing: Hashing, chunk_rows: i
                 yield [pa.concat_arrays(items).unique()]
 
     tiles = in_tiles(distinct, to_buckets, chunk_rows)
-    return map_partitions(tiles, compare_sketches, "item long").distinct()
+    return map_partitions(tiles, compare_sketches, "item long")
 
 
 def _verified(suspects: DataFrame, threshold: float, chunk_rows: int) -> DataFrame:
@@ -138,7 +173,8 @@ def _verified(suspects: DataFrame, threshold: float, chunk_rows: int) -> DataFra
         for left, right in each_tile(batches):
             a, b = _scaled(left["vector"]), _scaled(right["vector"])
             norms = np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
-            linked = a @ b.T / norms >= threshold
+            cliques = left["clique"].fill_null(-1), right["clique"].fill_null(-2)
+            linked = (a @ b.T / norms >= threshold) & np.not_equal.outer(*cliques)
             i, j = np.nonzero(np.triu(linked, 1) if left is right else linked)
             keys = to_matrix(left["buckets"]), to_matrix(right["buckets"])
             for earlier in range(left["table_no"][0].as_py()):
@@ -153,6 +189,11 @@ def _verified(suspects: DataFrame, threshold: float, chunk_rows: int) -> DataFra
 
     tiles = in_tiles(suspects, to_buckets, chunk_rows)
     links = map_partitions(tiles, compare_vectors, "item long, root long, n_links long")
+    members = suspects.where("clique IS NOT NULL")
+    # There are fewer cliques than sampled vectors.
+    cliques = members.groupBy("clique").agg(F.min("item").alias("root"), F.sum("copies").alias("n"))
+    members = members.join(F.broadcast(cliques), "clique")
+    links = links.union(members.selectExpr("item", "root", "n - copies"))
     return links.groupBy("item", "root").agg(F.expr("sum(n_links) AS n_links"))
 
 
@@ -176,13 +217,15 @@ def near_duplicate_vectors(
     """
     vectors = _vectors(embeddings)
     hashing = Hashing.sized(embeddings.count(), threshold, miss_rate, seed)
-    signed = materialise(_signed(vectors, hashing), "signs")
-    distinct = signed.where("digest IS NOT NULL").groupBy("digest", "sketch", "buckets")
-    distinct = distinct.agg(F.expr("min(vec_id) AS item"), F.expr("count(*) AS copies"))
-    distinct = materialise(distinct, "vectors")
+    signed = materialise(_signed(vectors, hashing, threshold), "signs")
+    first = F.expr("min(struct(vec_id AS item, sketch, buckets, clique)) AS first")
+    copies = F.expr("count(*) AS copies")
+    distinct = signed.dropna(subset="digest").groupBy("digest").agg(first, copies)
+    distinct = materialise(distinct.select("digest", "first.*", "copies"), "vectors")
 
     plausible = _with_plausible_partner(distinct, hashing, chunk_rows)
-    suspects = distinct.join(plausible, "item").select("item", "copies", "buckets")
+    plausible = plausible.union(distinct.where("clique IS NOT NULL").select("item")).distinct()
+    suspects = distinct.join(plausible, "item").select("item", "copies", "buckets", "clique")
     suspects = broadcast_if_small(materialise(suspects, "suspects"), 8_000_000 // hashing.tables)
     suspects = vectors.selectExpr("vec_id AS item", "vector").join(suspects, "item")
     suspects = materialise(suspects.dropDuplicates(["item"]), "suspects")

@@ -2,6 +2,7 @@
 
 A crowded bucket is cut into chunks, and every two chunks meet in a *tile* of their own. Tiles are
 small, are spread over all tasks and report a row per item, so no pair of items is ever shuffled.
+Where a crowd is known to be linked throughout, its chunks meet the others but not one another.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,21 +28,36 @@ def in_tiles(
 
     ``to_buckets`` gives each ``item`` a row for every ``bucket`` that it belongs to. The result
     adds ``tile`` and ``side``, and is sorted by them. Two rows of a bucket meet exactly once: both
-    on side 0 of a tile, or one on side -1 and the other on side 1. The estimate of a bucket's size
-    decides only how many tiles share that work.
+    on side 0 of a tile, or one on side -1 and the other on side 1. Only rows with the same value in
+    the optional column ``clique`` may not meet at all. The estimate of a bucket's size decides how
+    many tiles share the work, and nothing else.
     """
+    rows = to_buckets(items)
+    clique = "clique" if "clique" in rows.columns else "int(NULL)"
     stride = max(chunk_rows // _SAMPLED_PER_CHUNK, 1)
     sample = items.where(F.pmod(F.xxhash64("item", F.lit("size")), F.lit(stride)) == 0)
-    chunks = F.ceil(F.count("*") * stride / chunk_rows).alias("chunks")
-    crowded = to_buckets(sample).groupBy("bucket").agg(chunks).where("chunks > 1")
-    crowded = broadcast_if_small(materialise(crowded, "crowded"))
-
-    rows = to_buckets(items)
+    crowded = (
+        to_buckets(sample)
+        .groupBy("bucket", F.expr(f"{clique} AS crowd"))
+        .agg(F.expr(f"count(*) * {stride} / {chunk_rows} AS size"))
+        .groupBy("bucket")
+        .agg(
+            F.expr("sum(size) AS size"),
+            F.expr("max_by(crowd, nvl2(crowd, size, 0)) AS crowd"),
+            F.expr("max(nvl2(crowd, size, 0)) AS crowd_size"),
+        )
+        .where("size > 1")
+        .selectExpr("*", "greatest(ceil(size - crowd_size), 1) AS mixed")
+        .selectExpr("bucket", "crowd", "mixed", "mixed + ceil(crowd_size) AS chunks")
+    )
+    # A bucket's first chunks are mixed; the others hold its largest clique.
+    own = f"if({clique} = crowd, mixed + pmod(draw, chunks - mixed), pmod(draw, mixed))"
     return (
-        rows.join(crowded, "bucket", "left")
-        .fillna({"chunks": 1})
-        .withColumn("own", F.expr("pmod(xxhash64(item), chunks)"))
-        .withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
+        rows.join(broadcast_if_small(materialise(crowded, "crowded")), "bucket", "left")
+        .fillna({"mixed": 1, "chunks": 1})
+        .withColumn("draw", F.xxhash64("item"))
+        .withColumn("own", F.expr(own))
+        .withColumn("other", F.expr("explode(sequence(0, if(own < mixed, chunks, mixed) - 1))"))
         .selectExpr(
             *rows.columns,
             "least(own, other) * chunks + greatest(own, other) AS tile",

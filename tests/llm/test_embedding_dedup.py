@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from strongroom.llm import embedding_dedup, tiles
 from strongroom.llm.embedding_dedup import Hashing, near_duplicate_vectors
 from strongroom.sources.inputs import literal_table
 from tests.llm.samples import components, with_clashing_columns
@@ -20,7 +21,7 @@ def clustered_vectors():
     """Strangers, a crowd of near copies, exact copies, pairs on both sides of 0.95, and a chain."""
     draw = np.random.default_rng(3)
     strangers = draw.standard_normal((400, 48))
-    crowd = strangers[0] + 0.2 * draw.standard_normal((250, 48))
+    crowd = strangers[0] + draw.uniform(0, 0.3, (250, 1)) * draw.standard_normal((250, 48))
     borderline = strangers[1:200] + 0.33 * draw.standard_normal((199, 48))
     angles = 0.25 * np.arange(12)[:, None]
     chain = np.cos(angles) * np.eye(48)[0] + np.sin(angles) * np.eye(48)[1]
@@ -42,6 +43,21 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, configure, chunk_rows)
     )
 
 
+def test_a_tight_crowd_is_counted_without_pairing_its_members(spark, monkeypatch):
+    shuffled = []
+
+    def counted_tiles(*arguments):
+        rows = tiles.in_tiles(*arguments)
+        shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "in_tiles", counted_tiles)
+    vectors = 1 + 0.03 * np.random.default_rng(0).standard_normal((5000, 16))
+    result = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())), chunk_rows=64)
+    assert_rows(result, [(n, 4999, 0, n == 0) for n in range(5000)])
+    assert shuffled == [5000 * Hashing.sized(5000, 0.95, 1e-4).tables] * 2
+
+
 def test_odd_vectors_link_with_nothing_and_extreme_ones_by_their_direction(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [*enumerate(odd + odd), (20, [1.0, 2.0, 0.0]), (None, [1.0, 2.0])]
