@@ -5,14 +5,21 @@ of a special token inside a text stands for that token.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 
+from strongroom.llm.batches import runs_within
 from strongroom.llm.tokens.pieces import split_pieces
 from strongroom.llm.tokens.vocabulary import Vocabulary
 
+# So many code points are worked on at once, however long a text is.
+_CODE_POINTS_AT_ONCE = 2 << 20
+# A longer text is cut into sections, between a word and white space. No piece spans such a place.
+_SECTION = 1 << 18
+_END_OF_WORD = re.compile(r"(?<=\S)[ \n]")
+
 
 def _running(values: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sums of the first 0, 1, ... values."""
@@ -63,21 +70,38 @@ def _ordinary_counts(vocabulary: Vocabulary, texts: Sequence[str]) -> Iterator[n
 
 
 def _sections(vocabulary: Vocabulary, texts: Sequence[str]) -> list[list[tuple[str, str]]]:
-    """Each text as pairs of ordinary text and the special string after it; the last has none."""
+    """Each text as pairs of ordinary text and the special string after it, if one follows."""
     specials = sorted(vocabulary.special_ids, key=len, reverse=True)
     split = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})").split
-    return [list(zip(parts[::2], [*parts[1::2], ""])) for parts in map(split, texts)]
+
+    def of(parts: list[str]) -> Iterator[tuple[str, str]]:
+        for text, special in zip(parts[::2], [*parts[1::2], ""]):
+            start = 0
+            while cut := _END_OF_WORD.search(text, start + _SECTION):
+                yield text[start : cut.start()], ""
+                start = cut.start()
+            yield text[start:], special
+
+    return [list(of(split(text))) for text in texts]
+
+
+def _in_runs(work: Callable, vocabulary: Vocabulary, texts: Sequence[str]) -> Iterator[np.ndarray]:
+    for start, end in runs_within(np.fromiter(map(len, texts), np.int64), _CODE_POINTS_AT_ONCE):
+        yield from work(vocabulary, texts[start:end])
 
 
 def encode(vocabulary: Vocabulary, texts: Sequence[str]) -> Iterator[np.ndarray]:
     """The token ids of each text."""
     sections = _sections(vocabulary, texts)
-    ordinary = _ordinary_ids(vocabulary, [text for parts in sections for text, _ in parts])
+    plain = [text for parts in sections for text, _ in parts]
+    ordinary = _in_runs(_ordinary_ids, vocabulary, plain)
     for parts in sections:
         ids = []
-        for _, special in parts[:-1]:
-            ids += [next(ordinary), np.uint32([vocabulary.special_ids[special]])]
-        yield np.concatenate([*ids, next(ordinary)])
+        for _, special in parts:
+            ids.append(next(ordinary))
+            if special:
+                ids.append(np.uint32([vocabulary.special_ids[special]]))
+        yield np.concatenate(ids)
 
 
 def count_prefixes(vocabulary: Vocabulary, texts: Sequence[str]) -> Iterator[np.ndarray]:
@@ -85,10 +109,11 @@ def count_prefixes(vocabulary: Vocabulary, texts: Sequence[str]) -> Iterator[np.
     sections = _sections(vocabulary, texts)
     # Short of its last character, a special string is ordinary text.
     unfinished = [text + special[:-1] for parts in sections for text, special in parts]
-    ordinary = _ordinary_counts(vocabulary, unfinished)
+    ordinary = _in_runs(_ordinary_counts, vocabulary, unfinished)
     for parts in sections:
-        counts, before = [], 0
-        for text, _ in parts:
-            counts.append(next(ordinary) + before)
-            before = counts[-1][len(text)] + 1
-        yield np.concatenate(counts)
+        counts, before = [], np.int32(0)
+        for text, special in parts:
+            section = next(ordinary) + before
+            counts.append(section[: len(text) + len(special)])
+            before = section[len(text)] + bool(special)
+        yield np.concatenate([*counts, [before]])

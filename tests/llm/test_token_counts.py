@@ -1,5 +1,7 @@
 """The prefix counts equal what the tokenizer library gives for each prefix on its own."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from strongroom.llm.token_counts import (
     total_tokens,
     truncate_to_budget,
 )
+from strongroom.llm.tokens import encoding
 from strongroom.llm.tokens.encoding import count_prefixes, encode
 from strongroom.llm.tokens.vocabulary import DEFAULT_TOKENIZER, load_vocabulary, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, library_ids, sample_rows
@@ -21,15 +24,26 @@ TRICKY += ["😀", "1", "!", "<|", "<|endoftext|>", "a" * 70, "-" * 70]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=8).map("".join)
 
 
-@given(st.lists(TEXTS, max_size=5))
-@settings(max_examples=200, deadline=None, derandomize=True, database=None)
-def test_every_prefix_counts_as_if_it_were_encoded_alone(texts):
+def assert_like_the_library(texts):
     vocabulary = load_vocabulary(tokenizer_file(DEFAULT_TOKENIZER))
     assert [ids.tolist() for ids in encode(vocabulary, texts)] == list(map(library_ids, texts))
     for text, counts in zip(texts, count_prefixes(vocabulary, texts), strict=True):
         assert counts.tolist() == [len(library_ids(text[:end])) for end in range(len(text) + 1)]
 
 
+@given(st.lists(TEXTS, max_size=5))
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+def test_every_prefix_counts_as_if_it_were_encoded_alone(texts):
+    assert_like_the_library(texts)
+
+
+def test_working_through_a_text_in_sections_changes_nothing(monkeypatch):
+    monkeypatch.setattr(encoding, "_SECTION", 3)
+    monkeypatch.setattr(encoding, "_CODE_POINTS_AT_ONCE", 100)
+    draw = random.Random(0)
+    assert_like_the_library(["".join(draw.choices(TRICKY[:-2], k=30)) for _ in range(30)])
+
+
 def test_odd_rows_are_counted_whole(spark):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
     counted = prefix_token_counts(documents(spark, rows))
