@@ -82,7 +82,8 @@ def test_a_raw_view_can_be_queried_by_name(spark, inputs):
     assert rows_of(spark.sql("SELECT card_id, record_source FROM raw_card")) == [("a", "PRODUCTS")]
 
 
-def test_a_database_is_listed_and_read_in_ranges(spark):
+@pytest.mark.parametrize("split_columns", [{"cards": "id"}, {}])
+def test_a_database_is_listed_and_read_in_ranges(spark, split_columns):
     catalogue = [("dbo", "cards", "BASE TABLE"), ("dbo", "v", "VIEW"), ("sys", "t", "BASE TABLE")]
     session = Mock()
     options = session.read.format.return_value.options
@@ -90,16 +91,17 @@ def test_a_database_is_listed_and_read_in_ranges(spark):
         literal_table(
             spark, catalogue, "TABLE_SCHEMA string, TABLE_NAME string, TABLE_TYPE string"
         ),
+        *([] if split_columns else [literal_table(spark, [], "status string, id int")]),
         literal_table(spark, [(5, 90)], "low int, high int"),
         spark.range(1),
     ]
     # The address is made up; the test opens no connection.
-    system = DatabaseSystem("products", {"url": "jdbc:made-up:bank"}, split_columns={"cards": "id"})
+    system = DatabaseSystem("products", {"url": "jdbc:made-up:bank"}, split_columns=split_columns)
 
     assert system.tables(session) == ["cards"]
     system.read(session, "cards")
     ranges = {"partitionColumn": "id", "lowerBound": "5", "upperBound": "90"}
-    expected = {"dbtable": '"dbo"."cards"', **ranges}
+    expected = {"dbtable": '"dbo"."cards"', "numPartitions": 16, **ranges}
     assert expected.items() <= options.call_args.kwargs.items()
 
 
