@@ -1,4 +1,8 @@
-"""A quality classifier: boosted trees over statistics of the text, and of nothing else."""
+"""A quality classifier: boosted trees over statistics of the text, and of nothing else.
+
+Fitting measures only a bounded sample of the labelled documents. Scoring is a column function, so
+filtering a corpus is one pass that shuffles nothing.
+"""
 
 import unicodedata
 from collections import Counter
@@ -7,12 +11,12 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.llm.batches import Columns, from_matrix, map_batches, to_matrix
+from strongroom.llm.batches import Columns, expose_library, from_matrix, map_batches
 from strongroom.llm.boosting import Boosting, Forest
-from strongroom.llm.corpus import bounded_sample, texts_of, without_documents
+from strongroom.llm.corpus import bounded_sample, texts_of, whole_text
 from strongroom.sources.scratch import materialise
 
 # The lowest score of an accepted document.
@@ -85,14 +89,9 @@ def text_statistics(text: str) -> list[float]:
     ]
 
 
-def document_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the array ``statistics`` for each input row. A null text is empty."""
-
-    def measure(batch: pa.RecordBatch) -> Columns:
-        matrix = np.array(list(map(text_statistics, batch["text"].to_pylist())), np.float32)
-        return batch["doc_id"], from_matrix(matrix)
-
-    return map_batches(texts_of(documents), measure, "doc_id long, statistics array<float>")
+def _statistics(texts: pa.Array) -> np.ndarray:
+    rows = [text_statistics(text.as_py()) for text in texts]
+    return np.array(rows, np.float64).reshape(-1, len(STATISTICS))
 
 
 def is_held_out() -> Column:
@@ -101,7 +100,7 @@ def is_held_out() -> Column:
 
 
 def fit_quality_model(
-    statistics: DataFrame,
+    documents: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     boosting: Boosting = Boosting(),
@@ -111,20 +110,31 @@ def fit_quality_model(
     Held-out and null labels are never read. A repeated label counts once, and of two that
     contradict each other the lower holds.
     """
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        return batch["doc_id"], batch["quality"], from_matrix(_statistics(batch["text"]))
+
     known = labels.where(~is_held_out() & F.col("quality").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.expr("double(min(quality)) AS quality"))
-    sample = bounded_sample(statistics.join(known, "doc_id"), "doc_id", max_rows).toArrow()
-    features = sample["statistics"].combine_chunks().flatten().to_numpy().astype(np.float64)
+    known = materialise(known.join(documents.select("doc_id"), "doc_id", "left_semi"), "labels")
+    chosen = F.broadcast(bounded_sample(known, "doc_id", max_rows))
+    texts = texts_of(documents).join(chosen, "doc_id")
+    rows = map_batches(texts, measure, "doc_id long, quality double, statistics array<double>")
+    rows = rows.groupBy("doc_id", "quality").agg(F.min("statistics").alias("statistics"))
+    sample = rows.toArrow().sort_by("doc_id")
+    features = sample["statistics"].combine_chunks().flatten().to_numpy()
     return boosting.fit(features.reshape(-1, len(STATISTICS)), sample["quality"].to_numpy())
 
 
-def apply_quality_model(statistics: DataFrame, model: Forest) -> DataFrame:
-    """``doc_id`` and ``score``, the estimated chance that the document is labelled 1."""
+def quality_score(spark: SparkSession, model: Forest) -> Column:
+    """The estimated chance that the column ``text`` is labelled 1. A null text is empty."""
+    expose_library(spark)
 
-    def descend_trees(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], model.predict(to_matrix(batch["statistics"]))
+    @F.arrow_udf("double")
+    def descend_trees(texts: pa.Array) -> pa.Array:
+        return pa.array(model.predict(_statistics(texts)))
 
-    return map_batches(statistics, descend_trees, "doc_id long, score double")
+    return descend_trees(whole_text())
 
 
 def classify_quality(
@@ -135,13 +145,13 @@ def classify_quality(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``held_out``, ``score`` and ``predicted`` (0 or 1).
 
-    Texts are read once and whole. Equal texts get equal scores, and a null text that of an empty
-    one. A score at the threshold is accepted. Without any label every score is 0.5.
+    Texts are scored whole. Equal texts get equal scores, and a null text that of an empty one. A
+    score at the threshold is accepted. Without any label every score is 0.5.
     """
-    statistics = materialise(document_statistics(documents), "statistics")
-    model = fit_quality_model(statistics, labels, max_training_rows)
+    model = fit_quality_model(documents, labels, max_training_rows)
+    scored = documents.select("doc_id", quality_score(documents.sparkSession, model).alias("score"))
     predicted = (F.col("score") >= threshold).cast("int")
-    return apply_quality_model(statistics, model).select(
+    return scored.select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
     )
 
@@ -150,5 +160,5 @@ def drop_low_quality(
     documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The documents, with all their columns, that the classifier accepts."""
-    rejected = classify_quality(documents, labels, threshold).where("predicted = 0")
-    return without_documents(documents, rejected)
+    model = fit_quality_model(documents, labels)
+    return documents.where(quality_score(documents.sparkSession, model) >= threshold)

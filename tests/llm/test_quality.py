@@ -12,7 +12,7 @@ from strongroom.llm.corpus import bounded_sample, read_table
 from strongroom.llm.queries import quality_scores
 from strongroom.sources.inputs import literal_table
 from tests.llm.samples import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
-from tests.support import assert_rows, rows_of, sample_dir
+from tests.support import assert_rows, executed_plan, rows_of, sample_dir
 
 
 def labels(spark, rows):
@@ -69,6 +69,7 @@ def test_odd_rows_are_scored_and_only_junk_is_dropped(spark):
     known = labels(spark, known)
     kept = quality.drop_low_quality(documents(spark, good + junk), known)
     assert_rows(kept, documents(spark, good))
+    assert "Exchange" not in executed_plan(kept)
 
     rows = [*good, *junk, *enumerate(ODD_TEXTS), (3, "one"), (None, "")]
     scored = rows_of(quality.classify_quality(documents(spark, rows), known), "doc_id", "score")
