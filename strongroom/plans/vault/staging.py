@@ -37,10 +37,6 @@ class Staged:
     is_skewed: bool
     is_keyed: bool = False
 
-    def where(self, condition: str) -> "Staged":
-        """Some of the rows, such as one load."""
-        return replace(self, raw=self.raw.where(condition))
-
     def keyed(self) -> DataFrame:
         """The raw rows with their hash key."""
         if self.is_keyed:

@@ -3,5 +3,5 @@
 Rows may come months late or come again, and must still count exactly once. A watermark would
 drop them, and a state store without one would hold all history on the executors. So these jobs
 keep what they have seen in Parquet tables that are partitioned by event time, and a micro-batch
-reads and restates only the periods it touches.
+reads only the periods it touches and writes only the rows it changes.
 """

@@ -72,6 +72,8 @@ def local_session(scratch: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(scratch),
+            # Checksum files only slow down thousands of tiny jobs.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         }
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -13,6 +13,7 @@ from strongroom.plans.prepare.queries import explode_deposit
 from strongroom.plans.vault import queries as vault_queries
 from strongroom.plans.vault import staging
 from strongroom.plans.vault.entities import ACTIVITY, TRANSACTION
+from strongroom.plans.vault.loading import offered_after
 from strongroom.plans.vault.tables import VAULT_TABLES
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
 from strongroom.sql_specs import sql_spec
@@ -128,8 +129,8 @@ def test_without_a_hot_key_events_are_shuffled_once_per_vault_table(spark, sourc
 
 def test_a_load_reads_only_its_rows_and_the_columns_it_needs(spark, source):
     warehouse = DerivedWarehouse(spark, source)
-    staged = staging.stage(ACTIVITY, warehouse[ACTIVITY.raw], warehouse.as_of)
-    late = staged.where("load_ts > TIMESTAMP_NTZ '2024-06-01 00:00:00'")
+    pending = offered_after(warehouse, StoredWarehouse(spark), ACTIVITY, APR)
+    late = staging.stage(ACTIVITY, pending, warehouse.as_of)
     plan = executed_plan(VAULT_TABLES[ACTIVITY.hub].rows(late))
     assert "GreaterThan(load_ts" in plan
     assert "ReadSchema: struct<event_id:string,load_ts:timestamp_ntz>" in plan
