@@ -127,7 +127,8 @@ def test_without_a_hot_key_events_are_shuffled_once_per_vault_table(spark, sourc
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan)
 
 
-def test_a_load_reads_only_its_rows_and_the_columns_it_needs(spark, source):
+def test_a_load_reads_only_its_rows_and_the_columns_it_needs(spark, source, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     warehouse = DerivedWarehouse(spark, source)
     pending = offered_after(warehouse, StoredWarehouse(spark), ACTIVITY, APR)
     late = staging.stage(ACTIVITY, pending, warehouse.as_of)
