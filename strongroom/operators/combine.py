@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.bloom import FILTER_KEYS, BloomFilter
+
 # This many hash keys of 32 characters make a broadcast of less than 100 MB.
 BROADCAST_KEYS = 1_000_000
 
@@ -24,14 +26,27 @@ def unseen(rows: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame
     return rows.join(stored.selectExpr(*identity).distinct(), identity, "left_anti")
 
 
+def narrowed_to(history: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows of ``history`` that match a row of ``keys``, and perhaps others; none is shuffled.
+
+    ``key_count`` is a bound that the caller has counted. Few keys are broadcast, and of many a
+    Bloom filter is. Keys that would fill even that leave the history as it is.
+    """
+    if key_count <= BROADCAST_KEYS:
+        return history.join(F.broadcast(keys), keys.columns, "left_semi")
+    return BloomFilter(keys, key_count).candidates(history) if key_count <= FILTER_KEYS else history
+
+
 def with_keys(
     history: DataFrame, keys: DataFrame, key_count: int, on: Column | None = None
 ) -> DataFrame:
     """The rows of ``history`` that match a row of ``keys``, in all its columns or by ``on``.
 
     ``key_count`` is a bound that the caller has counted. Few keys are broadcast, so the history
-    is scanned but not shuffled; many keys take an ordinary semi join.
+    is scanned but not shuffled; many keys take a semi join, after ``narrowed_to`` if they can.
     """
+    if key_count > BROADCAST_KEYS and on is None:
+        history = narrowed_to(history, keys, key_count)
     lookup = F.broadcast(keys) if key_count <= BROADCAST_KEYS else keys.distinct()
     return history.join(lookup, keys.columns if on is None else on, "left_semi")
 

@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 
 from strongroom.functions.hashing import hash_key
-from strongroom.operators.combine import BROADCAST_KEYS, unseen, with_keys
+from strongroom.operators.combine import narrowed_to, unseen
 from strongroom.operators.versions import first_per_key
 from strongroom.plans.vault.entities import CUSTOMER, ENTITIES, OWNED_ENTITIES, Entity
 from strongroom.plans.vault.staging import Staged
@@ -37,10 +37,9 @@ class VaultTable(ABC):
     def additions(self, staged: Staged, row_count: int, stored: DataFrame) -> DataFrame:
         """What ``row_count`` staged rows add to the ``stored`` ones.
 
-        Unless they are many, only the stored rows with one of their keys take part.
+        Stored rows that cannot have one of their keys are left out before the shuffle.
         """
-        if row_count <= BROADCAST_KEYS:
-            stored = with_keys(stored, staged.keyed().select(self.entity.hk), row_count)
+        stored = narrowed_to(stored, staged.keyed().select(self.entity.hk), row_count)
         return self._as_stored(staged, unseen(self._select(staged), stored, self.identity))
 
     def _as_stored(self, staged: Staged, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from strongroom.functions.draws import uniform
 from strongroom.functions.literals import sql_literal
 from strongroom.operators import combine, expansion, monitoring, sampling, timeline
+from strongroom.operators.bloom import FILTER_KEYS, BloomFilter
 from strongroom.operators.components import connected_components
 from strongroom.operators.loads import each_load, load_calendar
 from strongroom.operators.running import running_totals
@@ -97,14 +98,26 @@ def test_latest_within_equals_a_search_through_all_events(spark):
     assert_rows(matched, [(key, at, latest(key, at)) for key, at in asked])
 
 
-@pytest.mark.parametrize("key_count", [2, combine.BROADCAST_KEYS + 1])
+@pytest.mark.parametrize("key_count", [2, combine.BROADCAST_KEYS + 1, FILTER_KEYS + 1])
 def test_keys_are_broadcast_only_while_they_are_few(spark, configure, key_count):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     keys = literal_table(spark, [("a",), ("b",)], "hk string")
     history = literal_table(spark, [("a",), ("a",), ("c",)], "hk string")
     found = combine.with_keys(history, keys, key_count)
     assert rows_of(found) == [("a",), ("a",)]
-    assert ("Broadcast" in executed_plan(found)) == (key_count == 2)
+    plan = executed_plan(found)
+    assert ("BroadcastHashJoin [hk" in plan) == (key_count == 2)
+    assert ("Broadcast" in plan) == (key_count <= FILTER_KEYS)
+
+
+@pytest.mark.parametrize("key_count", [0, 1, 30_000])
+def test_a_bloom_filter_loses_no_match_and_lets_few_strangers_through(spark, key_count):
+    rows = spark.range(200_000).selectExpr("id", "md5(string(nullif(id, 0))) AS hk", "0 AS _block")
+    bloom = BloomFilter(rows.where(f"id < {key_count}").select("hk"), key_count)
+    counts = f"count_if(id < {key_count})", "count(*)"
+    ((matches, passed),) = rows_of(bloom.candidates(rows), *counts)
+    assert matches == key_count and passed - matches < 1000
+    assert rows_of(bloom.strangers(rows), *counts) == [(0, 200_000 - passed)]
 
 
 @pytest.mark.parametrize("count", [0, 1, 120_000])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strongroom.cli import jobs
+from strongroom.operators.combine import BROADCAST_KEYS
 from strongroom.operators.expansion import expand
 from strongroom.operators.skew import KeySample, has_hot_key, skew_join
 from strongroom.plans.mart.facts import transaction_fact
@@ -183,7 +184,10 @@ def test_a_dimension_of_tracked_codes_shuffles_only_the_codes(spark, source, tab
     assert plan.count("Exchange") == 1 and "_hk" not in plan
 
 
-def test_a_small_load_opens_only_its_raw_files_and_shuffles_no_history(spark, source, configure):
+@pytest.mark.parametrize("more_rows", [0, BROADCAST_KEYS], ids=["small", "large"])
+def test_a_load_opens_only_its_raw_files_and_thins_the_history_before_any_shuffle(
+    spark, source, configure, more_rows
+):
     warehouse = StoredWarehouse(spark)
     warehouse.copy_from(DerivedWarehouse(spark, source), ["base_activity", ACTIVITY.hub])
     configure(AS_IF_LARGE)
@@ -191,8 +195,9 @@ def test_a_small_load_opens_only_its_raw_files_and_shuffles_no_history(spark, so
     assert load.count() and all("part=2024-07-01" in file for file in load.inputFiles())
 
     with staging.stage(ACTIVITY, load, warehouse.as_of).shared(load.count()) as staged:
-        added = VAULT_TABLES[ACTIVITY.hub].additions(staged, load.count(), warehouse[ACTIVITY.hub])
-        added.collect()
+        row_count = load.count() + more_rows
+        added = VAULT_TABLES[ACTIVITY.hub].additions(staged, row_count, warehouse[ACTIVITY.hub])
+        assert added.collect() == []
         plan = added._jdf.queryExecution().executedPlan().toString()
     above_history = plan[: plan.index("FileScan parquet [activity_hk")]
     assert re.findall(r"Exchange|BroadcastHashJoin.*LeftSemi", above_history)[-1] != "Exchange"
