@@ -67,7 +67,8 @@ def local_session(scratch: Path) -> SparkSession:
     """A local session in a zone with summer time, so that any use of the zone shows."""
     spark = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried again, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
