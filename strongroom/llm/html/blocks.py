@@ -1,10 +1,13 @@
 """The leaf blocks of a page: its visible runs of text between block tags, with their ancestors."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from strongroom.llm.html.parts import parts_named
+
 # Marks a training page's elements as "main" or "other". It is inherited, and is never a feature.
 LABEL_ATTRIBUTE = "data-block-label"
 
@@ -16,7 +19,13 @@ _BLOCK_TAGS = set(
     " main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _CONTROL_TAGS = {"button", "label"}
-_UNSEEN_TAGS = set("iframe noscript script select style svg template textarea title".split())
+_UNSEEN_TAGS = set(
+    "audio canvas datalist iframe noscript object script select style svg template textarea title"
+    " video".split()
+)
+# Elements that hold running text, and elements that have no end tag.
+_TEXT_TAGS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -58,6 +67,10 @@ class Page(NamedTuple):
     elements: list[Element]
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> str:
+    return " ".join([tag, *filter(None, map(attributes.get, _NAMING_ATTRIBUTES))])
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     style = attributes.get("style")
     return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
@@ -69,6 +82,7 @@ class _PageReader(HTMLParser):
         self._element = Element("")
         self._page = Page([], [self._element])
         self._unseen: list[str] = []
+        self._times_unseen: Counter[str] = Counter()
         self._text: list[str] = []
         self._in_link, self._linked, self._after_break = False, 0, False
 
@@ -89,11 +103,12 @@ class _PageReader(HTMLParser):
         parent = self._element
         self._element = Element(
             tag,
-            " ".join([tag, *filter(None, map(attributes.get, _NAMING_ATTRIBUTES))]),
+            _names(tag, attributes),
             parent,
             parent.tags | {tag, "a" if self._in_link else tag},
             attributes.get(LABEL_ATTRIBUTE, parent.label),
-            parent.is_hidden or _is_hidden(attributes),
+            # A hidden body is shown by a script once the page has loaded.
+            parent.is_hidden or (tag != "body" and _is_hidden(attributes)),
             len(self._page.blocks),
         )
         self._page.elements.append(self._element)
@@ -104,20 +119,34 @@ class _PageReader(HTMLParser):
         self._in_link &= "a" in left.tags
         return left.tag
 
+    def _is_boxed(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        """Whether an inline or custom element stands between blocks, named for a part of a page."""
+        in_text = self._element.tag in _TEXT_TAGS or "pre" in self._element.tags
+        if in_text or not (tag in ("ins", "span") or "-" in tag):
+            return False
+        is_named = bool(parts_named(_names(tag, attributes)) - {"story"})
+        return is_named and not any(map(str.strip, reversed(self._text)))
+
+    def _end_unseen(self, tag: str | None) -> None:
+        """End the innermost unseen element with a tag, or all of them."""
+        while self._unseen:
+            self._times_unseen[ended := self._unseen.pop()] -= 1
+            if ended == tag:
+                break
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _UNSEEN_TAGS:
-            self._unseen.append(tag)
-        elif self._unseen:
-            return
+        attributes, is_inline = dict(attrs), tag not in _BLOCK_TAGS and tag != "html"
+        if self._unseen or tag in _UNSEEN_TAGS or (is_inline and _is_hidden(attributes)):
+            if tag not in _VOID_TAGS:
+                self._unseen.append(tag)
+                self._times_unseen[tag] += 1
         elif tag == "a":
-            self._in_link = "href" in dict(attrs)
+            self._in_link = "href" in attributes
         elif tag == "br":
             if self._after_break:
                 self._end_block()
             self._text.append(" ")
             self._after_break = True
-        elif tag == "span" and (self._element.is_hidden or _is_hidden(dict(attrs))):
-            self._enter(tag, dict(attrs))
         elif tag in _BLOCK_TAGS:
             self._end_block()
             if self._element.tag == "p" and tag not in _CONTROL_TAGS:
@@ -125,19 +154,24 @@ class _PageReader(HTMLParser):
             while self._element.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._leave()
             if tag != "hr":
-                self._enter(tag, dict(attrs))
+                self._enter(tag, attributes)
+        elif tag in self._element.tags or self._is_boxed(tag, attributes):
+            self._end_block()
+            self._enter(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            while tag in self._unseen and self._unseen.pop() != tag:
-                pass
+        if self._unseen and self._times_unseen[tag]:
+            self._end_unseen(tag)
         elif tag == "a":
             self._in_link = False
-        else:
-            if tag in _BLOCK_TAGS:
-                self._end_block()
-            while tag in self._element.tags and self._leave() != tag:
+        elif tag in self._element.tags:
+            # An element also ends whatever was left open inside it.
+            self._end_unseen(None)
+            self._end_block()
+            while self._leave() != tag:
                 pass
+        elif tag in _BLOCK_TAGS and not self._unseen:
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._unseen and not self._element.is_hidden:

@@ -1,28 +1,12 @@
 """What the extractor knows of a block: its ancestors, its place on the page and its text."""
 
-import re
 from collections import Counter
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
 from strongroom.llm.html.blocks import Element, Page
-
-# Words of tag names, classes, ids and roles, by the part of a page that they suggest.
-_PART_WORDS = {
-    "story": "article content entry main post story text",
-    "head": "header masthead topbar",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toolbar",
-    "foot": "contentinfo copyright foot footer legal",
-    "side": "aside complementary popular rail recommended related side sidebar trending widget",
-    "advert": "ad ads advert advertisement advertising adverts promo sponsor sponsored",
-    "notice": "alert banner consent cookie cookies dialog gdpr modal notice overlay paywall popup",
-    "form": "button form label login newsletter search share sharing signup social subscribe",
-    "comment": "comment comments discussion replies reply respond responses",
-}
-_PART_OF = {word: part for part, words in _PART_WORDS.items() for word in words.split()}
-_CLUTTER = frozenset(_PART_WORDS) - {"story", "head"}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+from strongroom.llm.html.parts import CLUTTER, parts_named
 
 IN_CLUTTER, IN_ARTICLE = "clutter", "within=article"
 
@@ -38,11 +22,15 @@ class _Lineage(NamedTuple):
 
     parts: frozenset[str] = frozenset()
     path: int = 0
+    in_teaser: bool = False
 
 
-@lru_cache(1 << 14)
-def _parts_named(names: str) -> frozenset[str]:
-    return frozenset(filter(None, (_PART_OF.get(w.lower()) for w in _NAME_WORD.findall(names))))
+def _is_teaser(page: Page, element: Element) -> bool:
+    """Whether an element is an article that opens with a linked minor heading."""
+    if element.tag != "article" or element.start == element.end:
+        return False
+    first = page.blocks[element.start]
+    return first.element.tag in ("h2", "h3", "h4") and first.link_share > 0.5
 
 
 def _lineages(page: Page) -> dict[Element | None, _Lineage]:
@@ -51,12 +39,16 @@ def _lineages(page: Page) -> dict[Element | None, _Lineage]:
     headlines = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
     lineages = {None: _Lineage()}
     for element in page.elements:
-        above, parts = lineages[element.parent], _parts_named(element.names)
+        above, parts = lineages[element.parent], parts_named(element.names)
         start, end = element.start, element.end
         has_most = headlines[end] > headlines[start] and 2 * (text[end] - text[start]) > text[-1]
         if has_most or element.tag == "body":
-            parts -= _CLUTTER
-        lineages[element] = _Lineage(above.parts | parts, hash((above.path, element.names)))
+            parts -= CLUTTER
+        lineages[element] = _Lineage(
+            above.parts | parts,
+            hash((above.path, element.names)),
+            above.in_teaser or _is_teaser(page, element),
+        )
     return lineages
 
 
@@ -71,7 +63,7 @@ def _landmarks(page: Page, lineages: dict[Element | None, _Lineage]) -> tuple[El
     """The core, whose children hold the most prose, and what joins it to its headline."""
     prose, headlines = Counter(), []
     for position, (text, element, link_share) in enumerate(page.blocks):
-        if not lineages[element].parts & _CLUTTER:
+        if not lineages[element].parts & CLUTTER:
             size = (len(text) + _HEADLINE_WEIGHT * (element.tag == "h1")) * (1 - link_share)
             prose[_container(element)] += size
             if element.tag in _CONTAINERS:
@@ -105,10 +97,12 @@ def block_features(page: Page) -> list[tuple[str, ...]]:
         is_alike = element is core or lineages[_container(element)].path == lineages[core].path
         side = "before" if position < core.start else "in" if position < core.end else "after"
         place = f"{side}_core,alike={is_alike},titled={titled.start <= position < titled.end}"
+        if lineages[element].in_teaser and not lineages[core].in_teaser:
+            place = "teaser"
         features.append(
             (
                 *_ancestry(element.tag, element.tags, parts),
-                IN_CLUTTER if parts & _CLUTTER else place,
+                IN_CLUTTER if parts & CLUTTER else place,
                 f"beside_article={has_article and 'article' not in element.tags}",
                 f"beside_story={has_story and 'story' not in parts}",
                 f"length={min(len(text).bit_length() // 2, 3)}",

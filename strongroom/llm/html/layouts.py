@@ -94,6 +94,14 @@ class _Designer:
         tags = "div article li" if self.style == "elements" else "div li"
         return self.tagged(tags, self.maybe(0.6, self.tagged("div p h4", self.words(3))) + said)
 
+    def insert(self) -> str:
+        tag = self.random.choice(["div", "ins", "p", "span", "site-box"])
+        name = self.random.choice(_PARTS[self.random.choice(["advert", "notice", "form"])][1])
+        return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="other">{self.prose(60)}</{tag}>'
+
+    def teaser(self) -> str:
+        return f"<article>{self.tagged('h2 h3 h4', self.link())}<p>{self.prose(30)}</p></article>"
+
     def passage(self) -> str:
         kind = self.random.random()
         if kind < 0.68:
@@ -114,7 +122,8 @@ class _Designer:
         inserts = ("advert", "side", "form", "notice", "menu") if is_named else ("form", "menu")
 
         def passage() -> str:
-            return self.passage() + self.maybe(0.08, self.clutter(*inserts))
+            between = self.maybe(0.08, self.clutter(*inserts))
+            return self.passage() + (between or self.maybe(0.05 * is_named, self.insert()))
 
         title = self.maybe(0.85, self.tagged("h1 h1 h1 h2", self.words(10) + self.maybe(0.2, ".")))
         if self.style == "elements" and self.random.random() < 0.25:
@@ -142,6 +151,7 @@ class _Designer:
             return f'<body {LABEL_ATTRIBUTE}="main">{plain}</body>'
         before = self.some(lambda: self.clutter("menu", "advert", "notice", "side", "form"), 0, 3)
         after = self.some(lambda: self.clutter("comments", "side", "advert", "form"), 0, 2)
+        after += self.maybe(0.15, self.tagged("div section", self.some(self.teaser, 1, 3)))
         middle = self.maybe(0.2, self.clutter("menu", "advert")) + self.story() + after
         middle = self.random.choice([middle, self.part("page", middle)])
         end = self.maybe(0.85, self.clutter("foot")) + self.maybe(0.2, self.clutter("notice"))

@@ -38,6 +38,29 @@ UNSEEN_PAGES = [
     f"<h1>Title</h1><p>{A}</p><p hidden>{NOISE}</p><p>{B}</p><p>{C}</p>",
 ]
 
+STORY = f"<h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p>"
+TEASER = f'<article><h3><a href="/next">Next story</a></h3><p>{NOISE}</p></article>'
+# More made-up pages with that article, whose markup is broken or misleads.
+TRICKY_PAGES = {
+    "inline adverts": f"""<article><h1>Title</h1><p>{A}</p><span class="ad"><span>Ad</span>{NOISE}
+        </span><p><span class="comment">{B}</span></p><ins class="adsbygoogle">{NOISE}</ins>
+        <p>{C}""",
+    "custom elements": f"""<site-header>{NOISE}</site-header><cookie-banner>{NOISE}</cookie-banner>
+        <main>{STORY}<comment-list><p>{NOISE}</p></comment-list></main>""",
+    "hidden inline": f"""<article><h1>Title</h1><p>{A}<a hidden href="/">{NOISE}</a></p>
+        <p><img hidden>{B}<em style="display:none">{NOISE}</p><p>{C}</p></article>""",
+    "hidden until loaded": f'<html hidden><body style="display:none"><article>{STORY}</article>',
+    "media fallback": f"<article>{STORY}<video><source src=a>{NOISE}</video></article>",
+    "glued names": f"""<div id="maincontent">{STORY}<div class="commentlist"><p>{NOISE}</p></div>
+        <div class="adbox"><p>{NOISE}</p></div><div class="sitefooter"><p>{NOISE}</p></div>
+        </div>""",
+    "topic classes": f"""<article class="post tag-social category-legal has-comments">{STORY}
+        </article><div id="comments">{f"<p>{NOISE}" * 9}</div>""",
+    "teasers": f"<main><article>{STORY}</article><div>{TEASER * 2}</div></main>",
+    "open select": f"<form><select><option>a<option>b</form><article>{STORY}</article>",
+    "open svg": f'<div class="logo"><svg><path d="x"></div><article>{STORY}</article>',
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -102,6 +125,11 @@ def test_the_article_is_found_in_unseen_layouts(model, page):
     assert main_text(page, model).split("\n") == ["Title", A, B, C]
 
 
+@pytest.mark.parametrize("name", TRICKY_PAGES)
+def test_the_article_is_found_in_tricky_markup(model, name):
+    assert main_text(TRICKY_PAGES[name], model).split("\n") == ["Title", A, B, C]
+
+
 def test_held_out_sample_pages_give_exactly_their_articles(spark, model):
     def expected(row):
         article = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
