@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.operators.combine import broadcast_if_small
+from strongroom.operators.bloom import FILTER_KEYS, BloomFilter
+from strongroom.operators.combine import BROADCAST_KEYS
 from strongroom.sources.scratch import materialise
 
 
@@ -25,11 +26,21 @@ def texts_of(documents: DataFrame) -> DataFrame:
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``documents``, unchanged, whose ``doc_id`` is not among those of ``unwanted``.
 
-    A null id is an id like any other. The texts are shuffled only if the ids are too many to
-    broadcast.
+    A null id is an id like any other. Few ids are broadcast. Of many, a Bloom filter is, and only
+    the texts that it suspects are shuffled; all are once the ids would fill that filter.
     """
-    ids = broadcast_if_small(materialise(unwanted.select("doc_id"), "unwanted"))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    ids = unwanted.select(F.col("doc_id").cast(documents.select("doc_id").schema[0].dataType))
+    ids = materialise(ids, "unwanted")
+
+    def without(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        return rows.join(lookup, rows["doc_id"].eqNullSafe(lookup["doc_id"]), "left_anti")
+
+    if (count := ids.count()) <= BROADCAST_KEYS:
+        return without(documents, F.broadcast(ids))
+    if count > FILTER_KEYS:
+        return without(documents, ids)
+    bloom = BloomFilter(ids, count)
+    return bloom.strangers(documents).union(without(bloom.candidates(documents), ids))
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.corpus import whole_text, without_documents
+from strongroom.operators.bloom import BloomFilter
 from strongroom.operators.skew import skew_join
 from strongroom.sources.scratch import materialise
 
@@ -21,8 +22,6 @@ WORD = r"[\p{L}\p{N}\p{M}]+"
 
 # A seed travels with the words around it; this many make a broadcast of less than 100 MB.
 BROADCAST_SEEDS = 300_000
-# The Bloom filter over a larger benchmark has at most 2**23 rows of two numbers.
-_FILTER_ROW_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -85,23 +84,14 @@ def _seeds(rows: DataFrame, key: str, rule: SeedRule) -> DataFrame:
     )
 
 
-def _possibly_known(seeds: DataFrame, known: DataFrame) -> DataFrame:
-    """The seeds that pass a blocked Bloom filter of the known ones, whose size is fixed."""
-    row = F.expr(f"shiftrightunsigned(seed, {64 - _FILTER_ROW_BITS})")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(3))
-    rows = known.groupBy(row.alias("row")).agg(F.expr(f"bit_or({bits}) AS bits"))
-    has_bits = F.expr(f"(({bits}) & ~bits) = 0")
-    return seeds.join(F.broadcast(rows), (row == F.col("row")) & has_bits, "left_semi")
-
-
 def _hits(documents: DataFrame, benchmark: DataFrame, rule: SeedRule, limit: int) -> DataFrame:
     known = _seeds(benchmark, "item_id", rule).where(F.col("n_words") >= rule.shortest_item)
     known = known.toDF("item_id", "seed", "item_at", "item_words", "item_near")
     known = materialise(known, "seeds")
     seeds = _seeds(documents, "doc_id", rule)
-    if known.count() <= limit:
+    if (count := known.count()) <= limit:
         return seeds.join(F.broadcast(known), "seed")
-    return skew_join(_possibly_known(seeds, known), known, "seed")
+    return skew_join(BloomFilter(known.select("seed"), count).candidates(seeds), known, "seed")
 
 
 def benchmark_overlaps(
