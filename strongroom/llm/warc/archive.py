@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from datetime import datetime
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import (
@@ -22,6 +22,7 @@ from strongroom.llm.warc.store import Store, new_file_name
 from strongroom.operators.combine import broadcast_if_small
 from strongroom.operators.skew import skew_join
 from strongroom.sources.files import Folder
+from strongroom.sources.inputs import literal_table
 from strongroom.sources.scratch import materialise
 
 # A shorter payload is stored again, since a revisit record would save next to nothing.
@@ -31,6 +32,7 @@ FILE_BYTES = 1_000_000_000
 _FILE_RECORDS = 100_000
 # A revisit's row holds a digest and a URL; this many make a broadcast of less than 100 MB.
 _BROADCAST_REVISITS = 200_000
+_LAST_CHARACTER = "\U0010ffff"
 
 
 def _with_revisits(pages: DataFrame, smallest_revisit: int) -> DataFrame:
@@ -106,6 +108,18 @@ def write_archive(
     write_index(responses.unionByName(resolved, True), archive, lines_per_block)
 
 
+def record_files(spark: SparkSession, path: str) -> DataFrame:
+    """The WARC files that make up an archive: ``file``, relative to it, ``n_records``, ``n_bytes``.
+
+    A task that was lost may have left others beside them, so give other WARC tools just these.
+    """
+    all_keys = literal_table(spark, [("", _LAST_CHARACTER)], "low string, high string")
+    records = find_captures(all_keys, Folder(spark, path)).select("record.*")
+    return records.groupBy("file").agg(
+        F.expr("count(*) AS n_records"), F.expr("max(offset + length) AS n_bytes")
+    )
+
+
 def _fetch(ranges: DataFrame, path: str) -> DataFrame:
     archive = Folder(ranges.sparkSession, path)
     store = Store(archive.uri)
@@ -156,4 +170,5 @@ def fetch_sites(wanted: DataFrame, path: str) -> DataFrame:
     # After a host, a key goes on with its path, a subdomain or a port.
     starts = sites.selectExpr("site", "explode(array(')', ',', ':')) AS mark")
     low = F.concat("site", "mark")
-    return _fetch(starts.select(low, F.concat(low, F.lit("\U0010ffff"))).toDF("low", "high"), path)
+    high = F.concat(low, F.lit(_LAST_CHARACTER))
+    return _fetch(starts.select(low.alias("low"), high.alias("high")), path)

@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from strongroom.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
-from strongroom.llm.warc.archive import fetch_sites, fetch_urls, write_archive
+from strongroom.llm.warc.archive import fetch_sites, fetch_urls, record_files, write_archive
 from strongroom.llm.warc.index import blocks_to_read, url_key
 from strongroom.sources.files import Folder
 from strongroom.sources.inputs import literal_table
@@ -102,6 +102,8 @@ def test_leftovers_of_a_lost_task_are_ignored_and_damage_is_noticed(spark, archi
         (copy / name).write_bytes(b"cut off for the test")
     wanted = pages(spark, PAGES[:3])
     assert fetch_urls(wanted, str(copy)).count() == 3
+    listed = record_files(spark, str(copy)).select("file", "n_bytes")
+    assert_rows(listed, [(f"records/{file.name}", file.stat().st_size) for file in files])
 
     for file in files:
         file.write_bytes(file.read_bytes()[1:])
