@@ -44,9 +44,12 @@ _HARMLESS = {
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "object id": "[0-9a-f]{24}",
     "number or time": r"[0-9TZ+/_-]+",
+    "gene sequence": "[ACGTUN]+|[acgtun]+",
     "name or path": rf"(?:(?>{_NAME}[0-9]*(?![A-Za-z0-9]))(?:[+/_-]+|$))++",
 }
 _IS_HARMLESS = re.compile("|".join(f"(?:{shape})" for shape in _HARMLESS.values())).fullmatch
+# What stands before a picture, sound or font that is embedded in a text.
+_EMBEDDED_MEDIA = re.compile(r"data:(?:audio|font|image|video)/[\w.+-]+;base64,")
 
 # How the vocabulary's tokenizer cuts a text without spaces or apostrophes before it merges bytes.
 _PIECES = r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+"
@@ -66,9 +69,9 @@ def _encoding(path: str) -> tiktoken.Encoding:
 class SecretScanner:
     """The settings of the token-efficiency test.
 
-    It takes runs of at least ``shortest`` characters of the base64 alphabets, sets aside digests
-    and identifiers, and reports those with fewer than ``characters_per_token`` under the tiktoken
-    rank file ``vocabulary``.
+    It takes runs of at least ``shortest`` characters of the base64 alphabets, sets aside digests,
+    identifiers and embedded media, and reports those with fewer than ``characters_per_token`` under
+    the tiktoken rank file ``vocabulary``.
     """
 
     shortest: int = 20
@@ -78,9 +81,11 @@ class SecretScanner:
     def _random_strings(self, text: str) -> Iterator[re.Match]:
         encode = _encoding(tokenizer_file(self.vocabulary)).encode_ordinary
         padded_run = rf"([A-Za-z0-9+/_-]{{{self.shortest},}})(?:==?(?![\w=]))?"
+        media_starts = {header.end() for header in _EMBEDDED_MEDIA.finditer(text)}
         for match in re.finditer(padded_run, text):
             run = match[1]
-            if not _IS_HARMLESS(run) and len(run) < self.characters_per_token * len(encode(run)):
+            is_known = match.start() in media_starts or _IS_HARMLESS(run)
+            if not is_known and len(run) < self.characters_per_token * len(encode(run)):
                 yield match
 
     def find(self, text: str) -> list[Span]:

@@ -88,3 +88,11 @@ def test_the_sample_is_scanned_without_a_shuffle_or_a_false_alarm(spark):
     result = secret_findings(spark, sample_dir("sf0.01"))
     assert_rows(result, map(expected, sample_rows("sf0.01", "documents")))
     assert "Exchange" not in executed_plan(result)
+
+
+def test_gene_sequences_and_embedded_pictures_are_no_secrets():
+    draw, scanner = random.Random(0), SecretScanner()
+    genes = "".join(draw.choices("ACGT", k=100_000))
+    data = base64.b64encode(draw.randbytes(300)).decode()
+    assert scanner.find(f"{genes} data:image/png;base64,{data}") == []
+    assert scanner.find(f"data:text/plain;base64,{data}") == [("random", 23, 23 + len(data))]
