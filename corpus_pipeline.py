@@ -4,17 +4,23 @@ A stage takes the session, the documents that the stage before it kept, and the
 which also holds the quality labels and the benchmark.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.llm.corpus import read_table
 from strongroom.llm.decontamination import drop_contaminated
-from strongroom.llm.packing import packing_manifest
+from strongroom.llm.packing import cut_pieces, pack, packing_manifest, sequences
 from strongroom.llm.quality import drop_low_quality
 from strongroom.llm.secret_scan import PLACEHOLDER, redact_secrets
 from strongroom.llm.simhash import drop_near_duplicates
 from strongroom.sources.scratch import materialise
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
+SEQUENCE_TOKENS = 1024
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -42,7 +48,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of at most 1024 tokens."""
-    return packing_manifest(docs, capacity=1024)
+    return packing_manifest(docs, SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -54,9 +60,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read back."""
+def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to shared storage and read back."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` lays out, each with its token ids and its documents' offsets."""
+    cleaned = _apply(STAGES[:-1], spark, sf_dir)
+    return sequences(pack(cut_pieces(cleaned, SEQUENCE_TOKENS), SEQUENCE_TOKENS))
