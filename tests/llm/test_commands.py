@@ -27,7 +27,7 @@ def run(spark, tmp_path):
 def test_a_crawl_becomes_shards_of_its_clean_articles(spark, tmp_path, run):
     clean, leak = prose(60, 1), prose(60, 2)
     # The password is made up for the test.
-    texts = [clean, clean.upper().replace("Ü", "ü").replace("É", "é"), leak, "password=hunter2222"]
+    texts = [clean, clean.replace("e", "E"), leak, "password=hunter2222"]
     crawl = ((n, f"https://example.com/{n}", f"<article><p>{t}") for n, t in enumerate(texts))
     pages(spark, crawl).write.parquet(f"{tmp_path}/crawl")
     literal_table(spark, [(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/exam")

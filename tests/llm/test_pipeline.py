@@ -41,9 +41,14 @@ def test_planted_cases_go_and_clean_documents_are_packed(spark, tmp_path):
     assert kept[5001]["text"] == a and kept[5005]["text"].endswith("password: [SECRET]")
     assert kept[5005]["n_chars"] == len(kept[5005]["text"]) and len(kept) > 750
 
-    sizes = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
+    manifest = corpus_pipeline.run(spark, str(tmp_path))
+    sizes = manifest.groupBy("doc_id").sum("length")
     assert_rows(sizes, [(n, len(library_ids(row["text"])) + 1) for n, row in kept.items()])
 
+    filled = corpus_pipeline.training_sequences(spark, str(tmp_path)).join(manifest, "sequence_id")
+    checksum = "crc32(substring(ids, int(4 * offset + 1), int(4 * length)))"
+    assert_rows(filled.selectExpr("doc_id", checksum), manifest.select("doc_id", "ids_crc32"))
+
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     for table in ("documents", "labels", "benchmark"):
