@@ -7,7 +7,7 @@ A key's hash picks one block and one bit in each of the block's words (Putze, Sa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The largest filter lets through one stranger in six with this many keys, one in 80 with half.
+# The largest filter lets through one stranger in six with this many keys, one in 75 with half.
 FILTER_KEYS = 100_000_000
 
 # At most 2**20 blocks of seven words make a broadcast of less than 100 MB.
