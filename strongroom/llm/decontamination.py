@@ -94,6 +94,24 @@ def _hits(documents: DataFrame, benchmark: DataFrame, rule: SeedRule, limit: int
     return skew_join(BloomFilter(known.select("seed"), count).candidates(seeds), known, "seed")
 
 
+def _verified_hits(
+    documents: DataFrame, benchmark: DataFrame, rule: SeedRule, broadcast_seeds: int
+) -> DataFrame:
+    """The hits inside an overlap. ``verified`` has a bit for each surrounding word that agrees."""
+    size = len(rule.surroundings)
+    equal = " | ".join(f"if(near[{n}] = item_near[{n}], {1 << n}L, 0L)" for n in range(size))
+    windows = (f"(equal & {2**rule.window - 1 << n}L)" for n in range(size - rule.window + 1))
+    enough = f"least({rule.agreeing}, item_words)"
+    verified = " | ".join(f"if(bit_count({bits}) >= {enough}, {bits}, 0L)" for bits in windows)
+    return (
+        _hits(documents, benchmark, rule, broadcast_seeds)
+        # Exploding one value keeps Spark from repeating its expression in the join condition.
+        .selectExpr("*", f"explode(array({equal})) AS equal")
+        .selectExpr("*", f"{verified} AS verified")
+        .where("verified <> 0")
+    )
+
+
 def benchmark_overlaps(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -107,17 +125,9 @@ def benchmark_overlaps(
     Rows that share an id, null included, count as one. Up to ``broadcast_seeds`` seeds of the
     benchmark are broadcast; beyond that, only the seeds that pass its Bloom filter are shuffled.
     """
-    size, first = len(rule.surroundings), rule.surroundings.start
-    equal = " | ".join(f"if(near[{n}] = item_near[{n}], {1 << n}L, 0L)" for n in range(size))
-    windows = (f"(equal & {2**rule.window - 1 << n}L)" for n in range(size - rule.window + 1))
-    enough = f"least({rule.agreeing}, item_words)"
-    verified = " | ".join(f"if(bit_count({bits}) >= {enough}, {bits}, 0L)" for bits in windows)
+    first = rule.surroundings.start
     return (
-        _hits(documents, benchmark, rule, broadcast_seeds)
-        # Exploding one value keeps Spark from repeating its expression in the join condition.
-        .selectExpr("*", f"explode(array({equal})) AS equal")
-        .selectExpr("*", f"{verified} AS verified")
-        .where("verified <> 0")
+        _verified_hits(documents, benchmark, rule, broadcast_seeds)
         .groupBy("doc_id", "item_id", F.expr("at - item_at AS shift"))
         .agg(
             F.expr(f"min(at + {first} + bit_count((verified & -verified) - 1)) AS start"),
@@ -154,5 +164,10 @@ def flag_contaminated(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: SeedRule = SeedRule()
 ) -> DataFrame:
-    """The documents, with all their columns, that overlap no item of the benchmark."""
-    return without_documents(documents, benchmark_overlaps(documents, benchmark, rule))
+    """The documents, with all their columns, that overlap no item of the benchmark.
+
+    Each task reduces its hits to document ids, so a passage that many items and many documents
+    share costs one shuffled row per document. Rows that share an id stay or go together.
+    """
+    hits = _verified_hits(documents, benchmark, rule, BROADCAST_SEEDS)
+    return without_documents(documents, hits.select("doc_id").distinct())

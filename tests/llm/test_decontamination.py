@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from strongroom.llm import decontamination
 from strongroom.llm.decontamination import (
     SeedRule,
     benchmark_overlaps,
@@ -82,6 +83,16 @@ def test_odd_rows_are_judged_and_clean_ones_stay_unchanged(spark):
     assert_rows(drop_contaminated(corpus, items), documents(spark, clean))
 
 
+def test_a_passage_of_many_items_is_dropped_without_shuffling_pairs(spark, monkeypatch):
+    template = prose(20, 1)
+    items = benchmark(spark, [(n, f"{template} {prose(5, n)}") for n in range(100, 300)])
+    corpus = documents(spark, [(n, f"{prose(5, n)} {template}") for n in range(300, 400)])
+    monkeypatch.setattr(decontamination, "without_documents", lambda documents, unwanted: unwanted)
+    unwanted = drop_contaminated(corpus, items)
+    assert_rows(unwanted.select("doc_id"), zip(range(300, 400)))
+    assert not re.search(r"hashpartitioning\([^)]*item_id", executed_plan(unwanted))
+
+
 def test_empty_tables_give_no_overlaps(spark):
     rows = [(1, prose(20, 1))]
     assert rows_of(flag_contaminated(documents(spark, []), benchmark(spark, rows))) == []
