@@ -17,7 +17,7 @@ from strongroom.llm.simhash import near_duplicate_groups
 from strongroom.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from strongroom.llm.warc.archive import fetch_urls, write_archive
 from strongroom.plans.base import reporting_date
-from strongroom.sources.scratch import scratch_folder
+from strongroom.sources.scratch import materialise, scratch_folder
 
 CONTEXT_TOKENS = 1024
 SHARDS = 40
@@ -104,7 +104,11 @@ def document_token_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
-    """The place of each document in equally weighted shards, and its shard if one is added."""
+    """The place of each document in equally weighted shards, and its shard if one is added.
+
+    Documents that share an id, null included, are told apart by their text, so that many tasks
+    number them and their slots do not depend on the order of the input.
+    """
     text = whole_text().cast("binary")
     records = read_table(spark, source, "documents").select(
         "doc_id",
@@ -112,8 +116,9 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = shard_of(F.col("doc_id"), [1] * (SHARDS + 1))
-    return assign_shards(records, "doc_id", [1] * SHARDS).withColumn("grown_shard", grown)
+    records = materialise(records, "records")
+    placed = assign_shards(records, "doc_id", [1] * SHARDS, identity=["size", "text_crc32"])
+    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), [1] * (SHARDS + 1)))
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:

@@ -88,3 +88,11 @@ def test_the_sample_is_sharded_without_python_or_a_task_per_shard(spark):
     plan = executed_plan(result)
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
     assert re.search(r"row_number\(\) windowspecdefinition\(shard#\d+, slice", plan)
+
+
+def test_documents_that_share_an_id_keep_their_slots_in_any_order(spark, tmp_path):
+    rows = [(doc_id, f"text {n}") for doc_id in (None, 7) for n in range(50)]
+    for name, ordered in (("forward", rows), ("backward", rows[::-1])):
+        documents(spark, ordered).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    forward = document_shards(spark, f"{tmp_path}/forward")
+    assert_rows(forward, document_shards(spark, f"{tmp_path}/backward"))
