@@ -149,7 +149,11 @@ def classify_quality(
     score at the threshold is accepted. Without any label every score is 0.5.
     """
     model = fit_quality_model(documents, labels, max_training_rows)
-    scored = documents.select("doc_id", quality_score(documents.sparkSession, model).alias("score"))
+
+    def descend_trees(batch: pa.RecordBatch) -> Columns:
+        return batch["doc_id"], model.predict(_statistics(batch["text"]))
+
+    scored = map_batches(texts_of(documents), descend_trees, "doc_id long, score double")
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
