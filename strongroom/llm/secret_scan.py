@@ -88,10 +88,13 @@ class SecretScanner:
             if not is_known and len(run) < self.characters_per_token * len(encode(run)):
                 yield match
 
-    def find(self, text: str) -> list[Span]:
-        """The findings by start. A random string that a pattern has found whole is not repeated."""
-        values = (match for match in _ASSIGNMENT.finditer(text) if len(match[1]) >= _SHORTEST_VALUE)
-        spans = [("assign", *match.span(1)) for match in values]
+    def find(self, text: str, values_only: bool = False) -> list[Span]:
+        """The findings by start. A random string that a pattern has found whole is not repeated.
+
+        An assignment starts at its keyword, or with ``values_only`` at the assigned value.
+        """
+        kept = (match for match in _ASSIGNMENT.finditer(text) if len(match[1]) >= _SHORTEST_VALUE)
+        spans = [("assign", *match.span(1 if values_only else 0)) for match in kept]
         spans += [("access", *match.span()) for match in _ACCESS_KEY.finditer(text)]
         spans += [("hex", *match.span()) for match in _HEX_KEY.finditer(text)]
         spans += [("random", *match.span()) for match in self._random_strings(text)]
@@ -103,9 +106,9 @@ class SecretScanner:
         return found
 
     def redact(self, text: str) -> str:
-        """The text with one placeholder for each group of overlapping findings."""
+        """The text with one placeholder for each group of overlapping findings; keywords stay."""
         parts, done = [], 0
-        for _, start, end in self.find(text):
+        for _, start, end in self.find(text, values_only=True):
             if start >= done:
                 parts += [text[done:start], PLACEHOLDER]
             done = max(done, end)
@@ -115,7 +118,7 @@ class SecretScanner:
 def find_secrets(documents: DataFrame, scanner: SecretScanner = SecretScanner()) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, each with ``kind``, ``start`` and ``end``.
 
-    Positions count code points and ends are exclusive; the span of an assignment is its value.
+    Positions count code points and ends are exclusive; an assignment spans keyword and value.
     Whole texts are scanned, and null or empty ones have no spans. Nothing is shuffled.
     """
 

@@ -22,7 +22,7 @@ def pattern_spans(text):
     keywords = "(password|passwd|secret|token|api_?key)"
     pattern = keywords + r"""["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
     assigned = re.finditer(pattern, text, re.ASCII | re.IGNORECASE)
-    spans = [("assign", *match.span(2)) for match in assigned if len(match[2]) >= 8]
+    spans = [("assign", *match.span()) for match in assigned if len(match[2]) >= 8]
     for kind, pattern, size in (("access", "AKIA[A-Z0-9]+", 16), ("hex", "[0-9a-f]+", 32)):
         spans += [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= size]
     return sorted(spans, key=lambda span: span[1])
@@ -96,3 +96,12 @@ def test_gene_sequences_and_embedded_pictures_are_no_secrets():
     data = base64.b64encode(draw.randbytes(300)).decode()
     assert scanner.find(f"{genes} data:image/png;base64,{data}") == []
     assert scanner.find(f"data:text/plain;base64,{data}") == [("random", 23, 23 + len(data))]
+
+
+def test_an_assignment_is_reported_from_its_keyword_and_only_its_value_is_hidden(spark, tmp_path):
+    text = f'é Token = "{"0123abcd" * 4}"'
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert_rows(secret_findings(spark, str(tmp_path)), [(1, 1, 0, 1, digest, listed)])
+    assert SCANNER.redact(text) == 'é Token = "[SECRET]"'
