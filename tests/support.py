@@ -161,3 +161,24 @@ def executed_plan(frame: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def moved_bytes(
+    frame: DataFrame, step: str = "Exchange", metric: str = "shuffleBytesWritten"
+) -> int:
+    """Run a DataFrame and add up a metric of one kind of step, by default the bytes it shuffles.
+
+    What went into a cached input does not count.
+    """
+
+    def total(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name == step else 0
+        return own + sum(total(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
