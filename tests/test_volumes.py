@@ -9,6 +9,8 @@ from strongroom.operators.hash_bytes import packed, unpacked
 from strongroom.operators.profiling import distinct_count, summarise_tables
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.vault.loading import refresh_vault
+from strongroom.plans.vault.staging import stage
+from strongroom.plans.vault.tables import tables_of
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
 from strongroom.sources.inputs import literal_table
 from tests.support import APR, JAN, assert_rows, moved_bytes, rows_of, write_inputs
@@ -61,3 +63,12 @@ def test_different_hashes_are_counted_as_bytes(vault):
     summary = summarise_tables(["name"], tables, distinct_count(), distinct=ACTIVITY.hk)
     assert moved_bytes(summary) < 28 * EVENTS
     assert rows_of(summary) == [("hub", EVENTS, EVENTS)]
+
+
+def test_a_shared_load_is_shuffled_once_without_its_hashes_into_bounded_tasks(extracts):
+    staged = stage(ACTIVITY, extracts[ACTIVITY.raw], extracts.as_of)
+    with staged.shared(20_000_000) as load:
+        assert [moved_bytes(table.rows(load)) for table in tables_of(ACTIVITY)] == [0, 0, 0]
+        assert load.raw.rdd.getNumPartitions() > 20
+        plan = load.raw._jdf.queryExecution().executedPlan().toString()
+    assert ACTIVITY.hk not in plan[plan.rindex("Exchange") :]
