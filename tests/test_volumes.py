@@ -10,7 +10,8 @@ from strongroom.operators.profiling import distinct_count, summarise_tables
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.vault.loading import refresh_vault
 from strongroom.plans.vault.staging import stage
-from strongroom.plans.vault.tables import tables_of
+from strongroom.plans.vault.tables import VAULT_TABLES, tables_of
+from strongroom.plans.vault.upkeep import delivered_again
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
 from strongroom.sources.inputs import literal_table
 from tests.support import APR, JAN, assert_rows, moved_bytes, rows_of, write_inputs
@@ -72,3 +73,10 @@ def test_a_shared_load_is_shuffled_once_without_its_hashes_into_bounded_tasks(ex
         assert load.raw.rdd.getNumPartitions() > 20
         plan = load.raw._jdf.queryExecution().executedPlan().toString()
     assert ACTIVITY.hk not in plan[plan.rindex("Exchange") :]
+
+
+def test_withdrawn_rows_are_looked_up_as_bytes(extracts, vault):
+    later = stage(ACTIVITY, extracts[ACTIVITY.raw].where("event_id = 'e1'"), extracts.as_of)
+    restored = delivered_again(VAULT_TABLES[ACTIVITY.hub], later, vault[ACTIVITY.hub], EVENTS)
+    assert moved_bytes(restored) < 32 * EVENTS
+    assert_rows(restored, vault[ACTIVITY.hub].where("event_id = 'e1'"))
