@@ -80,3 +80,13 @@ def test_withdrawn_rows_are_looked_up_as_bytes(extracts, vault):
     restored = delivered_again(VAULT_TABLES[ACTIVITY.hub], later, vault[ACTIVITY.hub], EVENTS)
     assert moved_bytes(restored) < 32 * EVENTS
     assert_rows(restored, vault[ACTIVITY.hub].where("event_id = 'e1'"))
+
+
+def test_a_load_is_not_shuffled_again_to_meet_the_history(extracts, vault, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with stage(ACTIVITY, extracts[ACTIVITY.raw], extracts.as_of).shared(EVENTS) as load:
+        for table in tables_of(ACTIVITY):
+            stored, is_old = vault[table.name], F.col(ACTIVITY.hk).startswith("00")
+            added = table.additions(load, EVENTS, stored.where(is_old))
+            assert moved_bytes(added) < 4 * EVENTS
+            assert_rows(added, stored.where(~is_old))
