@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.hash_bytes import packed, unpacked
 from strongroom.operators.profiling import distinct_count, summarise_tables
+from strongroom.operators.sampling import WeightedList
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.vault.loading import refresh_vault
 from strongroom.plans.vault.staging import stage
@@ -90,3 +91,11 @@ def test_a_load_is_not_shuffled_again_to_meet_the_history(extracts, vault, confi
             added = table.additions(load, EVENTS, stored.where(is_old))
             assert moved_bytes(added) < 4 * EVENTS
             assert_rows(added, stored.where(~is_old))
+
+
+def test_rows_are_not_shuffled_to_choose_from_a_short_list(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = literal_table(spark, [("a", 1), ("b", 3)], "code string, weight double")
+    chosen = WeightedList(entries, "weight").choose(spark.range(1000), (F.col("id") + 0.5) / 1000)
+    assert moved_bytes(chosen) == 0
+    assert_rows(chosen.groupBy("code").count(), [("a", 250), ("b", 750)])
