@@ -69,3 +69,10 @@ def test_only_errors_fail_the_verdict(warehouse, settings, status):
     results = run_rules(warehouse, [replace(not_null(*COLUMN), **settings)])
     assert rows_of(results, "status") == [(status,)]
     assert passed(results) == (status != "error")
+
+
+def test_many_references_to_a_repeated_key_each_keep_their_own_failures(warehouse):
+    rules = [*[relationships(*COLUMN, "base_customer")] * 3, unique("base_customer", COLUMN[1])]
+    orphans = [("base_card", "a", 3), ("base_card", "A", 1), ("base_card", "", 1)]
+    found = failing_values(warehouse, rules).select("table_name", "failing_value", "row_count")
+    assert_rows(found, [*orphans * 3, ("base_customer", "b", 2)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strongroom.operators.hash_bytes import packed, unpacked
 from strongroom.operators.profiling import distinct_count, summarise_tables
 from strongroom.operators.sampling import WeightedList
+from strongroom.plans.quality.rules import relationships, run_rules, unique
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.vault.loading import refresh_vault
 from strongroom.plans.vault.staging import stage
@@ -18,6 +19,7 @@ from strongroom.sources.inputs import literal_table
 from tests.support import APR, JAN, assert_rows, moved_bytes, rows_of, write_inputs
 
 EVENTS = 60_000
+EVENT_TABLES = (ACTIVITY.hub, ACTIVITY.link, ACTIVITY.satellite)
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +101,10 @@ def test_rows_are_not_shuffled_to_choose_from_a_short_list(spark, configure):
     chosen = WeightedList(entries, "weight").choose(spark.range(1000), (F.col("id") + 0.5) / 1000)
     assert moved_bytes(chosen) == 0
     assert_rows(chosen.groupBy("code").count(), [("a", 250), ("b", 750)])
+
+
+def test_a_key_is_shuffled_once_and_as_bytes_for_all_its_tests(vault):
+    references = (relationships(table, ACTIVITY.hk, ACTIVITY.hub) for table in EVENT_TABLES[1:])
+    results = run_rules(vault, [*references, unique(ACTIVITY.hub, ACTIVITY.hk)])
+    assert moved_bytes(results) < 3 * 28 * EVENTS
+    assert rows_of(results, "status") == [("pass",)] * 3
