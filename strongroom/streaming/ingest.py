@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from strongroom.concurrency import map_concurrently
 from strongroom.plans.raw.views import typed_view
 from strongroom.plans.vault.entities import Entity
-from strongroom.plans.vault.staging import Staged, stage
-from strongroom.plans.vault.tables import Hub, Link, Satellite, VaultTable
+from strongroom.plans.vault.loading import add_new_rows
+from strongroom.plans.vault.staging import stage
+from strongroom.plans.vault.tables import Hub, Link, Satellite
 from strongroom.plans.warehouse import StoredWarehouse
 from strongroom.sources.batch_tables import BatchTable
 from strongroom.sources.catalog import Extract
@@ -51,17 +51,9 @@ class VaultIngest(BatchwiseJob):
         return self.warehouse.without_withdrawn(raw)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        row_count = rows.count()
-
-        def append(table: VaultTable, staged: Staged) -> None:
-            stored = self.warehouse.vault_table(table.name)
-            stored.append(table.additions(staged, row_count, stored.read()))
-
-        with (
-            self.warehouse.loading([table.name for table in self._definitions]),
-            stage(self.entity, rows, self.warehouse.as_of).shared(row_count) as staged,
-        ):
-            map_concurrently(self.spark, lambda table: append(table, staged), self._definitions)
+        stored = {table: self.warehouse.vault_table(table.name) for table in self._definitions}
+        with self.warehouse.loading([table.name for table in stored]):
+            add_new_rows(stage(self.entity, rows, self.warehouse.as_of), rows.count(), stored)
 
     def result(self) -> DataFrame:
         return self.warehouse.vault_table(self.entity.satellite).read()

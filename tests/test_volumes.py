@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from strongroom.operators.combine import narrowed_to
 from strongroom.operators.hash_bytes import packed, unpacked
 from strongroom.operators.profiling import distinct_count, summarise_tables
 from strongroom.operators.sampling import WeightedList
@@ -108,3 +109,10 @@ def test_a_key_is_shuffled_once_and_as_bytes_for_all_its_tests(vault):
     results = run_rules(vault, [*references, unique(ACTIVITY.hub, ACTIVITY.hk)])
     assert moved_bytes(results) < 3 * 28 * EVENTS
     assert rows_of(results, "status") == [("pass",)] * 3
+
+
+def test_the_keys_of_a_load_pass_the_driver_as_a_small_filter(vault):
+    keys = vault[ACTIVITY.hub].select(ACTIVITY.hk)
+    narrowed = narrowed_to(vault[ACTIVITY.link], keys, EVENTS)
+    assert 0 < moved_bytes(narrowed, "BroadcastExchange", "numOutputRows") < EVENTS / 30
+    assert narrowed.count() == EVENTS
