@@ -9,6 +9,7 @@ from strongroom.operators.combine import narrowed_to
 from strongroom.operators.hash_bytes import packed, unpacked
 from strongroom.operators.profiling import distinct_count, summarise_tables
 from strongroom.operators.sampling import WeightedList
+from strongroom.plans.mart.masking import MASKED_COLUMNS, token_totals
 from strongroom.plans.quality.rules import relationships, run_rules, unique
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.vault.loading import refresh_vault
@@ -116,3 +117,14 @@ def test_the_keys_of_a_load_pass_the_driver_as_a_small_filter(vault):
     narrowed = narrowed_to(vault[ACTIVITY.link], keys, EVENTS)
     assert 0 < moved_bytes(narrowed, "BroadcastExchange", "numOutputRows") < EVENTS / 30
     assert narrowed.count() == EVENTS
+
+
+def test_tokens_are_counted_as_bytes(spark):
+    token, rows = "upper(sha2(string(id), 256))", spark.range(5000, numPartitions=1)
+    tables = {
+        table: rows.selectExpr(*(f"{token} AS {column}" for column in columns))
+        for table, columns in MASKED_COLUMNS.items()
+    }
+    totals = token_totals(DerivedWarehouse(spark, "", given=tables))
+    assert moved_bytes(totals) < 48 * 22 * 5000
+    assert rows_of(totals, "row_count", "null_count", "distinct_count") == [(5000, 0, 5000)] * 22
