@@ -9,6 +9,7 @@ from strongroom.operators.combine import narrowed_to
 from strongroom.operators.hash_bytes import packed, unpacked
 from strongroom.operators.profiling import distinct_count, summarise_tables
 from strongroom.operators.sampling import WeightedList
+from strongroom.plans.mart.activity import month_counters
 from strongroom.plans.mart.masking import MASKED_COLUMNS, token_totals
 from strongroom.plans.quality.rules import relationships, run_rules, unique
 from strongroom.plans.vault.entities import ACTIVITY
@@ -128,3 +129,9 @@ def test_tokens_are_counted_as_bytes(spark):
     totals = token_totals(DerivedWarehouse(spark, "", given=tables))
     assert moved_bytes(totals) < 48 * 22 * 5000
     assert rows_of(totals, "row_count", "null_count", "distinct_count") == [(5000, 0, 5000)] * 22
+
+
+def test_stored_versions_meet_their_links_as_bytes(vault):
+    months = month_counters(vault, vault.versions(ACTIVITY), vault[ACTIVITY.link])
+    assert moved_bytes(months) < 2 * 30 * EVENTS
+    assert rows_of(months, "count(*)", "sum(monday_events)") == [(11, EVENTS)]
