@@ -18,6 +18,7 @@ from strongroom.plans.vault.staging import stage
 from strongroom.plans.vault.tables import VAULT_TABLES, tables_of
 from strongroom.plans.vault.upkeep import delivered_again
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
+from strongroom.sources.batch_tables import AppendTable
 from strongroom.sources.inputs import literal_table
 from tests.support import APR, JAN, assert_rows, moved_bytes, rows_of, write_inputs
 
@@ -135,3 +136,15 @@ def test_stored_versions_meet_their_links_as_bytes(vault):
     months = month_counters(vault, vault.versions(ACTIVITY), vault[ACTIVITY.link])
     assert moved_bytes(months) < 2 * 30 * EVENTS
     assert rows_of(months, "count(*)", "sum(monday_events)") == [(11, EVENTS)]
+
+
+def test_appended_rows_are_not_shuffled_to_make_few_files(spark, target, monkeypatch):
+    table, rows, seen = AppendTable(spark, target, "id long"), spark.range(0, 1000, 1, 8), []
+    table.append(rows)
+
+    def write(batch, frame):
+        seen.append((moved_bytes(frame), frame.rdd.getNumPartitions(), frame.count()))
+
+    monkeypatch.setattr(table, "write", write)
+    table.append(rows)
+    assert seen == [(0, 1, 1000)]
