@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.concurrency import map_concurrently
 from strongroom.operators.combine import stack
 from strongroom.plans.mart.rebuild import rebuild_mart
 from strongroom.plans.quality import audits, declared
@@ -34,8 +35,19 @@ def check_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Test the grain and the codes of the facts, and that the dimensions know their keys."""
-    return _check(spark, source_dir, declared.FACT_RULES)
+    """Test the grain and the codes of the facts, and that the dimensions know their keys.
+
+    Facts that are not stored are computed first, each in a job of its own. In one plan with the
+    tests, a few tasks would have to hold the sorts of their joins and the counted values at once.
+    """
+    warehouse, rules = open_warehouse(spark, source_dir), declared.FACT_RULES
+
+    def write_down(fact: str) -> None:
+        warehouse.write_down(fact, *sorted({rule.column for rule in rules if rule.table == fact}))
+
+    warehouse.write_down("dim_customer", "dim_customer_sk", "customer_id", "current_flag")
+    map_concurrently(spark, write_down, dict.fromkeys(rule.table for rule in rules))
+    return run_rules(warehouse, rules).drop("layer")
 
 
 def check_failing_values(spark: SparkSession, source_dir: str) -> DataFrame:

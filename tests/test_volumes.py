@@ -11,6 +11,7 @@ from strongroom.operators.profiling import distinct_count, summarise_tables
 from strongroom.operators.sampling import WeightedList
 from strongroom.plans.mart.activity import month_counters
 from strongroom.plans.mart.masking import MASKED_COLUMNS, token_totals
+from strongroom.plans.quality.queries import check_facts
 from strongroom.plans.quality.rules import relationships, run_rules, unique
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.vault.loading import refresh_vault
@@ -20,7 +21,7 @@ from strongroom.plans.vault.upkeep import delivered_again
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
 from strongroom.sources.batch_tables import AppendTable
 from strongroom.sources.inputs import literal_table
-from tests.support import APR, JAN, assert_rows, moved_bytes, rows_of, write_inputs
+from tests.support import APR, JAN, assert_rows, executed_plan, moved_bytes, rows_of, write_inputs
 
 EVENTS = 60_000
 EVENT_TABLES = (ACTIVITY.hub, ACTIVITY.link, ACTIVITY.satellite)
@@ -148,3 +149,8 @@ def test_appended_rows_are_not_shuffled_to_make_few_files(spark, target, monkeyp
     monkeypatch.setattr(table, "write", write)
     table.append(rows)
     assert seen == [(0, 1, 1000)]
+
+
+def test_facts_are_not_built_in_the_tasks_that_test_them(spark, source):
+    plan = executed_plan(check_facts(spark, source))
+    assert "HashAggregate" in plan and "customer_hk" not in plan
