@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.literals import sql_literal
 from strongroom.operators.combine import stack, with_keys
+from strongroom.operators.hash_bytes import as_bytes, as_digits
 from strongroom.operators.loads import each_load
 from strongroom.operators.versions import first_per_key, with_validity
 from strongroom.plans.base import Warehouse
@@ -171,8 +172,9 @@ class MonthlyActivity(MaintainedTable):
         new_versions, new_links, new_ids = (
             rows.where(f"load_ts = {load}") for rows in (versions, links, vault[ACTIVITY.hub])
         )
-        touched = stack(rows.select(ACTIVITY.hk) for rows in (new_versions, new_links)).distinct()
-        old_ids = materialise(touched.join(new_ids, ACTIVITY.hk, "left_anti"), "old-events")
+        touched = as_bytes(stack(rows.select(ACTIVITY.hk) for rows in (new_versions, new_links)))
+        old_ids = touched.distinct().join(as_bytes(new_ids), ACTIVITY.hk, "left_anti")
+        old_ids = materialise(as_digits(old_ids), "old-events")
         pairings = [(new_versions, new_links)]
         if old_count := old_ids.count():
             old_versions, old_links = (

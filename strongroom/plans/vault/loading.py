@@ -5,6 +5,7 @@ shuffle of it, and the stored history is scanned for its keys but not shuffled.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from contextlib import ExitStack
 from datetime import datetime
@@ -86,19 +87,33 @@ def add_new_rows(
 
 
 def catch_up(source: Warehouse, target: StoredWarehouse, tables: Collection[str]) -> None:
-    """Give some vault tables all the loads they lack as one batch, with one look at history."""
+    """Give some vault tables all the loads they lack as one batch, with one look at history.
 
-    def append(table: VaultTable) -> None:
-        stored = target.vault_table(table.name)
-        pending = offered_after(source, target, table.entity, stored.newest_load())
+    Tables of an entity that lack the same loads share one shuffle of them.
+    """
+
+    def append(table: VaultTable, stored: AppendTable, pending: DataFrame) -> None:
         if not stored.batches():
             stored.append(table.rows(stage(table.entity, pending, target.as_of)))
         elif row_count := pending.count():
             staged = stage(table.entity, pending, target.as_of)
             stored.append(table.additions(staged, row_count, stored.read()))
 
+    def update(entity: Entity) -> None:
+        by_mark = defaultdict(dict)
+        for table in (VAULT_TABLES[name] for name in tables):
+            if table.entity is entity:
+                stored = target.vault_table(table.name)
+                by_mark[stored.newest_load()][table] = stored
+        for mark, due in by_mark.items():
+            pending = offered_after(source, target, entity, mark)
+            if len(due) == 1:
+                append(*due.popitem(), pending)
+            elif (row_count := pending.count()) or mark == datetime.min:
+                add_new_rows(stage(entity, pending, target.as_of), row_count, due)
+
     with target.loading(tables):
-        map_concurrently(target.spark, append, (VAULT_TABLES[table] for table in tables))
+        map_concurrently(target.spark, update, reversed(ENTITIES))
 
 
 def updated_vault(

@@ -14,7 +14,7 @@ from strongroom.plans.mart.masking import MASKED_COLUMNS, token_totals
 from strongroom.plans.quality.queries import check_facts
 from strongroom.plans.quality.rules import relationships, run_rules, unique
 from strongroom.plans.vault.entities import ACTIVITY
-from strongroom.plans.vault.loading import refresh_vault
+from strongroom.plans.vault.loading import catch_up, refresh_vault
 from strongroom.plans.vault.staging import stage
 from strongroom.plans.vault.tables import VAULT_TABLES, tables_of
 from strongroom.plans.vault.upkeep import delivered_again
@@ -154,3 +154,17 @@ def test_appended_rows_are_not_shuffled_to_make_few_files(spark, target, monkeyp
 def test_facts_are_not_built_in_the_tasks_that_test_them(spark, source):
     plan = executed_plan(check_facts(spark, source))
     assert "HashAggregate" in plan and "customer_hk" not in plan
+
+
+def test_tables_that_catch_up_together_share_one_shuffle(spark, extracts, vault, monkeypatch):
+    shuffled, write, caught_up = [], AppendTable.write, StoredWarehouse(spark)
+
+    def measured(table, batch, rows):
+        shuffled.append(moved_bytes(rows))
+        write(table, batch, rows)
+
+    monkeypatch.setattr(AppendTable, "write", measured)
+    catch_up(extracts, caught_up, EVENT_TABLES)
+    assert shuffled == [0, 0, 0]
+    for table in EVENT_TABLES:
+        assert_rows(caught_up[table], vault[table])
