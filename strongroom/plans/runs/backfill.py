@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.concurrency import map_concurrently
+from strongroom.operators.hash_bytes import as_bytes
 from strongroom.operators.profiling import summarise_tables
 from strongroom.plans.base import Warehouse
 from strongroom.plans.mart.facts import FACT_OF_ENTITY
@@ -36,9 +37,9 @@ def entity_counts(warehouse: Warehouse) -> DataFrame:
         return {
             "hub_rows": warehouse[entity.hub],
             "link_rows": links,
-            "orphan_links": links.join(warehouse[CUSTOMER.hub], "customer_hk", "left_anti"),
+            "orphan_links": warehouse.orphan_links(entity),
             "satellite_rows": satellite,
-            "version_count": satellite.select(entity.hk, "hash_diff").distinct(),
+            "version_count": as_bytes(satellite.select(entity.hk, "hash_diff")).distinct(),
             "fact_rows": warehouse[FACT_OF_ENTITY[entity.name]],
         }
 

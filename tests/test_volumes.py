@@ -10,9 +10,11 @@ from strongroom.operators.hash_bytes import packed, unpacked
 from strongroom.operators.profiling import distinct_count, summarise_tables
 from strongroom.operators.sampling import WeightedList
 from strongroom.plans.mart.activity import month_counters
+from strongroom.plans.mart.facts import FACTS
 from strongroom.plans.mart.masking import MASKED_COLUMNS, token_totals
 from strongroom.plans.quality.queries import check_facts
 from strongroom.plans.quality.rules import relationships, run_rules, unique
+from strongroom.plans.runs.backfill import entity_counts
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.vault.loading import catch_up, refresh_vault
 from strongroom.plans.vault.staging import stage
@@ -168,3 +170,11 @@ def test_tables_that_catch_up_together_share_one_shuffle(spark, extracts, vault,
     assert shuffled == [0, 0, 0]
     for table in EVENT_TABLES:
         assert_rows(caught_up[table], vault[table])
+
+
+def test_versions_are_counted_as_bytes(spark, vault):
+    tables = {table: vault[table] for table in VAULT_TABLES} | dict.fromkeys(FACTS, spark.range(1))
+    counts = entity_counts(DerivedWarehouse(spark, "", given=tables))
+    assert moved_bytes(counts) < 30 * EVENTS
+    events = counts.where("entity = 'activity'")
+    assert rows_of(events, "version_count", "orphan_links") == [(EVENTS, EVENTS // 11)]
