@@ -1,6 +1,7 @@
 """Data tests and audits, run on a folder of extracts or on the root of a stored warehouse."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,8 @@ def check_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_failing_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the values behind each failed test on the vault, to hand back to their owners."""
-    return failing_values(open_warehouse(spark, source_dir), declared.VAULT_RULES)
+    report = partial(failing_values, rules=declared.VAULT_RULES)
+    return open_warehouse(spark, source_dir).over_vault(report)
 
 
 def data_test_run(

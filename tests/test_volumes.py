@@ -12,12 +12,12 @@ from strongroom.operators.sampling import WeightedList
 from strongroom.plans.mart.activity import month_counters
 from strongroom.plans.mart.facts import FACTS
 from strongroom.plans.mart.masking import MASKED_COLUMNS, token_totals
-from strongroom.plans.quality.queries import check_facts
+from strongroom.plans.quality.queries import check_facts, check_failing_values
 from strongroom.plans.quality.rules import relationships, run_rules, unique
 from strongroom.plans.runs.backfill import entity_counts
 from strongroom.plans.vault.entities import ACTIVITY
 from strongroom.plans.vault.loading import catch_up, refresh_vault
-from strongroom.plans.vault.staging import stage
+from strongroom.plans.vault.staging import Staged, stage
 from strongroom.plans.vault.tables import VAULT_TABLES, tables_of
 from strongroom.plans.vault.upkeep import delivered_again
 from strongroom.plans.warehouse import DerivedWarehouse, StoredWarehouse
@@ -178,3 +178,22 @@ def test_versions_are_counted_as_bytes(spark, vault):
     assert moved_bytes(counts) < 30 * EVENTS
     events = counts.where("entity = 'activity'")
     assert rows_of(events, "version_count", "orphan_links") == [(EVENTS, EVENTS // 11)]
+
+
+@pytest.fixture
+def own_shuffles(monkeypatch):
+    """Tells for each vault table that is planned whether it shuffles the raw rows by itself."""
+    seen, keyed = [], Staged.keyed
+
+    def watched(staged):
+        seen.append(not staged.is_keyed)
+        return keyed(staged)
+
+    monkeypatch.setattr(Staged, "keyed", watched)
+    return seen
+
+
+def test_failing_values_take_one_shuffle_per_entity(spark, extracts, own_shuffles):
+    found = check_failing_values(spark, extracts.source_dir)
+    assert rows_of(found, "table_name", "row_count") == [(ACTIVITY.link, EVENTS // 11)]
+    assert own_shuffles == [False] * len(VAULT_TABLES)
