@@ -27,7 +27,8 @@ def check_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_vault(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test the keys, the links to hubs and the codes of the 17 vault tables."""
-    return _check(spark, source_dir, declared.VAULT_RULES)
+    report = partial(run_rules, rules=declared.VAULT_RULES)
+    return open_warehouse(spark, source_dir).over_vault(report).drop("layer")
 
 
 def check_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:

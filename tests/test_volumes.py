@@ -12,7 +12,7 @@ from strongroom.operators.sampling import WeightedList
 from strongroom.plans.mart.activity import month_counters
 from strongroom.plans.mart.facts import FACTS
 from strongroom.plans.mart.masking import MASKED_COLUMNS, token_totals
-from strongroom.plans.quality.queries import check_facts, check_failing_values
+from strongroom.plans.quality.queries import check_facts, check_failing_values, check_vault
 from strongroom.plans.quality.rules import relationships, run_rules, unique
 from strongroom.plans.runs.backfill import entity_counts
 from strongroom.plans.vault.entities import ACTIVITY
@@ -197,3 +197,9 @@ def test_failing_values_take_one_shuffle_per_entity(spark, extracts, own_shuffle
     found = check_failing_values(spark, extracts.source_dir)
     assert rows_of(found, "table_name", "row_count") == [(ACTIVITY.link, EVENTS // 11)]
     assert own_shuffles == [False] * len(VAULT_TABLES)
+
+
+def test_the_vault_tests_take_one_shuffle_per_entity(spark, extracts, own_shuffles):
+    results = check_vault(spark, extracts.source_dir)
+    assert rows_of(results, "count(*)", "sum(failures)") == [(76, EVENTS // 11)]
+    assert own_shuffles == [False] * len(VAULT_TABLES)
